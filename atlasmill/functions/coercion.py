@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ def enforce_length(value: Column, limit: int) -> Column:
     return F.when(F.length(F.rtrim(value)) <= limit, F.substring(value, 1, limit))
 
 
+@cache
 def coerce(field: Field) -> Column:
     """The field's column in its declared type; null where the value does not fit."""
     value = F.col(field.name)
@@ -39,6 +42,7 @@ def coerce(field: Field) -> Column:
     return value
 
 
+@cache
 def type_problem(field: Field) -> Column:
     """``too_long`` or ``overflow`` where :func:`coerce` would lose the value, else null."""
     lost = F.col(field.name).isNotNull() & coerce(field).isNull()

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 Tables = Mapping[str, DataFrame]
 
-_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+# A file smaller than this is often a single row group, which one task has to read alone.
+_ROW_GROUP_BYTES = 64 * 1024 * 1024
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -51,12 +52,18 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among all cores before costly work on each row.
+    """Share a few small files among all cores before costly work on each row.
 
-    Larger inputs are read in enough splits already, and are not shuffled.
+    Any larger input is read in enough splits already, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _LEAST_SPLIT_BYTES else rows
+    is_lumpy = estimated_bytes(rows) < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_lumpy else rows
+
+
+def sum_or_zero(amount: Column | str) -> Column:
+    """Aggregate: the sum, which is 0 and not null over no values."""
+    return F.coalesce(F.sum(amount), F.lit(0))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

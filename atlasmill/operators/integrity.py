@@ -7,19 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atlasmill.operators.column_types import type_error_count, typed_tables
-from atlasmill.operators.frames import Tables, any_of, labels_where, stack, union_all
+from atlasmill.operators.frames import Tables, any_of, labels_where, stack, sum_or_zero, union_all
 from atlasmill.operators.joins import join_skewed
 from atlasmill.spec import Rule, StarSpec
 
 PRIMARY_KEY = "primary_key"
 
-# The kinds of constraint, named after the columns in which the gate sums their violations.
-KEY_ERRORS = "key_errors"
-LINK_ERRORS = "link_errors"
-RANGE_ERRORS = "range_errors"
-CONSTRAINT_KINDS = (KEY_ERRORS, LINK_ERRORS, RANGE_ERRORS)
-
 
 class ConstraintError(RuntimeError):
     """Tables that were about to be published break their constraints."""
@@ -58,7 +51,7 @@ def breaks(rule: Rule) -> Column:
 
 
 def count_violations(tables: Tables, spec: StarSpec, by: Sequence[str] = ()) -> DataFrame:
-    """The number of offending rows per ``table_name`` and ``rule_name``, with its ``kind``.
+    """The number of offending rows per ``table_name`` and ``rule_name``.
 
     ``by`` names columns, such as ``snapshot_id``, whose values are judged as separate stars.
     There is no join: keys are counted in each task before the shuffle, so skew costs nothing.
@@ -68,9 +61,9 @@ def count_violations(tables: Tables, spec: StarSpec, by: Sequence[str] = ()) ->
         if table not in spec.parents:
             pairs = tables[table].groupBy(*by, *keys).agg(F.count("*").alias("row_count"))
             offending = F.when(_breaks_key(keys, "row_count"), F.col("row_count"))
-            counts.append(_totals(pairs, by, {(table, PRIMARY_KEY, KEY_ERRORS): offending}))
+            counts.append(_totals(pairs, by, {(table, PRIMARY_KEY): offending}))
     if spec.rules:
-        ranges = {(spec.entity, r.name, RANGE_ERRORS): breaks(r).cast("int") for r in spec.rules}
+        ranges = {(spec.entity, r.name): breaks(r).cast("int") for r in spec.rules}
         counts.append(_totals(tables[spec.entity], by, ranges))
     return union_all(counts)
 
@@ -92,39 +85,6 @@ def require_valid(tables: Tables, spec: StarSpec, by: Sequence[str] = ()) -> Non
         raise ConstraintError(", ".join(sorted(broken)))
 
 
-def gate_snapshots(raw: Tables, spec: StarSpec, snapshots: DataFrame) -> DataFrame:
-    """Whether each ``snapshot_id`` of ``snapshots`` may be published, given its raw tables.
-
-    Types come first. Only if all values fit are the constraints counted, on the rounded and cut
-    values. A snapshot without entity rows does not pass either.
-    """
-    parts = [
-        snapshots.select("snapshot_id"),
-        raw[spec.entity].select("snapshot_id", F.lit(1).alias("entity_rows")),
-        *(
-            raw[table].select("snapshot_id", type_error_count(fields).alias("type_errors"))
-            for table, fields in spec.parents.items()
-        ),
-        count_violations(typed_tables(raw, spec), spec, ["snapshot_id"]),
-    ]
-    entity_rows, type_errors = _sum("entity_rows"), _sum("type_errors")
-
-    def errors(kind: str) -> Column:
-        of_kind = _sum(F.when(F.col("kind") == kind, F.col("violations")))
-        return F.when(type_errors == 0, of_kind).alias(kind)
-
-    return (
-        union_all(parts)
-        .groupBy("snapshot_id")
-        .agg(
-            entity_rows.alias("entity_rows"),
-            type_errors.alias("type_errors"),
-            *map(errors, CONSTRAINT_KINDS),
-            ((entity_rows > 0) & (type_errors == 0) & (_sum("violations") == 0)).alias("passed"),
-        )
-    )
-
-
 def _parent_violations(tables: Tables, spec: StarSpec, parent: str, by: Sequence[str]) -> DataFrame:
     """A parent's primary key and all foreign keys to it, from one count of rows per key."""
     (key,) = spec.primary_keys[parent]
@@ -136,33 +96,26 @@ def _parent_violations(tables: Tables, spec: StarSpec, parent: str, by: Sequence
         .agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in names))
     )
     is_missing = F.col(key).isNotNull() & (F.col(parent) == 0)
-    offending = {
-        (parent, PRIMARY_KEY, KEY_ERRORS): F.when(_breaks_key([key], parent), F.col(parent))
-    }
+    offending = {(parent, PRIMARY_KEY): F.when(_breaks_key([key], parent), F.col(parent))}
     for each in foreign_keys:
-        offending[each.table, each.name, LINK_ERRORS] = F.when(is_missing, F.col(each.table))
+        offending[each.table, each.name] = F.when(is_missing, F.col(each.table))
     return _totals(per_key, by, offending)
 
 
 def _totals(
-    rows: DataFrame, by: Sequence[str], offending: Mapping[tuple[str, str, str], Column]
+    rows: DataFrame, by: Sequence[str], offending: Mapping[tuple[str, str], Column]
 ) -> DataFrame:
     totals = (
         F.struct(
             F.lit(table).alias("table_name"),
             F.lit(rule).alias("rule_name"),
-            F.lit(kind).alias("kind"),
-            _sum(count).alias("violations"),
+            sum_or_zero(count).alias("violations"),
         )
-        for (table, rule, kind), count in offending.items()
+        for (table, rule), count in offending.items()
     )
     return rows.groupBy(*by).agg(F.array(*totals).alias("_totals")).select(*by, F.inline("_totals"))
 
 
-def _sum(count: Column | str) -> Column:
-    return F.coalesce(F.sum(count), F.lit(0))
-
-
 def _has_null(keys: Sequence[str]) -> Column:
     return any_of(F.col(key).isNull() for key in keys)
 

@@ -45,9 +45,14 @@ def summary_mart(tables: Tables, spec: StarSpec, collation: str | None = None) -
         rows = rows.select(*spec.field_names, F.inline_outer("_names"))
     lists = [name_list(F.col(a.name_column), collation).alias(a.table) for a in spec.attributes]
     grouped = group_by_attributes(rows, spec, *lists)
-    return grouped.withColumns({each.name: _shown(each) for each in spec.fields}).select(
-        *summary_columns(spec)
-    )
+    shown = {each.name: shown_value(each) for each in spec.fields}
+    return grouped.withColumns(shown).select(*summary_columns(spec))
+
+
+def shown_value(field: Field) -> Column:
+    """A field as the summary shows it: with its placeholder, if it has one, in place of null."""
+    value = F.col(field.name)
+    return value if field.placeholder is None else null_to_label(value, field.placeholder)
 
 
 def group_by_attributes(rows: DataFrame, spec: StarSpec, *aggregates: Column) -> DataFrame:
@@ -90,8 +95,3 @@ def _names_per_key(tables: Tables, spec: StarSpec) -> DataFrame:
         .agg(*(F.collect_set(name).alias(name) for name in columns))
         .select(spec.key.name, F.arrays_zip(*columns).alias("_names"))
     )
-
-
-def _shown(field: Field) -> Column:
-    value = F.col(field.name)
-    return value if field.placeholder is None else null_to_label(value, field.placeholder)

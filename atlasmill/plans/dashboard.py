@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from atlasmill.functions import display
 from atlasmill.model import COUNTRIES
@@ -152,7 +153,8 @@ def _with_listing(requests: DataFrame, *columns: Column) -> DataFrame:
     return requests.select(
         "request_id",
         F.when(region == ALL, ALL).otherwise(_region_scope(region)).alias("scope"),
-        F.coalesce(sort_by, F.lit("")).alias("sort_by"),
+        # Ties are broken by the first column first, so no sort column is the same as that one.
+        F.coalesce(sort_by, F.lit(summary_columns(COUNTRIES)[0])).alias("sort_by"),
         (sort_by.isNotNull() & F.col("sort_desc").eqNullSafe(True)).alias("descending"),
         *columns,
     ).distinct()
@@ -165,39 +167,44 @@ def _rows_from(summary: DataFrame, asked: DataFrame, count: int) -> DataFrame:
     ``row_id`` by which the listings name them.
     """
     stretches = materialize(asked.where("first_row >= 0").select(*_LISTING, "first_row").distinct())
+    listings = stretches.select(*_LISTING).distinct()
+    listings = materialize(listings.withColumn("listing", F.monotonically_increasing_id()))
     rows = SortedRows(summary, sort_order(summary)).numbered("row_id")
-    entries = _sorted_listings(rows, stretches.select(*_LISTING).distinct())
-    extents = entries.groupBy(*_LISTING).agg(F.min("entry").alias("start"), F.count("*").alias("size"))
+    entries = _sorted_listings(rows, listings)
+    extents = entries.groupBy("listing").agg(F.min("entry").alias("start"), F.count("*").alias("size"))
     places = F.explode(F.sequence("first_row", F.col("first_row") + (count - 1)))
     wanted = materialize(
-        join_skewed(stretches, extents, _LISTING, spread_by=["first_row"])
+        join_skewed(stretches, listings.join(extents, "listing"), _LISTING, spread_by=["first_row"])
         .withColumn("row_index", places)
         .where(F.col("row_index") < F.col("size"))
         .select(*stretches.columns, "row_index", (F.col("start") + F.col("row_index")).alias("entry"))
     )
-    return wanted.join(entries.select("entry", "row_id"), "entry").join(rows, "row_id")
+    return wanted.join(entries.drop("listing"), "entry").join(rows, "row_id")
 
 
 def _sorted_listings(rows: DataFrame, listings: DataFrame) -> DataFrame:
     """All listings, one after the other, as ``row_id`` values numbered by ``entry``.
 
-    A row is in at most 38 listings: 19 orders, among all regions and within its own.
+    A row is in at most 36 listings: 18 orders, among all regions and within its own. Only the value
+    to sort by travels with it.
     """
-    types = dict(rows.dtypes)
-
-    def value(of_text: bool) -> Column:
-        columns = [each for each in COLUMN_OF_LABEL.values() if (types[each] == "string") == of_text]
-        return F.coalesce(*(F.when(F.col("sort_by") == each, F.col(each)) for each in columns))
-
+    texts, numbers = [], []
+    for column in COLUMN_OF_LABEL.values():
+        kind, value = rows.schema[column].dataType, F.when(F.col("sort_by") == column, F.col(column))
+        if isinstance(kind, StringType):
+            texts.append(value)
+        else:
+            # Decimals sort as their digits do, and plain integers compare much faster.
+            numbers.append((value * 10 ** getattr(kind, "scale", 0)).cast("bigint"))
+    text, number, descending = F.coalesce(*texts), F.coalesce(*numbers), F.col("descending")
     scopes = F.explode(F.array(F.lit(ALL), _region_scope(F.col("region"))))
     scoped = visible_columns(rows, HIDDEN).withColumn("scope", scopes)
-    descending = F.col("descending")
-    entries = join_skewed(scoped, materialize(listings), ["scope"], spread_by=["row_id"]).select(
-        *_LISTING,
-        F.when(descending, -value(of_text=False)).otherwise(value(of_text=False)).alias("number"),
-        F.when(~descending, value(of_text=True)).alias("rising"),
-        F.when(descending, value(of_text=True)).alias("falling"),
+    entries = join_skewed(scoped, listings, ["scope"], spread_by=["row_id"]).select(
+        "listing",
+        F.when(descending, F.bitwise_not(number)).otherwise(number).alias("number"),
+        F.when(~descending, text).alias("rising"),
+        F.when(descending, text).alias("falling"),
         "row_id",
     )
     values = [F.asc_nulls_last("number"), F.asc_nulls_last("rising"), F.desc_nulls_last("falling")]
-    return SortedRows(entries, [*_LISTING, *values, "row_id"], [*_LISTING, "row_id"]).numbered("entry")
+    return SortedRows(entries, ["listing", *values, "row_id"], ["listing", "row_id"]).numbered("entry")

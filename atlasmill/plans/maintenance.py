@@ -15,7 +15,7 @@ from atlasmill.operators.dedup import dedup_first, newest_first
 from atlasmill.operators.frames import Tables, any_of, union_all
 from atlasmill.operators.integrity import breaks
 from atlasmill.operators.joins import join_skewed
-from atlasmill.operators.mart import summary_mart
+from atlasmill.operators.mart import shown_value, summary_mart
 from atlasmill.operators.normalize import bridge, dimension
 from atlasmill.operators.parsing import losing_statuses
 from atlasmill.operators.records import load_records
@@ -31,7 +31,7 @@ from atlasmill.spec import KeyedAttribute, StarSpec
 def delete_requested(requests: DataFrame, store: Store, spec: StarSpec = COUNTRIES) -> None:
     """Remove the parent rows that the requests name, and their links."""
     base = store.live()
-    tables = store.tables(base)
+    tables = {name: store.table(name, base) for name in spec.tables}
     removed = materialize_all(requested_keys(tables, spec, requests))
     store.publish(for_publication(cascade_delete(tables, spec, removed), spec), base)
 
@@ -46,16 +46,21 @@ def delete_from_mart(
     """
     base = store.live()
     removed = materialize_all(requested_keys(tables, spec, requests))
-    before = {**tables, spec.entity: materialize(_touched_groups(tables, spec, removed))}
-    after = before | cascade_delete(before, spec, removed)
-    changes = materialize(_surplus_rows(summary_mart(before, spec), summary_mart(after, spec)))
+    # A hash of the shown fields stands for a group. A collision only has one more group redone.
+    group = F.xxhash64(*map(shown_value, spec.fields))
+    entities = tables[spec.entity].withColumn("_group", group)
+    mart = store.table(spec.view, base).withColumn("_group", group)
+    touched = materialize(_touched_groups(entities, tables, spec, removed))
 
-    def changed(kind: str) -> DataFrame:
-        return changes.where(F.col("change_type") == kind).drop("change_type")
+    def of_touched(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return join_skewed(rows, touched, ["_group"], how).drop("_group")
 
-    mart = store.read(base.tables[spec.view])
-    store.publish({spec.view: mart.exceptAll(changed("removed")).union(changed("added"))}, base)
-    return changes
+    # A link without its parent adds nothing to the summary, so only the parents need reducing.
+    redone = {**tables, spec.entity: materialize(of_touched(entities))}
+    reduced = cascade_delete(redone, spec, removed)
+    new_rows = materialize(summary_mart(redone | {name: reduced[name] for name in removed}, spec))
+    store.publish({spec.view: of_touched(mart, "left_anti").unionByName(new_rows)}, base)
+    return _surplus_rows(of_touched(mart), new_rows)
 
 
 def repair_star(tables: Tables, store: Store, spec: StarSpec = COUNTRIES) -> None:
@@ -73,7 +78,7 @@ def upsert_entities(feed: DataFrame, store: Store, spec: StarSpec = COUNTRIES) -
     """
     key, columns = spec.key.name, spec.columns(spec.entity)
     base = store.live()
-    stored = store.read(base.tables[spec.entity])
+    stored = store.table(spec.entity, base)
     candidates = keep_fitting(load_records(feed, spec, columns), spec.parents[spec.entity])
     sound = candidates.where(~any_of(map(breaks, spec.rules)))
     values = F.struct(*spec.field_names)
@@ -101,7 +106,7 @@ def merge_dimensions(
     that a row came from, which is null for the rows that were there before.
     """
     base = store.live()
-    stored = {each.table: store.read(base.tables[each.table]) for each in spec.attributes}
+    stored = {each.table: store.table(each.table, base) for each in spec.attributes}
     records = materialize(load_records(feed, spec, list(stored)))
     added = materialize_all(
         {each.table: _new_codes(records, stored[each.table], spec, each) for each in spec.attributes}
@@ -119,7 +124,7 @@ def sync_links(feed: DataFrame, store: Store, spec: StarSpec = COUNTRIES) -> dic
     """
     base = store.live()
     links = {spec.link_table(each): each for each in spec.attributes}
-    stored = {name: store.read(base.tables[name]) for name in links}
+    stored = {name: store.table(name, base) for name in links}
     tables = [each.table for each in spec.attributes]
     records = materialize(snapshot_entities(newest_snapshot(feed), spec, tables))
     differences = materialize_all(
@@ -136,20 +141,19 @@ def sync_links(feed: DataFrame, store: Store, spec: StarSpec = COUNTRIES) -> dic
     return differences
 
 
-def _touched_groups(tables: Tables, spec: StarSpec, removed: Tables) -> DataFrame:
-    """All entity rows of the summary groups that the deletes reach."""
-    key, entities = spec.key.name, tables[spec.entity]
+def _touched_groups(
+    entities: DataFrame, tables: Tables, spec: StarSpec, removed: Tables
+) -> DataFrame:
+    """The distinct ``_group`` of the entities that are removed or lose a link."""
+    key = spec.key.name
     touched = [removed[spec.entity]] if spec.entity in removed else []
     for each in spec.attributes:
         if each.table in removed:
             links = tables[spec.link_table(each)]
             lost = join_skewed(links, removed[each.table], [each.code.name], "left_semi")
             touched.append(lost.select(key))
-    # A hash stands for the group. A collision only has one more group summarized again.
-    hashed = entities.withColumn("_group", F.xxhash64(*spec.field_names))
-    hit = join_skewed(hashed.select(key, "_group"), union_all(touched).distinct(), [key], "left_semi")
-    groups = hit.select("_group").distinct()
-    return join_skewed(hashed, groups, ["_group"], "left_semi").drop("_group")
+    keys = union_all(touched).distinct()
+    return join_skewed(entities.select(key, "_group"), keys, [key], "left_semi").drop(key).distinct()
 
 
 def _surplus_rows(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from atlasmill.model import COUNTRIES
 from atlasmill.operators.column_types import typed_tables
 from atlasmill.operators.frames import Tables
-from atlasmill.operators.integrity import gate_snapshots
+from atlasmill.operators.gate import gate_snapshots
 from atlasmill.operators.normalize import star_tables
 from atlasmill.operators.parsing import parse_records
 from atlasmill.operators.records import (
@@ -110,8 +110,7 @@ def publish_snapshot(snapshot: DataFrame, store: Store, spec: StarSpec) -> Refre
     parsed = materialize(parse_records(snapshot, spec).drop("document"))
     rejects_store(store).publish({"rejects": quarantine_records(parsed, parsed, spec)})
     records = materialize(keep_loadable(first_records(parsed, value_columns(spec))))
-    raw = star_tables(records, spec)
-    verdicts = gate_snapshots(raw, spec, parsed).take(2)
+    verdicts = gate_snapshots(records, spec, parsed).take(2)
     if len(verdicts) > 1:
         raise ValueError("the records belong to more than one snapshot")
     if not verdicts:
@@ -119,7 +118,8 @@ def publish_snapshot(snapshot: DataFrame, store: Store, spec: StarSpec) -> Refre
     verdict = verdicts[0].asDict()
     if not verdict.pop("passed"):
         return _failed(store, BLOCKED, ", ".join(f"{k}={v}" for k, v in verdict.items()))
-    store.publish(for_publication(typed_tables(raw, spec), spec), base, **verdict)
+    tables = typed_tables(star_tables(records, spec), spec)
+    store.publish(for_publication(tables, spec), base, **verdict)
     return RefreshResult(PUBLISHED)
 
 
@@ -136,13 +136,15 @@ def rejects_store(store: Store) -> Store:
     return Store(store.spark, f"{store.root}/rejects")
 
 
+def live_star(store: Store, spec: StarSpec = COUNTRIES) -> dict[str, DataFrame]:
+    """The star's tables, all from the live version."""
+    live = store.live()
+    return {name: store.table(name, live) for name in spec.tables}
+
+
 def open_summary(store: Store, spec: StarSpec = COUNTRIES) -> DataFrame:
     """Point the session's summary view at the live version, and read through it."""
-    live = store.live()
-    if missing := [name for name in spec.tables if name not in live.tables]:
-        raise LookupError(f"{store.root} has no published table {missing[0]}")
-    create_view(store.tables(live), spec)
-    return scan_view(store.spark, spec)
+    return scan_view(create_view(live_star(store, spec), spec), spec)
 
 
 def _refresh_from_pages(

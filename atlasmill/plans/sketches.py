@@ -24,6 +24,10 @@ HLL_PRECISION = 14
 HOT_SHARE = 0.00375
 HOT_KEY_COUNTERS = 2_000
 
+# Every input split gives a sketch. They are merged in this many groups before the final merge, so
+# that no task receives them all.
+MERGERS = 512
+
 
 def region_quantiles(countries: DataFrame) -> DataFrame:
     """The :data:`PERCENTILES` of population, area and gini in each region."""
@@ -45,23 +49,32 @@ def distinct_keys(feed: DataFrame) -> DataFrame:
     """The number of different string keys in each snapshot, and in all snapshots up to it."""
     # The sketch ignores the empty string, which is a key like any other here.
     key = F.concat(F.lit("="), "key")
-    sketches = _string_keys(feed).groupBy("snapshot_id")
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("snapshot_id"))
-    return sketches.agg(F.hll_sketch_agg(key, HLL_PRECISION).alias("sketch")).select(
-        "snapshot_id",
-        F.hll_sketch_estimate("sketch").alias("snapshot_keys"),
-        F.hll_sketch_estimate(so_far).alias("keys_so_far"),
+    return (
+        _string_keys(feed)
+        .groupBy("snapshot_id", "merger")
+        .agg(F.hll_sketch_agg(key, HLL_PRECISION).alias("sketch"))
+        .groupBy("snapshot_id")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        .select(
+            "snapshot_id",
+            F.hll_sketch_estimate("sketch").alias("snapshot_keys"),
+            F.hll_sketch_estimate(so_far).alias("keys_so_far"),
+        )
     )
 
 
 def hot_keys(feed: DataFrame) -> DataFrame:
     """The string keys that flood the feed, with their ``estimated_rows``."""
-    most_frequent = F.expr(f"approx_top_k(key, {int(2 / HOT_SHARE)}, {HOT_KEY_COUNTERS})")
+    counters = F.expr(f"approx_top_k_accumulate(key, {HOT_KEY_COUNTERS})")
+    merged = F.expr(f"approx_top_k_combine(counters, {HOT_KEY_COUNTERS})")
     return (
         _string_keys(feed)
         .dropna(subset="key")
-        .agg(most_frequent.alias("counters"), F.count("*").alias("rows"))
-        .select(F.inline("counters"), "rows")
+        .groupBy("merger")
+        .agg(counters.alias("counters"), F.count("*").alias("rows"))
+        .agg(merged.alias("counters"), F.sum("rows").alias("rows"))
+        .select(F.inline(F.expr(f"approx_top_k_estimate(counters, {HOT_KEY_COUNTERS})")), "rows")
         .where(F.col("count") >= F.col("rows") * HOT_SHARE)
         .select(F.col("item").alias(COUNTRIES.key.path), F.col("count").alias("estimated_rows"))
     )
@@ -102,4 +115,5 @@ def language_reach(links: DataFrame) -> DataFrame:
 def _string_keys(feed: DataFrame) -> DataFrame:
     """Per feed row its ``key``, if the record is well-formed and that is a JSON string."""
     key = json.string_field(F.col("document"), COUNTRIES.key.path)
-    return with_document(feed).select("snapshot_id", key.alias("key"))
+    keys = with_document(feed).select("snapshot_id", key.alias("key"))
+    return keys.withColumn("merger", F.spark_partition_id() % MERGERS)

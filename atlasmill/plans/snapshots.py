@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from atlasmill.model import COUNTRIES
 from atlasmill.operators.column_types import typed_tables
 from atlasmill.operators.frames import Tables, local_rows, stack, union_all
-from atlasmill.operators.integrity import gate_snapshots, require_valid
-from atlasmill.operators.normalize import normalize_star
+from atlasmill.operators.gate import gate_snapshots, gated_columns
+from atlasmill.operators.integrity import require_valid
+from atlasmill.operators.normalize import normalize_star, star_tables
+from atlasmill.operators.records import load_records
 from atlasmill.operators.repair import judge_normalized, kept_rows, quarantined_rows
 from atlasmill.plans.refresh import BLOCKED, NO_DATA, PUBLISHED
 from atlasmill.sources.layout import by_snapshot
-from atlasmill.sources.store import PARTITION, Store
+from atlasmill.sources.scratch import materialize
+from atlasmill.sources.store import Store
 from atlasmill.spec import StarSpec
 
 QUARANTINE = "quarantine"
@@ -22,7 +25,7 @@ RUN_LOG = "run_log"
 
 def gate_feed(feed: DataFrame, spec: StarSpec = COUNTRIES) -> DataFrame:
     """The error counts of each snapshot, and whether it may be published."""
-    return gate_snapshots(normalize_star(feed, spec), spec, feed)
+    return gate_snapshots(materialize(load_records(feed, spec, gated_columns(spec))), spec, feed)
 
 
 def replay_schedule(
@@ -35,22 +38,21 @@ def replay_schedule(
     """
     scheduled = sorted(row.snapshot_id for row in schedule.select("snapshot_id").collect())
     feed = feed.where(F.col("snapshot_id").isin(scheduled))
-    raw = normalize_star(feed, spec)
-    passed = dict(gate_snapshots(raw, spec, feed).select("snapshot_id", "passed").collect())
-    is_passed = F.col("snapshot_id").isin([each for each in passed if passed[each]])
-    written = store.write_all(
-        {
-            name: by_snapshot(rows.where(is_passed)).select(*spec.columns(name), PARTITION)
-            for name, rows in typed_tables(raw, spec).items()
-        }
-    )
-    sizes = _rows_per_snapshot({name: rows.where(is_passed) for name, rows in raw.items()})
+    records = materialize(load_records(feed, spec))
+    passed = dict(gate_snapshots(records, spec, feed).select("snapshot_id", "passed").collect())
+    accepted = records.where(F.col("snapshot_id").isin([each for each in passed if passed[each]]))
+    typed = typed_tables(star_tables(accepted, spec), spec)
+    written = store.write_all({name: by_snapshot(rows.drop("ord")) for name, rows in typed.items()})
+    sizes = _rows_per_snapshot({name: store.read(files) for name, files in written.items()})
 
     version, live, runs = store.live(), None, []
     for snapshot_id in scheduled:
         outcome = BLOCKED if snapshot_id in passed else NO_DATA
         if passed.get(snapshot_id):
-            tables = {name: files.partition(snapshot_id) for name, files in written.items()}
+            tables = {
+                name: files.partition(snapshot_id).without_column("snapshot_id")
+                for name, files in written.items()
+            }
             version = store.commit(version, tables, snapshot_id=snapshot_id)
             outcome, live = PUBLISHED, snapshot_id
         counts = [None if live is None else sizes.get((live, name), 0) for name in spec.tables]

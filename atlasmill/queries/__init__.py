@@ -4,3 +4,37 @@ Input files are never changed. A job that publishes something does so in a trial
 ``spark.checkpoint.dir``, which lasts as long as the application; to keep its output, call the plan
 with a store of your own, or use the command line.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_TOPICS = (
+    "loading",
+    "feed",
+    "integrity",
+    "maintenance",
+    "storage",
+    "summary",
+    "dashboard",
+    "analysis",
+    "streams",
+    "record_steps",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every public function of the topic modules, by name."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in _TOPICS)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

@@ -22,14 +22,12 @@ def summary_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the view ``countries_summary`` over the stored tables, and read through it."""
-    views.create_view(read_star(spark, data_dir), COUNTRIES)
-    return views.scan_view(spark, COUNTRIES)
+    return views.scan_view(create_view(spark, data_dir), COUNTRIES)
 
 
 def create_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view as a SQL client sees it, under its headings."""
-    views.create_view(read_star(spark, data_dir), COUNTRIES)
-    return spark.table(COUNTRIES.view)
+    return views.create_view(read_star(spark, data_dir), COUNTRIES)
 
 
 def scan_view(spark: SparkSession, data_dir: str) -> DataFrame:

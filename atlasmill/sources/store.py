@@ -29,6 +29,10 @@ from atlasmill.sources.files import Folder
 PARTITION = "_partition"
 
 
+class NotPublishedError(LookupError):
+    """The version that was read has no such table."""
+
+
 class ConcurrentCommitError(RuntimeError):
     """Another writer published a version after this one had read the store."""
 
@@ -52,6 +56,11 @@ class TableFiles:
         wanted = f"{PARTITION}={label}"
         return replace(self, folders=[each for each in self.folders if _leaf(each) == wanted])
 
+    def without_column(self, name: str) -> TableFiles:
+        """The same files, read without one of their columns."""
+        fields = [each for each in self.schema["fields"] if each["name"] != name]
+        return replace(self, schema={**self.schema, "fields": fields})
+
     def without_partitions(self, labels: Iterable[object]) -> TableFiles:
         dropped = {f"{PARTITION}={label}" for label in labels}
         return replace(self, folders=[each for each in self.folders if _leaf(each) not in dropped])
@@ -88,7 +97,7 @@ class Store:
         """One table of one version, by default the live one."""
         tables = (version or self.live()).tables
         if name not in tables:
-            raise LookupError(f"{self.root} has no published table {name}")
+            raise NotPublishedError(f"{self.root} has no published table {name}")
         return self.read(tables[name])
 
     def tables(self, version: Version | None = None) -> dict[str, DataFrame]:

@@ -37,8 +37,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at any path, with the schema of the named input table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_as(spark, table_path(data_dir, name), name)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

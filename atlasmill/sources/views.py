@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from threading import Lock
+
+from pyspark.sql import DataFrame
 
 from atlasmill.operators.frames import Tables
 from atlasmill.operators.mart import rename_for_display, summary_columns, summary_mart
 from atlasmill.spec import StarSpec
 
+# Jobs that share a session also share the view's name.
+_replacing = Lock()
+
+
+def create_view(tables: Tables, spec: StarSpec) -> DataFrame:
+    """Create or replace ``<entity>_summary`` over these tables, with display headings.
 
-def create_view(tables: Tables, spec: StarSpec) -> None:
-    """Create or replace ``<entity>_summary`` over these tables, with display headings."""
-    rename_for_display(summary_mart(tables, spec), spec).createOrReplaceTempView(spec.view)
+    Returns the view as it is now; replacing it later does not change that DataFrame.
+    """
+    summary = rename_for_display(summary_mart(tables, spec), spec)
+    with _replacing:
+        summary.createOrReplaceTempView(spec.view)
+        return summary.sparkSession.table(spec.view)
 
 
-def scan_view(spark: SparkSession, spec: StarSpec) -> DataFrame:
+def scan_view(view: DataFrame, spec: StarSpec) -> DataFrame:
     """Every row of the view, under the column names of the summary in place of its headings."""
-    return spark.table(spec.view).toDF(*summary_columns(spec))
+    return view.toDF(*summary_columns(spec))

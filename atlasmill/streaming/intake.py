@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from atlasmill.sources.scratch import scratch_path
-from atlasmill.sources.tables import SCHEMAS
+from atlasmill.sources.tables import SCHEMAS, read_as
 
 REPLAY_BATCHES = 3
 
@@ -27,11 +27,11 @@ def replay(spark: SparkSession, path: str, table: str, batches: int = REPLAY_BAT
 
     A table of many files is streamed where it lies. One of too few is first split into more.
     """
-    stored = spark.read.schema(SCHEMAS[table]).parquet(path)
+    stored = read_as(spark, path, table)
     files = len(stored.inputFiles())
     if files < max(batches, 2):
         path = scratch_path(spark, table)
         rows_per_file = math.ceil(stored.count() / batches)
         stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        files = len(spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles())
+        files = len(read_as(spark, path, table).inputFiles())
     return read_stream(spark, path, table, math.ceil(files / batches))
