@@ -15,16 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from atlasmill.model import COUNTRIES
 from atlasmill.operators.integrity import validate_star
 from atlasmill.plans import dashboard, maintenance, refresh
+from atlasmill.plans.audit import star_changes
 from atlasmill.plans.responses import fetched_pages
 from atlasmill.queries import all_queries
 from atlasmill.session import get_session
 from atlasmill.sources.jdbc import Database
 from atlasmill.sources.store import NotPublishedError, Store
 from atlasmill.sources.tables import read_as
+from atlasmill.sources.views import with_summary
 from atlasmill.spec import StarSpec
 from atlasmill.streaming import deletes, feed, responses
 from atlasmill.streaming.intake import read_stream
 
+_MERGES = {
+    "entities": maintenance.upsert_entities,
+    "dimensions": maintenance.merge_dimensions,
+    "links": maintenance.sync_links,
+}
+
 # The input table of each streaming job, and the function that starts it.
 _STREAMS = {
     "refresh": ("country_feed", feed.start_refresh),
@@ -86,6 +94,33 @@ def _delete(spark: SparkSession, options: argparse.Namespace) -> None:
     maintenance.delete_requested(spark.read.parquet(options.source), store, options.spec)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge a feed into one part of the target, in place of reloading all of it."""
+    records = read_as(spark, options.source, "country_feed")
+    _MERGES[options.part](records, Store(spark, options.target), options.spec)
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the target's versions, newest first, with the notes of the runs that made them."""
+    store = Store(spark, options.target)
+    for number in range(store.live().number, 0, -1):
+        print(f"{number}: {json.dumps(store.version(number).notes)}")
+
+
+def _diff(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count the keys that were inserted, deleted or updated since an earlier version."""
+    store = Store(spark, options.target)
+    old = refresh.live_star(store, options.spec, store.version(options.version))
+    changes = star_changes(old, refresh.live_star(store, options.spec), options.spec)
+    for table, action, count in sorted(changes.groupBy("table_name", "action").count().collect()):
+        print(f"{table}: {count} {action}")
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Make the tables of an earlier version live again."""
+    Store(spark, options.target).restore(options.version)
+
+
 def _browse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show one page of the country summary, and the flag panel of a selected row."""
     request = dashboard.Request(
@@ -96,17 +131,17 @@ def _browse(spark: SparkSession, options: argparse.Namespace) -> None:
         selected_rows=() if options.select is None else (options.select,),
         collation=options.collation,
     )
-    summary = refresh.open_summary(Store(spark, options.target))
+    summary = dashboard.summary_for(Store(spark, options.target), request)
     dashboard.browse(summary, request).orderBy("row_index").show(truncate=40)
     if request.selected_rows:
         dashboard.select_flag(summary, request).show(truncate=False)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy the target's tables to a relational database, with keys, checks and indexes."""
+    """Copy the target's tables and summary to a database, with keys, checks and indexes."""
     tables = refresh.live_star(Store(spark, options.target), options.spec)
     database = Database(spark, options.url, options.properties, options.connections)
-    database.load_star(tables, options.spec, constraints=True)
+    database.load_star(with_summary(tables, options.spec), options.spec, constraints=True)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -130,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(required=True)
     shared = {
+        "version": {"type": int, "help": "a number that the history command lists"},
         "--source": {"required": True, "help": "path of the input"},
         "--target": {"required": True, "help": "folder of the published tables"},
         "--spec": {"type": _spec_file, "default": COUNTRIES, "help": "JSON file declaring a star"},
@@ -156,6 +192,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_validate, "--target", "--spec")
     add(_repair, "--target", "--spec")
     add(_delete, "--source", "--target", "--spec")
+    add(_merge, "--source", "--target", "--spec").add_argument("part", choices=_MERGES)
+    add(_history, "--target")
+    add(_diff, "version", "--target", "--spec")
+    add(_restore, "version", "--target")
 
     command = add(_browse, "--target")
     command.add_argument("--region", default="all")

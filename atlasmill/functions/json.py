@@ -5,7 +5,7 @@ so an absent value (SQL null) stays apart from a JSON ``null``.
 
 Spark's parsers ignore whatever follows the first JSON value. Text is therefore parsed *sealed*, as
 ``[text,[hash of text]]``: the hash comes out as the second element only if the text was one value
-and nothing more. Documents keep that wrapper, as copying them out costs nearly a second parse.
+and nothing more.
 """
 
 from __future__ import annotations
@@ -44,18 +44,19 @@ _BLANKS = ["null", "false", "0", "0.0", "-0.0", '""', "[]", "{}"]
 
 def parse_sealed(text: Column) -> Column:
     """The costly half of parsing a document. Give it a column, then apply :func:`document_of`."""
-    return F.try_parse_json(_sealed(text))
+    return F.from_json(_sealed(text), "array<variant>", _STRICT)
 
 
 def document_of(parsed: Column, text: Column) -> Column:
     """The document if ``text`` is exactly one JSON object that repeats no key, else null."""
-    whole = F.try_variant_get(parsed, "$[1][0]", "bigint") == F.xxhash64(text)
-    return F.when(whole & has_object(parsed, ""), parsed)
+    value, seal = F.get(parsed, 0), F.get(parsed, 1)
+    whole = F.try_variant_get(seal, "$[0]", "bigint") == F.xxhash64(text)
+    return F.when(whole & is_object(value), value)
 
 
 def nested_field(document: Column, path: str, as_type: str = "variant") -> Column:
     """The value at a dotted path, or null if any step is absent or no object."""
-    return F.try_variant_get(document, f"$[0]{_steps(path)}", as_type)
+    return F.try_variant_get(document, f"${_steps(path)}", as_type)
 
 
 def string_field(document: Column, path: str) -> Column:
@@ -65,7 +66,7 @@ def string_field(document: Column, path: str) -> Column:
 
 def first_element(document: Column, path: str, as_type: str = "variant") -> Column:
     """The first element of the array at ``path``; null if there is none."""
-    return F.try_variant_get(document, f"$[0]{_steps(path)}[0]", as_type)
+    return F.try_variant_get(document, f"${_steps(path)}[0]", as_type)
 
 
 def first_map_value(document: Column, text: Column, path: str) -> Column:

@@ -32,7 +32,7 @@ def distinct_values(rows: DataFrame, column: str) -> DataFrame:
 def sort_facet_values(rows: DataFrame, column: str) -> DataFrame:
     """The :func:`distinct_values` with their ``position`` in code-point order, null last."""
     values = distinct_values(rows, column)
-    return SortedRows(values, [F.asc_nulls_last(column)]).numbered("position")
+    return SortedRows(values.orderBy(F.asc_nulls_last(column))).numbered("position")
 
 
 def facet_options(rows: DataFrame, column: str, all_label: str) -> DataFrame:
@@ -73,8 +73,8 @@ def sort_by_column(
     rows: DataFrame, column: str | None, descending: bool = False, collation: str | None = None
 ) -> DataFrame:
     """All rows with their ``row_index``, from 0, in the :func:`sort_order`."""
-    order = sort_order(rows, column, descending, collation)
-    return SortedRows(rows, order).numbered("row_index").select("row_index", *rows.columns)
+    in_order = rows.orderBy(*sort_order(rows, column, descending, collation))
+    return SortedRows(in_order).numbered("row_index").select("row_index", *rows.columns)
 
 
 def paginate(rows: DataFrame, order: Order, page: int, size: int = PAGE_SIZE) -> DataFrame:
@@ -84,7 +84,7 @@ def paginate(rows: DataFrame, order: Order, page: int, size: int = PAGE_SIZE) ->
         position = (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint")
         numbered = rows.orderBy(*order).limit(end).withColumn("row_index", position)
     else:
-        numbered = SortedRows(rows, order).numbered("row_index")
+        numbered = SortedRows(rows.orderBy(*order)).numbered("row_index")
     on_page = numbered.where(F.col("row_index").between(start, end - 1))
     return on_page.select("row_index", *rows.columns)
 

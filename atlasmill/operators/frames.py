@@ -51,6 +51,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are within the size up to which Spark broadcasts a side of a join."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a few small files among all cores before costly work on each row.
 

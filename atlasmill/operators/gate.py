@@ -1,7 +1,7 @@
 """Deciding whether a snapshot may be published, straight from its loaded records.
 
 The counts equal those of :func:`~atlasmill.operators.integrity.count_violations` on the typed
-tables, but take one aggregate per parent and no link table, because of how the tables are built:
+tables, but take one shuffle per parent and no link table, because of how the tables are built:
 
 * A record repeats no code, so a link repeats only between records that share an entity key.
 * Every link comes with its own entity row, so no link lacks its entity.
@@ -10,7 +10,7 @@ tables, but take one aggregate per parent and no link table, because of how the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlasmill.functions.coercion import coerce
@@ -32,7 +32,8 @@ def gate_snapshots(records: DataFrame, spec: StarSpec, snapshots: DataFrame) ->
     zero = {name: F.lit(0) for name in CONSTRAINT_ERRORS}
     counts = [
         snapshots.select("snapshot_id").withColumns(zero),
-        _entity_errors(records, spec),
+        _value_errors(records, spec),
+        _key_errors(records, spec),
         *(_dimension_errors(records, spec, each) for each in spec.attributes),
     ]
     entity_rows, type_errors = sum_or_zero("entity_rows"), sum_or_zero("type_errors")
@@ -60,19 +61,32 @@ def _gated_fields(spec: StarSpec) -> list[Field]:
     return [each for each in spec.parents[spec.entity] if each.type != "text" or each.name in ruled]
 
 
-def _entity_errors(records: DataFrame, spec: StarSpec) -> DataFrame:
-    """One row per key. It has at most 19 spellings, so that is the most records in a group."""
-    key, *fields = _gated_fields(spec)
-    typed = with_types(records.withColumn("type_errors", type_error_count([key, *fields])), fields)
-    rows = F.count("*")
-    codes = (F.flatten(F.collect_list(F.col(a.table)[a.code.name])) for a in spec.attributes)
-    repeated_rows = sum(map(_count_repeated, codes), rows)
-    range_errors = sum((F.count_if(breaks(rule)) for rule in spec.rules), F.lit(0))
-    return typed.groupBy("snapshot_id", key.name).agg(
-        rows.alias("entity_rows"),
-        F.sum("type_errors").alias("type_errors"),
-        F.when(rows > 1, repeated_rows).alias("key_errors"),
-        range_errors.alias("range_errors"),
+def _value_errors(records: DataFrame, spec: StarSpec) -> DataFrame:
+    fields = _gated_fields(spec)
+    typed = with_types(records.withColumn("type_errors", type_error_count(fields)), fields)
+    broken = (breaks(rule).eqNullSafe(True).cast("int") for rule in spec.rules)
+    counts = {"entity_rows": F.lit(1), "range_errors": sum(broken, F.lit(0))}
+    return typed.withColumns(counts).select("snapshot_id", "type_errors", *counts)
+
+
+def _key_errors(records: DataFrame, spec: StarSpec) -> DataFrame:
+    """The entity rows and links that share a key.
+
+    An entity key has at most 19 spellings, so that is the most records in a window.
+    """
+    entity = [spec.key.name, "snapshot_id"]
+    link_codes = (F.col(each.table)[each.code.name] for each in spec.attributes)
+    # The entity table counts like a link table in which every record has the same one code.
+    codes_per_table = F.array(F.lit([""]), *link_codes)
+    return (
+        records.select(*entity, codes_per_table.alias("_tables"))
+        .withColumn("_records", F.count("*").over(Window.partitionBy(*entity)))
+        .where("_records > 1")
+        .select(*entity, F.posexplode("_tables").alias("_table", "_codes"))
+        .withColumn("_code", F.explode("_codes"))
+        .groupBy(*entity, "_table", "_code")
+        .agg(F.count("*").alias("key_errors"))
+        .where("key_errors > 1")
     )
 
 
@@ -90,15 +104,3 @@ def _dimension_errors(records: DataFrame, spec: StarSpec, attribute: KeyedAttrib
             F.sum(F.when(F.col(code.name) != coerce(code), F.col("links"))).alias("link_errors"),
         )
     )
-
-
-def _count_repeated(values: Column) -> Column:
-    """How many elements of an array have an equal in it."""
-
-    def count_in(ordered: Column) -> Column:
-        def has_equal(value: Column, place: Column) -> Column:
-            return (value == F.get(ordered, place - 1)) | (value == F.get(ordered, place + 1))
-
-        return F.size(F.filter(ordered, has_equal))
-
-    return F.transform(F.array(F.sort_array(values)), count_in)[0]

@@ -37,7 +37,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     stored table of distinct, non-null ``(group, node)`` rows.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014). Edges never multiply, and chains halve in length with each pass.
+    in MapReduce and Beyond" (2014). Edges never multiply, and each pass halves every chain.
     """
     edges = materialize(link_to_least(memberships))
     while not _forms_stars(edges):

@@ -8,16 +8,18 @@ that reads straight from an aggregate, which most lookups here do.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atlasmill.operators.frames import estimated_bytes
+from atlasmill.operators.frames import Tables, is_small, stack
 
 ROWS_PER_LANE = 1_000
 
-# Bounds the broadcast list of hot keys. Any further key holds under 0.01% of the rows.
+# Bounds the broadcast list of hot keys. Any further key holds under 0.01% of the rows, and is
+# joined without salt.
 MAX_HOT_KEYS = 10_000
 
 
@@ -36,29 +38,42 @@ def join_skewed(
     table or close to one. Give ``spread_by`` if those columns tell the rows of one key apart;
     without it even exact copies are spread, but later filters no longer reach the scan.
     """
-    if _is_small(right) or _is_small(left):
+    if is_small(right) or is_small(left):
         return _join(left, right, on, how, null_safe)
-    hot = _hot_keys(left, on)
-    dealt = _deal(left, hot, on, "_lane", spread_by)
-    copied = _copy_to_lanes(right, hot, on, "_lane")
+    # As text, a key hashes alike whether a side holds it as int or as bigint. A collision only has
+    # one more key salted.
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in on))
+    counts, rows = left.groupBy(key_hash.alias("_hot_key")).count(), F.col("count")
+    hot = _hot_keys(counts, rows, {"_lane": _lanes_for(counts, rows)})
+    dealt = _deal(_with_lane_counts(left, hot, key_hash), "_lane", spread_by)
+    copied = _copy_to_lanes(_with_lane_counts(right, hot, key_hash), "_lane")
     return _join(dealt, copied, [*on, "_lane"], how, null_safe).drop("_lane")
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A left join in which the key may be hot on either side, or on both.
+def join_many_to_many(left: DataFrame, rights: Sequence[DataFrame], key: str) -> DataFrame:
+    """Left joins with several tables on one key, which may be hot in any of them or in all.
 
-    The matches of a hot key are cut into a grid of lanes, so no task produces all of them.
+    The matches of a hot key are cut into a grid with one axis of lanes per table. Each table is
+    dealt along its own axis and copied along the others, so it is shuffled once and no task
+    produces all matches. All tables are read twice, and should be stored.
     """
-    if _is_small(left) and _is_small(right):
-        return _join(left, right, [key], "left")
-    right = right.where(F.col(key).isNotNull())
-    hot_left, hot_right = _hot_keys(left, [key]), _hot_keys(right, [key])
-    left = _copy_to_lanes(_deal(left, hot_left, [key], "_row"), hot_right, [key], "_column")
-    right = _copy_to_lanes(_deal(right, hot_right, [key], "_column"), hot_left, [key], "_row")
-    joined = _join(left, right.withColumn("_found", F.lit(True)), [key, "_row", "_column"], "left")
-    # A left row that was copied has partners in some lane; its copies in empty lanes add nothing.
-    is_real = F.col("_found").isNotNull() | (F.col("_column") == 0)
-    return joined.where(is_real).drop("_row", "_column", "_found")
+    tables = [left, *(rows.dropna(subset=key) for rows in rights)]
+    if not rights or all(map(is_small, tables)):
+        return reduce(lambda joined, rows: _join(joined, rows, [key], "left"), tables)
+    axes = {f"_axis_{number}": rows for number, rows in enumerate(tables)}
+    grids = _hot_grids(axes, key)
+
+    def on_grid(own_axis: str) -> DataFrame:
+        dealt = _deal(_with_lane_counts(axes[own_axis], grids, F.col(key)), own_axis)
+        return reduce(_copy_to_lanes, [axis for axis in axes if axis != own_axis], dealt)
+
+    left_axis, *right_axes = axes
+    joined = on_grid(left_axis)
+    for axis in right_axes:
+        matched = _join(joined, on_grid(axis).withColumn("_found", F.lit(1)), [key, *axes], "left")
+        # A row that was copied has partners in some lane; its copies in empty lanes add nothing.
+        joined = matched.where(F.col("_found").isNotNull() | (F.col(axis) == 0)).drop("_found")
+    return joined.drop(*axes)
 
 
 def _join(
@@ -66,54 +81,60 @@ def _join(
 ) -> DataFrame:
     """A join that keeps the columns of ``left`` in place, followed by the others of ``right``."""
     twins = {key: f"_right_{key}" for key in on}
-    equal = [
-        F.equal_null(key, twin) if null_safe else F.col(key) == F.col(twin)
-        for key, twin in twins.items()
-    ]
-    return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
+    equals = "<=>" if null_safe else "="
+    condition = F.expr(" AND ".join(f"`{key}` {equals} `{twin}`" for key, twin in twins.items()))
+    return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def _is_small(rows: DataFrame) -> bool:
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+def _lanes_for(counts: DataFrame, rows: Column) -> Column:
+    most_lanes = 4 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.ceil(F.least(rows / ROWS_PER_LANE, F.lit(most_lanes)))
 
 
-def _key_hash(on: Sequence[str]) -> Column:
-    """Equal for equal keys, even if one side holds them as int and the other as bigint."""
-    return F.xxhash64(*(F.col(key).cast("string") for key in on))
+def _hot_keys(counts: DataFrame, rows: Column, lanes: Mapping[str, Column]) -> DataFrame:
+    """The keys with most ``rows``, each with its number of lanes on every axis."""
+    hottest = counts.where(rows > ROWS_PER_LANE).orderBy(rows.desc(), "_hot_key")
+    return F.broadcast(hottest.limit(MAX_HOT_KEYS).withColumns(lanes).select("_hot_key", *lanes))
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    most_lanes = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = F.least(F.ceil(F.col("count") / ROWS_PER_LANE), F.lit(most_lanes))
-    return F.broadcast(
-        rows.groupBy(_key_hash(on).alias("_hot_key"))
-        .count()
-        .where(F.col("count") > ROWS_PER_LANE)
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-        .select("_hot_key", lanes.alias("_lanes"))
+def _hot_grids(axes: Tables, key: str) -> DataFrame:
+    """The keys with most matches. A table with more rows of a key gets a longer axis."""
+    counts = (
+        stack({axis: rows.select(key) for axis, rows in axes.items()})
+        .groupBy(F.col(key).alias("_hot_key"))
+        .agg(*(F.count_if(F.col("table_name") == axis).alias(axis) for axis in axes))
     )
+    log_matches = sum(F.log(F.greatest(axis, F.lit(1))) for axis in axes)
+    power = F.log(_lanes_for(counts, F.exp(log_matches))) / log_matches
+    left_axis, *right_axes = axes
+    # A key that the left table lacks gets no lane, so its rows are not even shuffled.
+    lanes = {left_axis: F.ceil(F.pow(left_axis, power))}
+    lanes |= {axis: F.when(F.col(axis) > 0, F.ceil(F.pow(axis, power))) for axis in right_axes}
+    return _hot_keys(counts, F.exp(log_matches), lanes)
 
 
-def _deal(
-    rows: DataFrame, hot: DataFrame, on: Sequence[str], name: str, spread_by: Sequence[str] = ()
-) -> DataFrame:
-    """Put each row of a hot key into one lane from 1 up, and all other rows into lane 0.
-
-    The lane does not depend on row order or chance, so a repeated task deals the same way.
-    """
-    salt = F.xxhash64(*(spread_by or [F.spark_partition_id(), *rows.columns]))
-    return _with_lane(rows, hot, on, name, F.coalesce(F.pmod(salt, F.col("_lanes")) + 1, F.lit(0)))
-
+def _with_lane_counts(rows: DataFrame, hot: DataFrame, key: Column) -> DataFrame:
+    """Add each axis as a column with its number of lanes, which is null unless the key is hot."""
+    return rows.join(hot, F.equal_null(key, "_hot_key"), "left").drop("_hot_key")
 
-def _copy_to_lanes(rows: DataFrame, hot: DataFrame, on: Sequence[str], name: str) -> DataFrame:
-    lanes = F.coalesce(F.sequence(F.lit(1), "_lanes"), F.array(F.lit(0)))
-    return _with_lane(rows, hot, on, name, F.explode(lanes))
 
+def _deal(rows: DataFrame, axis: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Put each row of a hot key into one lane from 1 up, and all other rows into lane 0.
 
-def _with_lane(
-    rows: DataFrame, hot: DataFrame, on: Sequence[str], name: str, lane: Column
-) -> DataFrame:
-    marked = rows.join(hot, _key_hash(on) == F.col("_hot_key"), "left")
-    return marked.select(*rows.columns, lane.alias(name))
+    Without ``spread_by`` the rows are dealt in turn. They are sorted first, so that a repeated
+    task deals the same way in whichever order they reach it.
+    """
+    lanes = F.col(axis)
+    if spread_by:
+        turn = F.xxhash64(*spread_by)
+    else:
+        hot_row = F.when(lanes.isNotNull(), F.struct(*rows.columns))
+        rows = rows.sortWithinPartitions(F.xxhash64(hot_row), hot_row)
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    return rows.withColumn(axis, F.coalesce(F.pmod(turn, F.nullifzero(lanes)) + 1, F.lit(0)))
+
+
+def _copy_to_lanes(rows: DataFrame, axis: str) -> DataFrame:
+    lanes = F.col(axis)
+    each_lane = F.when(lanes.isNull(), F.lit([0])).when(lanes > 0, F.sequence(F.lit(1), lanes))
+    return rows.withColumn(axis, F.explode(each_lane))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +13,26 @@ from atlasmill.operators.joins import join_many_to_many, join_skewed
 from atlasmill.spec import Field, KeyedAttribute, StarSpec
 
 
-def join_dimension(tables: Tables, spec: StarSpec, attribute: KeyedAttribute) -> DataFrame:
-    """Each link with every dimension row of its code, or with nulls if there is none."""
-    links = tables[spec.link_table(attribute)]
-    return join_many_to_many(links, tables[attribute.table], attribute.code.name)
+def join_dimension(rows: DataFrame, tables: Tables, attribute: KeyedAttribute) -> DataFrame:
+    """Each row with every dimension row of its code, or with nulls if there is none."""
+    return join_skewed(rows, tables[attribute.table], [attribute.code.name], "left")
 
 
-def join_bridge(entities: DataFrame, links: DataFrame, spec: StarSpec) -> DataFrame:
-    """Each entity row with every link of its key, or with nulls if there is none."""
+def join_bridge(entities: DataFrame, links: Sequence[DataFrame], spec: StarSpec) -> DataFrame:
+    """Each entity row with every combination of its links, or with nulls where it has none."""
     return join_many_to_many(entities, links, spec.key.name)
 
 
 def join_star(tables: Tables, spec: StarSpec) -> DataFrame:
-    """One flat row per entity row and combination of its links, one from each keyed attribute."""
-    rows = tables[spec.entity]
+    """One flat row per entity row and combination of its links, one from each keyed attribute.
+
+    The dimensions are looked up last, so only codes go through the shuffle.
+    """
+    links = [tables[spec.link_table(each)] for each in spec.attributes]
+    rows = join_bridge(tables[spec.entity], links, spec)
     for attribute in spec.attributes:
-        rows = join_bridge(rows, join_dimension(tables, spec, attribute), spec)
-    return rows
+        rows = join_dimension(rows, tables, attribute)
+    return rows.select(*(column for name in spec.parents for column in tables[name].columns))
 
 
 def summary_mart(tables: Tables, spec: StarSpec, collation: str | None = None) -> DataFrame:

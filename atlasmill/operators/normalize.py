@@ -5,7 +5,7 @@ Every row keeps the ``snapshot_id`` and ``ord`` of the record that it came from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasmill.operators.dedup import dedup_first
@@ -16,16 +16,18 @@ from atlasmill.spec import KeyedAttribute, StarSpec
 SOURCE = ["snapshot_id", "ord"]
 
 
-def flatten_entity(records: DataFrame, spec: StarSpec) -> DataFrame:
-    """One flat row per record."""
-    return records.select(*SOURCE, *spec.columns(spec.entity))
+def flatten_entity(records: DataFrame, spec: StarSpec, *more: Column | str) -> DataFrame:
+    """One flat row per record, with any ``more`` of its columns."""
+    return records.select(*SOURCE, *spec.columns(spec.entity), *more)
 
 
-def bridge(records: DataFrame, spec: StarSpec, attribute: KeyedAttribute) -> DataFrame:
-    """One link per entry of a keyed attribute; none for a record without entries."""
+def bridge(
+    records: DataFrame, spec: StarSpec, attribute: KeyedAttribute, *more: Column | str
+) -> DataFrame:
+    """One link per entry of a keyed attribute, with any ``more`` of its record's columns."""
     code = attribute.code.name
     codes = F.col(attribute.table)[code]
-    return records.select(*SOURCE, spec.key.name, F.explode(codes).alias(code))
+    return records.select(*SOURCE, spec.key.name, F.explode(codes).alias(code), *more)
 
 
 def entries_of(records: DataFrame, attribute: KeyedAttribute) -> DataFrame:

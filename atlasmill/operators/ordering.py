@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlasmill.operators.joins import join_skewed
-from atlasmill.sources.scratch import materialize
+from atlasmill.sources.scratch import materialize, measured
 
 Order = Sequence[Column | str]
 
@@ -18,55 +19,64 @@ _PLACE_MASK = 2**33 - 1
 
 
 class SortedRows:
-    """Rows that were range-sorted into slices and stored, each with its place in its slice.
+    """The result of an ``orderBy``, stored with each row's place in its slice of the order.
 
     A position is that place plus the size of all earlier slices. Storing the slices first keeps
-    both consistent when tasks are repeated. Only the ``keep`` columns, by default all, are stored.
+    both consistent when tasks are repeated. Give ``group`` columns for :meth:`numbered_within`.
     """
 
-    def __init__(self, rows: DataFrame, order: Order, keep: Sequence[str] | None = None) -> None:
-        self._columns = list(keep or rows.columns)
-        self._rows = materialize(
-            rows.orderBy(*order).select(
-                *self._columns,
-                F.spark_partition_id().alias("_slice"),
-                F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK).alias("_place"),
-            )
-        )
+    def __init__(self, in_order: DataFrame, group: Sequence[str] = ()) -> None:
+        self._columns, self._group = in_order.columns, list(group)
+        place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+        rows = in_order.withColumns({"_slice": F.spark_partition_id(), "_place": place})
+        if group:
+            rows = rows.sortWithinPartitions(*group, "_place").withColumn("_grouped_place", place)
+        self._rows = materialize(rows)
+
+    @property
+    def count(self) -> int:
+        return self._slice_starts[-1]
 
     def numbered(self, name: str) -> DataFrame:
         """The rows with their position, from 0 and without gaps."""
         return self._rows.select(*self._columns, self._position().alias(name))
 
-    def numbered_within(self, group: str, name: str, name_within: str) -> DataFrame:
-        """Like :meth:`numbered`, plus the position among the rows of the same ``group`` value."""
-        earlier = Window.partitionBy(group).orderBy("_slice")
-        starts = (
-            self._rows.groupBy(group, "_slice")
-            .count()
-            .select(group, "_slice", (F.sum("count").over(earlier) - F.col("count")).alias("_start"))
+    def numbered_within(self, name: str, name_within: str) -> DataFrame:
+        """Like :meth:`numbered`, plus the position among the rows of the same group."""
+        stretch = [*self._group, "_slice"]
+        so_far = Window.partitionBy(*self._group).orderBy("_slice")
+        before = F.sum("_size").over(so_far) - F.col("_size")
+        offsets = measured(
+            self._rows.groupBy(*stretch)
+            .agg(F.count("*").alias("_size"), F.min("_grouped_place").alias("_first"))
+            .select(*stretch, (before - F.col("_first")).alias("_offset"))
         )
-        in_slice = Window.partitionBy("_slice", group).orderBy("_place")
-        return join_skewed(self._rows, starts, [group, "_slice"], null_safe=True).select(
+        rows = join_skewed(self._rows, offsets, stretch, null_safe=True, spread_by=["_place"])
+        return rows.select(
             *self._columns,
             self._position().alias(name),
-            (F.col("_start") + F.row_number().over(in_slice) - 1).alias(name_within),
+            (F.col("_offset") + F.col("_grouped_place")).alias(name_within),
         )
 
     def with_total_before(self, weight: str, name: str) -> DataFrame:
         """The rows with the sum of the non-null ``weight`` column over all earlier rows."""
         in_slice = Window.partitionBy("_slice").orderBy("_place")
-        total = self._slice_start(F.col(weight)) + F.sum(weight).over(in_slice) - F.col(weight)
+        start = _of_own_slice(self._totals_before_slices(F.col(weight)))
+        total = start + F.sum(weight).over(in_slice) - F.col(weight)
         return self._rows.select(*self._columns, total.alias(name))
 
     def _position(self) -> Column:
-        return self._slice_start(F.lit(1)) + F.col("_place")
+        return _of_own_slice(self._slice_starts) + F.col("_place")
+
+    @cached_property
+    def _slice_starts(self) -> list[int]:
+        return self._totals_before_slices(F.lit(1))
 
-    def _slice_start(self, weight: Column) -> Column:
-        """The total weight of the earlier slices. It fetches one number per shuffle partition."""
+    def _totals_before_slices(self, weight: Column) -> list[int]:
+        """The weight before each slice, then that of all. One number per slice is fetched."""
         totals = dict(self._rows.groupBy("_slice").agg(F.sum(weight)).collect())
-        weights = (totals.get(index, 0) for index in range(max(totals, default=0)))
-        return F.lit(list(accumulate(weights, initial=0))).cast("array<bigint>")[F.col("_slice")]
+        weights = (totals.get(index, 0) for index in range(max(totals, default=0) + 1))
+        return list(accumulate(weights, initial=0))
 
 
 def top_per_group(rows: DataFrame, group: str, order: Order, count: int) -> DataFrame:
@@ -77,3 +87,7 @@ def top_per_group(rows: DataFrame, group: str, order: Order, count: int) -> Data
     """
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _of_own_slice(numbers: list[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})[_slice]")

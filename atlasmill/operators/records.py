@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from atlasmill.operators.dedup import dedup_first
 from atlasmill.operators.joins import join_skewed
 from atlasmill.operators.parsing import DUPLICATE, OK, is_loadable, parse_records
-from atlasmill.sources.scratch import materialize
+from atlasmill.sources.scratch import materialize, measured
 from atlasmill.spec import StarSpec
 
 RAW_KEY = ["snapshot_id", "raw_key"]
@@ -46,31 +46,17 @@ def load_records(
 
 
 def classify(parsed: DataFrame) -> DataFrame:
-    """One row per ``ord``, with its final ``status``. ``parsed`` is read twice.
+    """One row per ``ord``, with its final ``status``. ``parsed`` should be stored."""
+    repeated = _repeated_keys(parsed)
+    status = F.when(F.col("ord") > F.col("first_ord"), DUPLICATE).otherwise(F.col("status_alone"))
+    marked = join_skewed(parsed, repeated, RAW_KEY, "left")
+    return marked.withColumn("status", status).drop("first_ord").distinct()
 
-    The first records are matched by ``ord`` and not by key, so a replayed key makes no hot spot.
-    """
-    firsts = parsed.groupBy(*RAW_KEY).agg(F.min("ord").alias("ord"))
-    marked = firsts.select("ord", F.lit(True).alias("_first"))
-    is_later = F.col("raw_key").isNotNull() & F.col("_first").isNull()
-    return (
-        parsed.dropDuplicates(["ord"])
-        .join(marked, "ord", "left")
-        .withColumn("status", F.when(is_later, DUPLICATE).otherwise(F.col("status_alone")))
-        .drop("_first")
-    )
 
-
-def quarantine_records(parsed: DataFrame, texts: DataFrame, spec: StarSpec) -> DataFrame:
-    """Every record that is not ``ok``, once, with its status, its name and its text.
-
-    The text comes from the ``ord`` and ``record`` of ``texts``, so ``parsed`` need not hold it.
-    """
-    name = spec.fields[0].name
-    refused = classify(parsed.select(*VERDICT, name)).where(F.col("status") != OK)
-    refused = materialize(refused.select("ord", "snapshot_id", "status", name))
-    with_text = join_skewed(texts.select("ord", "record"), refused, ["ord"])
-    return with_text.dropDuplicates(["ord"]).select(*refused.columns, "record")
+def quarantine_records(classified: DataFrame, spec: StarSpec) -> DataFrame:
+    """Those of the :func:`classify` rows that are not ``ok``, with status, name and text."""
+    refused = classified.where(F.col("status") != OK)
+    return refused.select("ord", "snapshot_id", "status", spec.fields[0].name, "record")
 
 
 def duplicate_records(feed: DataFrame, spec: StarSpec) -> DataFrame:
@@ -81,14 +67,26 @@ def duplicate_records(feed: DataFrame, spec: StarSpec) -> DataFrame:
     name = spec.fields[0].name
     digest = F.unhex(F.sha2("record", 256)).alias("digest")
     parsed = materialize(parse_records(feed, spec).select(*VERDICT, name, digest))
-    keyed = parsed.where(F.col("raw_key").isNotNull())
-    firsts = first_records(keyed, ["digest"]).withColumnsRenamed(
-        {"ord": "first_ord", "status_alone": "first_status", "digest": "first_digest"}
+    repeated = _repeated_keys(
+        parsed,
+        F.min_by("status_alone", "ord").alias("first_status"),
+        F.min_by("digest", "ord").alias("first_digest"),
     )
     same_text = (F.col("digest") == F.col("first_digest")).alias("same_text")
     return (
-        join_skewed(keyed, firsts, RAW_KEY)
+        join_skewed(parsed, repeated, RAW_KEY)
         .where(F.col("ord") != F.col("first_ord"))
         .select("ord", "snapshot_id", "first_ord", "first_status", same_text, name, "status_alone")
         .distinct()
     )
+
+
+def _repeated_keys(parsed: DataFrame, *aggregates: Column) -> DataFrame:
+    """The raw keys that several records of a snapshot share, with their ``first_ord``.
+
+    They are usually few enough to broadcast, and the records then stay where they are.
+    """
+    is_repeated = (F.max("ord") > F.min("ord")).alias("is_repeated")
+    keys = parsed.dropna(subset="raw_key").groupBy(*RAW_KEY)
+    found = keys.agg(F.min("ord").alias("first_ord"), *aggregates, is_repeated)
+    return measured(found.where("is_repeated").drop("is_repeated"))

@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasmill.model import COUNTRIES
+from atlasmill.operators.compare import changed_keys
 from atlasmill.operators.frames import Tables, stack, union_all
 from atlasmill.operators.integrity import check_foreign_key, check_predicates, check_primary_key
-from atlasmill.spec import StarSpec
+from atlasmill.spec import KeyedAttribute, StarSpec
 
 
 def stack_star(tables: Tables, spec: StarSpec = COUNTRIES) -> DataFrame:
-    """Tables of a star as one report, with each dimension's key as ``code`` and name as ``name``."""
+    """Tables of a star as one report, in which all dimensions share ``code`` and ``name``."""
     shared = {each.code.name: "code" for each in spec.attributes}
     shared |= {each.name_column: "name" for each in spec.attributes}
     return stack({name: rows.withColumnsRenamed(shared) for name, rows in tables.items()})
@@ -27,9 +28,16 @@ def row_counts(tables: Tables) -> DataFrame:
     return stack({name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()})
 
 
+def star_changes(old: Tables, new: Tables, spec: StarSpec = COUNTRIES) -> DataFrame:
+    """The primary keys of all tables that were ``inserted``, ``deleted`` or ``updated``."""
+    keys = spec.primary_keys
+    found = stack_star({t: changed_keys(old[t], new[t], keys[t]) for t in spec.tables}, spec)
+    return found.select(*found.drop("action").columns, "action")
+
+
 def key_violations(tables: Tables, spec: StarSpec = COUNTRIES) -> DataFrame:
     """The null and repeated primary keys of all tables."""
-    found = {name: check_primary_key(tables[name], keys) for name, keys in spec.primary_keys.items()}
+    found = {name: check_primary_key(tables[name], spec.primary_keys[name]) for name in spec.tables}
     return stack_star(found, spec)
 
 
@@ -44,6 +52,25 @@ def orphan_links(tables: Tables, spec: StarSpec = COUNTRIES) -> DataFrame:
     return orphans.groupBy(*orphans.columns).agg(F.count("*").alias("row_count"))
 
 
+def misspelled_codes(tables: Tables, spec: StarSpec = COUNTRIES) -> DataFrame:
+    """The unknown codes of links that differ from exactly one known code only in case or padding.
+
+    Each comes with that ``known_code``, and with the ``row_count`` that correcting it would save.
+    """
+
+    def of(attribute: KeyedAttribute) -> DataFrame:
+        code = attribute.code.name
+        plain = F.lower(F.trim(code)).alias("_plain")
+        known_code = F.when(F.min(code) == F.max(code), F.min(code)).alias("known_code")
+        known = tables[attribute.table].groupBy(plain).agg(known_code)
+        links = tables[spec.link_table(attribute)]
+        used = links.groupBy(code).agg(plain, F.count("*").alias("row_count"))
+        return used.join(known, "_plain").where(F.col(code) != F.col("known_code"))
+
+    found = stack_star({spec.link_table(each): of(each) for each in spec.attributes}, spec)
+    return found.select("table_name", "code", "known_code", "row_count")
+
+
 def range_violations(entities: DataFrame, spec: StarSpec = COUNTRIES) -> DataFrame:
     """Each entity row once per rule that it breaks, with the offending value as text."""
     values = (
@@ -56,7 +83,7 @@ def range_violations(entities: DataFrame, spec: StarSpec = COUNTRIES) -> DataFra
 
 
 def column_profile(tables: Tables) -> DataFrame:
-    """Rows, nulls, exact distinct values and text lengths of every column, in one scan per table."""
+    """Rows, nulls, exact distinct values and text lengths of every column, in a single scan."""
     value, occurrences = F.col("value"), F.col("occurrences")
     column = ["table_name", "column_name", "is_text"]
 

@@ -1,7 +1,7 @@
 """What the dashboard shows: a filtered, sorted page of the summary, and the flag of a chosen row.
 
-A single request is a top-k query. A log of requests is answered in one go: each distinct filter
-and order, a *listing*, is sorted once however many requests ask for it.
+A single request is a top-k query. A log of requests is answered in one go: the summary is sorted
+once per order, which serves every filter. A filter together with an order is called a *listing*.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from atlasmill.functions import display
 from atlasmill.model import COUNTRIES
@@ -25,17 +24,24 @@ from atlasmill.operators.browse import (
     sort_order,
     visible_columns,
 )
+from atlasmill.operators.frames import union_all
 from atlasmill.operators.joins import join_skewed
-from atlasmill.operators.mart import display_labels, summary_columns
+from atlasmill.operators.mart import display_labels, summary_columns, summary_mart
 from atlasmill.operators.ordering import SortedRows
+from atlasmill.plans.refresh import live_star
+from atlasmill.session import side_by_side
+from atlasmill.sources.layout import read_cluster
 from atlasmill.sources.scratch import materialize
+from atlasmill.sources.store import Store
 
 ALL_REGIONS_LABEL = "All Regions"
 
 COLUMN_OF_LABEL = {label: column for column, label in display_labels(COUNTRIES).items()}
 HIDDEN = [column for column in summary_columns(COUNTRIES) if column not in COLUMN_OF_LABEL.values()]
 
-_LISTING = ["scope", "sort_by", "descending"]
+# An ``order`` is the number of a sortable column, from 1, and negative if it is to descend.
+_SORTABLE = list(COLUMN_OF_LABEL.values())
+_LISTING = ["scope", "order"]
 _PANEL = ["country_name", "capital", "region", "flag_url"]
 
 
@@ -58,6 +64,16 @@ class Request:
         return sort_order(summary, column, self.sort_desc, self.collation)
 
 
+def summary_for(store: Store, request: Request) -> DataFrame:
+    """The part of a store's live summary that a request needs. Other regions are not opened."""
+    live = store.live()
+    tables = live_star(store, version=live)
+    if request.region_filter != ALL:
+        files = live.tables[COUNTRIES.entity]
+        tables[COUNTRIES.entity] = read_cluster(store, files, COUNTRIES, request.region_filter)
+    return summary_mart(tables, COUNTRIES)
+
+
 def browse(summary: DataFrame, request: Request) -> DataFrame:
     """The page that one request shows, with each row's ``row_index`` in the filtered order."""
     page = paginate(request.rows(summary), request.order(summary), request.page_index)
@@ -71,7 +87,8 @@ def select_flag(summary: DataFrame, request: Request) -> DataFrame:
     of the row that the reader clicked.
     """
     position = next(iter(request.selected_rows), None)
-    row = lookup_row(request.rows(summary), request.order(summary), -1 if position is None else position)
+    position = -1 if position is None else position
+    row = lookup_row(request.rows(summary), request.order(summary), position)
     found = row.agg(F.first(F.struct(*_PANEL)).alias("row"))
     return found.select(*_panel(F.lit(bool(request.selected_rows))))
 
@@ -108,10 +125,23 @@ def answer_flag_panels(summary: DataFrame, requests: DataFrame) -> DataFrame:
     return answered.select("request_id", *_panel(F.col("has_selection")))
 
 
+def usage(requests: DataFrame) -> DataFrame:
+    """How often each filter and order is asked for, and how deep its readers page."""
+    page = F.coalesce("page_index", F.lit(0)).alias("page")
+    asked = _with_listing(requests, F.col("region_filter"), page)
+    sort_by = F.element_at(F.lit(_SORTABLE), F.abs("order")).alias("sort_by")
+    return asked.groupBy("region_filter", sort_by, (F.col("order") < 0).alias("descending")).agg(
+        F.count("*").alias("request_count"),
+        F.count_if(F.col("page") == 0).alias("first_page_count"),
+        F.max("page").alias("deepest_page"),
+    )
+
+
 def page_index(summary: DataFrame) -> DataFrame:
     """Every row's place and page by falling population, overall and within its region."""
-    ranked = SortedRows(summary, sort_order(summary, "population", descending=True))
-    return ranked.numbered_within("region", "row_index", "region_row_index").select(
+    in_order = summary.orderBy(*sort_order(summary, "population", descending=True))
+    ranked = SortedRows(in_order, ["region"]).numbered_within("row_index", "region_row_index")
+    return ranked.select(
         "row_index",
         F.expr(f"row_index div {PAGE_SIZE}").alias("page_index"),
         "region_row_index",
@@ -130,11 +160,11 @@ def _panel(has_selection: Column) -> list[Column]:
     row = F.col("row")
     is_shown = row.isNotNull()
     title, caption = captions(row)
-    placeholder = F.when(has_selection, display.BAD_INDEX_TITLE).otherwise(display.NO_SELECTION_TITLE)
+    title = F.when(is_shown, title).when(has_selection, display.BAD_INDEX_TITLE)
     state = F.when(is_shown, "shown").when(has_selection, "bad_index").otherwise("no_selection")
     return [
         state.alias("state"),
-        F.when(is_shown, title).otherwise(placeholder).alias("title"),
+        title.otherwise(display.NO_SELECTION_TITLE).alias("title"),
         F.when(is_shown, caption).alias("caption"),
         row["flag_url"].alias("flag_url"),
     ]
@@ -148,14 +178,13 @@ def _region_scope(region: Column) -> Column:
 def _with_listing(requests: DataFrame, *columns: Column) -> DataFrame:
     """The distinct requests, each with the listing that it asks for and these columns."""
     region = F.col("region_filter")
-    columns_by_label = F.create_map(*(F.lit(w) for pair in COLUMN_OF_LABEL.items() for w in pair))
-    sort_by = F.try_element_at(columns_by_label, F.col("sort_column"))
+    column_no = F.array_position(F.lit(list(COLUMN_OF_LABEL)), F.col("sort_column")).cast("int")
+    order = F.when(F.col("sort_desc"), -column_no).otherwise(column_no)
     return requests.select(
         "request_id",
         F.when(region == ALL, ALL).otherwise(_region_scope(region)).alias("scope"),
         # Ties are broken by the first column first, so no sort column is the same as that one.
-        F.coalesce(sort_by, F.lit(summary_columns(COUNTRIES)[0])).alias("sort_by"),
-        (sort_by.isNotNull() & F.col("sort_desc").eqNullSafe(True)).alias("descending"),
+        F.when(column_no > 0, order).otherwise(1).alias("order"),
         *columns,
     ).distinct()
 
@@ -163,48 +192,36 @@ def _with_listing(requests: DataFrame, *columns: Column) -> DataFrame:
 def _rows_from(summary: DataFrame, asked: DataFrame, count: int) -> DataFrame:
     """For each distinct listing and ``first_row`` asked for, up to ``count`` rows from there on.
 
-    The wide rows are sorted once, in the order that breaks every tie. That position is the
-    ``row_id`` by which the listings name them.
+    ``first_row`` must be a multiple of ``count``. The wide rows are sorted once, in the order that
+    breaks every tie. That position is the ``row_id`` by which the listings name them.
     """
-    stretches = materialize(asked.where("first_row >= 0").select(*_LISTING, "first_row").distinct())
-    listings = stretches.select(*_LISTING).distinct()
-    listings = materialize(listings.withColumn("listing", F.monotonically_increasing_id()))
-    rows = SortedRows(summary, sort_order(summary)).numbered("row_id")
-    entries = _sorted_listings(rows, listings)
-    extents = entries.groupBy("listing").agg(F.min("entry").alias("start"), F.count("*").alias("size"))
-    places = F.explode(F.sequence("first_row", F.col("first_row") + (count - 1)))
-    wanted = materialize(
-        join_skewed(stretches, listings.join(extents, "listing"), _LISTING, spread_by=["first_row"])
-        .withColumn("row_index", places)
-        .where(F.col("row_index") < F.col("size"))
-        .select(*stretches.columns, "row_index", (F.col("start") + F.col("row_index")).alias("entry"))
+    stretch = [*_LISTING, "first_row"]
+    ranked, stretches = side_by_side(
+        summary.sparkSession,
+        lambda: SortedRows(summary.orderBy(*sort_order(summary))),
+        lambda: materialize(asked.where("first_row >= 0").select(*stretch).distinct()),
     )
-    return wanted.join(entries.drop("listing"), "entry").join(rows, "row_id")
+    # There are at most 18 orders: nine columns, in two directions.
+    orders = [row.order for row in stretches.select("order").distinct().collect()]
+    first_row = F.col("row_index") - F.col("row_index") % count
+    places = _places(ranked, orders or [1]).withColumn("first_row", first_row)
+    return places.join(stretches, stretch, "left_semi").join(ranked.numbered("row_id"), "row_id")
 
 
-def _sorted_listings(rows: DataFrame, listings: DataFrame) -> DataFrame:
-    """All listings, one after the other, as ``row_id`` values numbered by ``entry``.
+def _places(ranked: SortedRows, orders: Sequence[int]) -> DataFrame:
+    """The ``row_index`` of each ``row_id`` in these orders, among all rows and within its region.
 
-    A row is in at most 36 listings: 18 orders, among all regions and within its own. Only the value
-    to sort by travels with it.
+    Each order takes one range sort, in which only the region and the value travel with the row.
     """
-    texts, numbers = [], []
-    for column in COLUMN_OF_LABEL.values():
-        kind, value = rows.schema[column].dataType, F.when(F.col("sort_by") == column, F.col(column))
-        if isinstance(kind, StringType):
-            texts.append(value)
-        else:
-            # Decimals sort as their digits do, and plain integers compare much faster.
-            numbers.append((value * 10 ** getattr(kind, "scale", 0)).cast("bigint"))
-    text, number, descending = F.coalesce(*texts), F.coalesce(*numbers), F.col("descending")
-    scopes = F.explode(F.array(F.lit(ALL), _region_scope(F.col("region"))))
-    scoped = visible_columns(rows, HIDDEN).withColumn("scope", scopes)
-    entries = join_skewed(scoped, listings, ["scope"], spread_by=["row_id"]).select(
-        "listing",
-        F.when(descending, F.bitwise_not(number)).otherwise(number).alias("number"),
-        F.when(~descending, text).alias("rising"),
-        F.when(descending, text).alias("falling"),
-        "row_id",
-    )
-    values = [F.asc_nulls_last("number"), F.asc_nulls_last("rising"), F.desc_nulls_last("falling")]
-    return SortedRows(entries, ["listing", *values, "row_id"], ["listing", "row_id"]).numbered("entry")
+    rows = ranked.numbered("row_id")
+
+    def in_order(order: int) -> DataFrame:
+        direction = F.desc_nulls_last if order < 0 else F.asc_nulls_last
+        ordered = rows.orderBy(direction(_SORTABLE[abs(order) - 1]), "row_id")
+        return ordered.select("row_id", "region", F.lit(order).alias("order"))
+
+    one_after_another = SortedRows(union_all(map(in_order, orders)), ["region", "order"])
+    entries = one_after_another.numbered_within("entry", "row_index")
+    among_all = {"scope": F.lit(ALL), "row_index": F.col("entry") % ranked.count}
+    scopes = [among_all, {"scope": _region_scope(F.col("region"))}]
+    return union_all(map(entries.withColumns, scopes)).select(*_LISTING, "row_index", "row_id")

@@ -10,18 +10,24 @@ from atlasmill.model import COUNTRIES
 from atlasmill.operators.frames import stack, union_all
 from atlasmill.operators.joins import join_skewed
 from atlasmill.operators.normalize import entries_of
-from atlasmill.operators.parsing import losing_statuses, parse_records, with_document
+from atlasmill.operators.parsing import OK, losing_statuses, parse_records, with_document
 from atlasmill.operators.records import VERDICT, classify, load_records, quarantine_records
-from atlasmill.sources.scratch import materialize
+from atlasmill.sources.scratch import materialize, measured
 from atlasmill.sources.store import Store
 from atlasmill.spec import KeyedAttribute, StarSpec
 
 
 def record_status(feed: DataFrame, store: Store, spec: StarSpec = COUNTRIES) -> DataFrame:
-    """The status of every record. Those that are not ``ok`` are published as ``rejects``."""
+    """The status of every record. Those that are not ``ok`` are published as ``rejects``.
+
+    Only the verdicts are stored on the way. The texts of the rejects are fetched from the feed.
+    """
     parsed = materialize(parse_records(feed, spec).select(*VERDICT, spec.fields[0].name))
-    store.publish({"rejects": quarantine_records(parsed, feed, spec)})
-    return classify(parsed.select(*VERDICT)).select("ord", "snapshot_id", "status")
+    classified = materialize(classify(parsed).drop("raw_key", "status_alone"))
+    refused = measured(classified.where(F.col("status") != OK))
+    with_text = join_skewed(feed.select("ord", "record"), refused, ["ord"]).distinct()
+    store.publish({"rejects": quarantine_records(with_text, spec)})
+    return classified.select("ord", "snapshot_id", "status")
 
 
 def skipped_entries(feed: DataFrame, spec: StarSpec = COUNTRIES) -> DataFrame:

@@ -22,7 +22,9 @@ from atlasmill.sources.scratch import materialize
 from atlasmill.spec import StarSpec
 
 
-def snapshot_entities(feed: DataFrame, spec: StarSpec, columns: Sequence[Column | str]) -> DataFrame:
+def snapshot_entities(
+    feed: DataFrame, spec: StarSpec, columns: Sequence[Column | str]
+) -> DataFrame:
     """One row per snapshot and key: that of the first record, however the key is spelled there.
 
     The rows come partitioned by key, so windows over an entity's history need no further shuffle.
@@ -158,7 +160,7 @@ def gini_series(feed: DataFrame) -> DataFrame:
 
 
 def _with_neighbours(feed: DataFrame, spec: StarSpec) -> DataFrame:
-    """The :func:`snapshot_entities`, with the snapshots just before and after theirs in the feed."""
+    """The :func:`snapshot_entities`, with the feed's snapshots just before and after theirs."""
     in_order = Window.orderBy("snapshot_id")
     neighbours = materialize(
         feed.select("snapshot_id")

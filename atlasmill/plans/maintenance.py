@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from atlasmill.model import COUNTRIES
 from atlasmill.operators.cascade import cascade_delete, requested_keys
 from atlasmill.operators.column_types import keep_fitting
+from atlasmill.operators.compare import changed_keys, surplus_rows
 from atlasmill.operators.dedup import dedup_first, newest_first
 from atlasmill.operators.frames import Tables, any_of, union_all
 from atlasmill.operators.integrity import breaks
@@ -21,7 +22,7 @@ from atlasmill.operators.parsing import losing_statuses
 from atlasmill.operators.records import load_records
 from atlasmill.operators.repair import judge_stored, kept_rows, quarantined_rows
 from atlasmill.plans.history import snapshot_entities
-from atlasmill.plans.refresh import for_publication, newest_snapshot
+from atlasmill.plans.refresh import for_publication, live_star, newest_snapshot
 from atlasmill.plans.snapshots import QUARANTINE, publish_checked
 from atlasmill.sources.scratch import materialize, materialize_all
 from atlasmill.sources.store import Store
@@ -31,7 +32,7 @@ from atlasmill.spec import KeyedAttribute, StarSpec
 def delete_requested(requests: DataFrame, store: Store, spec: StarSpec = COUNTRIES) -> None:
     """Remove the parent rows that the requests name, and their links."""
     base = store.live()
-    tables = {name: store.table(name, base) for name in spec.tables}
+    tables = live_star(store, spec, base)
     removed = materialize_all(requested_keys(tables, spec, requests))
     store.publish(for_publication(cascade_delete(tables, spec, removed), spec), base)
 
@@ -60,7 +61,7 @@ def delete_from_mart(
     reduced = cascade_delete(redone, spec, removed)
     new_rows = materialize(summary_mart(redone | {name: reduced[name] for name in removed}, spec))
     store.publish({spec.view: of_touched(mart, "left_anti").unionByName(new_rows)}, base)
-    return _surplus_rows(of_touched(mart), new_rows)
+    return surplus_rows(of_touched(mart), new_rows)
 
 
 def repair_star(tables: Tables, store: Store, spec: StarSpec = COUNTRIES) -> None:
@@ -83,14 +84,14 @@ def upsert_entities(feed: DataFrame, store: Store, spec: StarSpec = COUNTRIES) -
     sound = candidates.where(~any_of(map(breaks, spec.rules)))
     values = F.struct(*spec.field_names)
     # All stored rows of a key equal the new one exactly if their least and their greatest do.
-    extremes = stored.groupBy(key).agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
+    bounds = stored.groupBy(key).agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
     action = (
         F.when(F.col("least").isNull(), "inserted")
         .when((F.col("least") == values) & (F.col("greatest") == values), "unchanged")
         .otherwise("updated")
     )
-    newest = dedup_first(sound, [key], newest_first())
-    incoming = materialize(newest.join(extremes, key, "left").select(*columns, action.alias("action")))
+    newest = dedup_first(sound, [key], newest_first()).join(bounds, key, "left")
+    incoming = materialize(newest.select(*columns, action.alias("action")))
     kept = join_skewed(stored, incoming.select(key), [key], "left_anti")
     merged = kept.withColumn("action", F.lit("kept")).unionByName(incoming)
     store.publish(for_publication({spec.entity: merged}, spec), base)
@@ -109,7 +110,7 @@ def merge_dimensions(
     stored = {each.table: store.table(each.table, base) for each in spec.attributes}
     records = materialize(load_records(feed, spec, list(stored)))
     added = materialize_all(
-        {each.table: _new_codes(records, stored[each.table], spec, each) for each in spec.attributes}
+        {a.table: _new_codes(records, stored[a.table], spec, a) for a in spec.attributes}
     )
     written = store.write_all({name: rows.drop("added_in") for name, rows in added.items()})
     store.commit(base, {name: base.tables[name] + files for name, files in written.items()})
@@ -153,19 +154,8 @@ def _touched_groups(
             lost = join_skewed(links, removed[each.table], [each.code.name], "left_semi")
             touched.append(lost.select(key))
     keys = union_all(touched).distinct()
-    return join_skewed(entities.select(key, "_group"), keys, [key], "left_semi").drop(key).distinct()
-
-
-def _surplus_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that one side has more often than the other, once for each surplus occurrence."""
-    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
-    balance = F.col("_balance")
-    kinds = F.array_repeat(F.when(balance > 0, "added").otherwise("removed"), F.abs(balance))
-    return (
-        signed.groupBy(*old.columns)
-        .agg(F.sum("_sign").cast("int").alias("_balance"))
-        .select(F.explode(kinds).alias("change_type"), *old.columns)
-    )
+    groups = join_skewed(entities.select(key, "_group"), keys, [key], "left_semi")
+    return groups.select("_group").distinct()
 
 
 def _new_codes(
@@ -186,12 +176,4 @@ def _link_differences(
     key, pair = spec.key.name, spec.columns(spec.link_table(attribute))
     readable = records.where(~F.col("status").isin(losing_statuses(spec, attribute)))
     old = join_skewed(stored, readable.select(key), [key], "left_semi")
-    new = bridge(readable, spec, attribute).select(*pair)
-    return (
-        old.withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)))
-        .groupBy(*pair)
-        .agg(F.bool_and("is_new").alias("only_new"), F.bool_or("is_new").alias("any_new"))
-        .where(F.col("only_new") | ~F.col("any_new"))
-        .select(*pair, F.when(F.col("only_new"), "inserted").otherwise("deleted").alias("action"))
-    )
+    return changed_keys(old, bridge(readable, spec, attribute), pair)

@@ -44,7 +44,7 @@ def impute_gini(countries: DataFrame) -> DataFrame:
     means = [F.avg(F.col(name).cast("double")).alias(f"mean_{name}") for name in ("gini", *inputs)]
     overall = train.agg(*means).first()
     regions = materialize(train.groupBy("region").agg(*means))
-    rows = join_skewed(rows, regions, ["region"], "left", null_safe=True, spread_by=["country_code"])
+    rows = join_skewed(rows, regions, ["region"], "left", null_safe=True)
 
     def mean(name: str) -> Column:
         return F.coalesce(f"mean_{name}", F.lit(overall[f"mean_{name}"]).cast("double"))
@@ -56,7 +56,8 @@ def impute_gini(countries: DataFrame) -> DataFrame:
     slopes = _least_squares(rows.where(F.col("split") == "train"), deviations, deviation("gini"))
     estimate = mean("gini") + sum(x * slope for x, slope in zip(deviations, slopes, strict=True))
     in_range = F.when(estimate < 0, 0.0).when(estimate > 100, 100.0).otherwise(estimate)
-    return rows.select("country_code", "split", "gini", F.round(in_range, 6).alias("predicted_gini"))
+    prediction = F.round(in_range, 6).alias("predicted_gini")
+    return rows.select("country_code", "split", "gini", prediction)
 
 
 def predict_region(tables: Tables) -> DataFrame:
@@ -71,8 +72,8 @@ def predict_region(tables: Tables) -> DataFrame:
         )
     )
     train = rows.where(F.col("split") == "train").drop("split")
-    link_tables = [COUNTRIES.link_table(each) for each in COUNTRIES.attributes]
-    links = materialize(stack_star({name: tables[name] for name in link_tables}).dropna().distinct())
+    link_tables = {name: tables[name] for name in map(COUNTRIES.link_table, COUNTRIES.attributes)}
+    links = materialize(stack_star(link_tables).dropna().distinct())
     code = ["table_name", "code"]
     # One unseen user is added, so that a rare code is less sure. Decimals add up in any order.
     weight = (F.max("count") / (F.sum("count") + 1)).cast("decimal(7,6)")

@@ -129,7 +129,8 @@ def country_identities(feed: DataFrame) -> DataFrame:
     identities = codes.groupBy("identity_id").agg(
         F.count("*").alias("code_count"), F.min_by("country_code", "recency").alias("current_code")
     )
-    return join_skewed(codes.drop("recency"), identities, ["identity_id"], spread_by=["country_code"])
+    found = join_skewed(codes, identities, ["identity_id"], spread_by=["country_code"])
+    return found.drop("recency")
 
 
 def _code_sets(tables: Tables, attribute: KeyedAttribute) -> DataFrame:

@@ -11,7 +11,9 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from atlasmill.model import COUNTRIES
@@ -21,27 +23,25 @@ from atlasmill.operators.gate import gate_snapshots
 from atlasmill.operators.normalize import star_tables
 from atlasmill.operators.parsing import parse_records
 from atlasmill.operators.records import (
+    VERDICT,
+    classify,
     first_records,
     keep_loadable,
     quarantine_records,
     value_columns,
 )
-from atlasmill.sources.landing import (
-    FetchError,
-    land_pages,
-    read_landed_pages,
-    read_page_files,
-    scan_json_snapshot,
-)
+from atlasmill.session import side_by_side
+from atlasmill.sources.landing import FetchError, land_pages, read_page_files, scan_json_snapshot
 from atlasmill.sources.layout import clustered
 from atlasmill.sources.scratch import materialize, scratch_path
-from atlasmill.sources.store import Store
+from atlasmill.sources.store import Store, Version
 from atlasmill.sources.views import create_view, scan_view
 from atlasmill.spec import StarSpec
 
 PUBLISHED = "published"
 BLOCKED = "blocked"
 FETCH_FAILED = "fetch_failed"
+CRASHED = "crashed"
 NO_DATA = "no_data"
 
 # A failed refresh is tried once more, five minutes later.
@@ -66,8 +66,7 @@ class RefreshResult:
 def full_refresh(pages: DataFrame, store: Store, spec: StarSpec = COUNTRIES) -> RefreshResult:
     """Land the pages of one fetch as JSON files, and load the snapshot that they hold."""
     landing = scratch_path(store.spark, "pages")
-    land_pages(pages, landing)
-    return _refresh_from_pages(lambda: read_landed_pages(store.spark, landing), store, spec)
+    return _refresh_from_pages(lambda: land_pages(pages, landing), store, spec)
 
 
 def refresh_from_files(path: str, store: Store, spec: StarSpec = COUNTRIES) -> RefreshResult:
@@ -81,7 +80,7 @@ def refresh_latest(feed: DataFrame, store: Store, spec: StarSpec = COUNTRIES) ->
 
 
 def newest_snapshot(feed: DataFrame) -> DataFrame:
-    """The rows of the greatest ``snapshot_id``. It is looked up first, so the scan can skip files."""
+    """The rows of the greatest ``snapshot_id``. Looking it up first lets the scan skip files."""
     newest = feed.agg(F.max("snapshot_id")).first()[0]
     return feed.where(F.col("snapshot_id") == F.lit(newest))
 
@@ -91,11 +90,20 @@ def refresh_with_retry(
     retries: int = RETRIES,
     wait_seconds: float = RETRY_WAIT_SECONDS,
 ) -> Iterator[tuple[int, RefreshResult]]:
-    """Call ``refresh`` with the try number, from 1, until it publishes. Yields after each try."""
+    """Call ``refresh`` with the try number, from 1, until it publishes. Yields after each try.
+
+    An error from Spark, such as a source that is not there yet, is raised by the last try only.
+    """
     for try_no in range(1, retries + 2):
         if try_no > 1:
             time.sleep(wait_seconds)
-        result = refresh(try_no)
+        try:
+            result = refresh(try_no)
+        except (PySparkException, Py4JJavaError) as error:
+            if try_no > retries:
+                raise
+            log.exception("try %d of the refresh crashed", try_no)
+            result = RefreshResult(CRASHED, str(error))
         yield try_no, result
         if result.published:
             return
@@ -108,9 +116,16 @@ def publish_snapshot(snapshot: DataFrame, store: Store, spec: StarSpec) -> Refre
     """
     base = store.live()
     parsed = materialize(parse_records(snapshot, spec).drop("document"))
-    rejects_store(store).publish({"rejects": quarantine_records(parsed, parsed, spec)})
-    records = materialize(keep_loadable(first_records(parsed, value_columns(spec))))
-    verdicts = gate_snapshots(records, spec, parsed).take(2)
+
+    def load_and_gate() -> tuple[DataFrame, list[Row]]:
+        loaded = materialize(keep_loadable(first_records(parsed, value_columns(spec))))
+        return loaded, gate_snapshots(loaded, spec, parsed).collect()
+
+    def write_rejects() -> None:
+        classified = classify(parsed.select(*VERDICT, spec.fields[0].name, "record"))
+        rejects_store(store).publish({"rejects": quarantine_records(classified, spec)})
+
+    (records, verdicts), _ = side_by_side(store.spark, load_and_gate, write_rejects)
     if len(verdicts) > 1:
         raise ValueError("the records belong to more than one snapshot")
     if not verdicts:
@@ -136,10 +151,12 @@ def rejects_store(store: Store) -> Store:
     return Store(store.spark, f"{store.root}/rejects")
 
 
-def live_star(store: Store, spec: StarSpec = COUNTRIES) -> dict[str, DataFrame]:
-    """The star's tables, all from the live version."""
-    live = store.live()
-    return {name: store.table(name, live) for name in spec.tables}
+def live_star(
+    store: Store, spec: StarSpec = COUNTRIES, version: Version | None = None
+) -> dict[str, DataFrame]:
+    """The star's tables, all from one version, by default the live one."""
+    version = version or store.live()
+    return {name: store.table(name, version) for name in spec.tables}
 
 
 def open_summary(store: Store, spec: StarSpec = COUNTRIES) -> DataFrame:

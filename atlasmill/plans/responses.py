@@ -37,9 +37,10 @@ def check_responses(responses: DataFrame) -> DataFrame:
     """The ``state`` of every response, and where the records of the used ones start overall."""
     verdict = ["response_id", "page_no", "record_count", "failure"]
     decoded = materialize(decode_responses(responses).select(*verdict))
-    in_order = SortedRows(used_responses(decoded, "record_count"), ["page_no"])
+    in_order = SortedRows(used_responses(decoded, "record_count").orderBy("page_no"))
     starts = in_order.with_total_before("record_count", "first_position")
-    return decoded.join(starts.select("response_id", "first_position"), "response_id", "left").select(
+    placed = decoded.join(starts.select("response_id", "first_position"), "response_id", "left")
+    return placed.select(
         "response_id", "page_no", _state().alias("state"), "record_count", "first_position"
     )
 

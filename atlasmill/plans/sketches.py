@@ -19,6 +19,9 @@ QUANTILE_ACCURACY = 2_000
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
 HLL_PRECISION = 14
 
+# Sketches of 4 KB, so that those of a few thousand languages can still be broadcast.
+REACH_PRECISION = 12
+
 # Keys are reported from this share of the rows on. With 2,000 counters a count is off by less than
 # 0.1% of the rows, so every key above 0.5% is found, and none below 0.25%.
 HOT_SHARE = 0.00375
@@ -73,6 +76,8 @@ def hot_keys(feed: DataFrame) -> DataFrame:
         .dropna(subset="key")
         .groupBy("merger")
         .agg(counters.alias("counters"), F.count("*").alias("rows"))
+        # Without a group, Spark would also merge where there is no sketch, which it cannot.
+        .groupBy(F.lit(True))
         .agg(merged.alias("counters"), F.sum("rows").alias("rows"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(counters, {HOT_KEY_COUNTERS})")), "rows")
         .where(F.col("count") >= F.col("rows") * HOT_SHARE)
@@ -84,7 +89,8 @@ def language_reach(links: DataFrame) -> DataFrame:
     """For each country, the number of countries that share at least one language with it.
 
     Each language has a sketch of its countries. Their union is taken once per distinct set of
-    languages, which a 128-bit fingerprint stands for.
+    languages, which a 128-bit fingerprint stands for. The error of each single sketch is known
+    from an exact count, and the union is corrected by it.
     """
     links = materialize(links.dropna().distinct())
     fingerprint = F.struct(
@@ -96,19 +102,24 @@ def language_reach(links: DataFrame) -> DataFrame:
                 F.count("*").alias("language_count"), fingerprint.alias("languages")
             ),
             "sketches": links.groupBy("language_code").agg(
-                F.hll_sketch_agg("country_code", HLL_PRECISION).alias("sketch")
+                F.hll_sketch_agg("country_code", REACH_PRECISION).alias("sketch"),
+                F.count("*").alias("users"),
             ),
         }
     )
-    examples = parts["countries"].groupBy("languages").agg(F.min("country_code").alias("country_code"))
+    countries = parts["countries"]
+    sketches = parts["sketches"].withColumn("estimated_users", F.hll_sketch_estimate("sketch"))
+    examples = countries.groupBy("languages").agg(F.min("country_code").alias("country_code"))
     members = join_skewed(links, examples, ["country_code"], spread_by=["language_code"])
+    correction = F.sum("users") / F.sum("estimated_users")
+    estimate = F.round(F.hll_sketch_estimate(F.hll_union_agg("sketch")) * correction)
     reach = (
-        join_skewed(members, parts["sketches"], ["language_code"], spread_by=["country_code"])
+        join_skewed(members, sketches, ["language_code"], spread_by=["country_code"])
         .groupBy("country_code", "languages")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reach"))
+        .agg(estimate.cast("bigint").alias("reach"))
         .drop("country_code")
     )
-    found = join_skewed(parts["countries"], reach, ["languages"], spread_by=["country_code"])
+    found = join_skewed(countries, reach, ["languages"], spread_by=["country_code"])
     return found.drop("languages")
 
 

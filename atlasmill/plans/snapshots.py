@@ -10,9 +10,9 @@ from atlasmill.operators.column_types import typed_tables
 from atlasmill.operators.frames import Tables, local_rows, stack, union_all
 from atlasmill.operators.gate import gate_snapshots, gated_columns
 from atlasmill.operators.integrity import require_valid
-from atlasmill.operators.normalize import normalize_star, star_tables
+from atlasmill.operators.normalize import star_tables
 from atlasmill.operators.records import load_records
-from atlasmill.operators.repair import judge_normalized, kept_rows, quarantined_rows
+from atlasmill.operators.repair import judge_records, kept_rows, quarantined_rows
 from atlasmill.plans.refresh import BLOCKED, NO_DATA, PUBLISHED
 from atlasmill.sources.layout import by_snapshot
 from atlasmill.sources.scratch import materialize
@@ -70,22 +70,20 @@ def load_with_quarantine(feed: DataFrame, store: Store, spec: StarSpec = COUNTRI
 
     Returns the ``kept_rows`` and ``rejected_rows`` of each snapshot and table.
     """
-    judged = judge_normalized(normalize_star(feed, spec), spec)
+    judged = judge_records(load_records(feed, spec), spec)
     kept = typed_tables(kept_rows(judged), spec)
     tables = {name: by_snapshot(rows) for name, rows in kept.items()}
     publish_checked({**tables, QUARANTINE: quarantined_rows(judged)}, store, spec, ["snapshot_id"])
 
-    is_kept = F.col("reason").isNull().alias("is_kept")
+    written = store.tables()
     every_table = F.explode(F.lit(spec.tables)).alias("table_name")
-    verdicts = stack({name: rows.select("snapshot_id", is_kept) for name, rows in judged.items()})
-    return (
-        union_all([feed.select("snapshot_id").distinct().select("*", every_table), verdicts])
-        .groupBy("snapshot_id", "table_name")
-        .agg(
-            F.count_if(F.col("is_kept")).alias("kept_rows"),
-            F.count_if(~F.col("is_kept")).alias("rejected_rows"),
-        )
-    )
+    rows = [
+        feed.select("snapshot_id").distinct().select("*", every_table),
+        stack({name: written[name] for name in spec.tables}).withColumn("_kept", F.lit(True)),
+        written[QUARANTINE].select("snapshot_id", "table_name", "reason"),
+    ]
+    counts = [F.count("_kept").alias("kept_rows"), F.count("reason").alias("rejected_rows")]
+    return union_all(rows).groupBy("snapshot_id", "table_name").agg(*counts)
 
 
 def publish_checked(tables: Tables, store: Store, spec: StarSpec, by: list[str]) -> None:

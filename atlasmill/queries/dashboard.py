@@ -28,6 +28,11 @@ def flag_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.answer_flag_panels(summary_mart(spark, data_dir), requests)
 
 
+def dashboard_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filters and orders that readers ask for, which is what the file layout should serve."""
+    return dashboard.usage(read_table(spark, data_dir, "browse_requests"))
+
+
 def region_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices of the region filter: all regions first, then each one in order."""
     return dashboard.region_options(read_table(spark, data_dir, "countries"))

@@ -27,6 +27,11 @@ def orphan_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.orphan_links(read_star(spark, data_dir))
 
 
+def misspelled_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orphan codes that are only a recased or padded known code, and so can be corrected."""
+    return audit.misspelled_codes(read_star(spark, data_dir))
+
+
 def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries whose area, population or gini is out of range, with that value."""
     found = audit.range_violations(read_table(spark, data_dir, "countries"))

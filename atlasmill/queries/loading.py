@@ -13,11 +13,11 @@ from atlasmill.operators import column_types, normalize
 from atlasmill.operators.frames import local_rows, union_all
 from atlasmill.operators.mart import summary_mart
 from atlasmill.plans import refresh, snapshots
-from atlasmill.plans.audit import row_counts, stack_star
+from atlasmill.plans.audit import row_counts, stack_star, star_changes
 from atlasmill.plans.responses import fetched_pages
 from atlasmill.queries.trial import copied_store, empty_store
 from atlasmill.sources.store import Store
-from atlasmill.sources.tables import SCHEMAS, read_feed, read_table
+from atlasmill.sources.tables import SCHEMAS, read_feed, read_star, read_table
 from atlasmill.spec import StarSpec
 
 
@@ -45,6 +45,15 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.open_summary(store)
 
 
+def refresh_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: the stored keys that loading the newest snapshot would insert, delete or update.
+
+    The snapshot is not checked, and a value that does not fit its column counts as null.
+    """
+    raw = normalize.normalize_star(refresh.newest_snapshot(read_feed(spark, data_dir)), COUNTRIES)
+    return star_changes(read_star(spark, data_dir), column_types.typed_tables(raw, COUNTRIES))
+
+
 def refresh_retry(spark: SparkSession, data_dir: str, wait_seconds: float = 0) -> DataFrame:
     """Refresh the stored tables from the first fetch attempts, and retry once with all attempts.
 

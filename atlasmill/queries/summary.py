@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasmill.functions import display
@@ -56,12 +56,12 @@ def star_join_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country with each of its currency codes, or with null if it has none."""
     tables = read_star(spark, data_dir)
-    return mart.join_bridge(tables["countries"], tables["countries_currencies"], COUNTRIES)
+    return mart.join_bridge(tables["countries"], [tables["countries_currencies"]], COUNTRIES)
 
 
 def join_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language link with the name of its language, or with null if it is an orphan."""
-    return mart.join_dimension(read_star(spark, data_dir), COUNTRIES, LANGUAGES)
+    return _named_links(spark, data_dir, LANGUAGES)
 
 
 def group_by_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,19 +73,19 @@ def group_by_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per linked country code, how many of its currency links lead to a name."""
     named = F.count("currency_name").alias("named_links")
-    return _links_by_country(spark, data_dir, CURRENCIES).agg(named)
+    return _named_links(spark, data_dir, CURRENCIES).groupBy("country_code").agg(named)
 
 
 def string_agg_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per linked country code, its distinct language names as one text."""
     names = display.string_agg_distinct(F.col("language_name")).alias("languages")
-    return _links_by_country(spark, data_dir, LANGUAGES).agg(names)
+    return _named_links(spark, data_dir, LANGUAGES).groupBy("country_code").agg(names)
 
 
 def empty_list_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per linked country code, its currency names, or ``N/A`` if no link leads to one."""
     names = display.name_list(F.col("currency_name")).alias("currencies")
-    return _links_by_country(spark, data_dir, CURRENCIES).agg(names)
+    return _named_links(spark, data_dir, CURRENCIES).groupBy("country_code").agg(names)
 
 
 def null_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +94,6 @@ def null_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "countries").select("country_code", capital)
 
 
-def _links_by_country(spark: SparkSession, data_dir: str, attribute: KeyedAttribute) -> GroupedData:
-    named = mart.join_dimension(read_star(spark, data_dir), COUNTRIES, attribute)
-    return named.groupBy("country_code")
+def _named_links(spark: SparkSession, data_dir: str, attribute: KeyedAttribute) -> DataFrame:
+    tables = read_star(spark, data_dir)
+    return mart.join_dimension(tables[COUNTRIES.link_table(attribute)], tables, attribute)

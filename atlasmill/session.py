@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,13 +36,17 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs at the same time, so small ones don't wait for large ones."""
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, in_session(job)) for job in jobs]
+    return [future.result() for future in running]
+
+
 def run_together(
-    spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]
+    spark: SparkSession, action: Callable[[str], Result], names: Collection[str]
 ) -> dict[str, Result]:
-    """Call ``action`` for each name at the same time, so small tables don't wait for large ones."""
-    with ThreadPoolExecutor() as pool:
-        running = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), name)
-            for name in names
-        }
-    return {name: future.result() for name, future in running.items()}
+    """Call ``action`` for each name :func:`side_by_side`."""
+    results = side_by_side(spark, *(partial(action, name) for name in names))
+    return dict(zip(names, results, strict=True))

@@ -63,9 +63,10 @@ class CatalogDatabase:
         key = _identifier(spec.key.name)
         values = {}
         for field in spec.fields:
-            values[field.name] = _identifier(field.name)
+            value = _identifier(field.name)
             if field.placeholder is not None:
-                values[field.name] = f"coalesce({values[field.name]}, {_literal(field.placeholder)})"
+                value = f"coalesce({value}, {_literal(field.placeholder)})"
+            values[field.name] = value
         linked = []
         for each in spec.attributes:
             name = f"CASE _attribute WHEN {_literal(each.table)} THEN _name END"

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from atlasmill.functions import json
@@ -16,23 +16,22 @@ class FetchError(RuntimeError):
     """Part of a snapshot is missing or unreadable, so none of it may be loaded."""
 
 
-def land_pages(pages: DataFrame, path: str) -> None:
-    """Write pages to a new folder as JSON Lines: ``{"page_no": 3, "body": [...]}``.
+def land_pages(pages: DataFrame, path: str) -> DataFrame:
+    """Write pages to a new folder as JSON Lines, ``{"page_no": 3, "body": [...]}``, and read them.
 
     Unlike a file per page, this gives few files that Spark can split. In valid JSON a line break
     is only ever white space, so it can be replaced by a blank.
+
+    Raises :class:`FetchError` if a page has no body.
     """
     body = F.coalesce(F.regexp_replace("body", r"[\r\n]", " "), F.lit("null"))
     line = F.concat(F.lit('{"page_no":'), "page_no", F.lit(',"body":'), body, F.lit("}"))
-    pages.select(line).write.text(path)
-
-
-def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The pages that :func:`land_pages` wrote. Raises :class:`FetchError` if one has no body."""
-    missing = spark.read.text(path).where(F.col("value").endswith('"body":null}')).count()
-    if missing:
+    landed = Observation()
+    counted = pages.observe(landed, F.count_if(F.isnull("body")).alias("missing"))
+    counted.select(line).write.text(path)
+    if missing := landed.get["missing"]:
         raise FetchError(f"{missing} page(s) have no readable response")
-    return spark.read.schema("page_no bigint, body string").json(path, mode="FAILFAST")
+    return pages.sparkSession.read.schema("page_no bigint, body string").json(path, mode="FAILFAST")
 
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from atlasmill.operators.frames import Tables
+from atlasmill.operators.frames import Tables, is_small
 from atlasmill.session import run_together
 from atlasmill.sources.files import Folder
 
@@ -57,6 +57,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Rows whose size the optimizer knows well enough to decide whether to broadcast them.
+
+    It takes an aggregate to be as large as its input, so that of a large input is stored first.
+    """
+    return rows if is_small(rows) else materialize(rows)
+
+
 def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     """:func:`materialize`, and count the rows on the way."""
     written = Observation()

@@ -30,7 +30,7 @@ PARTITION = "_partition"
 
 
 class NotPublishedError(LookupError):
-    """The version that was read has no such table."""
+    """The store has no such version, or the version has no such table."""
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -89,6 +89,8 @@ class Store:
         return self.version(int(newest.removesuffix(".json"))) if newest else Version()
 
     def version(self, number: int) -> Version:
+        if not self._folder.exists(_manifest_name(number)):
+            raise NotPublishedError(f"{self.root} has no version {number}")
         manifest = json.loads(self._folder.read_text(_manifest_name(number)))
         tables = {name: TableFiles(**files) for name, files in manifest["tables"].items()}
         return Version(number, tables, manifest["notes"])
@@ -142,6 +144,10 @@ class Store:
         """Replace these tables, all or none. Pass as ``base`` the version they were made from."""
         return self.commit(base or self.live(), self.write_all(tables), **notes)
 
+    def restore(self, number: int) -> Version:
+        """Make the tables of an earlier version live again, without copying them."""
+        return self.commit(self.live(), self.version(number).tables, restored=number)
+
 
 def _manifest_name(number: int) -> str:
     return f"versions/{number:012d}.json"

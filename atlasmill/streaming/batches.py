@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from atlasmill.operators.dedup import dedup_first, greatest_first
+from atlasmill.session import side_by_side
 from atlasmill.sources.scratch import scratch_scope
 from atlasmill.sources.store import Store, TableFiles, Version
 
@@ -36,17 +38,28 @@ class FoldedTable:
 
     def add(self, store: Store, base: Version, rows: DataFrame) -> TableFiles:
         """The table of ``base`` with these rows added, ready to be committed."""
-        stored = base.tables.get(self.name)
-        if stored is None:
-            return store.write(self.name, rows)
-        if len(stored.folders) < MAX_PARTS:
-            return stored + store.write(self.name, rows)
-        return store.write(self.name, self.fold(store.read(stored).unionByName(rows)))
+        return self.add_written(store, base, store.write(self.name, rows))
+
+    def add_written(self, store: Store, base: Version, part: TableFiles) -> TableFiles:
+        """Like :meth:`add`, for rows that were written to the store already."""
+        parts = base.tables[self.name] + part if self.name in base.tables else part
+        if len(parts.folders) <= MAX_PARTS:
+            return parts
+        return store.write(self.name, self.fold(store.read(parts)))
 
     def read(self, store: Store, version: Version | None = None) -> DataFrame:
         return self.fold(store.table(self.name, version))
 
 
+def add_all(
+    store: Store, base: Version, additions: Mapping[FoldedTable, DataFrame]
+) -> dict[str, TableFiles]:
+    """:meth:`FoldedTable.add` for several tables at the same time, by their names."""
+    jobs = (partial(table.add, store, base, rows) for table, rows in additions.items())
+    names = (table.name for table in additions)
+    return dict(zip(names, side_by_side(store.spark, *jobs), strict=True))
+
+
 def stamped(rows: DataFrame, base: Version) -> DataFrame:
     """Rows that are to replace earlier ones of their key in a table folded by :func:`latest`."""
     return rows.withColumn("written_in", F.lit(base.number + 1).cast("bigint"))

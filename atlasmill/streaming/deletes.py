@@ -48,7 +48,7 @@ def start_deletes(
 
 
 def delete_audit(store: Store, spec: StarSpec = COUNTRIES) -> DataFrame:
-    """Per removed key: how often it was asked for, by which request first, and what it took along."""
+    """Per removed key: its requests, the first of them, and the rows that went with it."""
     return (
         GRANTED.read(store)
         .groupBy(*_audit_key(spec))

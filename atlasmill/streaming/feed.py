@@ -13,16 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 from atlasmill.model import COUNTRIES
 from atlasmill.operators.dedup import dedup_first, newest_first
 from atlasmill.operators.frames import union_all
-from atlasmill.operators.parsing import DUPLICATE, OK, is_loadable, parse_records
+from atlasmill.operators.parsing import DUPLICATE, is_loadable, parse_records
 from atlasmill.operators.records import (
     RAW_KEY,
     VERDICT,
     classify,
     first_records,
     keep_loadable,
+    quarantine_records,
     value_columns,
 )
-from atlasmill.sources.scratch import materialize
+from atlasmill.sources.scratch import materialize, measured
 from atlasmill.sources.store import Store, TableFiles, Version
 from atlasmill.spec import StarSpec
 from atlasmill.streaming import batches
@@ -44,8 +45,8 @@ def start_refresh(
     """Keep the newest snapshot, for :func:`current_snapshot`. Older ones are not even parsed."""
 
     def apply_batch(rows: DataFrame, base: Version) -> dict[str, TableFiles]:
-        held = _newest_id(store.table(FIRSTS.name, base)) if FIRSTS.name in base.tables else None
-        newest = max((each for each in (held, _newest_id(rows)) if each is not None), default=None)
+        held = _held_snapshot(store, base)
+        newest = rows.agg(F.greatest(F.max("snapshot_id"), F.lit(held))).first()[0]
         parsed = parse_records(rows.where(F.col("snapshot_id") == F.lit(newest)), spec)
         firsts = first_records(parsed, value_columns(spec))
         if newest != held:
@@ -78,9 +79,9 @@ def start_upsert(
 
     def apply_batch(rows: DataFrame, base: Version) -> dict[str, TableFiles]:
         parsed = parse_records(rows, spec).withColumn(key, _contested_key(key)).dropna(subset=key)
-        arrived = materialize(first_records(parsed, spec.columns(spec.entity)))
-        firsts = FIRSTS.add(store, base, arrived)
-        touched = store.read(firsts).join(arrived.select(key), key, "left_semi").repartition(key)
+        arrived = store.write(FIRSTS.name, first_records(parsed, spec.columns(spec.entity)))
+        firsts = FIRSTS.add_written(store, base, arrived)
+        touched = store.read(firsts).join(store.read(arrived), key, "left_semi").repartition(key)
         changed = stamped(_states(FIRSTS.fold(touched), spec), base)
         return {FIRSTS.name: firsts, states.name: states.add(store, base, changed)}
 
@@ -100,19 +101,22 @@ def start_quarantine(
 
     def apply_batch(rows: DataFrame, base: Version) -> dict[str, TableFiles]:
         arrived = materialize(parse_records(rows, spec).select(*VERDICT, name, "record"))
+        touched = [row.snapshot_id for row in arrived.select("snapshot_id").distinct().collect()]
+
+        def of_touched_snapshots(files: TableFiles) -> DataFrame:
+            return store.read(files).where(F.col("snapshot_id").isin(touched))
+
         contenders = arrived
         if FIRSTS.name in base.tables:
             keys = arrived.select(*RAW_KEY).distinct()
-            rivals = store.table(FIRSTS.name, base).join(keys, RAW_KEY, "left_semi")
-            contenders = arrived.unionByName(rivals)
+            rivals = of_touched_snapshots(base.tables[FIRSTS.name]).join(keys, RAW_KEY, "left_semi")
+            contenders = arrived.unionByName(measured(rivals))
         judged = materialize(classify(contenders))
-        status = F.col("status")
-        leading = judged.where(F.col("raw_key").isNotNull() & (status != DUPLICATE)).drop("status")
-        refused = judged.where(status != OK).select("ord", "snapshot_id", "status", name, "record")
-        firsts, rejects = FIRSTS.add(store, base, leading), REJECTS.add(store, base, refused)
-        counts = _quality(store.read(firsts), store.read(rejects), arrived)
-        quality = QUALITY.add(store, base, stamped(counts, base))
-        return {FIRSTS.name: firsts, REJECTS.name: rejects, QUALITY.name: quality}
+        leading = judged.dropna(subset="raw_key").where(F.col("status") != DUPLICATE).drop("status")
+        refused = quarantine_records(judged, spec)
+        written = batches.add_all(store, base, {FIRSTS: leading, REJECTS: refused})
+        counts = _quality(*map(of_touched_snapshots, written.values()))
+        return {**written, QUALITY.name: QUALITY.add(store, base, stamped(counts, base))}
 
     return batches.start(feed, store, apply_batch, interval)
 
@@ -124,8 +128,12 @@ def snapshot_quality(store: Store) -> DataFrame:
     return counts.withColumn("share", F.col("record_count") / total)
 
 
-def _newest_id(rows: DataFrame) -> int | None:
-    return rows.agg(F.max("snapshot_id")).first()[0]
+def _held_snapshot(store: Store, base: Version) -> int | None:
+    """The one snapshot that all stored records belong to, if there are any."""
+    if FIRSTS.name not in base.tables:
+        return None
+    any_row = store.table(FIRSTS.name, base).select("snapshot_id").first()
+    return any_row.snapshot_id if any_row else None
 
 
 def _contested_key(key: str) -> Column:
@@ -153,14 +161,13 @@ def _states(firsts: DataFrame, spec: StarSpec) -> DataFrame:
     )
 
 
-def _quality(firsts: DataFrame, rejects: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The status counts of the snapshots that a batch has touched, as one row per snapshot."""
-    touched = [row.snapshot_id for row in arrived.select("snapshot_id").distinct().collect()]
+def _quality(firsts: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The status counts of the stored records, as one row per snapshot."""
     verdict = ["ord", "snapshot_id", "status"]
     taken = firsts.withColumnRenamed("status_alone", "status")
     verdicts = union_all(rows.select(*verdict) for rows in (taken, rejects))
     return (
-        REJECTS.fold(verdicts.where(F.col("snapshot_id").isin(touched)))
+        REJECTS.fold(verdicts)
         .groupBy("snapshot_id", "status")
         .agg(F.count("*").alias("record_count"), F.min("ord").alias("first_ord"))
         .groupBy("snapshot_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,10 @@ from atlasmill.sources.store import Store, TableFiles, Version
 from atlasmill.streaming import batches
 from atlasmill.streaming.batches import FoldedTable, latest, stamped
 
-HOURS = FoldedTable("landing_hours", latest("hour_start", "snapshot_id"))
+# The records of an hour are remembered in sets, each for a stretch of this many ``ord`` values.
+ORDS_PER_BLOCK = 1_024
+
+BLOCKS = FoldedTable("landing_blocks", latest("hour_start", "snapshot_id", "block"))
 
 
 def start_monitor(
@@ -23,33 +26,43 @@ def start_monitor(
 ) -> StreamingQuery:
     """Count the records of each UTC hour and snapshot, for :func:`landing_hours`.
 
+    Redeliveries are dropped by gathering records into sets. Unlike ``dropDuplicates``, that starts
+    before the shuffle, so neither a flood of copies nor a busy hour ends up in one task.
+
     By default no row is ever too late, so Spark's state keeps every ``ord``, though never a text.
     A source that promises a ``max_delay``, such as ``"7 days"``, lets older state be dropped.
     """
-    size = F.coalesce(F.octet_length("record"), F.lit(0)).alias("bytes")
-    records = feed.select("ord", "snapshot_id", "landed_at", size)
     if max_delay is not None:
-        records = records.withWatermark("landed_at", max_delay)
-    is_overdue = seconds_between("scheduled_at", "landed_at") >= REFRESH_INTERVAL_SECONDS
-    hours = (
-        records.dropDuplicates(["ord", "landed_at"])
-        .join(schedule, "snapshot_id", "left")
-        .groupBy(F.window("landed_at", "1 hour"), "snapshot_id")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.sum("bytes").alias("record_bytes"),
-            F.count_if(is_overdue).alias("overdue_count"),
-        )
-        .select(F.col("window.start").alias("hour_start"), "*")
-        .drop("window")
+        feed = feed.withWatermark("landed_at", max_delay)
+    size = F.coalesce(F.octet_length("record"), F.lit(0)).alias("bytes")
+    block = F.expr(f"ord div {ORDS_PER_BLOCK}").alias("block")
+    blocks = feed.groupBy(F.window("landed_at", "1 hour"), "snapshot_id", block).agg(
+        F.collect_set(F.struct("ord", "landed_at", size)).alias("records")
     )
 
     def apply_batch(changed: DataFrame, base: Version) -> dict[str, TableFiles]:
-        return {HOURS.name: HOURS.add(store, base, stamped(changed, base))}
+        totals = _block_totals(changed.join(schedule, "snapshot_id", "left"))
+        return {BLOCKS.name: BLOCKS.add(store, base, stamped(totals, base))}
 
-    return batches.start(hours, store, apply_batch, interval)
+    return batches.start(blocks, store, apply_batch, interval)
 
 
 def landing_hours(store: Store) -> DataFrame:
     """Records, bytes and overdue records per hour and snapshot."""
-    return HOURS.read(store).drop("written_in")
+    totals = (F.sum(name).alias(name) for name in ("record_count", "record_bytes", "overdue_count"))
+    return BLOCKS.read(store).groupBy("hour_start", "snapshot_id").agg(*totals)
+
+
+def _block_totals(blocks: DataFrame) -> DataFrame:
+    def is_overdue(record: Column) -> Column:
+        return seconds_between("scheduled_at", record["landed_at"]) >= REFRESH_INTERVAL_SECONDS
+
+    total_bytes = F.aggregate("records.bytes", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return blocks.select(
+        F.col("window.start").alias("hour_start"),
+        "snapshot_id",
+        "block",
+        F.size("records").alias("record_count"),
+        total_bytes.alias("record_bytes"),
+        F.size(F.filter("records", is_overdue)).alias("overdue_count"),
+    )

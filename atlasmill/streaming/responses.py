@@ -26,7 +26,7 @@ REJECTS = FoldedTable("rejects", lambda rows: rows.dropDuplicates(["response_id"
 
 
 def start_intake(responses: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep the records of each page's latest readable answer, and the failures as :data:`REJECTS`."""
+    """Keep the records of each page's latest readable answer, and failures as :data:`REJECTS`."""
 
     def apply_batch(rows: DataFrame, base: Version) -> dict[str, TableFiles]:
         decoded = materialize(decode_responses(rows))
@@ -36,10 +36,7 @@ def start_intake(responses: DataFrame, store: Store, interval: str | None = None
             "page_no", "response_id", elements.alias("element_no", "record")
         )
         failures = decoded.where(F.col("failure").isNotNull()).drop("record_count")
-        return {
-            RECORDS.name: RECORDS.add(store, base, stamped(records, base)),
-            REJECTS.name: REJECTS.add(store, base, failures),
-        }
+        return batches.add_all(store, base, {RECORDS: stamped(records, base), REJECTS: failures})
 
     return batches.start(responses, store, apply_batch, interval)
 

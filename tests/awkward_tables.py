@@ -16,6 +16,7 @@ CURRENCY_CODES = ["AAA", "BBB", "CCC", "DDD", "EEE", "FFF", "aaa", "AA ", "", No
 LANGUAGE_CODES = [f"l{n:02}" for n in range(25)] + ["L00", "AAA", "", None]
 HEADINGS = ["Country Name", "Official Country Name", "Capital", "Region", "Area", "Population"]
 HEADINGS += ["GINI", "Currencies", "Languages", "flag_url", "gini", "", None]
+RUN_HOURS = {1: 0, 2: 12, 3: 47, 4: 60, 9: 60}
 
 # JSON texts for each field of a record: sound ones, ones that get the record refused or lose it an
 # attribute, and ones that load but block their snapshot.
@@ -33,7 +34,11 @@ SOUND = {
         '{"NEW":{"name":"Novel","extra":[1]}}',
         "{}",
     ],
-    "languages": ['{"l01":"One","l00":""}', '{"l00":"Nil","new":"Neo","n":7,"t":true,"o":{}}', "{}"],
+    "languages": [
+        '{"l01":"One","l00":""}',
+        '{"l00":"Nil","new":"Neo","n":7,"t":true,"o":{}}',
+        "{}",
+    ],
     "Region": ["1", '"x"'],
 }
 REFUSED = {
@@ -85,12 +90,13 @@ def awkward_tables(seed):
 
     def delete(number):
         keys = (pick(codes), pick(CURRENCY_CODES), pick(LANGUAGE_CODES))
-        return (number, hours(pick([1, 2])), *(key if chance.random() < 0.3 else None for key in keys))
+        requested_at = hours(pick([1, 2]))
+        return (number, requested_at, *(key if chance.random() < 0.3 else None for key in keys))
 
     return {
         "country_feed": _feed(chance),
         "fetch_responses": _responses(chance),
-        "snapshot_schedule": [(n, hours(h)) for n, h in ((1, 0), (2, 12), (3, 47), (4, 60), (9, 60))],
+        "snapshot_schedule": [(snapshot, hours(hour)) for snapshot, hour in RUN_HOURS.items()],
         "countries": rows(45, country),
         "currencies": rows(9, lambda _: (pick(CURRENCY_CODES), pick(NAMES), pick(["$ ", None]))),
         "languages": rows(35, lambda _: (pick(LANGUAGE_CODES), pick(NAMES))),
@@ -139,9 +145,10 @@ def _responses(chance):
         return " [" + ",\r\n".join(elements) + "]\n"
 
     failures = [(None, None), (500, "[]"), (200, ""), (200, "{}"), (200, "[1,"), (200, "[] []")]
-    answers = [(number, chance.choice([1, 1, 1, 2]), 200, page()) for number in (-2, 0, 1, 1, 5, 9, 9)]
+    answers = [(n, chance.choice([1, 1, 1, 2]), 200, page()) for n in (-2, 0, 1, 1, 5, 9, 9)]
     answers += [(chance.choice([0, 5, 9]), 1, *failure) for failure in failures]
+    answers = chance.sample(answers, len(answers))
     return [
         (number, page_no, attempt, hours(0), status, body)
-        for number, (page_no, attempt, status, body) in enumerate(chance.sample(answers, len(answers)))
+        for number, (page_no, attempt, status, body) in enumerate(answers)
     ]

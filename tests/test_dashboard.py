@@ -7,6 +7,7 @@ from atlasmill.operators import browse
 from atlasmill.operators.mart import summary_mart
 from atlasmill.plans import dashboard
 from atlasmill.plans.dashboard import Request
+from atlasmill.plans.refresh import for_publication
 from atlasmill.queries.dashboard import summary_locale_order
 from atlasmill.queries.summary import summary_view
 from atlasmill.sources.scratch import materialize
@@ -32,7 +33,8 @@ def summary(spark):
 @pytest.fixture(scope="module")
 def logged(spark, summary):
     log = table(spark, "browse_requests", [(n, START, *state) for n, state in enumerate(STATES)])
-    return [answer(summary, log).collect() for answer in (dashboard.answer_pages, dashboard.answer_flag_panels)]
+    answers = (dashboard.answer_pages, dashboard.answer_flag_panels)
+    return [answer(summary, log).collect() for answer in answers]
 
 
 @pytest.mark.parametrize("number", range(len(STATES)))
@@ -42,6 +44,16 @@ def test_a_single_request_gets_the_answer_it_gets_in_a_log(summary, logged, numb
         assert bag(answer(summary, Request(*STATES[number]))) == bag(expected)
 
 
+@pytest.mark.parametrize("region", ["North", None, "all"])
+def test_a_request_for_one_region_opens_no_other(spark, summary, store, region):
+    store.publish(for_publication(star_of(spark, **awkward_tables(seed=6)), COUNTRIES))
+    request = Request(region_filter=region)
+    needed = dashboard.summary_for(store, request)
+    assert bag(needed) == bag(request.rows(summary))
+    unread = set(store.table("countries").inputFiles()) - set(needed.inputFiles())
+    assert bool(unread) == (region != "all")
+
+
 def test_an_early_page_is_a_top_k_and_a_deep_one_a_distributed_sort(summary, monkeypatch):
     request = Request(sort_column="Capital", page_index=1)
     early = dashboard.browse(summary, request)

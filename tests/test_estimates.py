@@ -29,7 +29,8 @@ def keys():
     """The string keys of three snapshots: many rare ones, and some just around the threshold."""
     chance = random.Random(1)
     frequent = {"004": 6000, "": 300, "near": 125, "far": 55, "𝔘 ": 200}
-    first = [str(chance.randrange(10**6)) for _ in range(16_000)] + list(Counter(frequent).elements())
+    first = [str(chance.randrange(10**6)) for _ in range(16_000)]
+    first += Counter(frequent).elements()
     return [[], first, [*first[:500], "", "new"]]
 
 
@@ -109,10 +110,12 @@ def test_predicted_region_is_mostly_right_on_held_out_rows(sample):
 
 def test_region_prediction_learns_from_training_rows_only(spark):
     regions = {1: "East", 2: "West", 3: "West", 5: "Held out", 6: None, 7: "", 8: None}
+    unusable = [(9, "A"), (9, "A"), (None, "B")]
+    currencies = [(1, "AAA"), (5, "AAA"), (5, "NEW"), (6, "AAA"), (8, "NEW"), (8, None)]
     tables = star_of(
         spark,
-        countries=[country(c, region=r) for c, r in [*regions.items(), (9, "A"), (9, "A"), (None, "B")]],
-        countries_currencies=[(1, "AAA"), (5, "AAA"), (5, "NEW"), (6, "AAA"), (8, "NEW"), (8, None)],
+        countries=[country(c, region=r) for c, r in [*regions.items(), *unusable]],
+        countries_currencies=currencies,
         countries_languages=[(2, "AAA"), (7, "AAA")],
     )
     found = models.predict_region(tables).select("country_code", "split", "predicted_region")

@@ -52,7 +52,9 @@ SNAPSHOT = [
     named("050", "Too late"),
     named("060", "Twin", region="Asia", languages={"eng": "English"}),
     named("061", "Twin", region="Asia", languages={"fra": "French"}),
-    named("070", "Galt", region="Africa", currencies={"USD": DOLLAR, "XXX": DOLLAR}, languages=None),
+    named(
+        "070", "Galt", region="Africa", currencies={"USD": DOLLAR, "XXX": DOLLAR}, languages=None
+    ),
     named(0, "Number zero"),
     named("000", "Zero", region="Africa"),
 ]
@@ -87,7 +89,8 @@ def test_links(tables):
     currencies = {4: "EUR USD", 20: "EUR USD USN", 30: "XXX", 70: "USD XXX"}
     languages = {4: "eng fra", 20: "eng", 60: "eng", 61: "fra"}
     for name, links in (("countries_currencies", currencies), ("countries_languages", languages)):
-        assert bag(tables[name]) == bag([(k, c) for k, codes in links.items() for c in codes.split()])
+        pairs = [(key, code) for key, codes in links.items() for code in codes.split()]
+        assert bag(tables[name]) == bag(pairs)
 
 
 def test_summary_merges_twins_and_names_each_name_once(tables):
@@ -111,10 +114,13 @@ def test_summary_merges_twins_and_names_each_name_once(tables):
 
 # Records, and their counts of country rows and of type, key, link and range errors.
 GATED = [
-    ([{"ccn3": "4", "area": 0.005, "gini": {"y": 99.994}, "region": "r" + " " * 99}], (1, 0, 0, 0, 0)),
+    (
+        [{"ccn3": "4", "area": 0.005, "gini": {"y": 99.994}, "region": "r" + " " * 99}],
+        (1, 0, 0, 0, 0),
+    ),
     ([{"ccn3": "4"}, {"ccn3": "4", "area": -1}], (1, 0, 0, 0, 0)),
     ([{"ccn3": "004"}, {"ccn3": "4"}], (2, 0, 2, 0, 0)),
-    ([{"ccn3": key, "languages": {"en": "E", str(key): "O"}} for key in ("04", 4)], (2, 0, 4, 0, 0)),
+    ([{"ccn3": k, "languages": {"en": "E", str(k): "O"}} for k in ("04", 4)], (2, 0, 4, 0, 0)),
     ([{"ccn3": "4", "currencies": {"EUR ": {}, "EUR": {}}}], (1, 0, 2, 1, 0)),
     ([{"ccn3": "4", "area": 0.004, "population": -1, "gini": {"y": -0.5}}], (1, 0, 0, 0, 3)),
     ([{"ccn3": "4", "gini": {"y": 99.995}, "population": -1}], (1, 1, None, None, None)),

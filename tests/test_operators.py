@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from atlasmill.operators import graph
 from atlasmill.operators.asof import as_of_join
+from atlasmill.operators.compare import changed_keys
 from atlasmill.operators.frames import local_rows
 from atlasmill.operators.joins import join_many_to_many, join_skewed
 from atlasmill.operators.ordering import SortedRows, top_per_group
+from atlasmill.sources.scratch import materialize
 from tests.support import bag, hours, largest_share, physical_plan
 
 
@@ -36,24 +38,57 @@ def test_a_small_side_is_joined_without_salt(spark):
     assert "BroadcastHashJoin" in physical_plan(joined) and "_lane" not in physical_plan(joined)
 
 
-@pytest.mark.parametrize("swap", [False, True])
-def test_many_to_many_join_splits_a_hot_key_on_either_side(spark, as_if_large, swap):
-    few = local_rows(spark, [(6, "a"), (6, "b"), (1, "c"), (-1, "d"), (None, "e")], "key long, x string")
-    left, right = (few, flooded(spark, 60_000, 6)) if swap else (flooded(spark, 60_000, 6), few)
-    joined = join_many_to_many(left, right, "key")
-    assert bag(joined) == bag(left.join(right, "key", "left"))
-    assert largest_share(joined) < 0.35
+def test_exact_copies_from_a_single_task_are_spread(spark, as_if_large):
+    left = flooded(spark, 60_000, 6).coalesce(1)
+    assert largest_share(join_skewed(left, spark.range(9).toDF("key"), ["key"], "left")) < 0.3
+
+
+def test_rows_are_dealt_alike_in_whichever_order_they_arrive(spark, as_if_large):
+    def partitions(direction):
+        rows = spark.range(5_000).select(F.lit(6).alias("key"), (F.col("id") % 900).alias("value"))
+        left = materialize(rows.coalesce(1).sortWithinPartitions(direction("value")))
+        joined = join_skewed(left, spark.range(9).toDF("key"), ["key"])
+        return bag(joined.withColumn("partition", F.spark_partition_id()))
+
+    assert partitions(F.asc) == partitions(F.desc)
+
+
+@pytest.mark.parametrize("hot_key", [6, -6, None])
+@pytest.mark.parametrize("hot_table", range(3))
+def test_many_to_many_join_splits_a_hot_key_in_any_table(spark, as_if_large, hot_table, hot_key):
+    keys = [(key,) for key in (6, 6, None, *range(-1, 2_000, 2))]
+    tables = [local_rows(spark, keys, "key int").withColumn(f"x{n}", F.lit(n)) for n in range(2)]
+    tables.insert(hot_table, flooded(spark, 60_000, hot_key))
+    joined = join_many_to_many(tables[0], tables[1:], "key")
+    expected = tables[0].join(tables[1], "key", "left").join(tables[2], "key", "left")
+    assert bag(joined) == bag(expected)
+    assert largest_share(joined) < 0.3
+
+
+def test_many_to_many_join_splits_a_key_that_is_hot_only_in_its_matches(spark, as_if_large):
+    tables = [spark.range(40).select(F.lit(6).alias("key"), F.col("id").alias(x)) for x in "abc"]
+    joined = join_many_to_many(tables[0], tables[1:], "key")
+    assert joined.distinct().count() == joined.count() == 40**3
+    assert largest_share(joined) < 0.3
+
+
+def test_changed_keys_treats_nulls_and_repeats_as_equal(spark):
+    old = [(1, "a"), (1, "a"), (2, None), (3, "c"), (3, "d"), (4, None), (None, "e")]
+    new = [(1, "a"), (2, None), (3, "c"), (4, ""), (5, "f")]
+    sides = (local_rows(spark, rows, "key int, value string") for rows in (old, new))
+    found = changed_keys(*sides, ["key"])
+    assert dict(found.collect()) == {3: "updated", 4: "updated", 5: "inserted", None: "deleted"}
 
 
 def test_positions_and_running_totals_span_slices(spark, as_if_large):
     chance = random.Random(1)
     rows = [(n, chance.choice(["a", "a", "b", None]), chance.randrange(4)) for n in range(3000)]
     shuffled = local_rows(spark, chance.sample(rows, len(rows)), "n int, kind string, weight int")
-    ordered = SortedRows(shuffled, ["n"])
+    ordered = SortedRows(shuffled.orderBy("n"), ["kind"])
     within = [sum(other[1] == kind for other in rows[:n]) for n, kind, _ in rows]
     totals = accumulate((weight for *_, weight in rows), initial=0)
 
-    numbered = ordered.numbered_within("kind", "overall", "within")
+    numbered = ordered.numbered_within("overall", "within")
     assert bag(numbered) == bag([(*row, row[0], within[row[0]]) for row in rows])
     assert "SinglePartition" not in physical_plan(numbered)
     running = ordered.with_total_before("weight", "total")
@@ -119,5 +154,6 @@ def test_components_of_a_long_chain(spark):
 def test_hop_counts(spark, monkeypatch, tail, chain_length):
     monkeypatch.setattr(graph, "TAIL_MEMBERSHIPS", tail)
     start, groups = tangle(seed=2, chain_length=chain_length)
-    found = graph.hop_counts(memberships_of(spark, groups), local_rows(spark, [(start,)], "node int"))
+    start_nodes = local_rows(spark, [(start,)], "node int")
+    found = graph.hop_counts(memberships_of(spark, groups), start_nodes)
     assert bag(found) == bag(list(distances_from(start, groups).items()))

@@ -1,4 +1,4 @@
-"""Single records and response bodies. All are made up, and the broken ones are broken on purpose."""
+"""Single records and response bodies. All are made up, and some are broken on purpose."""
 
 import json as plain_json
 
@@ -107,11 +107,12 @@ def test_a_long_unknown_field_is_read_to_its_end(spark):
 
 def test_each_record_is_parsed_once(spark):
     records = load_records(feed_of(spark, ["{}"]), COUNTRIES).where(F.col("area") > 0)
-    assert physical_plan(records).count("parseJson(") == 1
+    assert physical_plan(records).count("from_json(") == 1
 
 
 def test_array_elements_keep_their_json_type_and_key_order(spark):
-    elements = ["7", '"7"', "null", '"null"', '" x"', '""', '"{}"', "{}", '{"b":1,"a":"\\" ","b":2}']
+    elements = ["7", '"7"', "null", '"null"', '" x"', '""', '"{}"', "{}"]
+    elements += ['{"b":1,"a":"\\" ","b":2}']
     body = local_rows(spark, [(f" [{' , '.join(elements)}]\n",)], "body string")
     found = body.select(json.array_elements(F.col("body"))).first()[0]
 

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from atlasmill import COUNTRIES, Store
 from atlasmill.operators.integrity import ConstraintError
@@ -112,12 +113,21 @@ def test_one_retry_after_five_minutes(monkeypatch, succeeds_at, tries):
     monkeypatch.setattr(refresh.time, "sleep", waits.append)
 
     def attempt(try_no):
-        return refresh.RefreshResult(refresh.PUBLISHED if try_no == succeeds_at else refresh.BLOCKED)
+        outcome = refresh.PUBLISHED if try_no == succeeds_at else refresh.BLOCKED
+        return refresh.RefreshResult(outcome)
 
     assert [try_no for try_no, _ in refresh.refresh_with_retry(attempt)] == tries
     assert waits == [300] * (len(tries) - 1)
 
 
+def test_a_crashed_try_is_retried_and_the_last_one_raises(store, tmp_path):
+    missing = str(tmp_path / "not_there_yet")
+    tries = refresh.refresh_with_retry(lambda _: refresh.refresh_from_files(missing, store), 1, 0)
+    assert next(tries)[1].outcome == refresh.CRASHED
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        next(tries)
+
+
 def test_replayed_schedule_makes_a_version_of_each_passing_snapshot(spark, store):
     feed = feed_of(spark, [ARVIA], [{**BOREAL, "area": 0}], [BOREAL])
     schedule = table(spark, "snapshot_schedule", [(n, START) for n in range(4)])

@@ -15,7 +15,13 @@ PRODUCTS = {
     "entity": "products",
     "key": {"name": "product_id", "type": "bigint", "path": "ids.own"},
     "fields": [
-        {"name": "title", "type": "varchar(5)", "path": "texts", "pick": "first_value", "label": "T"},
+        {
+            "name": "title",
+            "type": "varchar(5)",
+            "path": "texts",
+            "pick": "first_value",
+            "label": "T",
+        },
         {"name": "price", "type": "decimal(4,1)", "path": "offer.net.amount", "label": "Price"},
         {"name": "in_stock", "type": "boolean", "path": "in stock"},
     ],
@@ -35,8 +41,9 @@ PRODUCTS = {
 def test_a_declared_star_is_normalized_checked_and_published(spark, store):
     spec = StarSpec.from_dict(PRODUCTS)
     offer = {"net": {"amount": 0.45}, "taxes": {"vat": 19, "eco": 2, "odd": "7"}}
+    texts = {"fr": "Vis", "en": "Screw"}
     records = [
-        {"ids": {"own": 1}, "texts": {"fr": "Vis", "en": "Screw"}, "offer": offer, "in stock": True},
+        {"ids": {"own": 1}, "texts": texts, "offer": offer, "in stock": True},
         {"ids": {"own": 2}, "offer": {"taxes": []}},
         {"ids": {"own": 3}, "offer": {"net": 5}},
         {"ids": {"own": 4}, "in stock": "true"},
@@ -62,7 +69,8 @@ def test_a_star_needs_neither_attributes_nor_rules(spark, store):
 def test_the_country_star_is_one_declaration_among_others(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     loaded = spec_driven_star(spark, data_dir, COUNTRIES).groupBy("snapshot_id", "table_name")
-    assert bag(loaded.count()) == bag(refresh_with_quarantine(spark, data_dir).drop("rejected_rows"))
+    kept = refresh_with_quarantine(spark, data_dir).drop("rejected_rows")
+    assert bag(loaded.count()) == bag(kept)
 
 
 def test_the_example_declaration_reads_other_fields_of_the_same_feed(spark, data_root):

@@ -8,6 +8,7 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from atlasmill import COUNTRIES
@@ -19,7 +20,7 @@ from atlasmill.sources.jdbc import embedded_database
 from atlasmill.sources.layout import clustered, read_cluster
 from atlasmill.sources.store import ConcurrentCommitError, NotPublishedError
 from atlasmill.sources.tables import read_table
-from atlasmill.sources.views import create_view
+from atlasmill.sources.views import create_view, with_summary
 from tests.awkward_tables import REGIONS, awkward_tables
 from tests.support import bag, contents, country, star_of, table
 
@@ -59,10 +60,20 @@ def test_a_writer_that_was_overtaken_cannot_commit(spark, store):
     assert store.table("a").count() == 2
 
 
+def test_restoring_a_version_makes_a_new_one_from_its_files(spark, store):
+    first = store.publish({"a": spark.range(1)})
+    store.publish({"a": spark.range(2)})
+    restored = store.restore(1)
+    assert (restored.number, restored.tables, restored.notes) == (3, first.tables, {"restored": 1})
+    with pytest.raises(NotPublishedError, match="no version 9"):
+        store.restore(9)
+
+
 def test_a_scratch_scope_removes_its_own_tables_only(spark):
-    (outside,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
+    one_row = spark.range(1, numPartitions=1)
+    (outside,) = scratch.materialize(one_row).inputFiles()
     with scratch.scratch_scope(spark):
-        (inside,) = scratch.materialize_all({"a": spark.range(1, numPartitions=1)})["a"].inputFiles()
+        (inside,) = scratch.materialize_all({"a": one_row})["a"].inputFiles()
         assert local(inside).exists()
     assert local(outside).exists() and not local(inside).exists()
 
@@ -88,7 +99,9 @@ def test_reading_one_region_opens_only_its_files(star, store):
 def test_a_large_region_spans_several_files_in_population_order(spark, store, as_if_large):
     population = F.when(F.col("id") % 2 == 0, 500).otherwise(F.abs(F.hash("id")) % 1000)
     countries = spark.range(8000).select(
-        F.col("id").alias("country_code"), F.lit("Vast").alias("region"), population.alias("population")
+        F.col("id").alias("country_code"),
+        F.lit("Vast").alias("region"),
+        population.alias("population"),
     )
     paths = store.read(store.write("countries", clustered(countries, COUNTRIES))).inputFiles()
     populations = [pq.ParquetFile(local(path)).read()["population"].to_pylist() for path in paths]
@@ -99,9 +112,10 @@ def test_a_large_region_spans_several_files_in_population_order(spark, store, as
 def test_landed_records_equal_the_elements_of_the_used_bodies(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     used = response_check(spark, data_dir).where("state = 'used'").select("response_id")
+    responses = read_table(spark, data_dir, "fetch_responses").join(used, "response_id")
     expected = {
         (response.page_no, element_no): element
-        for response in read_table(spark, data_dir, "fetch_responses").join(used, "response_id").collect()
+        for response in responses.collect()
         for element_no, element in enumerate(json.loads(response.body, object_pairs_hook=tuple))
     }
     found = scan_json_snapshot(spark, data_dir).collect()
@@ -115,7 +129,8 @@ def test_catalog_view_equals_the_summary_and_a_reset_removes_the_data(spark, sta
     database.save({"bystander": spark.range(1)})
     for _ in range(2):
         database.load_star(star, COUNTRIES)
-    view, expected = database.existing([COUNTRIES.view])[COUNTRIES.view], create_view(star, COUNTRIES)
+    view = database.existing([COUNTRIES.view])[COUNTRIES.view]
+    expected = create_view(star, COUNTRIES)
     assert view.dtypes == expected.dtypes and bag(view) == bag(expected)
     database.drop_star(COUNTRIES)
     assert [each.name for each in (tmp_path / "database").iterdir()] == ["bystander"]
@@ -147,3 +162,30 @@ def test_the_database_enforces_constraints_and_keeps_its_tables_on_failure(spark
         assert contents(database.read_star(COUNTRIES)) == contents(sound)
         database.execute(['DELETE FROM countries WHERE "country_code" = 1'])
         assert bag(database.read("countries_languages")) == bag([(2, "en")])
+
+
+def test_an_exported_summary_replaces_a_view_and_a_reset_removes_all(spark, star):
+    with embedded_database(spark) as database:
+        database.load_star(star_of(spark), COUNTRIES)
+        database.execute(["CREATE VIEW countries_summary AS SELECT * FROM countries"])
+        database.load_star(with_summary(star, COUNTRIES), COUNTRIES)
+        exported, expected = database.read(COUNTRIES.view), create_view(star, COUNTRIES)
+        assert exported.dtypes == expected.dtypes and bag(exported) == bag(expected)
+        for _ in range(2):
+            database.drop_star(COUNTRIES)
+        assert database.read("sys.systables").where("tabletype <> 'S'").isEmpty()
+
+
+def test_rows_that_a_repeated_task_inserted_twice_are_not_loaded_twice(spark, monkeypatch):
+    write, seen = DataFrameWriter.jdbc, set()
+
+    def twice_at_first(writer, url, table, *settings):
+        for _ in range(1 if table in seen else 2):
+            write(writer, url, table, *settings)
+        seen.add(table)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", twice_at_first)
+    tables = star_of(spark, countries=[country(1)], countries_languages=[(1, "en")])
+    with embedded_database(spark) as database:
+        database.load_star(tables, COUNTRIES)
+        assert contents(database.read_star(COUNTRIES)) == contents(tables)

@@ -59,7 +59,8 @@ def test_refresh_follows_the_newest_snapshot_and_its_first_records(spark, store,
     newer = [feed_row(20, record("2", "B"), 2), feed_row(30, record("3", "C"), 2)]
     assert names_after(*newer) == ["B", "C"]
     assert names_after(feed_row(2, record("4", "Late")), *newer) == ["B", "C"]
-    assert names_after(feed_row(19, record("2", "A"), 2), feed_row(29, record("3", None), 2)) == ["A"]
+    earlier = [feed_row(19, record("2", "A"), 2), feed_row(29, record("3", None), 2)]
+    assert names_after(*earlier) == ["A"]
 
 
 def test_upsert_falls_back_when_a_late_bad_record_displaces_a_state(spark, store, tmp_path):
