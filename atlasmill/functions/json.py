@@ -75,9 +75,9 @@ def first_map_value(document: Column, text: Column, path: str) -> Column:
     VARIANT sorts keys, so ``text`` is read again, but only where there are several entries.
     """
     values = nested_field(document, path, "map<string,variant>")
-    written_keys = F.json_object_keys(F.get_json_object(text, f"${_steps(path)}"))
-    several = F.size(nested_field(document, path, "map<string,struct<>>")) > 1
-    return F.when(several, values[F.get(written_keys, 0)]).otherwise(F.get(F.map_values(values), 0))
+    first_key = F.get(F.json_object_keys(F.get_json_object(text, f"${_steps(path)}")), 0)
+    only_value = F.get(F.map_values(values), 0)
+    return F.when(_has_several_entries(document, path), values[first_key]).otherwise(only_value)
 
 
 def entries(document: Column, path: str, value_type: str = "variant") -> Column:
@@ -85,7 +85,9 @@ def entries(document: Column, path: str, value_type: str = "variant") -> Column:
     return F.map_entries(nested_field(document, path, f"map<string,{value_type}>"))
 
 
-def written_entries(text: Column, path: str, value_type: str = "variant") -> Column:
+def written_entries(
+    document: Column, text: Column, path: str, value_type: str = "variant"
+) -> Column:
     """Like :func:`entries`, but in the order of the JSON text, at the price of parsing it."""
     keys = path.split(".")
     schema = "map<string,variant>"
@@ -94,7 +96,9 @@ def written_entries(text: Column, path: str, value_type: str = "variant") -> Col
     found = F.from_json(text, schema)
     for key in keys:
         found = found[key]
-    return F.map_entries(found.try_cast(f"map<string,{value_type}>"))
+    as_written = F.map_entries(found.try_cast(f"map<string,{value_type}>"))
+    by_key = entries(document, path, value_type)
+    return F.when(_has_several_entries(document, path), as_written).otherwise(by_key)
 
 
 def has_object(document: Column, path: str) -> Column:
@@ -166,7 +170,7 @@ def array_elements(text: Column) -> Column:
 
     def as_json(element: Column, marked: Column) -> Column:
         quoted = F.when(marked.startswith(" "), F.to_json(element.cast("variant")))
-        return F.coalesce(quoted, element, F.lit("null"))
+        return F.coalesce(quoted, _with_overflows_restored(marked), element, F.lit("null"))
 
     return F.zip_with(_split_array(text), spaced, as_json)
 
@@ -188,6 +192,10 @@ def _steps(path: str) -> str:
     return "".join(f"['{key}']" for key in path.split(".") if key)
 
 
+def _has_several_entries(document: Column, path: str) -> Column:
+    return F.size(nested_field(document, path, "map<string,struct<>>")) > 1
+
+
 def _kind(value: Column) -> Column:
     return F.substring(F.schema_of_variant(value), 1, 3)
 
@@ -204,3 +212,13 @@ def _split_array(text: Column) -> Column:
     # Passing the parsed text through a one-element array keeps it from being parsed per mention.
     parsed = F.from_json(_sealed(text), "array<array<string>>", _STRICT)
     return F.transform(F.array(parsed), unseal)[0]
+
+
+def _with_overflows_restored(marked: Column) -> Column:
+    """The element if it has a number too large for a double, else null.
+
+    Spark writes such a number as ``"Infinity"``, the only string that lacks the marking space.
+    """
+    restored = F.regexp_replace(marked, r'(?<!\\)"(?<sign>-?)Infinity"', "${sign}1e999")
+    has_overflow = marked.contains("Infinity") & (restored != marked)
+    return F.when(has_overflow, F.replace(restored, F.lit('" '), F.lit('"')))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from atlasmill.operators.frames import local_rows, union_all
 from atlasmill.operators.joins import join_skewed
+from atlasmill.session import side_by_side
 from atlasmill.sources.scratch import materialize, materialize_counting
 
 # A remainder of at most this many memberships is walked at once, not with one Spark job per hop.
@@ -51,26 +53,29 @@ def hop_counts(memberships: DataFrame, start: DataFrame) -> DataFrame:
     ``memberships`` holds distinct, non-null ``(group, node)`` rows. A group is dropped once it has
     been crossed, so each pass reads less than the one before.
     """
-    frontier, found = materialize_counting(start.select("node"))
-    remaining, left = materialize_counting(memberships)
-    levels = []
+    frontier, remaining, levels = start.select("node"), memberships, []
     for hops in count():
+        jobs = (partial(materialize_counting, rows) for rows in (frontier, remaining))
+        (frontier, found), (remaining, left) = side_by_side(start.sparkSession, *jobs)
         levels.append(frontier.withColumn("hops", F.lit(hops)))
         if not found or not left:
             break
         if hops > 0 and left <= TAIL_MEMBERSHIPS:
             levels.append(_walk_tail(remaining, frontier, hops))
             break
-        crossed = join_skewed(remaining, frontier, ["node"], "left_semi", spread_by=["group"])
-        crossed = crossed.select("group").distinct()
-        beside = join_skewed(remaining, crossed, ["group"], "left_semi", spread_by=["node"])
-        beyond = join_skewed(remaining, crossed, ["group"], "left_anti", spread_by=["node"])
-        new_nodes = beside.select("node").distinct().join(frontier, "node", "left_anti")
-        frontier, found = materialize_counting(new_nodes)
-        remaining, left = materialize_counting(beyond)
+        frontier, remaining = _hop(frontier, remaining)
     return union_all(levels)
 
 
+def _hop(frontier: DataFrame, remaining: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The other nodes in the groups of the frontier, and the memberships of all further groups."""
+    crossed = join_skewed(remaining, frontier, ["node"], "left_semi", spread_by=["group"])
+    crossed = crossed.select("group")
+    beside = join_skewed(remaining, crossed, ["group"], "left_semi", spread_by=["node"])
+    beyond = join_skewed(remaining, crossed, ["group"], "left_anti", spread_by=["node"])
+    return beside.select("node").distinct().join(frontier, "node", "left_anti"), beyond
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     """Edges always lead from the greater ``node`` to the lesser ``other``."""
     return edges.groupBy("node").agg(F.min("other").alias("lowest"))

@@ -36,7 +36,7 @@ def check_primary_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def check_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The rows of ``child`` whose non-null ``key`` is not in ``parent``."""
     named = child.where(F.col(key).isNotNull())
-    return join_skewed(named, parent.select(key).distinct(), [key], "left_anti")
+    return join_skewed(named, parent.select(key), [key], "left_anti")
 
 
 def check_predicates(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -34,11 +34,16 @@ def join_skewed(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which keys of ``left`` may be hot.
 
-    ``right`` should have few rows per key. ``left`` may be read twice, so it should be a stored
-    table or close to one. Give ``spread_by`` if those columns tell the rows of one key apart;
-    without it even exact copies are spread, but later filters no longer reach the scan.
+    In an inner or left join, ``right`` should have few rows per key. ``left`` may be read twice,
+    so it should be a stored table or close to one. Give ``spread_by`` if those columns tell the
+    rows of one key apart; without it even exact copies are spread, but later filters no longer
+    reach the scan.
     """
-    if is_small(right) or is_small(left):
+    if is_small(right):
+        return _join(left, right, on, how, null_safe)
+    if how in ("left_semi", "left_anti"):
+        right = right.select(*on).distinct()
+    if is_small(left):
         return _join(left, right, on, how, null_safe)
     # As text, a key hashes alike whether a side holds it as int or as bigint. A collision only has
     # one more key salted.

@@ -52,7 +52,7 @@ def project_fields(feed: DataFrame, spec: StarSpec) -> DataFrame:
     ``raw_key`` is the key as written, so ``"4"``, ``"004"`` and ``4`` differ; it is null if the
     record is no well-formed object. ``misshapen`` tells whether something on the way to a field is
     of the wrong type. ``first_broken`` is the status for the first keyed attribute that is no
-    object. None of this needs a lambda, so Spark compiles it into one loop with the scan.
+    object. None of this needs a lambda, so Spark compiles it into one loop.
     """
     return with_document(feed).select(*_lookups(spec)).select(*_conversions(spec))
 

@@ -52,15 +52,19 @@ def _capitals() -> Column:
 
 
 def _written_rows(attribute: KeyedAttribute, members: str) -> Column:
-    found = json.written_entries(F.col("record"), attribute.path, entry_type(attribute))
+    found = _written_entries(attribute.path, entry_type(attribute))
     return _or_empty(entry_rows(found, attribute).cast(f"array<struct<{members}>>"))
 
 
 def _gini_years() -> Column:
-    found = json.written_entries(F.col("record"), "gini")
+    found = _written_entries("gini")
     numbers = F.filter(found, lambda entry: json.holds(entry["value"], "double"))
     return _or_empty(numbers.cast("array<struct<year:string,value:double>>"))
 
 
+def _written_entries(path: str, value_type: str = "variant") -> Column:
+    return json.written_entries(F.col("document"), F.col("record"), path, value_type)
+
+
 def _or_empty(values: Column) -> Column:
     return F.coalesce(values, F.array())

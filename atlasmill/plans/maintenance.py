@@ -153,8 +153,7 @@ def _touched_groups(
             links = tables[spec.link_table(each)]
             lost = join_skewed(links, removed[each.table], [each.code.name], "left_semi")
             touched.append(lost.select(key))
-    keys = union_all(touched).distinct()
-    groups = join_skewed(entities.select(key, "_group"), keys, [key], "left_semi")
+    groups = join_skewed(entities.select(key, "_group"), union_all(touched), [key], "left_semi")
     return groups.select("_group").distinct()
 
 

@@ -139,7 +139,7 @@ def _code_sets(tables: Tables, attribute: KeyedAttribute) -> DataFrame:
     A list is never longer than the dimension.
     """
     code = attribute.code.name
-    known = tables[attribute.table].select(code).distinct()
+    known = tables[attribute.table].select(code)
     linked = (
         join_skewed(tables[COUNTRIES.link_table(attribute)], known, [code], "left_semi")
         .groupBy("country_code")

@@ -7,7 +7,7 @@ that applying a batch twice is the same as applying it once.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from atlasmill.operators.dedup import dedup_first, greatest_first
+from atlasmill.operators.frames import estimated_bytes
 from atlasmill.session import side_by_side
 from atlasmill.sources.scratch import scratch_scope
 from atlasmill.sources.store import Store, TableFiles, Version
 
-# A table is rewritten in one piece once this many batches have been added to it.
+# Once a table has more parts than this, its smaller parts are folded into one.
 MAX_PARTS = 16
 
 ApplyBatch = Callable[[DataFrame, Version], Mapping[str, TableFiles]]
@@ -45,7 +46,8 @@ class FoldedTable:
         parts = base.tables[self.name] + part if self.name in base.tables else part
         if len(parts.folders) <= MAX_PARTS:
             return parts
-        return store.write(self.name, self.fold(store.read(parts)))
+        small, large = _split_by_size(store, parts)
+        return large + store.write(self.name, self.fold(store.read(small)))
 
     def read(self, store: Store, version: Version | None = None) -> DataFrame:
         return self.fold(store.table(self.name, version))
@@ -92,3 +94,15 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def _split_by_size(store: Store, parts: TableFiles) -> tuple[TableFiles, TableFiles]:
+    """The parts to fold, and those to leave because each outweighs all smaller ones together.
+
+    A row is thus only rewritten along with at least as much other data, not with every fold.
+    """
+    size = {f: estimated_bytes(store.read(replace(parts, folders=[f]))) for f in parts.folders}
+    small, large = sorted(size, key=size.get), []
+    while len(small) > 2 and size[small[-1]] > sum(map(size.get, small[:-1])):
+        large.append(small.pop())
+    return replace(parts, folders=small), replace(parts, folders=large)

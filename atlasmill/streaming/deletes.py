@@ -12,7 +12,6 @@ from atlasmill.operators.frames import Tables, union_all
 from atlasmill.operators.joins import join_skewed
 from atlasmill.plans.audit import stack_star
 from atlasmill.plans.refresh import for_publication
-from atlasmill.sources.scratch import materialize
 from atlasmill.sources.store import Store, TableFiles, Version
 from atlasmill.spec import StarSpec
 from atlasmill.streaming import batches
@@ -38,11 +37,12 @@ def start_deletes(
     def apply_batch(rows: DataFrame, base: Version) -> dict[str, TableFiles]:
         tables, key = store.tables(base), _audit_key(spec)
         named = join_skewed(_named_keys(rows, spec), tables[INVENTORY], key, null_safe=True)
-        granted = materialize(named.distinct())
+        part = store.write(GRANTED.name, named.distinct())
+        granted = store.read(part)
         hit = [row.table_name for row in granted.select("table_name").distinct().collect()]
         removed = {parent: _keys_of(granted, spec, parent) for parent in hit}
         reduced = for_publication(cascade_delete(tables, spec, removed), spec)
-        return {**store.write_all(reduced), GRANTED.name: GRANTED.add(store, base, granted)}
+        return {**store.write_all(reduced), GRANTED.name: GRANTED.add_written(store, base, part)}
 
     return batches.start(requests, store, apply_batch, interval)
 
@@ -93,4 +93,4 @@ def _named_keys(requests: DataFrame, spec: StarSpec) -> DataFrame:
 def _keys_of(granted: DataFrame, spec: StarSpec, parent: str) -> DataFrame:
     (key,) = spec.primary_keys[parent]
     column = F.col(key if parent == spec.entity else "code").alias(key)
-    return granted.where(F.col("table_name") == parent).select(column).distinct()
+    return granted.where(F.col("table_name") == parent).select(column)

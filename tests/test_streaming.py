@@ -96,6 +96,16 @@ def test_stops_and_compaction_change_nothing(spark, store, tmp_path, monkeypatch
     assert len(store.live().tables[feed.FIRSTS.name].folders) == 1
 
 
+def test_compaction_leaves_a_large_part_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_PARTS", 3)
+    numbers, version = batches.FoldedTable("numbers", lambda rows: rows.distinct()), store.live()
+    for count in (50_000, 3, 5, 7):
+        added = numbers.add(store, version, spark.range(count, numPartitions=1))
+        version = store.commit(version, {numbers.name: added})
+    assert added.folders[:-1] == store.version(1).tables[numbers.name].folders
+    assert store.read(added).count() == 50_007 and numbers.read(store).count() == 50_000
+
+
 def test_rejects_end_up_as_those_of_a_batch_load(spark, store, tmp_path):
     rows = sorted(awkward_tables(seed=4)["country_feed"], key=lambda row: -row[0])
     inbox = Inbox(spark, tmp_path, "country_feed")
