@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from atlasmill.model import COUNTRIES
 from atlasmill.operators.integrity import validate_star
@@ -24,7 +25,7 @@ from atlasmill.sources.store import NotPublishedError, Store
 from atlasmill.sources.tables import read_as
 from atlasmill.sources.views import with_summary
 from atlasmill.spec import StarSpec
-from atlasmill.streaming import deletes, feed, responses
+from atlasmill.streaming import deletes, feed, monitor, responses
 from atlasmill.streaming.intake import read_stream
 
 _MERGES = {
@@ -33,13 +34,13 @@ _MERGES = {
     "links": maintenance.sync_links,
 }
 
-# The input table of each streaming job, and the function that starts it.
+# The input table of each streaming job, and the functions that start it and read its result.
 _STREAMS = {
-    "refresh": ("country_feed", feed.start_refresh),
-    "upsert": ("country_feed", feed.start_upsert),
-    "quarantine": ("country_feed", feed.start_quarantine),
-    "responses": ("fetch_responses", responses.start_intake),
-    "deletes": ("delete_requests", deletes.start_deletes),
+    "refresh": ("country_feed", feed.start_refresh, feed.current_snapshot),
+    "upsert": ("country_feed", feed.start_upsert, feed.last_known_states),
+    "quarantine": ("country_feed", feed.start_quarantine, feed.snapshot_quality),
+    "responses": ("fetch_responses", responses.start_intake, responses.page_records),
+    "deletes": ("delete_requests", deletes.start_deletes, deletes.delete_audit),
 }
 
 
@@ -73,6 +74,14 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if result.published else 1
 
 
+def _rejects(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count the records that the last refresh refused, and show the first of each status."""
+    rejects = refresh.rejects_store(Store(spark, options.target)).table("rejects")
+    first = F.min_by("record", "ord").alias("first_record")
+    report = rejects.groupBy("status").agg(F.count("*").alias("record_count"), first)
+    report.orderBy("status").show(truncate=100)
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Count the violations of every constraint in the target."""
     tables = refresh.live_star(Store(spark, options.target), options.spec)
@@ -146,9 +155,20 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start or resume a streaming job on the Parquet files that arrive in a folder."""
-    table, start = _STREAMS[options.job]
+    table, start, read_result = _STREAMS[options.job]
+    store = Store(spark, options.target)
     arrivals = read_stream(spark, options.source, table, options.files_per_batch)
-    start(arrivals, Store(spark, options.target), interval=options.interval).awaitTermination()
+    start(arrivals, store, interval=options.interval).awaitTermination()
+    read_result(store).show(truncate=40)
+
+
+def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start or resume counting, by the hour, the feed records that arrive in a folder."""
+    store = Store(spark, options.target)
+    arrivals = read_stream(spark, options.source, "country_feed", options.files_per_batch)
+    schedule = read_as(spark, options.schedule, "snapshot_schedule")
+    monitor.start_monitor(arrivals, schedule, store, options.interval).awaitTermination()
+    monitor.landing_hours(store).orderBy("hour_start", ascending=False).show()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -168,6 +188,8 @@ def _parser() -> argparse.ArgumentParser:
         "version": {"type": int, "help": "a number that the history command lists"},
         "--source": {"required": True, "help": "path of the input"},
         "--target": {"required": True, "help": "folder of the published tables"},
+        "--interval": {"help": "such as '1 minute'; by default stop when caught up"},
+        "--files-per-batch": {"type": int},
         "--spec": {"type": _spec_file, "default": COUNTRIES, "help": "JSON file declaring a star"},
     }
 
@@ -189,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--retries", type=int, default=refresh.RETRIES)
     command.add_argument("--retry-wait", type=float, default=refresh.RETRY_WAIT_SECONDS)
 
+    add(_rejects, "--target")
     add(_validate, "--target", "--spec")
     add(_repair, "--target", "--spec")
     add(_delete, "--source", "--target", "--spec")
@@ -211,10 +234,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--properties", type=_json_file, help="JSON file of JDBC properties")
     command.add_argument("--connections", type=int, default=8)
 
-    command = add(_stream, "--source", "--target")
-    command.add_argument("job", choices=_STREAMS)
-    command.add_argument("--interval", help="such as '1 minute'; by default stop when caught up")
-    command.add_argument("--files-per-batch", type=int)
+    streaming = ("--source", "--target", "--interval", "--files-per-batch")
+    add(_stream, *streaming).add_argument("job", choices=_STREAMS)
+    add(_monitor, *streaming).add_argument("--schedule", required=True, help="table of the runs")
 
     queries = all_queries()
     listing = (f"  {name}: {inspect.getdoc(q).splitlines()[0]}" for name, q in queries.items())

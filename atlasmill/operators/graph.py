@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from atlasmill.operators.frames import local_rows, union_all
 from atlasmill.operators.joins import join_skewed
 from atlasmill.session import side_by_side
-from atlasmill.sources.scratch import materialize, materialize_counting
+from atlasmill.sources.scratch import materialize, materialize_counting, measured
 
 # A remainder of at most this many memberships is walked at once, not with one Spark job per hop.
 TAIL_MEMBERSHIPS = 10_000
@@ -27,7 +27,9 @@ def link_to_least(memberships: DataFrame) -> DataFrame:
 
     That is one edge per membership, where linking all pairs would grow with the square.
     """
-    least = memberships.groupBy("group").agg(F.min("node").alias("other"))
+    is_shared = (F.max("node") > F.min("node")).alias("is_shared")
+    groups = memberships.groupBy("group").agg(F.min("node").alias("other"), is_shared)
+    least = measured(groups.where("is_shared").drop("is_shared"))
     edges = join_skewed(memberships, least, ["group"], spread_by=["node"])
     return edges.where(F.col("node") != F.col("other")).select("node", "other").distinct()
 

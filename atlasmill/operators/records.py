@@ -46,17 +46,16 @@ def load_records(
 
 
 def classify(parsed: DataFrame) -> DataFrame:
-    """One row per ``ord``, with its final ``status``. ``parsed`` should be stored."""
-    repeated = _repeated_keys(parsed)
+    """Every row, redelivered or not, with its final ``status``. ``parsed`` should be stored."""
     status = F.when(F.col("ord") > F.col("first_ord"), DUPLICATE).otherwise(F.col("status_alone"))
-    marked = join_skewed(parsed, repeated, RAW_KEY, "left")
-    return marked.withColumn("status", status).drop("first_ord").distinct()
+    marked = join_skewed(parsed, _repeated_keys(parsed), RAW_KEY, "left")
+    return marked.withColumn("status", status).drop("first_ord")
 
 
 def quarantine_records(classified: DataFrame, spec: StarSpec) -> DataFrame:
-    """Those of the :func:`classify` rows that are not ``ok``, with status, name and text."""
+    """Each record that :func:`classify` did not find ``ok``, once, with status, name and text."""
     refused = classified.where(F.col("status") != OK)
-    return refused.select("ord", "snapshot_id", "status", spec.fields[0].name, "record")
+    return refused.select("ord", "snapshot_id", "status", spec.fields[0].name, "record").distinct()
 
 
 def duplicate_records(feed: DataFrame, spec: StarSpec) -> DataFrame:

@@ -6,12 +6,12 @@ among the dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atlasmill.model import COUNTRIES
 from atlasmill.operators.compare import changed_keys
-from atlasmill.operators.frames import Tables, stack, union_all
+from atlasmill.operators.frames import Tables, local_rows, stack, union_all
 from atlasmill.operators.integrity import check_foreign_key, check_predicates, check_primary_key
 from atlasmill.spec import KeyedAttribute, StarSpec
 
@@ -84,42 +84,36 @@ def range_violations(entities: DataFrame, spec: StarSpec = COUNTRIES) -> DataFra
 
 def column_profile(tables: Tables) -> DataFrame:
     """Rows, nulls, exact distinct values and text lengths of every column, in a single scan."""
-    value, occurrences = F.col("value"), F.col("occurrences")
-    column = ["table_name", "column_name", "is_text"]
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, occurrences).otherwise(0))
-
-    return (
+    value, column = F.col("value"), ["table_name", "column_no"]
+    figures = (
         stack({name: _cells(rows) for name, rows in tables.items()})
         .groupBy(*column, "value")
-        .agg(F.sum("occurrences").alias("occurrences"))
+        .count()
         .groupBy(*column)
         .agg(
-            F.sum(occurrences).alias("row_count"),
-            rows_where(value.isNull()).alias("null_count"),
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(value.isNull(), F.col("count"))).alias("null_count"),
             F.count(value).alias("distinct_count"),
-            F.when(F.col("is_text"), rows_where(value == "")).alias("empty_count"),
-            F.when(F.col("is_text"), F.max(F.length(value))).alias("max_length"),
+            F.sum(F.when(value == "", F.col("count"))).alias("empty_count"),
+            F.max(F.length(value)).alias("max_length"),
         )
-        .drop("is_text")
     )
+    counts = ["row_count", "null_count", "distinct_count", "empty_count"]
+    of_text = {n: F.when(F.col("is_text"), F.col(n)) for n in ("empty_count", "max_length")}
+    profile = _column_list(tables).join(figures, column, "left").fillna(0, counts)
+    return profile.withColumns(of_text).drop("column_no", "is_text")
 
 
 def _cells(rows: DataFrame) -> DataFrame:
-    """A row per cell, plus a weightless one per column so that an empty table is profiled too."""
-
-    def cells(source: DataFrame, values: list[Column], occurrences: int) -> DataFrame:
-        described = (
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(kind == "string").alias("is_text"),
-                value.cast("string").alias("value"),
-            )
-            for (name, kind), value in zip(rows.dtypes, values, strict=True)
-        )
-        return source.select(F.inline(F.array(*described)), F.lit(occurrences).alias("occurrences"))
-
-    one_row = rows.sparkSession.range(1, numPartitions=1)
-    weightless = cells(one_row, [F.lit(None)] * len(rows.columns), 0)
-    return cells(rows, [F.col(name) for name in rows.columns], 1).union(weightless)
+    texts = F.array(*(F.col(name).cast("string") for name in rows.columns))
+    return rows.select(F.posexplode(texts).alias("column_no", "value"))
+
+
+def _column_list(tables: Tables) -> DataFrame:
+    columns = [
+        (table, number, name, kind == "string")
+        for table, rows in tables.items()
+        for number, (name, kind) in enumerate(rows.dtypes)
+    ]
+    schema = "table_name string, column_no int, column_name string, is_text boolean"
+    return local_rows(next(iter(tables.values())).sparkSession, columns, schema)

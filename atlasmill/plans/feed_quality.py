@@ -23,9 +23,9 @@ def record_status(feed: DataFrame, store: Store, spec: StarSpec = COUNTRIES) ->
     Only the verdicts are stored on the way. The texts of the rejects are fetched from the feed.
     """
     parsed = materialize(parse_records(feed, spec).select(*VERDICT, spec.fields[0].name))
-    classified = materialize(classify(parsed).drop("raw_key", "status_alone"))
+    classified = materialize(classify(parsed).drop("raw_key", "status_alone").distinct())
     refused = measured(classified.where(F.col("status") != OK))
-    with_text = join_skewed(feed.select("ord", "record"), refused, ["ord"]).distinct()
+    with_text = join_skewed(feed.select("ord", "record"), refused, ["ord"])
     store.publish({"rejects": quarantine_records(with_text, spec)})
     return classified.select("ord", "snapshot_id", "status")
 

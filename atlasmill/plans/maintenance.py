@@ -24,7 +24,7 @@ from atlasmill.operators.repair import judge_stored, kept_rows, quarantined_rows
 from atlasmill.plans.history import snapshot_entities
 from atlasmill.plans.refresh import for_publication, live_star, newest_snapshot
 from atlasmill.plans.snapshots import QUARANTINE, publish_checked
-from atlasmill.sources.scratch import materialize, materialize_all
+from atlasmill.sources.scratch import materialize, materialize_all, scratch_scope
 from atlasmill.sources.store import Store
 from atlasmill.spec import KeyedAttribute, StarSpec
 
@@ -33,8 +33,9 @@ def delete_requested(requests: DataFrame, store: Store, spec: StarSpec = COUNTRI
     """Remove the parent rows that the requests name, and their links."""
     base = store.live()
     tables = live_star(store, spec, base)
-    removed = materialize_all(requested_keys(tables, spec, requests))
-    store.publish(for_publication(cascade_delete(tables, spec, removed), spec), base)
+    with scratch_scope(store.spark):
+        removed = materialize_all(requested_keys(tables, spec, requests))
+        store.publish(for_publication(cascade_delete(tables, spec, removed), spec), base)
 
 
 def delete_from_mart(
@@ -66,9 +67,10 @@ def delete_from_mart(
 
 def repair_star(tables: Tables, store: Store, spec: StarSpec = COUNTRIES) -> None:
     """Publish the tables without their offending rows, and those rows as ``quarantine``."""
-    judged = judge_stored(tables, spec)
-    repaired = for_publication(kept_rows(judged), spec)
-    publish_checked({**repaired, QUARANTINE: quarantined_rows(judged)}, store, spec, by=[])
+    with scratch_scope(store.spark):
+        judged = judge_stored(tables, spec)
+        repaired = for_publication(kept_rows(judged), spec)
+        publish_checked({**repaired, QUARANTINE: quarantined_rows(judged)}, store, spec, by=[])
 
 
 def upsert_entities(feed: DataFrame, store: Store, spec: StarSpec = COUNTRIES) -> DataFrame:

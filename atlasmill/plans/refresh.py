@@ -10,10 +10,11 @@ import logging
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atlasmill.model import COUNTRIES
@@ -33,7 +34,7 @@ from atlasmill.operators.records import (
 from atlasmill.session import side_by_side
 from atlasmill.sources.landing import FetchError, land_pages, read_page_files, scan_json_snapshot
 from atlasmill.sources.layout import clustered
-from atlasmill.sources.scratch import materialize, scratch_path
+from atlasmill.sources.scratch import materialize, scratch_path, scratch_scope
 from atlasmill.sources.store import Store, Version
 from atlasmill.sources.views import create_view, scan_view
 from atlasmill.spec import StarSpec
@@ -65,8 +66,9 @@ class RefreshResult:
 
 def full_refresh(pages: DataFrame, store: Store, spec: StarSpec = COUNTRIES) -> RefreshResult:
     """Land the pages of one fetch as JSON files, and load the snapshot that they hold."""
-    landing = scratch_path(store.spark, "pages")
-    return _refresh_from_pages(lambda: land_pages(pages, landing), store, spec)
+    with scratch_scope(store.spark):
+        landing = scratch_path(store.spark, "pages")
+        return _refresh_from_pages(lambda: land_pages(pages, landing), store, spec)
 
 
 def refresh_from_files(path: str, store: Store, spec: StarSpec = COUNTRIES) -> RefreshResult:
@@ -115,26 +117,17 @@ def publish_snapshot(snapshot: DataFrame, store: Store, spec: StarSpec) -> Refre
     The refused records go to :func:`rejects_store` in either case.
     """
     base = store.live()
-    parsed = materialize(parse_records(snapshot, spec).drop("document"))
-
-    def load_and_gate() -> tuple[DataFrame, list[Row]]:
-        loaded = materialize(keep_loadable(first_records(parsed, value_columns(spec))))
-        return loaded, gate_snapshots(loaded, spec, parsed).collect()
-
-    def write_rejects() -> None:
-        classified = classify(parsed.select(*VERDICT, spec.fields[0].name, "record"))
-        rejects_store(store).publish({"rejects": quarantine_records(classified, spec)})
-
-    (records, verdicts), _ = side_by_side(store.spark, load_and_gate, write_rejects)
-    if len(verdicts) > 1:
-        raise ValueError("the records belong to more than one snapshot")
-    if not verdicts:
-        return _failed(store, BLOCKED, "the snapshot has no records")
-    verdict = verdicts[0].asDict()
-    if not verdict.pop("passed"):
-        return _failed(store, BLOCKED, ", ".join(f"{k}={v}" for k, v in verdict.items()))
-    tables = typed_tables(star_tables(records, spec), spec)
-    store.publish(for_publication(tables, spec), base, **verdict)
+    with scratch_scope(store.spark):
+        parsed = materialize(parse_records(snapshot, spec).drop("document"))
+        (records, verdict), _ = side_by_side(
+            store.spark,
+            lambda: _load_and_gate(parsed, spec),
+            lambda: _write_rejects(parsed, store, spec),
+        )
+        if not verdict.pop("passed"):
+            return _failed(store, BLOCKED, ", ".join(f"{k}={v}" for k, v in verdict.items()))
+        tables = typed_tables(star_tables(records, spec), spec)
+        store.publish(for_publication(tables, spec), base, **verdict)
     return RefreshResult(PUBLISHED)
 
 
@@ -174,6 +167,20 @@ def _refresh_from_pages(
     return publish_snapshot(scan_json_snapshot(pages), store, spec)
 
 
+def _load_and_gate(parsed: DataFrame, spec: StarSpec) -> tuple[DataFrame, dict[str, Any]]:
+    """The records of one snapshot that load, and the gate's verdict on them."""
+    records = materialize(keep_loadable(first_records(parsed, value_columns(spec))))
+    verdicts = gate_snapshots(records, spec, parsed).collect()
+    if len(verdicts) > 1:
+        raise ValueError("the records belong to more than one snapshot")
+    return records, verdicts[0].asDict() if verdicts else {"entity_rows": 0, "passed": False}
+
+
+def _write_rejects(parsed: DataFrame, store: Store, spec: StarSpec) -> None:
+    classified = classify(parsed.select(*VERDICT, spec.fields[0].name, "record"))
+    rejects_store(store).publish({"rejects": quarantine_records(classified, spec)})
+
+
 def _failed(store: Store, outcome: str, detail: str) -> RefreshResult:
     log.warning("%s was not refreshed (%s): %s", store.root, outcome, detail)
     return RefreshResult(outcome, detail)

@@ -15,8 +15,8 @@ from atlasmill.operators.records import load_records
 from atlasmill.operators.repair import judge_records, kept_rows, quarantined_rows
 from atlasmill.plans.refresh import BLOCKED, NO_DATA, PUBLISHED
 from atlasmill.sources.layout import by_snapshot
-from atlasmill.sources.scratch import materialize
-from atlasmill.sources.store import Store
+from atlasmill.sources.scratch import materialize, scratch_scope
+from atlasmill.sources.store import Store, TableFiles
 from atlasmill.spec import StarSpec
 
 QUARANTINE = "quarantine"
@@ -37,12 +37,7 @@ def replay_schedule(
     it with the row count of each table. The schedule, two rows a day, is held in memory.
     """
     scheduled = sorted(row.snapshot_id for row in schedule.select("snapshot_id").collect())
-    feed = feed.where(F.col("snapshot_id").isin(scheduled))
-    records = materialize(load_records(feed, spec))
-    passed = dict(gate_snapshots(records, spec, feed).select("snapshot_id", "passed").collect())
-    accepted = records.where(F.col("snapshot_id").isin([each for each in passed if passed[each]]))
-    typed = typed_tables(star_tables(accepted, spec), spec)
-    written = store.write_all({name: by_snapshot(rows.drop("ord")) for name, rows in typed.items()})
+    passed, written = _write_passing(feed.where(F.col("snapshot_id").isin(scheduled)), store, spec)
     sizes = _rows_per_snapshot({name: store.read(files) for name, files in written.items()})
 
     version, live, runs = store.live(), None, []
@@ -70,10 +65,12 @@ def load_with_quarantine(feed: DataFrame, store: Store, spec: StarSpec = COUNTRI
 
     Returns the ``kept_rows`` and ``rejected_rows`` of each snapshot and table.
     """
-    judged = judge_records(load_records(feed, spec), spec)
-    kept = typed_tables(kept_rows(judged), spec)
-    tables = {name: by_snapshot(rows) for name, rows in kept.items()}
-    publish_checked({**tables, QUARANTINE: quarantined_rows(judged)}, store, spec, ["snapshot_id"])
+    with scratch_scope(store.spark):
+        judged = judge_records(load_records(feed, spec), spec)
+        kept = typed_tables(kept_rows(judged), spec)
+        tables = {name: by_snapshot(rows) for name, rows in kept.items()}
+        tables[QUARANTINE] = quarantined_rows(judged)
+        publish_checked(tables, store, spec, by=["snapshot_id"])
 
     written = store.tables()
     every_table = F.explode(F.lit(spec.tables)).alias("table_name")
@@ -94,6 +91,19 @@ def publish_checked(tables: Tables, store: Store, spec: StarSpec, by: list[str])
     store.commit(base, written)
 
 
+def _write_passing(
+    feed: DataFrame, store: Store, spec: StarSpec
+) -> tuple[dict[int, bool], dict[str, TableFiles]]:
+    """Whether each snapshot passes, and the uncommitted tables of those that do."""
+    with scratch_scope(store.spark):
+        records = materialize(load_records(feed, spec))
+        passed = dict(gate_snapshots(records, spec, feed).select("snapshot_id", "passed").collect())
+        is_accepted = F.col("snapshot_id").isin([each for each in passed if passed[each]])
+        typed = typed_tables(star_tables(records.where(is_accepted), spec), spec)
+        tables = {name: by_snapshot(rows.drop("ord")) for name, rows in typed.items()}
+        return passed, store.write_all(tables)
+
+
 def _rows_per_snapshot(tables: Tables) -> dict[tuple[int, str], int]:
     rows = stack({name: table.select("snapshot_id") for name, table in tables.items()})
     counts = rows.groupBy("snapshot_id", "table_name").count().collect()

@@ -1,6 +1,6 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
 
-They outlive the loss of any executor, and are removed when the application ends.
+They outlive the loss of any executor, and are removed when their scope or the application ends.
 """
 
 from __future__ import annotations

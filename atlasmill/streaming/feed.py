@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from atlasmill.model import COUNTRIES
 from atlasmill.operators.dedup import dedup_first, newest_first
 from atlasmill.operators.frames import union_all
+from atlasmill.operators.joins import join_skewed
 from atlasmill.operators.parsing import DUPLICATE, is_loadable, parse_records
 from atlasmill.operators.records import (
     RAW_KEY,
@@ -108,10 +109,10 @@ def start_quarantine(
 
         contenders = arrived
         if FIRSTS.name in base.tables:
-            keys = arrived.select(*RAW_KEY).distinct()
-            rivals = of_touched_snapshots(base.tables[FIRSTS.name]).join(keys, RAW_KEY, "left_semi")
+            held = of_touched_snapshots(base.tables[FIRSTS.name])
+            rivals = join_skewed(held, arrived.select(*RAW_KEY), RAW_KEY, "left_semi")
             contenders = arrived.unionByName(measured(rivals))
-        judged = materialize(classify(contenders))
+        judged = classify(contenders)
         leading = judged.dropna(subset="raw_key").where(F.col("status") != DUPLICATE).drop("status")
         refused = quarantine_records(judged, spec)
         written = batches.add_all(store, base, {FIRSTS: leading, REJECTS: refused})

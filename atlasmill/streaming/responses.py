@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from atlasmill.functions import json
-from atlasmill.operators.dedup import greatest_first
+from atlasmill.operators.dedup import dedup_first, greatest_first
+from atlasmill.operators.joins import join_skewed
 from atlasmill.plans.responses import decode_responses, used_responses
-from atlasmill.sources.scratch import materialize
+from atlasmill.sources.scratch import materialize, measured
 from atlasmill.sources.store import Store, TableFiles, Version
 from atlasmill.streaming import batches
 from atlasmill.streaming.batches import FoldedTable, stamped
 
 
 def _latest_answers(rows: DataFrame) -> DataFrame:
-    """A page holds one answer per part of the table, so this window is as small as a few bodies."""
-    newest = Window.partitionBy("page_no").orderBy(greatest_first("response_id"), "written_in")
-    return rows.withColumn("_rank", F.rank().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+    """The records of each page's latest answer, once even if its batch was applied twice."""
+    answer = ["page_no", "response_id", "written_in"]
+    order = F.struct(greatest_first("response_id"), "written_in")
+    latest = measured(dedup_first(rows.select(*answer), ["page_no"], order))
+    return join_skewed(rows, latest, answer, "left_semi", spread_by=["element_no"])
 
 
 RECORDS = FoldedTable("records", _latest_answers)

@@ -10,6 +10,8 @@ from atlasmill.operators.integrity import ConstraintError
 from atlasmill.plans import refresh, snapshots
 from atlasmill.plans.archive import ARCHIVE, archive_records
 from atlasmill.plans.responses import fetched_pages
+from atlasmill.sources.files import Folder
+from atlasmill.sources.scratch import scratch_path
 from tests.support import START, bag, contents, country, feed_of, star_of, table
 
 ARVIA = {"ccn3": "004", "name": {"common": "Arvia"}, "languages": {"arv": "Arvian"}}
@@ -69,6 +71,13 @@ def test_failed_refresh_keeps_the_live_version(spark, old_store, second_page, ou
     assert result.detail
 
 
+def test_a_refresh_leaves_no_intermediate_tables(spark, store):
+    scratch = Folder(spark, scratch_path(spark, "probe").rpartition("/")[0])
+    before = scratch.matches("*")
+    assert refresh.full_refresh(pages_of(spark, (1, 200, json.dumps([ARVIA]))), store).published
+    assert scratch.matches("*") == before and names(store) == ["Arvia"]
+
+
 def test_refresh_from_files_takes_them_in_name_order(spark, store, tmp_path):
     folder = tmp_path / "pages"
     folder.mkdir()
