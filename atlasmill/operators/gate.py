@@ -96,11 +96,11 @@ def _dimension_errors(records: DataFrame, spec: StarSpec, attribute: KeyedAttrib
     return (
         entries_of(records, attribute)
         .groupBy("snapshot_id", code.name)
-        .agg(F.min_by(misfits, "ord").alias("type_errors"), rows.alias("links"))
+        .agg(F.min_by(misfits, "ord").alias("type_errors"), rows.alias("_links"))
         .groupBy("snapshot_id", coerce(code).alias("_cut_code"))
         .agg(
             F.sum("type_errors").alias("type_errors"),
             F.when(rows > 1, rows).alias("key_errors"),
-            F.sum(F.when(F.col(code.name) != coerce(code), F.col("links"))).alias("link_errors"),
+            F.sum(F.when(F.col(code.name) != coerce(code), F.col("_links"))).alias("link_errors"),
         )
     )

@@ -64,14 +64,14 @@ def duplicate_records(feed: DataFrame, spec: StarSpec) -> DataFrame:
     Texts are compared by their SHA-256 digests, so they need not be shuffled.
     """
     name = spec.fields[0].name
-    digest = F.unhex(F.sha2("record", 256)).alias("digest")
+    digest = F.unhex(F.sha2("record", 256)).alias("_digest")
     parsed = materialize(parse_records(feed, spec).select(*VERDICT, name, digest))
     repeated = _repeated_keys(
         parsed,
         F.min_by("status_alone", "ord").alias("first_status"),
-        F.min_by("digest", "ord").alias("first_digest"),
+        F.min_by("_digest", "ord").alias("_first_digest"),
     )
-    same_text = (F.col("digest") == F.col("first_digest")).alias("same_text")
+    same_text = (F.col("_digest") == F.col("_first_digest")).alias("same_text")
     return (
         join_skewed(parsed, repeated, RAW_KEY)
         .where(F.col("ord") != F.col("first_ord"))

@@ -6,7 +6,7 @@ among the dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasmill.model import COUNTRIES
@@ -20,7 +20,11 @@ def stack_star(tables: Tables, spec: StarSpec = COUNTRIES) -> DataFrame:
     """Tables of a star as one report, in which all dimensions share ``code`` and ``name``."""
     shared = {each.code.name: "code" for each in spec.attributes}
     shared |= {each.name_column: "name" for each in spec.attributes}
-    return stack({name: rows.withColumnsRenamed(shared) for name, rows in tables.items()})
+
+    def reported(column: str) -> Column | str:
+        return F.col(column).cast("string").alias(shared[column]) if column in shared else column
+
+    return stack({name: rows.select(*map(reported, rows.columns)) for name, rows in tables.items()})
 
 
 def row_counts(tables: Tables) -> DataFrame:

@@ -40,9 +40,9 @@ def snapshot_changes(feed: DataFrame, spec: StarSpec = COUNTRIES) -> DataFrame:
     differing = labels_where({name: _differs(F.col(name), history) for name in spec.field_names})
     compared = _with_neighbours(feed, spec).withColumns(
         {
-            "differing": differing,
-            "was_absent": ~_is_same(F.lag("snapshot_id").over(history), "previous_in_feed"),
-            "then_absent": ~_is_same(F.lead("snapshot_id").over(history), "next_in_feed"),
+            "_differing": differing,
+            "_was_absent": ~_is_same(F.lag("snapshot_id").over(history), "_previous"),
+            "_then_absent": ~_is_same(F.lead("snapshot_id").over(history), "_next"),
         }
     )
 
@@ -54,11 +54,11 @@ def snapshot_changes(feed: DataFrame, spec: StarSpec = COUNTRIES) -> DataFrame:
             columns.cast("array<string>").alias("changed_columns"),
         )
 
-    arrival = F.when(F.col("was_absent"), change("snapshot_id", "added", F.array())).when(
-        F.size("differing") > 0, change("snapshot_id", "changed", F.col("differing"))
+    arrival = F.when(F.col("_was_absent"), change("snapshot_id", "added", F.array())).when(
+        F.size("_differing") > 0, change("snapshot_id", "changed", F.col("_differing"))
     )
-    has_left = F.col("then_absent") & F.col("next_in_feed").isNotNull()
-    departure = F.when(has_left, change("next_in_feed", "removed", F.array()))
+    has_left = F.col("_then_absent") & F.col("_next").isNotNull()
+    departure = F.when(has_left, change("_next", "removed", F.array()))
     return compared.select(F.inline(F.array_compact(F.array(arrival, departure))))
 
 
@@ -69,18 +69,18 @@ def entity_history(feed: DataFrame, spec: StarSpec = COUNTRIES) -> DataFrame:
     """
     history = _history(spec)
     values = F.struct(*spec.field_names)
-    was_present = _is_same(F.lag("snapshot_id").over(history), "previous_in_feed")
+    was_present = _is_same(F.lag("snapshot_id").over(history), "_previous")
     return (
         _with_neighbours(feed, spec)
-        .withColumn("is_new", ~was_present | _differs(values, history))
-        .withColumn("version_no", F.count_if("is_new").over(history).cast("int"))
+        .withColumn("_is_new", ~was_present | _differs(values, history))
+        .withColumn("version_no", F.count_if("_is_new").over(history).cast("int"))
         .groupBy(spec.key.name, "version_no")
         .agg(
             F.min("snapshot_id").alias("valid_from"),
-            F.max_by("next_in_feed", "snapshot_id").alias("valid_to"),
-            F.min_by(values, "snapshot_id").alias("values"),
+            F.max_by("_next", "snapshot_id").alias("valid_to"),
+            F.min_by(values, "snapshot_id").alias("_values"),
         )
-        .select(spec.key.name, "version_no", "valid_from", "valid_to", "values.*")
+        .select(spec.key.name, "version_no", "valid_from", "valid_to", "_values.*")
     )
 
 
@@ -92,26 +92,26 @@ def link_changes(feed: DataFrame, spec: StarSpec = COUNTRIES) -> DataFrame:
     observed = (
         snapshot_entities(feed, spec, lists)
         .where(F.col("status") == OK)
-        .withColumn("before", F.lag(F.struct("snapshot_id", *codes)).over(history))
+        .withColumn("_before", F.lag(F.struct("snapshot_id", *codes)).over(history))
     )
     differences = [
         F.struct(
             F.lit(table).alias("table_name"),
             F.lit(kind).alias("change_type"),
-            F.array_except(has, lacks).alias("codes"),
+            F.array_except(has, lacks).alias("_codes"),
         )
         for table in codes
         for kind, has, lacks in (
-            ("adopted", table, f"before.{table}"),
-            ("dropped", f"before.{table}", table),
+            ("adopted", table, f"_before.{table}"),
+            ("dropped", f"_before.{table}", table),
         )
     ]
     return observed.select("*", F.inline(F.array(*differences))).select(
         "table_name",
         spec.key.name,
-        F.explode("codes").alias("code"),
+        F.explode("_codes").alias("code"),
         "snapshot_id",
-        F.col("before.snapshot_id").alias("previous_snapshot_id"),
+        F.col("_before.snapshot_id").alias("previous_snapshot_id"),
         "change_type",
     )
 
@@ -165,8 +165,8 @@ def _with_neighbours(feed: DataFrame, spec: StarSpec) -> DataFrame:
     neighbours = materialize(
         feed.select("snapshot_id")
         .distinct()
-        .withColumn("previous_in_feed", F.lag("snapshot_id").over(in_order))
-        .withColumn("next_in_feed", F.lead("snapshot_id").over(in_order))
+        .withColumn("_previous", F.lag("snapshot_id").over(in_order))
+        .withColumn("_next", F.lead("snapshot_id").over(in_order))
     )
     return join_skewed(snapshot_entities(feed, spec, spec.field_names), neighbours, ["snapshot_id"])
 

@@ -35,7 +35,8 @@ def delete_requested(requests: DataFrame, store: Store, spec: StarSpec = COUNTRI
     tables = live_star(store, spec, base)
     with scratch_scope(store.spark):
         removed = materialize_all(requested_keys(tables, spec, requests))
-        store.publish(for_publication(cascade_delete(tables, spec, removed), spec), base)
+        reduced = cascade_delete(tables, spec, removed)
+        store.publish(for_publication(reduced, spec, shuffle=False), base)
 
 
 def delete_from_mart(
@@ -86,10 +87,10 @@ def upsert_entities(feed: DataFrame, store: Store, spec: StarSpec = COUNTRIES) -
     sound = candidates.where(~any_of(map(breaks, spec.rules)))
     values = F.struct(*spec.field_names)
     # All stored rows of a key equal the new one exactly if their least and their greatest do.
-    bounds = stored.groupBy(key).agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
+    bounds = stored.groupBy(key).agg(F.min(values).alias("_min"), F.max(values).alias("_max"))
     action = (
-        F.when(F.col("least").isNull(), "inserted")
-        .when((F.col("least") == values) & (F.col("greatest") == values), "unchanged")
+        F.when(F.col("_min").isNull(), "inserted")
+        .when((F.col("_min") == values) & (F.col("_max") == values), "unchanged")
         .otherwise("updated")
     )
     newest = dedup_first(sound, [key], newest_first()).join(bounds, key, "left")

@@ -131,11 +131,11 @@ def publish_snapshot(snapshot: DataFrame, store: Store, spec: StarSpec) -> Refre
     return RefreshResult(PUBLISHED)
 
 
-def for_publication(tables: Tables, spec: StarSpec) -> dict[str, DataFrame]:
-    """Some or all tables of a star with just their own columns, the entity table clustered."""
+def for_publication(tables: Tables, spec: StarSpec, shuffle: bool = True) -> dict[str, DataFrame]:
+    """Some or all tables of a star with just their own columns, the entities :func:`clustered`."""
     own = {name: rows.select(*spec.columns(name)) for name, rows in tables.items()}
     if spec.entity in own:
-        own[spec.entity] = clustered(own[spec.entity], spec)
+        own[spec.entity] = clustered(own[spec.entity], spec, shuffle)
     return own
 
 

@@ -12,12 +12,12 @@ from atlasmill.spec import StarSpec
 _FOLDER_LABEL = "none|.*-[0-9a-f]{16}"
 
 
-def clustered(entities: DataFrame, spec: StarSpec) -> DataFrame:
-    """Entity rows arranged for :meth:`Store.write`: a folder per ``cluster_by`` value, and every
-    file in ``order_by`` order.
+def clustered(entities: DataFrame, spec: StarSpec, shuffle: bool = True) -> DataFrame:
+    """Entity rows for :meth:`Store.write`: a folder per ``cluster_by``, files by ``order_by``.
 
     Rows are shared out by ranges, so a large cluster spans several tasks and files, each with its
-    own stretch of the order. The last range column splits even a mass of equal rows.
+    own stretch of the order. The last range column splits even a mass of equal rows. Rows that come
+    from such a table and were only filtered can do without that ``shuffle``.
     """
     order = []
     if spec.cluster_by:
@@ -27,9 +27,10 @@ def clustered(entities: DataFrame, spec: StarSpec) -> DataFrame:
         order.append(F.asc_nulls_last(spec.order_by))
     if not order:
         return entities
-    tie_break = F.xxhash64(F.spark_partition_id(), spec.key.name)
-    ranged = entities.withColumn("_tie_break", tie_break).repartitionByRange(*order, "_tie_break")
-    return ranged.drop("_tie_break").sortWithinPartitions(*order)
+    if shuffle:
+        salted = entities.withColumn("_salt", F.xxhash64(F.spark_partition_id(), spec.key.name))
+        entities = salted.repartitionByRange(*order, "_salt").drop("_salt")
+    return entities.sortWithinPartitions(*order)
 
 
 def read_cluster(store: Store, files: TableFiles, spec: StarSpec, value: str | None) -> DataFrame:

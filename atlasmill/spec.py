@@ -29,24 +29,20 @@ _RAW_TYPES = {
     "varchar": "string",
 }
 
-# Columns that the jobs add to records and tables.
-_RESERVED = {
-    "ord",
-    "snapshot_id",
-    "record",
-    "document",
-    "raw_key",
-    "misshapen",
-    "first_broken",
-    "status",
-    "status_alone",
-    "table_name",
-    "column_name",
-    "rule_name",
-    "row_count",
-    "problem",
-    "reason",
-}
+# Columns that the jobs add to records, tables and reports.
+_RESERVED = frozenset(
+    """
+    ord snapshot_id record document raw_key misshapen first_broken status status_alone
+    first_ord first_status same_text skipped field_name json_type
+    entity_rows type_errors key_errors link_errors range_errors
+    table_name column_name rule_name row_count distinct_rows problem reason bad_value known_code
+    action added_in change_type changed_columns version_no valid_from valid_to
+    first_snapshot_id previous_snapshot_id snapshot_count written_in
+    """.split()
+)
+
+# Reports over several tables show every dimension's key and first member under these names.
+_SHARED = ("code", "name")
 
 
 @dataclass(frozen=True)
@@ -76,6 +72,8 @@ class Field:
             raise ValueError(f"{self.name}: unknown pick {self.pick!r}")
         if self.placeholder is not None and self.raw_type != "string":
             raise ValueError(f"{self.name}: only text can have a placeholder")
+        if self.name in _SHARED and self.raw_type != "string":
+            raise ValueError(f"only text can be called {self.name}")
 
     @property
     def raw_type(self) -> str:
@@ -115,6 +113,9 @@ class KeyedAttribute:
             raise ValueError(f"{self.table}: members must be direct members of an entry")
         if len(self.members) > 1 and not all(member.path for member in self.members):
             raise ValueError(f"{self.table}: only a single member may go without a path")
+        for place, field in enumerate((self.code, *self.members)):
+            if field.name in _SHARED and place != _SHARED.index(field.name):
+                raise ValueError(f"{self.table}: another column is reported as {field.name}")
 
     @property
     def holds_objects(self) -> bool:

@@ -41,7 +41,7 @@ def start_deletes(
         granted = store.read(part)
         hit = [row.table_name for row in granted.select("table_name").distinct().collect()]
         removed = {parent: _keys_of(granted, spec, parent) for parent in hit}
-        reduced = for_publication(cascade_delete(tables, spec, removed), spec)
+        reduced = for_publication(cascade_delete(tables, spec, removed), spec, shuffle=False)
         return {**store.write_all(reduced), GRANTED.name: GRANTED.add_written(store, base, part)}
 
     return batches.start(requests, store, apply_batch, interval)

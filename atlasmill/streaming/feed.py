@@ -154,11 +154,11 @@ def _states(firsts: DataFrame, spec: StarSpec) -> DataFrame:
     return (
         firsts.groupBy(spec.key.name)
         .agg(
-            F.min_by(state, F.when(loads, newest_first())).alias("state"),
+            F.min_by(state, F.when(loads, newest_first())).alias("_state"),
             F.min(seen_in).alias("first_snapshot_id"),
             F.size(F.collect_set(seen_in)).cast("bigint").alias("snapshot_count"),
         )
-        .select(spec.key.name, "state.*", "first_snapshot_id", "snapshot_count")
+        .select(spec.key.name, "_state.*", "first_snapshot_id", "snapshot_count")
     )
 
 

@@ -5,8 +5,11 @@ from decimal import Decimal
 
 import pytest
 
-from atlasmill import COUNTRIES, Field, StarSpec
+from atlasmill import COUNTRIES, Field, KeyedAttribute, StarSpec
 from atlasmill.plans import refresh
+from atlasmill.plans.audit import stack_star
+from atlasmill.plans.history import entity_history
+from atlasmill.plans.maintenance import upsert_entities
 from atlasmill.queries.loading import refresh_with_quarantine, spec_driven_star
 from atlasmill.sources.tables import read_feed
 from tests.support import bag, feed_of
@@ -66,6 +69,19 @@ def test_a_star_needs_neither_attributes_nor_rules(spark, store):
     assert refresh.open_summary(store, spec).collect() == [("a",)]
 
 
+def test_everyday_column_names_do_not_clash_with_those_of_the_jobs(spark, store):
+    words = ("name", "code", "count", "order", "values", "least", "digest", "is_new", "before")
+    sizes = KeyedAttribute("links", "sizes", Field("key", "text"), (Field("value", "int"),))
+    fields = tuple(Field(word, "text", "word") for word in words)
+    spec = StarSpec("things", Field("id", "int", "id"), fields, (sizes,))
+    feed, row = feed_of(spark, [{"id": 7, "word": "a", "sizes": {"s": 1}}]), ["a"] * len(words)
+    assert refresh.refresh_latest(feed, store, spec).published
+    assert upsert_entities(feed, store, spec).collect() == [(7, *row, "unchanged")]
+    assert entity_history(feed, spec).collect() == [(7, 1, 1, None, *row)]
+    reported = stack_star(store.tables(), spec).select("code", "name")
+    assert bag(reported) == bag([("a", "a"), ("s", "1"), ("s", None)])
+
+
 def test_the_country_star_is_one_declaration_among_others(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     loaded = spec_driven_star(spark, data_dir, COUNTRIES).groupBy("snapshot_id", "table_name")
@@ -95,6 +111,7 @@ def test_the_example_declaration_reads_other_fields_of_the_same_feed(spark, data
         ({"fields": [{"name": "ord", "type": "int", "path": "p"}]}, "reserved"),
         ({"fields": [{"name": "price", "type": "int", "path": "a..b"}]}, "dotted path"),
         ({"fields": [{"name": "percent", "type": "int", "path": "p"}]}, "used twice: percent"),
+        ({"key": {"name": "code", "type": "int", "path": "id"}}, "only text can be called code"),
         ({"order_by": "weight"}, "unknown columns: weight"),
     ],
 )
