@@ -3,12 +3,13 @@ WITH RECURSIVE traits(country_code, kind, trait) AS (
     SELECT country_code, 'name', official_country_name FROM loaded WHERE official_country_name <> ''
     UNION SELECT country_code, 'flag', flag_url FROM loaded WHERE flag_url <> ''
 ),
-steps AS (
-    SELECT DISTINCT a.country_code, b.country_code AS neighbour
-    FROM traits a JOIN traits b USING (kind, trait)
+stars AS (
+    SELECT country_code, min(country_code) OVER (PARTITION BY kind, trait) AS centre FROM traits
 ),
+steps(country_code, neighbour) AS (FROM stars UNION SELECT centre, country_code FROM stars),
 reaches(origin, country_code) AS (
     SELECT country_code, country_code FROM loaded
+    WHERE country_code NOT IN (SELECT country_code FROM steps WHERE neighbour < country_code)
     UNION SELECT origin, neighbour FROM reaches JOIN steps USING (country_code)
 ),
 members AS (SELECT country_code, min(origin) AS identity_id FROM reaches GROUP BY ALL),

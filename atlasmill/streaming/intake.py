@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
+from atlasmill.operators.frames import estimated_bytes
 from atlasmill.sources.scratch import scratch_path
 from atlasmill.sources.tables import SCHEMAS, read_as
 
 REPLAY_BATCHES = 3
 
+_FILE_BYTES = 8 * 1024 * 1024
+
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -22,16 +23,15 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, path: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about that many batches, for backfills.
+def replay(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A stored table as a stream of about :data:`REPLAY_BATCHES` batches, for backfills.
 
     A table of many files is streamed where it lies. One of too few is first split into more.
     """
     stored = read_as(spark, path, table)
     files = len(stored.inputFiles())
-    if files < max(batches, 2):
+    if files < REPLAY_BATCHES:
+        files = REPLAY_BATCHES * (1 + estimated_bytes(stored) // (REPLAY_BATCHES * _FILE_BYTES))
         path = scratch_path(spark, table)
-        rows_per_file = math.ceil(stored.count() / batches)
-        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        files = len(read_as(spark, path, table).inputFiles())
-    return read_stream(spark, path, table, math.ceil(files / batches))
+        stored.repartition(files).write.parquet(path)
+    return read_stream(spark, path, table, round(files / REPLAY_BATCHES))
