@@ -29,16 +29,24 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which lasts until it ends."""
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = Folder(spark, shared).make_temporary("atlasmill")
+    return _own_folders[shared]
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach."""
-    folder = _scope.get() or _own_folder(spark)
+    folder = _scope.get() or application_folder(spark)
     return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables of a block as soon as it ends, as a long-lived job must."""
-    with Folder(spark, _own_folder(spark)).temporary("scope") as folder:
+    with Folder(spark, application_folder(spark)).temporary("scope") as folder:
         token = _scope.set(folder)
         try:
             yield
@@ -88,10 +96,3 @@ def _shared_folder(spark: SparkSession) -> str:
         raise RuntimeError(f"set {SETTING} to a folder that all executors share")
     context.setCheckpointDir(Folder(spark, tempfile.gettempdir()).make_temporary("atlasmill"))
     return context.getCheckpointDir()
-
-
-def _own_folder(spark: SparkSession) -> str:
-    shared = _shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = Folder(spark, shared).make_temporary("atlasmill")
-    return _own_folders[shared]
