@@ -39,11 +39,17 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
     A component is named by its least node, which gets no row itself. ``memberships`` should be a
     stored table of distinct, non-null ``(group, node)`` rows.
+    """
+    return components_of_edges(link_to_least(memberships))
+
+
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """:func:`connected_components` for distinct edges from a ``node`` to a lesser ``other``.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014). Edges never multiply, and each pass halves every chain.
     """
-    edges = materialize(link_to_least(memberships))
+    edges = materialize(edges)
     while not _forms_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.withColumnRenamed("other", "component")
