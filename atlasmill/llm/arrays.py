@@ -121,6 +121,10 @@ def run_heads(ordered: np.ndarray) -> np.ndarray:
     return heads
 
 
+def lower_ascii(texts: Ragged) -> Ragged:
+    return Ragged(np.frombuffer(texts.values.tobytes().lower(), np.uint8), texts.offsets)
+
+
 def split_runs(texts: Ragged, members: np.ndarray = ~WHITE_SPACE) -> tuple[Ragged, np.ndarray]:
     """The longest runs of member bytes, by default the words, and where each text's runs start."""
     inside = members.take(texts.values)

@@ -8,14 +8,14 @@ fixed threshold and summed in integers, so no verdict depends on chance or on pa
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atlasmill.llm.tasks import number_table, with_fields
+from atlasmill.llm.expressions import let, number_table, with_fields
 from atlasmill.operators.frames import union_all
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -100,19 +100,14 @@ def apply_rules(
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOLS, "")),
-            "n_dup_lines": _let(F.filter(F.split(text, "\n"), _has_word), _surplus),
-            "n_repeat_words": _let(_windows(words), _words_in_repeats),
+            "n_dup_lines": let(F.filter(F.split(text, "\n"), _has_word), _surplus),
+            "n_repeat_words": let(_windows(words), _words_in_repeats),
         }
         named = (value.cast("bigint").alias(name) for name, value in counts.items())
         return F.struct(*named, _mean_log_ratio(text, log_ratios).alias("log_ratio"))
 
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    return with_fields(docs, _let(_let(words, measure), verdict))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once. Inside a lambda it would be computed again for every element."""
-    return F.transform(F.array(value), use)[0]
+    return with_fields(docs, let(let(words, measure), verdict))
 
 
 def _ngram_buckets(text: Column, buckets: int) -> Column:
@@ -126,7 +121,7 @@ def _ngram_buckets(text: Column, buckets: int) -> Column:
         return F.concat(unigrams, F.transform(hashes, bigram))
 
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return _let(F.transform(tokens, lambda token: F.hash(token)), of_hashes)
+    return let(F.transform(tokens, lambda token: F.hash(token)), of_hashes)
 
 
 def _mean_log_ratio(text: Column, log_ratios: Sequence[int]) -> Column:
@@ -136,7 +131,7 @@ def _mean_log_ratio(text: Column, log_ratios: Sequence[int]) -> Column:
         total = F.aggregate(grams, zero, lambda so_far, bucket: so_far + table[bucket])
         return total / F.greatest(F.size(grams), F.lit(1)) / _UNITS_PER_NAT
 
-    return _let(_ngram_buckets(text, len(log_ratios)), mean)
+    return let(_ngram_buckets(text, len(log_ratios)), mean)
 
 
 def _has_word(line: Column) -> Column:
@@ -175,5 +170,5 @@ def _words_in_repeats(windows: Column) -> Column:
     def with_start(window: Column, start: Column) -> Column:
         return F.struct(window.alias("window"), start.alias("start"))
 
-    starts = _let(F.sort_array(F.transform(windows, with_start)), repeated_starts)
-    return F.when(_surplus(windows) > 0, _let(starts, covered)).otherwise(0)
+    starts = let(F.sort_array(F.transform(windows, with_start)), repeated_starts)
+    return F.when(_surplus(windows) > 0, let(starts, covered)).otherwise(0)

@@ -11,8 +11,11 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlasmill.llm import bpe, packing, quality_rules, sharding, token_files
+from atlasmill.llm import bpe, packing, quality_classifier, quality_rules, sharding, token_files
 from atlasmill.llm.arrays import TOKEN_ID
+from atlasmill.llm.language_model import score_documents
+from atlasmill.llm.minhash import MinHash
+from atlasmill.llm.near_duplicates import near_duplicate_groups
 from atlasmill.llm.tables import read_documents, read_table
 from atlasmill.llm.tokens import tokenizer_file
 from atlasmill.sources.scratch import scratch_path
@@ -36,6 +39,20 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_by_rules(docs, read_table(spark, data_dir, "labels")).drop("text")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model of the corpus, a seventh of it held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_documents(read_documents(spark, data_dir), held_out)
+
+
+def classifier_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the co-trained classifier keeps each document, and the chances that it sees."""
+    docs = read_documents(spark, data_dir)
+    judged = judge_by_classifier(docs, read_table(spark, data_dir, "labels"))
+    score = (1 - F.col("p_junk")).alias("quality_score")
+    return judged.select("doc_id", score, *judged.columns[len(docs.columns) :])
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as compressed ids, and report each document as the files give it back."""
     path, docs = scratch_path(spark, "tokens"), read_table(spark, data_dir, "documents")
@@ -57,11 +74,23 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by four-word shingles and a similarity of 0.8."""
+    return near_duplicate_groups(read_documents(spark, data_dir), MinHash(shingle_words=4))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus, and report every piece as it lies in its sequence."""
     return pack_to_pieces(read_documents(spark, data_dir))
 
 
+def judge_by_classifier(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Co-train on the documents and classify them. The faults are low quality and toxicity."""
+    junk, toxic = F.col("quality") == 0, F.col("toxic") == 1
+    faults = labels.select("doc_id", junk.alias("junk"), toxic.alias("toxic"))
+    return quality_classifier.classify(docs, quality_classifier.co_train(docs, faults))
+
+
 def judge_by_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Apply the quality rules, with all documents that are labelled as good for their target."""
     trusted = docs.join(labels.where(F.col("quality") == 1).select("doc_id"), "doc_id", "left_semi")

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atlasmill.llm.expressions import number_table, unused_name, with_fields
 from atlasmill.llm.prefix_sums import in_ranges, totals_before
-from atlasmill.llm.tasks import number_table, stored, unused_name, with_fields
+from atlasmill.llm.tasks import stored
 
 # What a stored document takes besides its text.
 RECORD_OVERHEAD = 8

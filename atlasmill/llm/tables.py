@@ -12,6 +12,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+DOCUMENT_COLUMNS = [column.split()[0] for column in SCHEMAS["documents"].split(",")]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from atlasmill.llm.arrays import run_heads
-from atlasmill.operators.frames import evaluate_once
+from atlasmill.llm.expressions import with_fields
 from atlasmill.sources.files import Folder
 from atlasmill.sources.scratch import application_folder, materialize
 
@@ -71,23 +71,6 @@ def map_partitions(
     return rows.mapInArrow(lambda batches: map(to_batch, produce(batches)), schema)
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Append the fields of a costly struct. They replace any columns of the same names."""
-    name = unused_name()
-    computed = evaluate_once(rows, name, struct)
-    return computed.drop(*computed.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
-
-
-def unused_name() -> str:
-    """A name for a working column that no column of the caller has."""
-    return f"_{uuid.uuid4().hex}"
-
-
-def number_table(numbers: Iterable[int]) -> Column:
-    """A constant array of integers, sent to the JVM in one piece."""
-    return F.from_json(F.lit(str([int(number) for number in numbers])), "array<bigint>")
-
-
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files that led to them at once."""
     settings = rows.sparkSession.conf

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasmill.llm.arrays import Ragged
+from atlasmill.llm.expressions import number_table
 from atlasmill.llm.prefix_sums import in_ranges, totals_before
 from atlasmill.llm.range_coder import DamagedBlock, decode_block, encode_block
-from atlasmill.llm.tasks import Fields, map_partitions, number_table, small_batches
+from atlasmill.llm.tasks import Fields, map_partitions, small_batches
 from atlasmill.llm.tokens import library_encoder
 
 # ``ids_before`` counts within the part.
