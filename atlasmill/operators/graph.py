@@ -1,25 +1,25 @@
 """Connected components and hop counts, for chains of any length.
 
 Each pass is stored, which keeps plans short and lets the loops survive the loss of executors.
+Only the result stays on disk.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
-from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atlasmill.operators.frames import local_rows, union_all
+from atlasmill.operators.frames import union_all
 from atlasmill.operators.joins import join_skewed
-from atlasmill.session import side_by_side
-from atlasmill.sources.scratch import materialize, materialize_counting, measured
-
-# A remainder of at most this many memberships is walked at once, not with one Spark job per hop.
-TAIL_MEMBERSHIPS = 10_000
+from atlasmill.sources.scratch import (
+    Passes,
+    materialize_counting,
+    measured,
+    scratch_path,
+    scratch_scope,
+)
 
 
 def link_to_least(memberships: DataFrame) -> DataFrame:
@@ -49,39 +49,37 @@ def components_of_edges(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014). Edges never multiply, and each pass halves every chain.
     """
-    edges = materialize(edges)
+    passes = Passes(edges.sparkSession)
+    edges = passes.store(edges)
     while not _forms_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = passes.store(_small_star(passes.store(_large_star(edges))))
     return edges.withColumnRenamed("other", "component")
 
 
 def hop_counts(memberships: DataFrame, start: DataFrame) -> DataFrame:
     """``(node, hops)`` for every node that the ``start`` nodes reach through shared groups.
 
-    ``memberships`` holds distinct, non-null ``(group, node)`` rows. A group is dropped once it has
-    been crossed, so each pass reads less than the one before.
+    ``memberships`` should be a stored table of distinct, non-null ``(group, node)`` rows. It is
+    never written again: each hop adds only its own nodes, as one partition of the result.
     """
-    frontier, remaining, levels = start.select("node"), memberships, []
+    spark, reached, recent = start.sparkSession, start.select("node"), []
+    result = scratch_path(spark, "hops")
     for hops in count():
-        jobs = (partial(materialize_counting, rows) for rows in (frontier, remaining))
-        (frontier, found), (remaining, left) = side_by_side(start.sparkSession, *jobs)
-        levels.append(frontier.withColumn("hops", F.lit(hops)))
-        if not found or not left:
-            break
-        if hops > 0 and left <= TAIL_MEMBERSHIPS:
-            levels.append(_walk_tail(remaining, frontier, hops))
-            break
-        frontier, remaining = _hop(frontier, remaining)
-    return union_all(levels)
-
-
-def _hop(frontier: DataFrame, remaining: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The other nodes in the groups of the frontier, and the memberships of all further groups."""
-    crossed = join_skewed(remaining, frontier, ["node"], "left_semi", spread_by=["group"])
-    crossed = crossed.select("group")
-    beside = join_skewed(remaining, crossed, ["group"], "left_semi", spread_by=["node"])
-    beyond = join_skewed(remaining, crossed, ["group"], "left_anti", spread_by=["node"])
-    return beside.select("node").distinct().join(frontier, "node", "left_anti"), beyond
+        with scratch_scope(spark):
+            if recent:
+                reached = _next_level(memberships, recent)
+            level, found = materialize_counting(reached, f"{result}/hops={hops}")
+        if not found:
+            return spark.read.schema(f"{level.schema.toDDL()}, hops int").parquet(result)
+        recent = [*recent[-1:], level]
+
+
+def _next_level(memberships: DataFrame, recent: list[DataFrame]) -> DataFrame:
+    """The new neighbours of the last level. All its old ones lie in the last two levels."""
+    crossed = join_skewed(memberships, recent[-1], ["node"], "left_semi", spread_by=["group"])
+    groups = measured(crossed.select("group"))
+    beside = join_skewed(memberships, groups, ["group"], "left_semi", spread_by=["node"])
+    return beside.select("node").distinct().join(union_all(recent), "node", "left_anti")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -108,25 +106,3 @@ def _forms_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("node", "other")).alias("end", "node"))
     degrees = ends.groupBy("node").agg(F.min("end").alias("end"), F.count("*").alias("degree"))
     return degrees.where((F.col("end") == 0) & (F.col("degree") > 1)).isEmpty()
-
-
-def _walk_tail(remaining: DataFrame, frontier: DataFrame, hops: int) -> DataFrame:
-    """Finish a search whose remainder is known to be within :data:`TAIL_MEMBERSHIPS`."""
-    marked = remaining.join(frontier.withColumn("reached", F.lit(True)), "node", "left")
-    rows = marked.select("group", "node", "reached").collect()
-    steps = _breadth_first((row[:2] for row in rows), {row.node for row in rows if row.reached})
-    schema = f"node {frontier.schema['node'].dataType.simpleString()}, hops int"
-    return local_rows(remaining.sparkSession, [(node, hops + n) for node, n in steps], schema)
-
-
-def _breadth_first(memberships: Iterable[tuple], frontier: set) -> Iterable[tuple]:
-    groups_of, nodes_of = defaultdict(list), defaultdict(list)
-    for group, node in memberships:
-        groups_of[node].append(group)
-        nodes_of[group].append(node)
-    for steps in count(1):
-        crossed = [nodes_of.pop(group, []) for node in frontier for group in groups_of[node]]
-        frontier = set().union(*crossed) - frontier
-        if not frontier:
-            return
-        yield from ((node, steps) for node in frontier)

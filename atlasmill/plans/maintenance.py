@@ -36,7 +36,7 @@ def delete_requested(requests: DataFrame, store: Store, spec: StarSpec = COUNTRI
     with scratch_scope(store.spark):
         removed = materialize_all(requested_keys(tables, spec, requests))
         reduced = cascade_delete(tables, spec, removed)
-        store.publish(for_publication(reduced, spec, shuffle=False), base)
+        store.publish(for_publication(reduced, spec, shuffle=False), base, spec)
 
 
 def delete_from_mart(
@@ -97,7 +97,7 @@ def upsert_entities(feed: DataFrame, store: Store, spec: StarSpec = COUNTRIES) -
     incoming = materialize(newest.select(*columns, action.alias("action")))
     kept = join_skewed(stored, incoming.select(key), [key], "left_anti")
     merged = kept.withColumn("action", F.lit("kept")).unionByName(incoming)
-    store.publish(for_publication({spec.entity: merged}, spec), base)
+    store.publish(for_publication({spec.entity: merged}, spec), base, spec)
     return merged
 
 
@@ -116,7 +116,7 @@ def merge_dimensions(
         {a.table: _new_codes(records, stored[a.table], spec, a) for a in spec.attributes}
     )
     written = store.write_all({name: rows.drop("added_in") for name, rows in added.items()})
-    store.commit(base, {name: base.tables[name] + files for name, files in written.items()})
+    store.commit(base, {name: base.tables[name] + files for name, files in written.items()}, spec)
     return {name: union_all([stored[name], added[name]]) for name in stored}
 
 
@@ -141,7 +141,7 @@ def sync_links(feed: DataFrame, store: Store, spec: StarSpec = COUNTRIES) -> dic
         kept = join_skewed(stored[name], deleted, pair, "left_anti", null_safe=True)
         return kept.unionByName(differences[name].where(action == "inserted").select(*pair))
 
-    store.publish({name: synced(name) for name in links}, base)
+    store.publish({name: synced(name) for name in links}, base, spec)
     return differences
 
 

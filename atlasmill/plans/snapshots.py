@@ -56,7 +56,7 @@ def replay_schedule(
     columns = ["snapshot_id bigint", "outcome string", "live_snapshot_id bigint"]
     columns += [f"live_{name} bigint" for name in spec.tables]
     run_log = local_rows(store.spark, runs, ", ".join(columns)).coalesce(1)
-    store.publish({RUN_LOG: run_log}, version, **version.notes)
+    store.publish({RUN_LOG: run_log}, version, spec, **version.notes)
     return store.table(RUN_LOG)
 
 
@@ -88,20 +88,25 @@ def publish_checked(tables: Tables, store: Store, spec: StarSpec, by: list[str])
     base = store.live()
     written = store.write_all(tables)
     require_valid({name: store.read(written[name]) for name in spec.tables}, spec, by)
-    store.commit(base, written)
+    store.commit(base, written, None if by else spec)
+
+
+def passing_tables(feed: DataFrame, spec: StarSpec) -> tuple[dict[int, bool], Tables]:
+    """Whether each snapshot passes, and the typed tables of those that do, by ``snapshot_id``."""
+    records = materialize(load_records(feed, spec))
+    passed = dict(gate_snapshots(records, spec, feed).select("snapshot_id", "passed").collect())
+    is_accepted = F.col("snapshot_id").isin([each for each in passed if passed[each]])
+    typed = typed_tables(star_tables(records.where(is_accepted), spec), spec)
+    return passed, {name: rows.drop("ord") for name, rows in typed.items()}
 
 
 def _write_passing(
     feed: DataFrame, store: Store, spec: StarSpec
 ) -> tuple[dict[int, bool], dict[str, TableFiles]]:
-    """Whether each snapshot passes, and the uncommitted tables of those that do."""
+    """The :func:`passing_tables`, written but not committed."""
     with scratch_scope(store.spark):
-        records = materialize(load_records(feed, spec))
-        passed = dict(gate_snapshots(records, spec, feed).select("snapshot_id", "passed").collect())
-        is_accepted = F.col("snapshot_id").isin([each for each in passed if passed[each]])
-        typed = typed_tables(star_tables(records.where(is_accepted), spec), spec)
-        tables = {name: by_snapshot(rows.drop("ord")) for name, rows in typed.items()}
-        return passed, store.write_all(tables)
+        passed, tables = passing_tables(feed, spec)
+        return passed, store.write_all({name: by_snapshot(rows) for name, rows in tables.items()})
 
 
 def _rows_per_snapshot(tables: Tables) -> dict[tuple[int, str], int]:

@@ -1,14 +1,15 @@
-"""A star as managed tables and a permanent view in a database of Spark's catalog.
+"""A star's permanent view in a database of Spark's catalog, for clients that share a metastore.
 
-This is the target for SQL clients that share a metastore. Unlike a
-:class:`~atlasmill.sources.store.Store`, it is not replaced in one step.
+The view reads either the files of a :class:`~atlasmill.sources.store.Store`, and then moves from
+version to version in one step, or managed tables beside it, which are replaced one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from atlasmill.functions.display import LIST_SEPARATOR, NOT_AVAILABLE
 from atlasmill.operators.frames import Tables
@@ -41,7 +42,14 @@ class CatalogDatabase:
         """Replace the star's tables and its summary view."""
         self.drop_star(spec)
         self.save({name: tables[name] for name in spec.tables})
-        self.spark.sql(f"CREATE VIEW {self._qualified(spec.view)} AS {self._summary_sql(spec)}")
+        self.point_view({name: self._qualified(name) for name in spec.tables}, spec)
+
+    def point_view(self, sources: Mapping[str, str], spec: StarSpec) -> None:
+        """Define the summary over these tables or subqueries, never leaving its name unbound."""
+        self.create()
+        view = self._qualified(spec.view)
+        verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {view} AS {_summary_sql(sources, spec)}")
 
     def drop_star(self, spec: StarSpec) -> None:
         """Drop the view, the link tables and then their parents. Absent ones are no error."""
@@ -58,34 +66,46 @@ class CatalogDatabase:
     def _qualified(self, name: str) -> str:
         return f"{self._name}.{_identifier(name)}"
 
-    def _summary_sql(self, spec: StarSpec) -> str:
-        """:func:`~atlasmill.operators.mart.summary_mart` as text, which a permanent view needs."""
-        key = _identifier(spec.key.name)
-        values = {}
-        for field in spec.fields:
-            value = _identifier(field.name)
-            if field.placeholder is not None:
-                value = f"coalesce({value}, {_literal(field.placeholder)})"
-            values[field.name] = value
-        linked = []
-        for each in spec.attributes:
-            name = f"CASE _attribute WHEN {_literal(each.table)} THEN _name END"
-            joined = f"array_join(sort_array(collect_set({name})), {_literal(LIST_SEPARATOR)})"
-            values[each.table] = f"if(count({name}) = 0, {_literal(NOT_AVAILABLE)}, {joined})"
-            linked.append(
-                f"SELECT DISTINCT {key}, {_literal(each.table)} AS _attribute,"
-                f" string({_identifier(each.name_column)}) AS _name"
-                f" FROM {self._qualified(spec.link_table(each))}"
-                f" JOIN {self._qualified(each.table)} USING ({_identifier(each.code.name)})"
-            )
-        labels = display_labels(spec)
-        columns = (f"{values[c]} AS {_identifier(labels.get(c, c))}" for c in summary_columns(spec))
-        names = f"LEFT JOIN ({' UNION ALL '.join(linked)}) USING ({key})" if linked else ""
-        return (
-            f"SELECT {', '.join(columns)}"
-            f" FROM (SELECT DISTINCT * FROM {self._qualified(spec.entity)}) AS entity {names}"
-            f" GROUP BY {', '.join(f'entity.{_identifier(name)}' for name in spec.field_names)}"
+
+def parquet_query(root: str, folders: Sequence[str], schema: StructType) -> str:
+    """A subquery for the rows in these folders below ``root``."""
+    names = [_identifier(name) for name in schema.names]
+    columns = ", ".join(
+        f"CAST({name if folders else 'NULL'} AS {column.dataType.simpleString()}) AS {name}"
+        for name, column in zip(names, schema, strict=True)
+    )
+    pattern = _identifier(f"{root}/{{{','.join(folders)}}}")
+    return f"(SELECT {columns} {f'FROM parquet.{pattern}' if folders else 'LIMIT 0'})"
+
+
+def _summary_sql(sources: Mapping[str, str], spec: StarSpec) -> str:
+    """:func:`~atlasmill.operators.mart.summary_mart` as text, which a permanent view needs."""
+    key = _identifier(spec.key.name)
+    values = {}
+    for field in spec.fields:
+        value = _identifier(field.name)
+        if field.placeholder is not None:
+            value = f"coalesce({value}, {_literal(field.placeholder)})"
+        values[field.name] = value
+    linked = []
+    for each in spec.attributes:
+        name = f"CASE _attribute WHEN {_literal(each.table)} THEN _name END"
+        joined = f"array_join(sort_array(collect_set({name})), {_literal(LIST_SEPARATOR)})"
+        values[each.table] = f"if(count({name}) = 0, {_literal(NOT_AVAILABLE)}, {joined})"
+        linked.append(
+            f"SELECT DISTINCT {key}, {_literal(each.table)} AS _attribute,"
+            f" string({_identifier(each.name_column)}) AS _name"
+            f" FROM {sources[spec.link_table(each)]}"
+            f" JOIN {sources[each.table]} USING ({_identifier(each.code.name)})"
         )
+    labels = display_labels(spec)
+    columns = (f"{values[c]} AS {_identifier(labels.get(c, c))}" for c in summary_columns(spec))
+    names = f"LEFT JOIN ({' UNION ALL '.join(linked)}) USING ({key})" if linked else ""
+    return (
+        f"SELECT {', '.join(columns)}"
+        f" FROM (SELECT DISTINCT * FROM {sources[spec.entity]}) AS entity {names}"
+        f" GROUP BY {', '.join(f'entity.{_identifier(name)}' for name in spec.field_names)}"
+    )
 
 
 def _identifier(name: str) -> str:

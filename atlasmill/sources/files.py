@@ -17,18 +17,15 @@ class Folder:
         given = self._hadoop_path(path)
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(given).toString()
+        self._temporaries = {}
 
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
     def matches(self, pattern: str) -> list[str]:
         """The last path segment of everything that matches a glob pattern, in name order."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
-
-    def last_match(self, pattern: str) -> str | None:
-        """The last of :meth:`matches`, without fetching the others."""
-        found = self._glob(pattern)
-        return found[len(found) - 1].getPath().getName() if found else None
+        found = self._fs.globStatus(self._child(pattern)) or []
+        return [status.getPath().getName() for status in found]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -58,20 +55,23 @@ class Folder:
         made = self._child(f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(made)
         self._fs.deleteOnExit(made)
+        self._temporaries[made.toString()] = made
         return made.toString()
 
+    def discard(self, temporary: str) -> None:
+        """Remove early what :meth:`make_temporary` of this very object made, and nothing else."""
+        made = self._temporaries.pop(temporary)
+        self._fs.delete(made, True)
+        self._fs.cancelDeleteOnExit(made)
+
     @contextmanager
     def temporary(self, prefix: str) -> Iterator[str]:
         """Make a uniquely named subfolder that is removed when the block ends."""
-        made = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(made)
+        made = self.make_temporary(prefix)
         try:
-            yield made.toString()
+            yield made
         finally:
-            self._fs.delete(made, True)
-
-    def _glob(self, pattern: str):
-        return self._fs.globStatus(self._child(pattern)) or []
+            self.discard(made)
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -39,8 +39,7 @@ def application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach."""
-    folder = _scope.get() or application_folder(spark)
-    return f"{folder}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -60,9 +59,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, this lets each later reader skip the columns it doesn't need, and
     gives the optimizer a measured size on which to decide about broadcasts.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through_files(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+class Passes:
+    """Stores the passes of a loop. Each is removed as soon as the next one has been written."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder, self._last = Folder(spark, _current_folder(spark)), None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        earlier, self._last = self._last, self._folder.make_temporary("pass")
+        stored = _through_files(rows, f"{self._last}/rows")
+        if earlier:
+            self._folder.discard(earlier)
+        return stored
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -73,10 +84,10 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialize`, and count the rows on the way."""
+def materialize_counting(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """:func:`materialize` at a new path, and count the rows on the way."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
+    stored = _through_files(rows.observe(written, F.count("*").alias("rows")), path)
     return stored, written.get["rows"]
 
 
@@ -88,6 +99,15 @@ def materialize_all(tables: Tables) -> dict[str, DataFrame]:
     return run_together(spark, lambda name: materialize(tables[name]), tables)
 
 
+def _through_files(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or application_folder(spark)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SETTING, None) or context.getCheckpointDir():

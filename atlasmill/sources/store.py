@@ -7,7 +7,8 @@ numbered manifest that lists the folders appears::
     <root>/versions/000000000007.json
 
 A run that stops early leaves the live version as it was. No file is changed or removed, so readers
-of an older version are never disturbed.
+of an older version are never disturbed. Once a commit has named the star that the tables form, it
+and every later one also point the summary view at the new tables, before they return.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -24,7 +26,10 @@ from pyspark.sql.types import StructType
 
 from atlasmill.operators.frames import Tables, local_rows
 from atlasmill.session import run_together
+from atlasmill.sources.catalog import CatalogDatabase, parquet_query
 from atlasmill.sources.files import Folder
+from atlasmill.sources.views import create_view
+from atlasmill.spec import StarSpec
 
 PARTITION = "_partition"
 
@@ -47,14 +52,30 @@ class TableFiles:
     def __add__(self, more: TableFiles) -> TableFiles:
         return replace(more, folders=self.folders + more.folders)
 
+    @property
+    def labels(self) -> set[str]:
+        """The partition labels of a table that was written with them."""
+        return {_leaf(each).removeprefix(f"{PARTITION}=") for each in self.folders}
+
     def has_labels_like(self, pattern: str) -> bool:
         """Whether the table is split into partitions whose labels all match a regex."""
         return all(re.fullmatch(f"{PARTITION}=({pattern})", _leaf(each)) for each in self.folders)
 
     def partition(self, label: object) -> TableFiles:
         """Only the rows that were written with this partition label."""
-        wanted = f"{PARTITION}={label}"
-        return replace(self, folders=[each for each in self.folders if _leaf(each) == wanted])
+        return self.partitions([label])
+
+    def partitions(self, labels: Iterable[object]) -> TableFiles:
+        wanted = {f"{PARTITION}={label}" for label in labels}
+        return replace(self, folders=[each for each in self.folders if _leaf(each) in wanted])
+
+    def parts(self) -> dict[str, TableFiles]:
+        """The table split by the writes that it came from, under the folder of each."""
+        parts: dict[str, TableFiles] = {}
+        for folder in self.folders:
+            part = folder.partition(f"/{PARTITION}=")[0]
+            parts.setdefault(part, replace(self, folders=[])).folders.append(folder)
+        return parts
 
     def without_column(self, name: str) -> TableFiles:
         """The same files, read without one of their columns."""
@@ -68,11 +89,16 @@ class TableFiles:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of all tables, with the notes of the run that made it. Version 0 is empty."""
+    """One state of all tables, with the notes of the run that made it. Version 0 is empty.
+
+    Later versions inherit the declaration of the ``star`` and the database of its lasting view.
+    """
 
     number: int = 0
     tables: dict[str, TableFiles] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    star: StarSpec | None = None
+    view_database: str | None = None
 
 
 class Store:
@@ -84,16 +110,24 @@ class Store:
         self.root = self._folder.path
 
     def live(self) -> Version:
-        """The version that readers see now."""
-        newest = self._folder.last_match("versions/*.json")
-        return self.version(int(newest.removesuffix(".json"))) if newest else Version()
+        """The version that readers see now. Numbers have no gaps, so none need be listed."""
+
+        def is_unused(number: int) -> bool:
+            return not self._folder.exists(_manifest_name(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        return self.version(newest) if newest else Version()
 
     def version(self, number: int) -> Version:
         if not self._folder.exists(_manifest_name(number)):
             raise NotPublishedError(f"{self.root} has no version {number}")
         manifest = json.loads(self._folder.read_text(_manifest_name(number)))
         tables = {name: TableFiles(**files) for name, files in manifest["tables"].items()}
-        return Version(number, tables, manifest["notes"])
+        star = StarSpec.from_dict(manifest["star"]) if manifest.get("star") else None
+        return Version(number, tables, manifest["notes"], star, manifest.get("view_database"))
 
     def table(self, name: str, version: Version | None = None) -> DataFrame:
         """One table of one version, by default the live one."""
@@ -131,22 +165,94 @@ class Store:
     def write_all(self, tables: Tables) -> dict[str, TableFiles]:
         return run_together(self.spark, lambda name: self.write(name, tables[name]), tables)
 
-    def commit(self, base: Version, changed: Mapping[str, TableFiles], **notes: Any) -> Version:
+    def commit(
+        self,
+        base: Version,
+        changed: Mapping[str, TableFiles],
+        star: StarSpec | None = None,
+        **notes: Any,
+    ) -> Version:
         """Make the changed tables live together. The other tables of ``base`` stay."""
-        version = Version(base.number + 1, {**base.tables, **changed}, notes)
+        tables = {**base.tables, **changed}
+        version = Version(base.number + 1, tables, notes, star or base.star, base.view_database)
         try:
             self._folder.create_text(_manifest_name(version.number), json.dumps(asdict(version)))
         except FileExistsError as taken:
             raise ConcurrentCommitError(f"{self.root} moved past version {base.number}") from taken
+        self._point_view(version)
         return version
 
-    def publish(self, tables: Tables, base: Version | None = None, **notes: Any) -> Version:
+    def publish(
+        self,
+        tables: Tables,
+        base: Version | None = None,
+        star: StarSpec | None = None,
+        **notes: Any,
+    ) -> Version:
         """Replace these tables, all or none. Pass as ``base`` the version they were made from."""
-        return self.commit(base or self.live(), self.write_all(tables), **notes)
+        return self.commit(base or self.live(), self.write_all(tables), star, **notes)
 
     def restore(self, number: int) -> Version:
         """Make the tables of an earlier version live again, without copying them."""
-        return self.commit(self.live(), self.version(number).tables, restored=number)
+        earlier = self.version(number)
+        if not all(map(self._folder.exists, _parts_of(earlier))):
+            raise NotPublishedError(f"the files of version {number} are gone from {self.root}")
+        return self.commit(self.live(), earlier.tables, earlier.star, restored=number)
+
+    def register_view(self, star: StarSpec, database: str | None = None) -> None:
+        """Point the summary view at the live tables, as a job must that starts after a stop.
+
+        With a catalog ``database``, a permanent view is kept there too. The store remembers that
+        in a version of its own, so every later writer keeps it current without being told.
+        """
+        live = self.live()
+        if database in (None, live.view_database):
+            self._point_view(replace(live, star=live.star or star))
+        else:
+            CatalogDatabase(self.spark, database).create()
+            self.commit(replace(live, view_database=database), {}, live.star or star, view=database)
+
+    def unused_folders(self, keep: int) -> list[str]:
+        """The folders that only versions before the newest ``keep`` need.
+
+        They may be removed once the readers of those versions have finished. The store cannot
+        know when that is, and so removes nothing itself.
+        """
+        if keep < 1:
+            raise ValueError("the live version must be kept")
+        numbers = range(1, self.live().number + 1)
+
+        def folders_of(some: range) -> set[str]:
+            derived = filter(self._folder.exists, map(_derived_name, some))
+            return set(derived).union(*(_parts_of(self.version(number)) for number in some))
+
+        unused = folders_of(numbers[:-keep]) - folders_of(numbers[-keep:])
+        return [f"{self.root}/{folder}" for folder in sorted(unused)]
+
+    def derived_from(self, version: Version) -> Store:
+        """A store for tables that are worked out from one version, and reused by its readers."""
+        return Store(self.spark, f"{self.root}/{_derived_name(version.number)}")
+
+    def _point_view(self, version: Version) -> None:
+        star = version.star
+        if star is None or not version.tables.keys() >= set(star.tables):
+            return
+        files = {name: version.tables[name] for name in star.tables}
+        if version.view_database:
+            queries = {
+                name: parquet_query(self.root, each.folders, StructType.fromJson(each.schema))
+                for name, each in files.items()
+            }
+            CatalogDatabase(self.spark, version.view_database).point_view(queries, star)
+        create_view({name: self.read(each) for name, each in files.items()}, star)
+
+
+def _parts_of(version: Version) -> set[str]:
+    return {part for files in version.tables.values() for part in files.parts()}
+
+
+def _derived_name(number: int) -> str:
+    return f"derived/{number:012d}"
 
 
 def _manifest_name(number: int) -> str:
