@@ -6,6 +6,9 @@ so an absent value (SQL null) stays apart from a JSON ``null``.
 Spark's parsers ignore whatever follows the first JSON value. Text is therefore parsed *sealed*, as
 ``[text,[hash of text]]``: the hash comes out as the second element only if the text was one value
 and nothing more.
+
+Spark refuses valid JSON that nests about 1,000 levels, or has a number of over 1,000 digits or a
+key of over 50,000 characters. Such a text counts as no JSON here.
 """
 
 from __future__ import annotations
@@ -140,9 +143,12 @@ def json_type(value: Column) -> Column:
 
 
 def canonical_text(value: Column) -> Column:
-    """Text that is equal exactly for equal JSON values, with absent equal to ``null``."""
+    """Text that is equal for equal JSON values: ``4``, ``4.0`` and ``4e0``; absent and ``null``."""
     quoted = F.concat(F.lit('"'), scalar(value, "string"), F.lit('"'))
-    return F.coalesce(quoted, F.to_json(value), F.lit("null"))
+    with_exponent = F.when(_kind(value) == "DOU", value.try_cast("double"))
+    plain = with_exponent.try_cast("decimal(38,19)")
+    respelled = F.when(plain.cast("double") == with_exponent, plain.cast("variant"))
+    return F.coalesce(quoted, F.to_json(F.coalesce(respelled, value)), F.lit("null"))
 
 
 def keep_typed_entries(found: Column) -> Column:
@@ -154,29 +160,30 @@ def keep_typed_entries(found: Column) -> Column:
     return F.filter(found, lambda entry: entry["value"].isNotNull())
 
 
-def array_length(text: Column) -> Column:
-    """The number of elements if ``text`` is exactly one JSON array, else null."""
-    return F.array_size(_split_array(text))
-
-
-def array_elements(text: Column) -> Column:
-    """The JSON text of each element if ``text`` is exactly one JSON array, else null.
+def string_marks(text: Column) -> Column:
+    """For each element whether it is a string, if ``text`` is exactly one JSON array; else null.
 
-    Elements keep their key order and may repeat keys, which rules out VARIANT. Spark hands string
-    elements back without quotes, so ``"7"`` looks like ``7``. In a second reading with a space
-    after every quote, the strings are the elements that start with a space.
+    The usual array of objects is only skimmed. Any other is read with a space after every quote:
+    Spark hands strings back without their quotes, and they are then the elements with a space.
     """
-    spaced = _split_array(F.replace(text, F.lit('"'), F.lit('" ')))
+    seal, spaced = F.xxhash64(text).cast("string"), F.replace(text, F.lit('"'), F.lit('" '))
+    as_object = F.struct(seal.alias("seal"))
+    objects = _elements(text, "struct<seal:string>", as_object, F.to_json(as_object))
+    anything = _elements(spaced, "string", seal, seal)
+    return F.coalesce(
+        F.array_repeat(F.lit(False), F.array_size(objects)),
+        F.transform(anything, lambda element: element.startswith(" ").eqNullSafe(True)),
+    )
 
-    def as_json(element: Column, marked: Column) -> Column:
-        quoted = F.when(marked.startswith(" "), F.to_json(element.cast("variant")))
-        return F.coalesce(quoted, _with_overflows_restored(marked), element, F.lit("null"))
 
-    return F.zip_with(_split_array(text), spaced, as_json)
+def element_text(element: Column, is_string: Column) -> Column:
+    """The JSON text of an array element that was read as a string, given its string mark."""
+    quoted = F.when(is_string, F.to_json(element.cast("variant")))
+    return F.coalesce(quoted, element, F.lit("null"))
 
 
 def json_type_of_text(text: Column) -> Column:
-    """Like :func:`json_type`, for one of :func:`array_elements`."""
+    """Like :func:`json_type`, for the text of one valid value."""
     start = F.substring(text, 1, 1)
     return (
         F.when(start == "{", "object")
@@ -204,21 +211,13 @@ def _sealed(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(",["), F.xxhash64(text).cast("string"), F.lit("]]"))
 
 
-def _split_array(text: Column) -> Column:
+def _elements(text: Column, element_type: str, seal: Column, seal_text: Column) -> Column:
+    """The elements if ``text`` is exactly one array of that type, which the seal has too."""
+
     def unseal(parts: Column) -> Column:
-        whole = F.get(F.get(parts, 1), 0) == F.xxhash64(text).cast("string")
-        return F.when(whole, F.get(parts, 0))
+        return F.when(F.get(F.get(parts, 1), 0) == seal, F.get(parts, 0))
 
+    sealed = F.concat(F.lit("["), text, F.lit(",["), seal_text, F.lit("]]"))
+    parsed = F.from_json(sealed, f"array<array<{element_type}>>", _STRICT)
     # Passing the parsed text through a one-element array keeps it from being parsed per mention.
-    parsed = F.from_json(_sealed(text), "array<array<string>>", _STRICT)
     return F.transform(F.array(parsed), unseal)[0]
-
-
-def _with_overflows_restored(marked: Column) -> Column:
-    """The element if it has a number too large for a double, else null.
-
-    Spark writes such a number as ``"Infinity"``, the only string that lacks the marking space.
-    """
-    restored = F.regexp_replace(marked, r'(?<!\\)"(?<sign>-?)Infinity"', "${sign}1e999")
-    has_overflow = marked.contains("Infinity") & (restored != marked)
-    return F.when(has_overflow, F.replace(restored, F.lit('" '), F.lit('"')))

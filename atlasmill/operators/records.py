@@ -47,9 +47,24 @@ def load_records(
 
 def classify(parsed: DataFrame) -> DataFrame:
     """Every row, redelivered or not, with its final ``status``. ``parsed`` should be stored."""
-    status = F.when(F.col("ord") > F.col("first_ord"), DUPLICATE).otherwise(F.col("status_alone"))
-    marked = join_skewed(parsed, _repeated_keys(parsed), RAW_KEY, "left")
-    return marked.withColumn("status", status).drop("first_ord")
+    return _with_status(parsed, _repeated_keys(parsed)).drop("first_ord")
+
+
+def load_and_refuse(parsed: DataFrame, spec: StarSpec) -> tuple[DataFrame, DataFrame]:
+    """The records that load and those for the rejects, from one search for the first records.
+
+    That search reads only keys and ``ord``, so ``parsed`` should be stored. Rows that are alone
+    with their key are never sorted.
+    """
+    keys = parsed.dropna(subset="raw_key").groupBy(*RAW_KEY)
+    counted = keys.agg(F.min("ord").alias("first_ord"), F.count("*").alias("row_count"))
+    shared = materialize(counted.where(F.col("row_count") > 1).drop("row_count"))
+    values = parsed.select(*VERDICT, *value_columns(spec)).where(is_loadable("status_alone"))
+    alone = join_skewed(values, shared, RAW_KEY, "left_anti")
+    first = join_skewed(values, shared.select("first_ord").toDF("ord"), ["ord"], "left_semi")
+    verdicts = _with_status(parsed.select(*VERDICT, spec.fields[0].name, "record"), shared)
+    loaded = keep_loadable(alone.unionByName(dedup_first(first, ["ord"])))
+    return loaded, quarantine_records(verdicts, spec)
 
 
 def quarantine_records(classified: DataFrame, spec: StarSpec) -> DataFrame:
@@ -80,6 +95,11 @@ def duplicate_records(feed: DataFrame, spec: StarSpec) -> DataFrame:
     )
 
 
+def _with_status(parsed: DataFrame, first_ords: DataFrame) -> DataFrame:
+    status = F.when(F.col("ord") > F.col("first_ord"), DUPLICATE).otherwise(F.col("status_alone"))
+    return join_skewed(parsed, first_ords, RAW_KEY, "left").withColumn("status", status)
+
+
 def _repeated_keys(parsed: DataFrame, *aggregates: Column) -> DataFrame:
     """The raw keys that several records of a snapshot share, with their ``first_ord``.
 

@@ -1,7 +1,8 @@
 """Replacing a published star with one snapshot, wholly or not at all.
 
 Nothing live is touched before the new tables have passed every check, so a failed fetch, a bad
-snapshot or a stopped run leaves readers with the version they had.
+snapshot or a stopped run leaves readers with the version they had. The summary view moves with
+the tables, and a run that publishes nothing still points it at the live ones.
 """
 
 from __future__ import annotations
@@ -23,16 +24,10 @@ from atlasmill.operators.frames import Tables
 from atlasmill.operators.gate import gate_snapshots
 from atlasmill.operators.normalize import star_tables
 from atlasmill.operators.parsing import parse_records
-from atlasmill.operators.records import (
-    VERDICT,
-    classify,
-    first_records,
-    keep_loadable,
-    quarantine_records,
-    value_columns,
-)
+from atlasmill.operators.records import load_and_refuse, load_records
+from atlasmill.plans.audit import star_changes
 from atlasmill.session import side_by_side
-from atlasmill.sources.landing import FetchError, land_pages, read_page_files, scan_json_snapshot
+from atlasmill.sources.landing import FetchError, read_page_files, scan_json_snapshot
 from atlasmill.sources.layout import clustered
 from atlasmill.sources.scratch import materialize, scratch_path, scratch_scope
 from atlasmill.sources.store import Store, Version
@@ -66,9 +61,7 @@ class RefreshResult:
 
 def full_refresh(pages: DataFrame, store: Store, spec: StarSpec = COUNTRIES) -> RefreshResult:
     """Land the pages of one fetch as JSON files, and load the snapshot that they hold."""
-    with scratch_scope(store.spark):
-        landing = scratch_path(store.spark, "pages")
-        return _refresh_from_pages(lambda: land_pages(pages, landing), store, spec)
+    return _refresh_from_pages(lambda: pages, store, spec)
 
 
 def refresh_from_files(path: str, store: Store, spec: StarSpec = COUNTRIES) -> RefreshResult:
@@ -76,8 +69,15 @@ def refresh_from_files(path: str, store: Store, spec: StarSpec = COUNTRIES) -> R
     return _refresh_from_pages(lambda: read_page_files(store.spark, path), store, spec)
 
 
-def refresh_latest(feed: DataFrame, store: Store, spec: StarSpec = COUNTRIES) -> RefreshResult:
-    """The job for a scheduler: load the newest snapshot of a feed. Missed ones are not replayed."""
+def refresh_latest(
+    feed: DataFrame, store: Store, spec: StarSpec = COUNTRIES, view_database: str | None = None
+) -> RefreshResult:
+    """The job for a scheduler: load the newest snapshot of a feed. Missed ones are not replayed.
+
+    With a ``view_database``, the summary is also kept as a permanent view in the catalog.
+    """
+    if view_database:
+        store.register_view(spec, view_database)
     return publish_snapshot(newest_snapshot(feed), store, spec)
 
 
@@ -119,18 +119,28 @@ def publish_snapshot(snapshot: DataFrame, store: Store, spec: StarSpec) -> Refre
     base = store.live()
     with scratch_scope(store.spark):
         parsed = materialize(parse_records(snapshot, spec).drop("document"))
-        (records, verdict), _ = side_by_side(
+        loaded, refused = load_and_refuse(parsed, spec)
+        (tables, verdict), _ = side_by_side(
             store.spark,
-            lambda: _load_and_gate(parsed, spec),
-            lambda: _write_rejects(parsed, store, spec),
+            lambda: _tables_if_sound(loaded, parsed, spec),
+            lambda: rejects_store(store).publish({"rejects": refused}),
         )
-        if not verdict.pop("passed"):
-            return _failed(store, BLOCKED, ", ".join(f"{k}={v}" for k, v in verdict.items()))
-        tables = typed_tables(star_tables(records, spec), spec)
-        store.publish(for_publication(tables, spec), base, **verdict)
+        if tables is None:
+            return _failed(store, spec, _blocked(verdict))
+        store.publish(for_publication(tables, spec), base, spec, **verdict)
     return RefreshResult(PUBLISHED)
 
 
+def preview_snapshot(
+    snapshot: DataFrame, live: Tables, spec: StarSpec = COUNTRIES
+) -> tuple[RefreshResult, DataFrame]:
+    """How :func:`publish_snapshot` would end, and the keys that it would change in ``live``."""
+    tables, verdict = _tables_if_sound(load_records(snapshot, spec), snapshot, spec)
+    if tables is None:
+        return _blocked(verdict), star_changes(live, live, spec).limit(0)
+    return RefreshResult(PUBLISHED), star_changes(live, tables, spec)
+
+
 def for_publication(tables: Tables, spec: StarSpec, shuffle: bool = True) -> dict[str, DataFrame]:
     """Some or all tables of a star with just their own columns, the entities :func:`clustered`."""
     own = {name: rows.select(*spec.columns(name)) for name, rows in tables.items()}
@@ -160,27 +170,32 @@ def open_summary(store: Store, spec: StarSpec = COUNTRIES) -> DataFrame:
 def _refresh_from_pages(
     read_pages: Callable[[], DataFrame], store: Store, spec: StarSpec
 ) -> RefreshResult:
-    try:
-        pages = read_pages()
-    except FetchError as error:
-        return _failed(store, FETCH_FAILED, str(error))
-    return publish_snapshot(scan_json_snapshot(pages), store, spec)
-
-
-def _load_and_gate(parsed: DataFrame, spec: StarSpec) -> tuple[DataFrame, dict[str, Any]]:
-    """The records of one snapshot that load, and the gate's verdict on them."""
-    records = materialize(keep_loadable(first_records(parsed, value_columns(spec))))
-    verdicts = gate_snapshots(records, spec, parsed).collect()
+    with scratch_scope(store.spark):
+        try:
+            snapshot = scan_json_snapshot(read_pages(), scratch_path(store.spark, "pages"))
+        except FetchError as error:
+            return _failed(store, spec, RefreshResult(FETCH_FAILED, str(error)))
+        return publish_snapshot(snapshot, store, spec)
+
+
+def _tables_if_sound(
+    loaded: DataFrame, snapshot: DataFrame, spec: StarSpec
+) -> tuple[Tables | None, dict[str, Any]]:
+    """The typed tables of one snapshot, unless the gate blocks it, and the gate's counts."""
+    records = materialize(loaded)
+    verdicts = gate_snapshots(records, spec, snapshot).collect()
     if len(verdicts) > 1:
         raise ValueError("the records belong to more than one snapshot")
-    return records, verdicts[0].asDict() if verdicts else {"entity_rows": 0, "passed": False}
+    verdict = verdicts[0].asDict() if verdicts else {"entity_rows": 0, "passed": False}
+    passed = verdict.pop("passed")
+    return typed_tables(star_tables(records, spec), spec) if passed else None, verdict
 
 
-def _write_rejects(parsed: DataFrame, store: Store, spec: StarSpec) -> None:
-    classified = classify(parsed.select(*VERDICT, spec.fields[0].name, "record"))
-    rejects_store(store).publish({"rejects": quarantine_records(classified, spec)})
+def _blocked(verdict: dict[str, Any]) -> RefreshResult:
+    return RefreshResult(BLOCKED, ", ".join(f"{name}={value}" for name, value in verdict.items()))
 
 
-def _failed(store: Store, outcome: str, detail: str) -> RefreshResult:
-    log.warning("%s was not refreshed (%s): %s", store.root, outcome, detail)
-    return RefreshResult(outcome, detail)
+def _failed(store: Store, spec: StarSpec, result: RefreshResult) -> RefreshResult:
+    log.warning("%s was not refreshed (%s): %s", store.root, result.outcome, result.detail)
+    store.register_view(spec)
+    return result

@@ -9,22 +9,23 @@ from atlasmill.functions import json
 from atlasmill.operators.dedup import dedup_first, greatest_first
 from atlasmill.operators.frames import evaluate_once, spread, union_all
 from atlasmill.operators.ordering import SortedRows
-from atlasmill.sources.scratch import materialize
+from atlasmill.sources.scratch import materialize, measured
 
 FIRST_ERROR_STATUS = 400
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
-    """Add ``record_count`` to readable responses, and ``failure`` to all others.
+    """Add ``string_marks`` and ``record_count`` to readable responses, ``failure`` to the others.
 
     A failure is an ``http_error``, whatever the body, or else an ``unreadable`` body that is not
     exactly one JSON array.
     """
     answered = F.col("http_status") < FIRST_ERROR_STATUS
-    count = F.when(answered, json.array_length(F.col("body"))).cast("bigint")
-    failure = F.when(answered, "unreadable").otherwise("http_error")
-    counted = evaluate_once(spread(responses), "record_count", count)
-    return counted.withColumn("failure", F.when(F.col("record_count").isNull(), failure))
+    marks = F.when(answered, json.string_marks(F.col("body")))
+    count = F.array_size("string_marks").cast("bigint")
+    failure = F.when(count.isNull(), F.when(answered, "unreadable").otherwise("http_error"))
+    marked = evaluate_once(spread(responses), "string_marks", marks)
+    return marked.withColumns({"record_count": count, "failure": failure})
 
 
 def used_responses(decoded: DataFrame, *columns: str) -> DataFrame:
@@ -48,14 +49,17 @@ def check_responses(responses: DataFrame) -> DataFrame:
 def fetched_pages(responses: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """Every page that was asked for, with the ``body`` of its used response or else null.
 
-    ``expected`` lists further ``page_no`` values that must not be missing.
+    ``expected`` lists further ``page_no`` values that must not be missing. The choice is made on
+    the ids alone, and only then are the bodies fetched.
     """
-    body = F.when(F.col("failure").isNull(), F.col("body")).alias("body")
-    answers = decode_responses(responses).select("page_no", "response_id", body)
+    answer = F.when(F.col("failure").isNull(), F.struct("response_id", "string_marks"))
+    answers = decode_responses(responses).select("page_no", answer.alias("answer"))
     if expected is not None:
         answers = union_all([answers, expected.select("page_no")])
-    recency = F.when(F.col("body").isNotNull(), F.col("response_id"))
-    return answers.groupBy("page_no").agg(F.max_by("body", recency).alias("body"))
+    chosen = measured(answers.groupBy("page_no").agg(F.max("answer").alias("answer")))
+    bodies = spread(responses.select("response_id", "body"))
+    found = bodies.join(chosen.select("page_no", "answer.*"), "response_id").drop("response_id")
+    return union_all([chosen.where(F.col("answer").isNull()).select("page_no"), found])
 
 
 def _state() -> Column:

@@ -13,11 +13,14 @@ from atlasmill.operators import column_types, normalize
 from atlasmill.operators.frames import local_rows, union_all
 from atlasmill.operators.mart import summary_mart
 from atlasmill.plans import refresh, snapshots
-from atlasmill.plans.audit import row_counts, stack_star, star_changes
+from atlasmill.plans.audit import row_counts, stack_star
+from atlasmill.plans.maintenance import delete_requested
 from atlasmill.plans.responses import fetched_pages
-from atlasmill.queries.trial import copied_store, empty_store
+from atlasmill.queries.trial import copied_store, empty_store, trial_database
+from atlasmill.sources.scratch import materialize, scratch_path
 from atlasmill.sources.store import Store
 from atlasmill.sources.tables import SCHEMAS, read_feed, read_star, read_table
+from atlasmill.sources.views import scan_view
 from atlasmill.spec import StarSpec
 
 
@@ -46,12 +49,37 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: the stored keys that loading the newest snapshot would insert, delete or update.
+    """A dry run: the outcome of loading the newest snapshot, and the stored keys it would change.
 
-    The snapshot is not checked, and a value that does not fit its column counts as null.
+    If it would change none, as when it is blocked, there is one row with just the ``outcome``.
     """
-    raw = normalize.normalize_star(refresh.newest_snapshot(read_feed(spark, data_dir)), COUNTRIES)
-    return star_changes(read_star(spark, data_dir), column_types.typed_tables(raw, COUNTRIES))
+    snapshot = refresh.newest_snapshot(read_feed(spark, data_dir))
+    result, changes = refresh.preview_snapshot(snapshot, read_star(spark, data_dir))
+    changes = materialize(changes)
+    if changes.isEmpty():
+        changes = local_rows(spark, [[None] * len(changes.columns)], changes.schema.toDDL())
+    return changes.select(F.lit(result.outcome).alias("outcome"), "*")
+
+
+def lasting_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session finds in the permanent view after a load, deletes and a refresh.
+
+    The view is left in a new catalog database, whose name starts with ``trial_``.
+    """
+    store, database, reader = empty_store(spark), trial_database(spark), spark.newSession()
+
+    def as_read_now(phase: str) -> DataFrame:
+        seen = scan_view(reader.table(f"{database}.{COUNTRIES.view}"), COUNTRIES)
+        seen.write.parquet(path := scratch_path(spark, phase))
+        return spark.read.schema(seen.schema).parquet(path).select(F.lit(phase).alias("phase"), "*")
+
+    store.register_view(COUNTRIES, database)
+    store.publish(read_star(spark, data_dir))
+    phases = [as_read_now("stored")]
+    delete_requested(read_table(spark, data_dir, "delete_requests"), store)
+    phases.append(as_read_now("deleted"))
+    refresh.refresh_latest(read_feed(spark, data_dir), store, view_database=database)
+    return union_all([*phases, as_read_now("refreshed")])
 
 
 def refresh_retry(spark: SparkSession, data_dir: str, wait_seconds: float = 0) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+from atlasmill.sources.catalog import CatalogDatabase
 from atlasmill.sources.scratch import scratch_path
 from atlasmill.sources.store import Store
 from atlasmill.sources.tables import read_table
@@ -20,3 +22,10 @@ def copied_store(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> S
     store = empty_store(spark)
     store.publish({name: read_table(spark, data_dir, name) for name in tables})
     return store
+
+
+def trial_database(spark: SparkSession) -> str:
+    """Make a catalog database whose files lie in the scratch folder, and return its name."""
+    name = f"trial_{uuid.uuid4().hex}"
+    CatalogDatabase(spark, name).create(scratch_path(spark, "database"))
+    return name

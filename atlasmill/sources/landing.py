@@ -1,6 +1,7 @@
 """Fetched JSON as files, and the records in it.
 
-*Pages* have the columns ``page_no``, which orders them, and ``body``, a JSON array of records.
+*Pages* have the columns ``page_no``, which orders them, ``body``, a JSON array of records, and
+``string_marks``, which :func:`~atlasmill.functions.json.string_marks` gave when it checked that.
 """
 
 from __future__ import annotations
@@ -9,7 +10,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from atlasmill.functions import json
-from atlasmill.operators.frames import spread
+from atlasmill.operators.frames import evaluate_once
+
+# The ASCII record separator, which valid JSON cannot hold unescaped.
+_BETWEEN_PAGES = "\x1e"
 
 
 class FetchError(RuntimeError):
@@ -17,47 +21,49 @@ class FetchError(RuntimeError):
 
 
 def land_pages(pages: DataFrame, path: str) -> DataFrame:
-    """Write pages to a new folder as JSON Lines, ``{"page_no": 3, "body": [...]}``, and read them.
+    """Write pages to a new folder, and read back each ``record`` with its ``element_no``.
 
-    Unlike a file per page, this gives few files that Spark can split. In valid JSON a line break
-    is only ever white space, so it can be replaced by a blank.
+    The pages go into few files that Spark can split. Its file reader, unlike ``from_json``, cuts
+    the elements out of the text as they are, so numbers keep their digits. Only an element that
+    is itself a string is quoted anew. Further columns of the pages stay with their records.
 
-    Raises :class:`FetchError` if a page has no body.
+    Raises :class:`FetchError` if a page has no readable body.
     """
-    body = F.coalesce(F.regexp_replace("body", r"[\r\n]", " "), F.lit("null"))
-    line = F.concat(F.lit('{"page_no":'), "page_no", F.lit(',"body":'), body, F.lit("}"))
+    about = F.struct(*pages.drop("body").columns).alias("page")
+    text = F.concat(F.lit('{"page":'), F.to_json(about), F.lit(',"body":'), "body", F.lit("}"))
     landed = Observation()
-    counted = pages.observe(landed, F.count_if(F.isnull("body")).alias("missing"))
-    counted.select(line).write.text(path)
+    counted = pages.observe(landed, F.count_if(F.isnull("string_marks")).alias("missing"))
+    counted.select(text).write.text(path, lineSep=_BETWEEN_PAGES)
     if missing := landed.get["missing"]:
-        raise FetchError(f"{missing} page(s) have no readable response")
-    return pages.sparkSession.read.schema("page_no bigint, body string").json(path, mode="FAILFAST")
+        raise FetchError(f"{missing} page(s) have no readable JSON array")
+
+    schema = f"{pages.select(about).schema.toDDL()}, body array<string>"
+    files = pages.sparkSession.read.json(path, schema, mode="FAILFAST", lineSep=_BETWEEN_PAGES)
+    records = F.zip_with("body", "page.string_marks", json.element_text)
+    split = files.select("page.*", F.posexplode(records).alias("element_no", "record"))
+    return split.drop("string_marks")
 
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     """Files that hold one JSON array each, as pages in the order of their names.
 
-    Raises :class:`FetchError` if a file is empty, cut off or anything but one array.
+    Raises :class:`FetchError` if a file is empty, since Spark gives no row for it.
     """
     files = spark.read.text(path, wholetext=True)
-    readable = files.select(F.count(json.array_length(F.col("value")))).first()[0]
-    if unreadable := len(files.inputFiles()) - readable:
-        raise FetchError(f"{unreadable} file(s) in {path} hold no JSON array")
-    return files.select(F.col("_metadata.file_path").alias("page_no"), F.col("value").alias("body"))
+    lengths = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
+    if empty := len(files.inputFiles()) - lengths.count():
+        raise FetchError(f"{empty} file(s) in {path} are empty")
+    pages = files.select("_metadata.file_path", "value").toDF("page_no", "body")
+    return evaluate_once(pages, "string_marks", json.string_marks(F.col("body")))
 
 
-def scan_json_snapshot(pages: DataFrame, snapshot_id: int = 0) -> DataFrame:
-    """The records of readable pages as a feed of one snapshot.
+def scan_json_snapshot(pages: DataFrame, path: str, snapshot_id: int = 0) -> DataFrame:
+    """The records of :func:`land_pages` as a feed of one snapshot.
 
     ``ord`` is the pair of page and place in it, which sorts as the source does without any count.
     """
-    elements = F.posexplode(json.array_elements(F.col("body"))).alias("element_no", "record")
-    return (
-        spread(pages)
-        .select("page_no", elements)
-        .select(
-            F.lit(snapshot_id).cast("bigint").alias("snapshot_id"),
-            F.struct("page_no", "element_no").alias("ord"),
-            "record",
-        )
+    return land_pages(pages, path).select(
+        F.lit(snapshot_id).cast("bigint").alias("snapshot_id"),
+        F.struct("page_no", "element_no").alias("ord"),
+        "record",
     )

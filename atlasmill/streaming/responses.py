@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from atlasmill.functions import json
 from atlasmill.operators.dedup import dedup_first, greatest_first
+from atlasmill.operators.frames import union_all
 from atlasmill.operators.joins import join_skewed
 from atlasmill.plans.responses import decode_responses, used_responses
-from atlasmill.sources.scratch import materialize, measured
+from atlasmill.sources.landing import land_pages
+from atlasmill.sources.scratch import materialize, measured, scratch_path
 from atlasmill.sources.store import Store, TableFiles, Version
 from atlasmill.streaming import batches
 from atlasmill.streaming.batches import FoldedTable, stamped
@@ -33,12 +34,12 @@ def start_intake(responses: DataFrame, store: Store, interval: str | None = None
 
     def apply_batch(rows: DataFrame, base: Version) -> dict[str, TableFiles]:
         decoded = materialize(decode_responses(rows))
-        # An empty page leaves one row without a record, which still displaces earlier answers.
-        elements = F.posexplode_outer(json.array_elements(F.col("body")))
-        records = used_responses(decoded, "body").select(
-            "page_no", "response_id", elements.alias("element_no", "record")
-        )
-        failures = decoded.where(F.col("failure").isNotNull()).drop("record_count")
+        used = materialize(used_responses(decoded, "string_marks"))
+        pages = decoded.select("response_id", "body").join(used, "response_id")
+        # Each answer also leaves a row without a record, so an empty one displaces earlier ones.
+        landed = land_pages(pages, scratch_path(store.spark, "pages"))
+        records = union_all([landed, used.drop("string_marks")])
+        failures = decoded.where(F.col("failure").isNotNull()).drop("record_count", "string_marks")
         return batches.add_all(store, base, {RECORDS: stamped(records, base), REJECTS: failures})
 
     return batches.start(responses, store, apply_batch, interval)

@@ -11,8 +11,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from atlasmill import COUNTRIES
+from atlasmill.functions.json import string_marks
 from atlasmill.operators.frames import local_rows
 from atlasmill.queries.expected import expected_sql
+from atlasmill.sources.files import Folder
+from atlasmill.sources.landing import land_pages
+from atlasmill.sources.scratch import application_folder, materialize, scratch_path
 from atlasmill.sources.tables import SCHEMAS, table_path
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
@@ -90,6 +94,27 @@ def assert_matches_sql(spark, query, data_dir):
     assert found == wanted, f"extra {list(found - wanted)[:3]}, missing {list(wanted - found)[:3]}"
 
 
+def assert_rows(found, schema, expected):
+    """Compare column names, column types and rows."""
+    assert found.dtypes == local_rows(found.sparkSession, [], schema).dtypes
+    assert bag(found) == bag(expected)
+
+
+def landed_elements(spark, bodies):
+    """The text of each element of each body, or None for a body that is not one JSON array."""
+    marks = string_marks(F.col("body")).alias("string_marks")
+    pages = local_rows(spark, enumerate(bodies), "page_no int, body string").select("*", marks)
+    readable = materialize(pages).dropna()
+    found = {row.page_no: [] for row in readable.select("page_no").collect()}
+    for page_no, _, record in sorted(land_pages(readable, scratch_path(spark, "pages")).collect()):
+        found[page_no].append(record)
+    return [found.get(number) for number in range(len(bodies))]
+
+
+def scratch_tables(spark):
+    return set(Folder(spark, application_folder(spark)).matches("*"))
+
+
 def largest_share(rows):
     """The share of the rows that the fullest partition holds."""
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]

@@ -1,17 +1,14 @@
 """Made-up records and bodies, damaged at random on purpose, against Python's own JSON reader."""
 
-import json as plain_json
+import json
 import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from atlasmill import COUNTRIES
-from atlasmill.functions import json
-from atlasmill.operators.frames import local_rows
 from atlasmill.operators.parsing import parse_records
-from tests.support import feed_of
+from tests.support import feed_of, landed_elements
 
 RECORD = (
     '{"ccn3":"04","name":{"common":"A\\u00e9","official":"B"},"flags":{"png":"p"},"region":"R",'
@@ -44,7 +41,7 @@ def read(text, make_object=dict):
         raise ValueError(constant)
 
     try:
-        return plain_json.loads(text, object_pairs_hook=make_object, parse_constant=refuse)
+        return json.loads(text, object_pairs_hook=make_object, parse_constant=refuse)
     except ValueError:
         return None
 
@@ -98,8 +95,7 @@ def test_damaged_records(spark, seed):
 def test_damaged_bodies(spark):
     chance = random.Random(3)
     texts = sorted({damage(f'[{RECORD}, "a\\"", 7,[{{}}]]', chance) for _ in range(4_000)})
-    bodies = local_rows(spark, [(text,) for text in texts], "body string")
-    for text, elements in bodies.select("body", json.array_elements(F.col("body"))).collect():
+    for text, elements in zip(texts, landed_elements(spark, texts), strict=True):
         expected = read(text, tuple)
         found = elements and [read(element, tuple) for element in elements]
         assert found == (expected if isinstance(expected, list) else None), text

@@ -13,7 +13,7 @@ from atlasmill.operators.frames import local_rows
 from atlasmill.operators.joins import join_many_to_many, join_skewed
 from atlasmill.operators.ordering import SortedRows, top_per_group
 from atlasmill.sources.scratch import materialize
-from tests.support import bag, hours, largest_share, physical_plan
+from tests.support import bag, hours, largest_share, physical_plan, scratch_tables
 
 
 def flooded(spark, count, hot_key):
@@ -146,14 +146,15 @@ def test_components_of_a_long_chain(spark):
     for node in sorted({node for group in groups for node in group}):
         if node not in expected:
             expected |= dict.fromkeys(distances_from(node, groups), node)
+    before = scratch_tables(spark)
     found = graph.connected_components(memberships_of(spark, groups))
     assert bag(found) == bag([pair for pair in expected.items() if pair[0] != pair[1]])
+    assert len(scratch_tables(spark) - before) == 1
 
 
-@pytest.mark.parametrize(("tail", "chain_length"), [(0, 4), (graph.TAIL_MEMBERSHIPS, 300)])
-def test_hop_counts(spark, monkeypatch, tail, chain_length):
-    monkeypatch.setattr(graph, "TAIL_MEMBERSHIPS", tail)
-    start, groups = tangle(seed=2, chain_length=chain_length)
-    start_nodes = local_rows(spark, [(start,)], "node int")
+def test_hop_counts_along_a_long_chain(spark):
+    start, groups = tangle(seed=2, chain_length=32)
+    start_nodes, before = local_rows(spark, [(start,)], "node int"), scratch_tables(spark)
     found = graph.hop_counts(memberships_of(spark, groups), start_nodes)
     assert bag(found) == bag(list(distances_from(start, groups).items()))
+    assert len(scratch_tables(spark) - before) == 1

@@ -1,7 +1,5 @@
 """Single records and response bodies. All are made up, and some are broken on purpose."""
 
-import json as plain_json
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +7,8 @@ from atlasmill import COUNTRIES
 from atlasmill.functions import json
 from atlasmill.operators.frames import local_rows
 from atlasmill.operators.parsing import parse_records
-from atlasmill.operators.records import load_records
-from tests.support import feed_of, physical_plan
+from atlasmill.operators.records import VERDICT, classify, load_records
+from tests.support import feed_of, landed_elements, physical_plan
 
 
 def keyed(members):
@@ -110,16 +108,31 @@ def test_each_record_is_parsed_once(spark):
     assert physical_plan(records).count("from_json(") == 1
 
 
-def test_array_elements_keep_their_json_type_and_key_order(spark):
-    elements = ["7", '"7"', "null", '"null"', '" x"', '""', '"{}"', "{}"]
-    elements += ['{"b":1,"a":"\\" ","b":2}']
-    body = local_rows(spark, [(f" [{' , '.join(elements)}]\n",)], "body string")
-    found = body.select(json.array_elements(F.col("body"))).first()[0]
+def test_array_elements_keep_their_source_text(spark):
+    objects = ['{ "b":1,\r\n"a":"\\" \\u00e9𝔘","b":2}', '{"n":12345678901234567890.123}', "{}"]
+    others = ["7", '"7"', "null", '"null"', '" x"', '""', '"{}"', "4e0", "-1E400", "[ 1.50 ]"]
+    arrays = [objects, objects + others, ['{"seal":1}', "null"], ['""'], [], ["1.10"]]
+    assert landed_elements(spark, [f" [{' , '.join(each)}]\n" for each in arrays]) == arrays
+
+
+def test_keys_of_equal_value_get_the_same_statuses_by_feed_and_by_response(spark):
+    keys = ["4e0", "4", "4.0", "50E-1", "5", "1e7", "10000000", "0.5", "5e-1", "6", '"6"', "1e400"]
+    records = [f'{{"ccn3":{key}}}' for key in keys]
+    for texts in (records, *landed_elements(spark, [f"[{','.join(records)}]"])):
+        judged = classify(parse_records(feed_of(spark, texts), COUNTRIES).select(VERDICT))
+        assert {row.ord for row in judged.collect() if row.status == "duplicate"} == {1, 2, 4, 6, 8}
+
 
-    def read(text):
-        return plain_json.loads(text, object_pairs_hook=list)
+def test_the_limits_of_the_parser(spark):
+    def records(depth, digits, key_length):
+        nested, number, key = "[" * depth + "]" * depth, "1" * digits, "k" * key_length
+        return [keyed(f'"x":{nested}'), keyed(f'"x":{number}'), keyed(f'"{key}":1')]
 
-    assert list(map(read, found)) == list(map(read, elements))
+    texts = records(990, 1_000, 49_999) + records(1_001, 1_001, 50_001)
+    parsed = parse_records(feed_of(spark, texts), COUNTRIES).orderBy("ord")
+    assert parsed.select("status_alone").collect() == [("ok",)] * 3 + [("malformed",)] * 3
+    found = landed_elements(spark, [f"[{text}]" for text in texts])
+    assert found == [[text] for text in texts[:3]] + [None] * 3
 
 
 def test_only_one_whole_array_is_a_readable_body(spark):
@@ -127,4 +140,5 @@ def test_only_one_whole_array_is_a_readable_body(spark):
     for broken in (None, "", "null", "{}", "[1", "[1,]", "['a']", "[NaN]", "[] x", "[1],[2]", "]["):
         lengths[broken] = None
     bodies = local_rows(spark, [(body,) for body in lengths], "body string")
-    assert dict(bodies.select("body", json.array_length(F.col("body"))).collect()) == lengths
+    found = bodies.select("body", F.array_size(json.string_marks(F.col("body"))))
+    assert dict(found.collect()) == lengths

@@ -4,15 +4,26 @@ import json
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from atlasmill import COUNTRIES, Store
 from atlasmill.operators.integrity import ConstraintError
-from atlasmill.plans import refresh, snapshots
+from atlasmill.plans import maintenance, refresh, snapshots
 from atlasmill.plans.archive import ARCHIVE, archive_records
+from atlasmill.plans.audit import star_changes
 from atlasmill.plans.responses import fetched_pages
-from atlasmill.sources.files import Folder
-from atlasmill.sources.scratch import scratch_path
-from tests.support import START, bag, contents, country, feed_of, star_of, table
+from atlasmill.queries.trial import trial_database
+from tests.support import (
+    START,
+    bag,
+    contents,
+    country,
+    feed_of,
+    physical_plan,
+    scratch_tables,
+    star_of,
+    table,
+)
 
 ARVIA = {"ccn3": "004", "name": {"common": "Arvia"}, "languages": {"arv": "Arvian"}}
 BOREAL = {"ccn3": "010", "name": {"common": "Boreal"}}
@@ -20,12 +31,16 @@ BOREAL = {"ccn3": "010", "name": {"common": "Boreal"}}
 
 @pytest.fixture
 def old_store(spark, store):
-    store.publish(star_of(spark, countries=[country(1, "Oldland")]))
+    store.publish(star_of(spark, countries=[country(1, "Oldland")]), star=COUNTRIES)
     return store
 
 
 def names(store):
-    return sorted(row.country_name for row in refresh.open_summary(store).collect())
+    return names_in(store.spark.table("countries_summary"))
+
+
+def names_in(view):
+    return sorted(row["Country Name"] for row in view.collect())
 
 
 def pages_of(spark, *answers):
@@ -72,10 +87,9 @@ def test_failed_refresh_keeps_the_live_version(spark, old_store, second_page, ou
 
 
 def test_a_refresh_leaves_no_intermediate_tables(spark, store):
-    scratch = Folder(spark, scratch_path(spark, "probe").rpartition("/")[0])
-    before = scratch.matches("*")
+    before = scratch_tables(spark)
     assert refresh.full_refresh(pages_of(spark, (1, 200, json.dumps([ARVIA]))), store).published
-    assert scratch.matches("*") == before and names(store) == ["Arvia"]
+    assert scratch_tables(spark) == before and names(store) == ["Arvia"]
 
 
 def test_refresh_from_files_takes_them_in_name_order(spark, store, tmp_path):
@@ -110,6 +124,63 @@ def test_a_run_stopped_between_table_writes_exposes_nothing(spark, old_store, mo
     assert [row.country_name for row in earlier_reader.collect()] == ["Oldland"]
 
 
+def test_both_views_follow_a_refresh_a_delete_a_restore_and_a_restart(spark, old_store):
+    database, reader = trial_database(spark), spark.newSession()
+
+    def assert_shown(*expected):
+        lasting = names_in(reader.table(f"{database}.countries_summary"))
+        assert lasting == names(old_store) == list(expected)
+
+    def new_writer():
+        return Store(spark, old_store.root)
+
+    refresh.refresh_latest(feed_of(spark, [ARVIA, BOREAL]), old_store, view_database=database)
+    assert_shown("Arvia", "Boreal")
+    refreshed = old_store.live().number
+    for code, left in ((4, ["Boreal"]), (10, [])):
+        request = table(spark, "delete_requests", [(1, START, code, None, None)])
+        maintenance.delete_requested(request, new_writer())
+        assert_shown(*left)
+    new_writer().restore(1)
+    assert_shown("Oldland")
+
+    with pytest.MonkeyPatch.context() as stopped_before_the_view:
+        stopped_before_the_view.setattr(Store, "_point_view", lambda *_: None)
+        new_writer().restore(refreshed)
+    assert not refresh.refresh_latest(feed_of(spark), new_writer()).published
+    assert_shown("Arvia", "Boreal")
+
+
+@pytest.mark.parametrize(
+    ("snapshot", "changes"), [([ARVIA], 4), ([ARVIA, {**BOREAL, "area": -1}], 0), ([], 0)]
+)
+def test_a_preview_foretells_the_refresh(spark, old_store, snapshot, changes):
+    feed, before = feed_of(spark, snapshot), refresh.live_star(old_store)
+    foretold, foreseen = refresh.preview_snapshot(feed, before)
+    assert old_store.live().number == 1 and foreseen.count() == changes
+    assert refresh.refresh_latest(feed, old_store) == foretold
+    assert bag(star_changes(before, refresh.live_star(old_store))) == bag(foreseen)
+
+
+def test_a_response_is_checked_once_split_once_and_parsed_once(spark, store, as_if_large):
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            plans.append(physical_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "text"):
+            patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+        assert refresh.full_refresh(pages_of(spark, (1, 200, json.dumps([ARVIA]))), store).published
+    passes = [(plan.count("from_json("), plan.count("FileScan json")) for plan in plans]
+    # The second reading of the check is only for a body with elements that are no objects.
+    assert [each for each in passes if any(each)] == [(2, 0), (1, 1)]
+
+
 def test_an_older_snapshot_does_not_stand_in_for_a_blocked_one(spark, old_store):
     feed = feed_of(spark, [ARVIA], [{**BOREAL, "area": 0}])
     assert "range_errors=1" in refresh.refresh_latest(feed, old_store).detail
