@@ -2,21 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from atlasmill.operators.frames import local_rows
-from atlasmill.operators.ordering import Order, SortedRows
+from atlasmill.operators.ordering import SortedRows
 
 # The dashboard's page size, and the filter value that keeps every row.
 PAGE_SIZE = 15
 ALL = "all"
 
-# Up to this depth each task keeps its best rows and one task merges them. Beyond, rows are sorted.
-TOP_K_DEPTH = 1_000
+# How many rows :func:`paginate` samples in each step, and may leave before the page in the end.
+SAMPLE_ROWS = 1_000
+
+
+@dataclass(frozen=True)
+class Sorting:
+    """A total order: by ``column``, if any, and then by all columns. Nulls always come last.
+
+    Text sorts by code point, or by ``collation`` with code points breaking its ties.
+    """
+
+    column: str | None = None
+    descending: bool = False
+    collation: str | None = None
+
+    def order(self, rows: DataFrame) -> list[Column]:
+        return [
+            value.desc_nulls_last() if descends else value.asc_nulls_last()
+            for value, descends in self._keys(rows, F.col)
+        ]
+
+    def compared_with(self, rows: DataFrame, pivot: Row) -> Column:
+        """-1, 0 or 1 for the rows that come before the pivot, equal it or come after it."""
+        of_pivot = self._keys(rows, lambda n: F.lit(pivot[n]).cast(rows.schema[n].dataType))
+        verdicts = []
+        for (own, descends), (other, _) in zip(self._keys(rows, F.col), of_pivot, strict=True):
+            is_before = other.isNull() | (own > other if descends else own < other)
+            verdicts.append(F.when(~own.eqNullSafe(other), F.when(is_before, -1).otherwise(1)))
+        return F.coalesce(*verdicts, F.lit(0))
+
+    def _keys(self, rows: DataFrame, value: Callable[[str], Column]) -> list[tuple[Column, bool]]:
+        texts = [each.name for each in rows.schema if isinstance(each.dataType, StringType)]
+        collated = texts if self.collation else []
+
+        def key(name: str) -> Column:
+            return F.collate(value(name), self.collation) if name in collated else value(name)
+
+        first = [] if self.column is None else [(key(self.column), self.descending)]
+        return first + [(each, False) for each in (*map(key, rows.columns), *map(value, collated))]
 
 
 def filter_facet(rows: DataFrame, column: str, value: str | None) -> DataFrame:
@@ -51,22 +89,8 @@ def sort_order(
     descending: bool = False,
     collation: str | None = None,
 ) -> list[Column]:
-    """A total order: by ``column``, if any, and then by all columns. Nulls always come last.
-
-    Text sorts by code point, or by ``collation`` with code points breaking its ties.
-    """
-    texts = [each.name for each in rows.schema if isinstance(each.dataType, StringType)]
-
-    def value(name: str) -> Column:
-        return F.collate(name, collation) if collation and name in texts else F.col(name)
-
-    order = [value(name).asc_nulls_last() for name in rows.columns]
-    if column is not None:
-        first = value(column)
-        order.insert(0, first.desc_nulls_last() if descending else first.asc_nulls_last())
-    if collation:
-        order += [F.asc_nulls_last(name) for name in texts]
-    return order
+    """The columns to order by for this :class:`Sorting`."""
+    return Sorting(column, descending, collation).order(rows)
 
 
 def sort_by_column(
@@ -77,23 +101,59 @@ def sort_by_column(
     return SortedRows(in_order).numbered("row_index").select("row_index", *rows.columns)
 
 
-def paginate(rows: DataFrame, order: Order, page: int, size: int = PAGE_SIZE) -> DataFrame:
-    """One page, counted from 0, with ``row_index``. A page that does not exist has no rows."""
-    start, end = page * size, max(0, (page + 1) * size)
-    if end <= TOP_K_DEPTH:
-        position = (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint")
-        numbered = rows.orderBy(*order).limit(end).withColumn("row_index", position)
-    else:
-        numbered = SortedRows(rows.orderBy(*order)).numbered("row_index")
-    on_page = numbered.where(F.col("row_index").between(start, end - 1))
+def paginate(rows: DataFrame, sorting: Sorting, page: int, size: int = PAGE_SIZE) -> DataFrame:
+    """One page, counted from 0, with ``row_index``. A page that does not exist has no rows.
+
+    At any depth this only scans, so ``rows`` should be stored; it neither sorts nor writes them.
+    The rows are narrowed down until few are left before the page, which a top-k then finds.
+    """
+    start, order = page * size, sorting.order(rows)
+    near, skipped = _narrowed(rows, sorting, start, size)
+    position = F.row_number().over(Window.orderBy(*order)).cast("bigint") + (skipped - 1)
+    leading = near.orderBy(*order).limit(max(0, start + size - skipped))
+    on_page = leading.withColumn("row_index", position).where(F.col("row_index") >= start)
     return on_page.select("row_index", *rows.columns)
 
 
-def lookup_row(rows: DataFrame, order: Order, position: int) -> DataFrame:
+def lookup_row(rows: DataFrame, sorting: Sorting, position: int) -> DataFrame:
     """The row at one position, from 0, or no row if there is none."""
-    return paginate(rows, order, position, size=1)
+    return paginate(rows, sorting, position, size=1)
 
 
 def visible_columns(rows: DataFrame, hidden: Sequence[str]) -> DataFrame:
     """All columns but the hidden ones, in their order."""
     return rows.drop(*hidden)
+
+
+def _narrowed(rows: DataFrame, sorting: Sorting, start: int, size: int) -> tuple[DataFrame, int]:
+    """Rows that hold the ``size`` places from ``start`` on, and how many come before them all.
+
+    Each step takes two pivots from a sample, on either side of where the page should be, and
+    counts exactly what lies outside them (Floyd and Rivest, 1975). About an eighth is left.
+    """
+    skipped, left = 0, None
+    while start - skipped > SAMPLE_ROWS:
+        left = rows.count() if left is None else left
+        if start - skipped >= left:
+            return rows.limit(0), start
+        drawn = rows.orderBy(F.xxhash64(*rows.columns)).limit(SAMPLE_ROWS)
+        sample = drawn.orderBy(*sorting.order(rows)).take(SAMPLE_ROWS)
+        guess, margin = (start - skipped) * len(sample) // left, len(sample) // 16
+        low, high = (
+            sorting.compared_with(rows, sample[min(max(place, 0), len(sample) - 1)])
+            for place in (guess - margin, guess + margin)
+        )
+        # The parts are: before the low pivot, equal to it, between, equal to the high, after it.
+        part = low + high
+        sizes = dict(rows.groupBy(part).count().collect())
+        kept, first, before = [], skipped, left
+        for number in sorted(sizes):
+            if first + sizes[number] <= start:
+                skipped += sizes[number]
+            elif first < start + size:
+                kept.append(number)
+            first += sizes[number]
+        rows, left = rows.where(part.isin(kept)), sum(map(sizes.get, kept))
+        if left == before:
+            break
+    return rows, skipped

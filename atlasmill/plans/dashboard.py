@@ -1,12 +1,13 @@
 """What the dashboard shows: a filtered, sorted page of the summary, and the flag of a chosen row.
 
-A single request is a top-k query. A log of requests is answered in one go: the summary is sorted
-once per order, which serves every filter. A filter together with an order is called a *listing*.
+The summary of a version is stored once. A single request then only scans its region, and a log of
+requests is answered in one go, by ranking just the ranges of values that it asks for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from atlasmill.model import COUNTRIES
 from atlasmill.operators.browse import (
     ALL,
     PAGE_SIZE,
+    Sorting,
     facet_options,
     filter_facet,
     lookup_row,
@@ -24,24 +26,23 @@ from atlasmill.operators.browse import (
     sort_order,
     visible_columns,
 )
-from atlasmill.operators.frames import union_all
+from atlasmill.operators.frames import Tables
 from atlasmill.operators.joins import join_skewed
+from atlasmill.operators.listings import LISTING, Listings
 from atlasmill.operators.mart import display_labels, summary_columns, summary_mart
 from atlasmill.operators.ordering import SortedRows
 from atlasmill.plans.refresh import live_star
-from atlasmill.session import side_by_side
-from atlasmill.sources.layout import read_cluster
-from atlasmill.sources.scratch import materialize
-from atlasmill.sources.store import Store
+from atlasmill.sources.layout import clustered, read_cluster
+from atlasmill.sources.scratch import materialize, scratch_scope
+from atlasmill.sources.store import ConcurrentCommitError, Store, TableFiles, Version
 
 ALL_REGIONS_LABEL = "All Regions"
 
 COLUMN_OF_LABEL = {label: column for column, label in display_labels(COUNTRIES).items()}
 HIDDEN = [column for column in summary_columns(COUNTRIES) if column not in COLUMN_OF_LABEL.values()]
 
-# An ``order`` is the number of a sortable column, from 1, and negative if it is to descend.
 _SORTABLE = list(COLUMN_OF_LABEL.values())
-_LISTING = ["scope", "order"]
+_STRETCH = [*LISTING, "first_row"]
 _PANEL = ["country_name", "capital", "region", "flag_url"]
 
 
@@ -59,24 +60,78 @@ class Request:
     def rows(self, summary: DataFrame) -> DataFrame:
         return filter_facet(summary, "region", self.region_filter)
 
-    def order(self, summary: DataFrame) -> list[Column]:
-        column = COLUMN_OF_LABEL.get(self.sort_column)
-        return sort_order(summary, column, self.sort_desc, self.collation)
+    @property
+    def sorting(self) -> Sorting:
+        return Sorting(COLUMN_OF_LABEL.get(self.sort_column), self.sort_desc, self.collation)
 
 
-def summary_for(store: Store, request: Request) -> DataFrame:
-    """The part of a store's live summary that a request needs. Other regions are not opened."""
-    live = store.live()
-    tables = live_star(store, version=live)
-    if request.region_filter != ALL:
-        files = live.tables[COUNTRIES.entity]
-        tables[COUNTRIES.entity] = read_cluster(store, files, COUNTRIES, request.region_filter)
-    return summary_mart(tables, COUNTRIES)
+class Dashboard:
+    """The summary of one state of the tables, which is put into ``kept`` unless it is there."""
+
+    def __init__(self, tables: Tables, kept: Store) -> None:
+        def by_region() -> DataFrame:
+            summary = summary_mart(tables, COUNTRIES).hint("rebalance", COUNTRIES.cluster_by)
+            return clustered(summary, COUNTRIES, shuffle=False)
+
+        self._kept = kept
+        self._summary = self._stored("summary", by_region)
+
+    @classmethod
+    def open(cls, target: Store, version: Version | None = None) -> Dashboard:
+        """The dashboard of a version, by default the live one. Only its first reader builds it."""
+        version = version or target.live()
+        return cls(live_star(target, version=version), target.derived_from(version))
+
+    def summary(self, region_filter: str | None = ALL) -> DataFrame:
+        """The stored rows that pass a filter. The files of other regions are not opened."""
+        if region_filter == ALL:
+            return self._kept.read(self._summary)
+        return read_cluster(self._kept, self._summary, COUNTRIES, region_filter)
+
+    def region_options(self) -> DataFrame:
+        return self._kept.read(self._stored("regions", lambda: region_options(self.summary())))
+
+    def browse(self, request: Request) -> DataFrame:
+        return browse(self.summary(request.region_filter), request)
+
+    def select_flag(self, request: Request) -> DataFrame:
+        return select_flag(self.summary(request.region_filter), request)
+
+    def log_answerer(self) -> Callable[[DataFrame], DataFrame]:
+        """Prepare for many logs of requests, and return the function that answers one.
+
+        Each distinct request gets the ``option_no`` of its filter, if that is on offer, the
+        ``matching_rows`` and their ``page_count``, and its ``page`` as an array.
+        """
+        listings, scope = _listings(self.summary()), _filter_scope(F.col("value"))
+        options = self.region_options().groupBy(scope).agg(F.min("option_no").alias("option_no"))
+        filters = materialize(options.join(listings.sizes(), "scope", "left"))
+
+        def answer(requests: DataFrame) -> DataFrame:
+            asked = materialize(_with_listing(requests, _first_row_of_page()))
+            sized = join_skewed(asked, filters, ["scope"], "left", spread_by=["request_id"])
+            page = F.transform(F.sort_array("rows"), lambda row: row.dropFields("row_index"))
+            return _with_pages(sized.fillna({"size": 0}), _pages(listings, asked), "left").select(
+                "request_id",
+                "option_no",
+                F.col("size").alias("matching_rows"),
+                F.expr(f"(size + {PAGE_SIZE - 1}) div {PAGE_SIZE}").alias("page_count"),
+                F.coalesce(page, F.array()).alias("page"),
+            )
+
+        return answer
+
+    def _stored(self, name: str, build: Callable[[], DataFrame]) -> TableFiles:
+        """If two readers build a table at the same time, both use that of the faster one."""
+        while name not in (live := self._kept.live()).tables:
+            with suppress(ConcurrentCommitError), scratch_scope(self._kept.spark):
+                self._kept.publish({name: build()}, live)
+        return live.tables[name]
 
 
 def browse(summary: DataFrame, request: Request) -> DataFrame:
     """The page that one request shows, with each row's ``row_index`` in the filtered order."""
-    page = paginate(request.rows(summary), request.order(summary), request.page_index)
+    page = paginate(request.rows(summary), request.sorting, request.page_index)
     return visible_columns(page, HIDDEN)
 
 
@@ -88,7 +143,7 @@ def select_flag(summary: DataFrame, request: Request) -> DataFrame:
     """
     position = next(iter(request.selected_rows), None)
     position = -1 if position is None else position
-    row = lookup_row(request.rows(summary), request.order(summary), position)
+    row = lookup_row(request.rows(summary), request.sorting, position)
     found = row.agg(F.first(F.struct(*_PANEL)).alias("row"))
     return found.select(*_panel(F.lit(bool(request.selected_rows))))
 
@@ -100,15 +155,8 @@ def region_options(countries: DataFrame) -> DataFrame:
 
 def answer_pages(summary: DataFrame, requests: DataFrame) -> DataFrame:
     """The page of every distinct request in a log, as :func:`browse` gives it."""
-    first_row = F.coalesce("page_index", F.lit(0)).cast("bigint") * PAGE_SIZE
-    asked = _with_listing(requests, first_row.alias("first_row")).where(F.col("first_row") >= 0)
-    shown = ["row_index", *visible_columns(summary, HIDDEN).columns]
-    pages = materialize(
-        _rows_from(summary, asked, PAGE_SIZE)
-        .groupBy(*_LISTING, "first_row")
-        .agg(F.collect_list(F.struct(*shown)).alias("rows"))
-    )
-    answered = join_skewed(asked, pages, [*_LISTING, "first_row"], spread_by=["request_id"])
+    asked = _with_listing(requests, _first_row_of_page())
+    answered = _with_pages(asked, _pages(_listings(summary), asked), "inner")
     return answered.select("request_id", F.inline("rows"))
 
 
@@ -119,9 +167,9 @@ def answer_flag_panels(summary: DataFrame, requests: DataFrame) -> DataFrame:
         F.get("selected_rows", 0).cast("bigint").alias("first_row"),
         (F.array_size("selected_rows") > 0).alias("has_selection"),
     )
-    place = [*_LISTING, "first_row"]
-    rows = materialize(_rows_from(summary, asked, 1).select(*place, F.struct(*_PANEL).alias("row")))
-    answered = join_skewed(asked, rows, place, "left", spread_by=["request_id"])
+    found = _listings(summary).rows_from(asked, 1)
+    rows = materialize(found.select(*_STRETCH, F.struct(*_PANEL).alias("row")))
+    answered = join_skewed(asked, rows, _STRETCH, "left", spread_by=["request_id"])
     return answered.select("request_id", *_panel(F.col("has_selection")))
 
 
@@ -175,53 +223,36 @@ def _region_scope(region: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), region), F.lit("none"))
 
 
+def _filter_scope(region_filter: Column) -> Column:
+    return F.when(region_filter == ALL, ALL).otherwise(_region_scope(region_filter)).alias("scope")
+
+
+def _first_row_of_page() -> Column:
+    return (F.coalesce("page_index", F.lit(0)).cast("bigint") * PAGE_SIZE).alias("first_row")
+
+
 def _with_listing(requests: DataFrame, *columns: Column) -> DataFrame:
     """The distinct requests, each with the listing that it asks for and these columns."""
-    region = F.col("region_filter")
     column_no = F.array_position(F.lit(list(COLUMN_OF_LABEL)), F.col("sort_column")).cast("int")
     order = F.when(F.col("sort_desc"), -column_no).otherwise(column_no)
     return requests.select(
         "request_id",
-        F.when(region == ALL, ALL).otherwise(_region_scope(region)).alias("scope"),
+        _filter_scope(F.col("region_filter")),
         # Ties are broken by the first column first, so no sort column is the same as that one.
         F.when(column_no > 0, order).otherwise(1).alias("order"),
         *columns,
     ).distinct()
 
 
-def _rows_from(summary: DataFrame, asked: DataFrame, count: int) -> DataFrame:
-    """For each distinct listing and ``first_row`` asked for, up to ``count`` rows from there on.
+def _listings(summary: DataFrame) -> Listings:
+    return Listings(summary, _SORTABLE, F.array(F.lit(ALL), _region_scope(F.col("region"))))
 
-    ``first_row`` must be a multiple of ``count``. The wide rows are sorted once, in the order that
-    breaks every tie. That position is the ``row_id`` by which the listings name them.
-    """
-    stretch = [*_LISTING, "first_row"]
-    ranked, stretches = side_by_side(
-        summary.sparkSession,
-        lambda: SortedRows(summary.orderBy(*sort_order(summary))),
-        lambda: materialize(asked.where("first_row >= 0").select(*stretch).distinct()),
-    )
-    # There are at most 18 orders: nine columns, in two directions.
-    orders = [row.order for row in stretches.select("order").distinct().collect()]
-    first_row = F.col("row_index") - F.col("row_index") % count
-    places = _places(ranked, orders or [1]).withColumn("first_row", first_row)
-    return places.join(stretches, stretch, "left_semi").join(ranked.numbered("row_id"), "row_id")
 
+def _pages(listings: Listings, asked: DataFrame) -> DataFrame:
+    """The ``rows`` of each distinct page that is asked for."""
+    rows = F.collect_list(F.struct("row_index", *_SORTABLE)).alias("rows")
+    return materialize(listings.rows_from(asked, PAGE_SIZE).groupBy(*_STRETCH).agg(rows))
 
-def _places(ranked: SortedRows, orders: Sequence[int]) -> DataFrame:
-    """The ``row_index`` of each ``row_id`` in these orders, among all rows and within its region.
 
-    Each order takes one range sort, in which only the region and the value travel with the row.
-    """
-    rows = ranked.numbered("row_id")
-
-    def in_order(order: int) -> DataFrame:
-        direction = F.desc_nulls_last if order < 0 else F.asc_nulls_last
-        ordered = rows.orderBy(direction(_SORTABLE[abs(order) - 1]), "row_id")
-        return ordered.select("row_id", "region", F.lit(order).alias("order"))
-
-    one_after_another = SortedRows(union_all(map(in_order, orders)), ["region", "order"])
-    entries = one_after_another.numbered_within("entry", "row_index")
-    among_all = {"scope": F.lit(ALL), "row_index": F.col("entry") % ranked.count}
-    scopes = [among_all, {"scope": _region_scope(F.col("region"))}]
-    return union_all(map(entries.withColumns, scopes)).select(*_LISTING, "row_index", "row_id")
+def _with_pages(asked: DataFrame, pages: DataFrame, how: str) -> DataFrame:
+    return join_skewed(asked, pages, _STRETCH, how, spread_by=["request_id"])

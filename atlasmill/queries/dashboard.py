@@ -9,9 +9,13 @@ from atlasmill.model import COUNTRIES
 from atlasmill.operators import browse as browsing
 from atlasmill.operators import mart
 from atlasmill.plans import dashboard
-from atlasmill.plans.dashboard import Request
+from atlasmill.plans.dashboard import Dashboard, Request
+from atlasmill.plans.maintenance import delete_requested
 from atlasmill.queries.summary import summary_mart
-from atlasmill.sources.tables import read_star, read_table
+from atlasmill.queries.trial import copied_store, empty_store
+from atlasmill.sources.tables import read_star, read_table, table_path
+from atlasmill.streaming.dashboard import ANSWERS, open_session, start_answers
+from atlasmill.streaming.intake import replay
 
 MOST_POPULOUS = Request(sort_column="Population", sort_desc=True, selected_rows=(0,))
 
@@ -28,6 +32,16 @@ def flag_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.answer_flag_panels(summary_mart(spark, data_dir), requests)
 
 
+def dashboard_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the requests as a stream, from a session that was opened before the deletes came."""
+    target, answers = copied_store(spark, data_dir, COUNTRIES.tables), empty_store(spark)
+    session = open_session(target, answers)
+    delete_requested(read_table(spark, data_dir, "delete_requests"), target)
+    requests = replay(spark, table_path(data_dir, "browse_requests"), "browse_requests")
+    start_answers(requests, session, answers).awaitTermination()
+    return ANSWERS.read(answers)
+
+
 def dashboard_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filters and orders that readers ask for, which is what the file layout should serve."""
     return dashboard.usage(read_table(spark, data_dir, "browse_requests"))
@@ -55,12 +69,12 @@ def summary_locale_order(spark: SparkSession, data_dir: str, collation: str = "e
 
 def browse(spark: SparkSession, data_dir: str, request: Request = MOST_POPULOUS) -> DataFrame:
     """The page that one request shows; by default the 15 most populous countries."""
-    return dashboard.browse(summary_mart(spark, data_dir), request)
+    return _dashboard(spark, data_dir).browse(request)
 
 
 def lookup_row(spark: SparkSession, data_dir: str, request: Request = MOST_POPULOUS) -> DataFrame:
     """The flag panel of one request; by default that of the most populous country."""
-    return dashboard.select_flag(summary_mart(spark, data_dir), request)
+    return _dashboard(spark, data_dir).select_flag(request)
 
 
 def filter_facet(spark: SparkSession, data_dir: str, region: str | None = None) -> DataFrame:
@@ -77,8 +91,7 @@ def sort_by_column(
 
 def paginate(spark: SparkSession, data_dir: str, page: int = 1) -> DataFrame:
     """One page, counted from 0, of the summary in its default order."""
-    summary = summary_mart(spark, data_dir)
-    return browsing.paginate(summary, browsing.sort_order(summary), page)
+    return browsing.paginate(_dashboard(spark, data_dir).summary(), browsing.Sorting(), page)
 
 
 def visible_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +119,8 @@ def format_captions(spark: SparkSession, data_dir: str) -> DataFrame:
     title, caption = dashboard.captions(F.struct("country_name", "capital", "region"))
     shown = [title.alias("title"), caption.alias("caption"), "flag_url"]
     return summary_mart(spark, data_dir).select(*shown)
+
+
+def _dashboard(spark: SparkSession, data_dir: str) -> Dashboard:
+    """For more than one request, publish the tables and use :meth:`Dashboard.open`."""
+    return Dashboard(read_star(spark, data_dir), empty_store(spark))

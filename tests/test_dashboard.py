@@ -1,18 +1,20 @@
 """Single requests against the answers to a whole log, and ordering by locale."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from atlasmill import COUNTRIES
-from atlasmill.operators import browse
+from atlasmill.operators import browse, listings
+from atlasmill.operators.browse import Sorting
+from atlasmill.operators.frames import local_rows
 from atlasmill.operators.mart import summary_mart
 from atlasmill.plans import dashboard
-from atlasmill.plans.dashboard import Request
-from atlasmill.plans.refresh import for_publication
+from atlasmill.plans.dashboard import Dashboard, Request
 from atlasmill.queries.dashboard import summary_locale_order
 from atlasmill.queries.summary import summary_view
 from atlasmill.sources.scratch import materialize
 from tests.awkward_tables import awkward_tables
-from tests.support import START, bag, country, physical_plan, star_of, table
+from tests.support import START, bag, country, physical_plan, scratch_tables, star_of, table
 
 STATES = [
     ("all", None, False, 0, []),
@@ -44,24 +46,52 @@ def test_a_single_request_gets_the_answer_it_gets_in_a_log(summary, logged, numb
         assert bag(answer(summary, Request(*STATES[number]))) == bag(expected)
 
 
-@pytest.mark.parametrize("region", ["North", None, "all"])
-def test_a_request_for_one_region_opens_no_other(spark, summary, store, region):
-    store.publish(for_publication(star_of(spark, **awkward_tables(seed=6)), COUNTRIES))
-    request = Request(region_filter=region)
-    needed = dashboard.summary_for(store, request)
-    assert bag(needed) == bag(request.rows(summary))
-    unread = set(store.table("countries").inputFiles()) - set(needed.inputFiles())
-    assert bool(unread) == (region != "all")
-
-
-def test_an_early_page_is_a_top_k_and_a_deep_one_a_distributed_sort(summary, monkeypatch):
-    request = Request(sort_column="Capital", page_index=1)
-    early = dashboard.browse(summary, request)
-    monkeypatch.setattr(browse, "TOP_K_DEPTH", 15)
-    deep = dashboard.browse(summary, request)
-    assert "TakeOrderedAndProject" in physical_plan(early)
-    assert "TakeOrderedAndProject" not in physical_plan(deep)
-    assert bag(early) == bag(deep) and early.count() == 15
+def test_requests_reuse_the_stored_summary_and_open_only_their_region(spark, summary, store):
+    store.publish(star_of(spark, **awkward_tables(seed=6)))
+    before, everything = scratch_tables(spark), Dashboard.open(store).summary().inputFiles()
+    reopened = Dashboard.open(store)
+    for region in ("North", None, "all"):
+        request, needed = Request(region, "Area", selected_rows=[1]), reopened.summary(region)
+        assert bag(needed) == bag(request.rows(summary))
+        assert set(needed.inputFiles()) <= set(everything)
+        assert (len(needed.inputFiles()) < len(everything)) == (region != "all")
+        assert bag(reopened.browse(request)) == bag(dashboard.browse(summary, request))
+    assert reopened.browse(Request(page_index=10**6)).isEmpty()
+    assert scratch_tables(spark) == before
+
+
+@pytest.mark.parametrize(
+    "sorting", [Sorting(), Sorting("amount", descending=True), Sorting("word", True, "de_CI")]
+)
+def test_pages_at_any_depth_equal_a_full_sort_but_sort_and_store_nothing(spark, sorting):
+    word = F.get(F.lit(["a", "A", "ä", "b"]), (F.col("id") % 5).cast("int"))
+    amount = F.when(F.col("id") % 3 > 0, F.hash("id") % 700)
+    rows = materialize(spark.range(20_000).select(word.alias("word"), amount.alias("amount")))
+    ordered = [(n, *row) for n, row in enumerate(rows.orderBy(*sorting.order(rows)).collect())]
+    before = scratch_tables(spark)
+    for page in (1, 150, 1_000, 1_333, 1_334):
+        found = browse.paginate(rows, sorting, page)
+        assert sorted(found.collect()) == ordered[15 * page :][:15]
+        assert "rangepartitioning" not in physical_plan(found)
+    assert scratch_tables(spark) == before
+
+
+def test_a_log_ranks_only_the_cells_that_hold_its_places(spark, monkeypatch):
+    value = F.when(F.col("id") % 3 == 0, 500).when(F.col("id") % 7 > 0, F.abs(F.hash("id")) % 1000)
+    rows = spark.range(10_000).withColumn("value", value)
+    listed, stored = listings.Listings(rows, ["value"], F.lit(["all"])), []
+    monkeypatch.setattr(listings, "materialize", lambda rows: stored.append(rows) or rows)
+    places = [("all", order, first) for order in (1, -1) for first in (0, 4_500, 9_990)]
+    asked = local_rows(spark, places, "scope string, order int, first_row int")
+    found = listed.rows_from(asked, 15)
+    expected = [
+        (order, n, row.id)
+        for order in (1, -1)
+        for n, row in enumerate(rows.orderBy(*Sorting("value", order < 0).order(rows)).collect())
+        if ("all", order, n - n % 15) in places
+    ]
+    assert bag(found.select("order", "row_index", "id")) == bag(expected)
+    assert all(each.count() <= 12 for each in stored)
 
 
 @pytest.mark.parametrize(
