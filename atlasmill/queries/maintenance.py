@@ -9,6 +9,7 @@ from atlasmill.model import COUNTRIES
 from atlasmill.operators.mart import summary_mart
 from atlasmill.plans import maintenance
 from atlasmill.plans.audit import stack_star
+from atlasmill.plans.deletions import replay_deletes
 from atlasmill.queries.trial import copied_store, empty_store
 from atlasmill.sources.tables import read_feed, read_star, read_table
 
@@ -22,6 +23,13 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_star(store.tables()).groupBy(*_KEY).agg(F.count("*").alias("row_count"))
 
 
+def deletes_between_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scheduled refreshes with the deletes between them, and audit every request."""
+    schedule = read_table(spark, data_dir, "snapshot_schedule")
+    requests = read_table(spark, data_dir, "delete_requests")
+    return replay_deletes(schedule, read_feed(spark, data_dir), requests, empty_store(spark))
+
+
 def summary_after_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary, apply the requested deletes to it, and return the rows that changed."""
     tables = read_star(spark, data_dir)

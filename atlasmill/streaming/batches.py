@@ -6,11 +6,12 @@ that applying a batch twice is the same as applying it once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
-from functools import partial
+import operator
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,11 +19,16 @@ from atlasmill.operators.dedup import dedup_first, greatest_first
 from atlasmill.operators.frames import estimated_bytes
 from atlasmill.session import side_by_side
 from atlasmill.sources.scratch import scratch_scope
-from atlasmill.sources.store import Store, TableFiles, Version
+from atlasmill.sources.store import PARTITION, Store, TableFiles, Version
+from atlasmill.spec import StarSpec
 
 # Once a table has more parts than this, its smaller parts are folded into one.
 MAX_PARTS = 16
 
+# Into how many partitions a job splits its keys by default. A batch reads only those that it
+# touches, so choose many more than a batch has keys. The number is fixed by a job's first run.
+BUCKETS = 16
+
 ApplyBatch = Callable[[DataFrame, Version], Mapping[str, TableFiles]]
 
 
@@ -31,23 +37,29 @@ class FoldedTable:
     """A table to which a batch only adds its own rows, so its cost does not grow with the table.
 
     ``fold`` reduces the added rows to the current ones when they are read. It must give the same
-    result however they were split, and whether or not some were folded before.
+    result however they were split, and whether or not some were folded before. With a ``label``,
+    the table is split into partitions by it.
     """
 
     name: str
     fold: Callable[[DataFrame], DataFrame]
+    label: Callable[[], Column] | None = None
+
+    def write(self, store: Store, rows: DataFrame) -> TableFiles:
+        return store.write(self.name, partitioned(rows, self.label()) if self.label else rows)
 
     def add(self, store: Store, base: Version, rows: DataFrame) -> TableFiles:
         """The table of ``base`` with these rows added, ready to be committed."""
-        return self.add_written(store, base, store.write(self.name, rows))
+        return self.add_written(store, base, self.write(store, rows))
 
     def add_written(self, store: Store, base: Version, part: TableFiles) -> TableFiles:
         """Like :meth:`add`, for rows that were written to the store already."""
         parts = base.tables[self.name] + part if self.name in base.tables else part
-        if len(parts.folders) <= MAX_PARTS:
+        if len(parts.parts()) <= MAX_PARTS:
             return parts
-        small, large = _split_by_size(store, parts)
-        return large + store.write(self.name, self.fold(store.read(small)))
+        small, large = _split_by_size(store, parts.parts().values())
+        folded = self.write(store, self.fold(store.read(reduce(operator.add, small))))
+        return reduce(operator.add, [*large, folded])
 
     def read(self, store: Store, version: Version | None = None) -> DataFrame:
         return self.fold(store.table(self.name, version))
@@ -62,6 +74,38 @@ def add_all(
     return dict(zip(names, side_by_side(store.spark, *jobs), strict=True))
 
 
+def bucket_of(count: int, *keys: Column | str) -> Column:
+    """A partition label such as ``3of16``. As text, a key hashes alike as int and as bigint."""
+    number = F.pmod(F.xxhash64(F.concat_ws(" ", *keys)), count)
+    return F.concat(number.cast("string"), F.lit(f"of{count}"))
+
+
+def is_bucketed(files: TableFiles, count: int) -> bool:
+    return files.has_labels_like(rf"\d+of{count}")
+
+
+def require_buckets(store: Store, table: str, count: int) -> None:
+    """Refuse to resume a job with another number of buckets, in which it would miss its keys."""
+    files = store.live().tables.get(table)
+    if files and not is_bucketed(files, count):
+        raise ValueError(f"{table} in {store.root} was not written in {count} buckets")
+
+
+def labels_of(rows: DataFrame, label: Column) -> list:
+    """The distinct values of a label, of which there must be few."""
+    return [row[0] for row in rows.select(label).distinct().collect()]
+
+
+def partitioned(rows: DataFrame, label: Column) -> DataFrame:
+    """Rows arranged for :meth:`Store.write` in few files per label. Large labels span tasks."""
+    return rows.withColumn(PARTITION, label).hint("rebalance", PARTITION)
+
+
+def outside_version(base: Version) -> int:
+    """The last version up to ``base`` that something other than the stream published."""
+    return base.notes.get("outside_version", base.number)
+
+
 def stamped(rows: DataFrame, base: Version) -> DataFrame:
     """Rows that are to replace earlier ones of their key in a table folded by :func:`latest`."""
     return rows.withColumn("written_in", F.lit(base.number + 1).cast("bigint"))
@@ -73,7 +117,11 @@ def latest(*keys: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def start(
-    stream: DataFrame, store: Store, apply_batch: ApplyBatch, interval: str | None = None
+    stream: DataFrame,
+    store: Store,
+    apply_batch: ApplyBatch,
+    interval: str | None = None,
+    star: StarSpec | None = None,
 ) -> StreamingQuery:
     """Start or resume a job that publishes the tables which ``apply_batch`` returns.
 
@@ -84,7 +132,8 @@ def start(
     def publish_batch(rows: DataFrame, batch_id: int) -> None:
         base = store.live()
         with scratch_scope(store.spark):
-            store.commit(base, apply_batch(rows, base), batch_id=batch_id)
+            notes = {"batch_id": batch_id, "outside_version": outside_version(base)}
+            store.commit(base, apply_batch(rows, base), star, **notes)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -96,13 +145,14 @@ def start(
     )
 
 
-def _split_by_size(store: Store, parts: TableFiles) -> tuple[TableFiles, TableFiles]:
+def _split_by_size(store: Store, parts: Iterable[TableFiles]) -> tuple[list, list]:
     """The parts to fold, and those to leave because each outweighs all smaller ones together.
 
     A row is thus only rewritten along with at least as much other data, not with every fold.
     """
-    size = {f: estimated_bytes(store.read(replace(parts, folders=[f]))) for f in parts.folders}
-    small, large = sorted(size, key=size.get), []
-    while len(small) > 2 and size[small[-1]] > sum(map(size.get, small[:-1])):
-        large.append(small.pop())
-    return replace(parts, folders=small), replace(parts, folders=large)
+    sized = [(estimated_bytes(store.read(part)), part) for part in parts]
+    sizes, ordered = zip(*sorted(sized, key=operator.itemgetter(0)), strict=True)
+    count = len(sizes)
+    while count > 2 and sizes[count - 1] > sum(sizes[: count - 1]):
+        count -= 1
+    return list(ordered[:count]), list(ordered[count:])

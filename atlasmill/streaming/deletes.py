@@ -2,95 +2,146 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from atlasmill.model import COUNTRIES
-from atlasmill.operators.cascade import cascade_delete
+from atlasmill.operators.cascade import cascade_delete, cascaded_rows
 from atlasmill.operators.frames import Tables, union_all
 from atlasmill.operators.joins import join_skewed
 from atlasmill.plans.audit import stack_star
-from atlasmill.plans.refresh import for_publication
-from atlasmill.sources.store import Store, TableFiles, Version
+from atlasmill.plans.deletions import audit_key, keys_of, named_keys, parent_keys
+from atlasmill.sources.scratch import materialize
+from atlasmill.sources.store import PARTITION, Store, TableFiles, Version
 from atlasmill.spec import StarSpec
 from atlasmill.streaming import batches
-from atlasmill.streaming.batches import FoldedTable
+from atlasmill.streaming.batches import BUCKETS, FoldedTable, bucket_of, labels_of
 
-# Every parent key with its rows and links as they were before the first delete.
-INVENTORY = "key_inventory"
+# Each key that a request named, whether or not it was there.
+REQUESTS = FoldedTable("handled_requests", lambda rows: rows)
 
-GRANTED = FoldedTable("granted_requests", lambda rows: rows.distinct())
+# Per parent key, the removed rows that named it. A link is counted under both of its keys.
+REMOVALS = FoldedTable("removed_rows", lambda rows: rows)
 
 
 def start_deletes(
-    requests: DataFrame, store: Store, spec: StarSpec = COUNTRIES, interval: str | None = None
+    requests: DataFrame,
+    store: Store,
+    spec: StarSpec = COUNTRIES,
+    interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Remove the requested parents and their links, one version per batch.
 
-    A batch rewrites only the tables from which it removes something.
+    Each request is applied once, to the tables that are live then, so refreshes may come between.
+    The first removal from a table splits it into ``buckets`` by the entity's key. From then on a
+    batch reads only the buckets of the entities it names, unless it removes a dimension row, and
+    rewrites only those from which something goes.
     """
-    live = store.live()
-    if INVENTORY not in live.tables:
-        store.publish({INVENTORY: _inventory(store.tables(live), spec)}, live)
+    batches.require_buckets(store, REQUESTS.name, buckets)
+    handled = replace(REQUESTS, label=lambda: bucket_of(buckets, "delete_id"))
 
     def apply_batch(rows: DataFrame, base: Version) -> dict[str, TableFiles]:
-        tables, key = store.tables(base), _audit_key(spec)
-        named = join_skewed(_named_keys(rows, spec), tables[INVENTORY], key, null_safe=True)
-        part = store.write(GRANTED.name, named.distinct())
-        granted = store.read(part)
-        hit = [row.table_name for row in granted.select("table_name").distinct().collect()]
-        removed = {parent: _keys_of(granted, spec, parent) for parent in hit}
-        reduced = for_publication(cascade_delete(tables, spec, removed), spec, shuffle=False)
-        return {**store.write_all(reduced), GRANTED.name: GRANTED.add_written(store, base, part)}
+        named = named_keys(rows, spec).distinct()
+        if handled.name in base.tables:
+            earlier = base.tables[handled.name].partitions(labels_of(rows, handled.label()))
+            named = named.join(store.read(earlier).select("delete_id"), "delete_id", "left_anti")
+        new = handled.write(store, named)
+        changed = _Deletion(store, base, spec, buckets).apply(store.read(new))
+        return {**changed, handled.name: handled.add_written(store, base, new)}
 
-    return batches.start(requests, store, apply_batch, interval)
+    return batches.start(requests, store, apply_batch, interval, spec)
 
 
 def delete_audit(store: Store, spec: StarSpec = COUNTRIES) -> DataFrame:
-    """Per removed key: its requests, the first of them, and the rows that went with it."""
-    return (
-        GRANTED.read(store)
-        .groupBy(*_audit_key(spec))
-        .agg(
-            F.count("*").alias("request_count"),
-            F.min_by("delete_id", F.struct("requested_at", "delete_id")).alias("first_delete_id"),
-            F.max("parent_rows").alias("parent_rows"),
-            F.max("link_rows").alias("link_rows"),
-        )
+    """Per removed key: its requests, the first of them, and the rows it had when it first went."""
+    key = audit_key(spec)
+    figures = ["parent_rows", "link_rows"]
+    removed = (
+        REMOVALS.read(store)
+        .groupBy(*key, "outside_version")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .where(F.col("parent_rows") > 0)
     )
-
-
-def _audit_key(spec: StarSpec) -> list[str]:
-    return ["table_name", spec.key.name, *(["code"] if spec.attributes else [])]
-
-
-def _inventory(tables: Tables, spec: StarSpec) -> DataFrame:
-    def mentions(parent: str) -> DataFrame:
-        (key,) = spec.primary_keys[parent]
-        names = [parent, *(each.table for each in spec.foreign_keys if each.parent == parent)]
-        rows = (tables[name].select(key, F.lit(name != parent).alias("is_link")) for name in names)
-        return union_all(rows).dropna()
-
+    turn = F.when(F.col("delete_id").isNotNull(), F.struct("requested_at", "delete_id"))
     return (
-        stack_star({parent: mentions(parent) for parent in spec.parents}, spec)
-        .groupBy(*_audit_key(spec))
+        union_all([REQUESTS.read(store), removed])
+        .groupBy(*key)
         .agg(
-            F.count_if(~F.col("is_link")).alias("parent_rows"),
-            F.count_if("is_link").alias("link_rows"),
+            F.count("delete_id").alias("request_count"),
+            F.min_by("delete_id", turn).alias("first_delete_id"),
+            *(F.min_by(name, "outside_version").alias(name) for name in figures),
         )
-        .where(F.col("parent_rows") > 0)
+        .dropna(subset="parent_rows")
     )
 
 
-def _named_keys(requests: DataFrame, spec: StarSpec) -> DataFrame:
-    """One row for each key that a request names."""
-    columns = ["delete_id", "requested_at"]
-    keys = spec.primary_keys
-    return stack_star({p: requests.select(*keys[p], *columns).dropna() for p in spec.parents}, spec)
-
-
-def _keys_of(granted: DataFrame, spec: StarSpec, parent: str) -> DataFrame:
-    (key,) = spec.primary_keys[parent]
-    column = F.col(key if parent == spec.entity else "code").alias(key)
-    return granted.where(F.col("table_name") == parent).select(column)
+class _Deletion:
+    """One batch of named keys against one version."""
+
+    def __init__(self, store: Store, base: Version, spec: StarSpec, buckets: int) -> None:
+        self._store, self._base, self._spec = store, base, spec
+        self._bucket = bucket_of(buckets, spec.key.name)
+        self._large = [name for name in spec.tables if spec.key.name in spec.columns(name)]
+        self._split = [n for n in self._large if batches.is_bucketed(base.tables[n], buckets)]
+
+    def apply(self, named: DataFrame) -> dict[str, TableFiles]:
+        """The tables that change, ready to be committed."""
+        spec, key = self._spec, audit_key(self._spec)
+        nearby = self._within(labels_of(keys_of(named, spec, spec.entity), self._bucket))
+        held = parent_keys(nearby, spec).distinct()
+        found = materialize(join_skewed(held, named.select(key), key, "left_semi", null_safe=True))
+        removed = {p: keys_of(found, spec, p) for p in labels_of(found, F.col("table_name"))}
+        for each in spec.attributes:
+            if each.table in removed:
+                nearby[spec.link_table(each)] = self._store.table(spec.link_table(each), self._base)
+
+        keys = {name: rows.select(spec.primary_keys[name]) for name, rows in nearby.items()}
+        lost = materialize(stack_star(cascaded_rows(keys, spec, removed), spec))
+        buckets = dict(lost.groupBy("table_name").agg(F.collect_set(self._bucket)).collect())
+        removals = REMOVALS.add(self._store, self._base, self._counts(lost))
+        return {**self._rewrite(buckets, removed), REMOVALS.name: removals}
+
+    def _read(self, name: str, labels: list[str]) -> DataFrame:
+        files = self._base.tables[name]
+        return self._store.read(files.partitions(labels) if name in self._split else files)
+
+    def _within(self, labels: list[str]) -> dict[str, DataFrame]:
+        return {name: self._read(name, labels) for name in self._spec.tables}
+
+    def _rewrite(self, buckets: dict[str, list[str]], removed: Tables) -> dict[str, TableFiles]:
+        affected = {name: self._read(name, buckets.get(name, [])) for name in self._spec.tables}
+        reduced = cascade_delete(affected, self._spec, removed)
+        written = self._store.write_all({n: self._laid_out(n, reduced[n]) for n in buckets})
+        for name in written.keys() & self._split:
+            written[name] += self._base.tables[name].without_partitions(buckets[name])
+        return written
+
+    def _laid_out(self, name: str, rows: DataFrame) -> DataFrame:
+        """Within a bucket, entities keep the order that lets a filter skip most of a file."""
+        if name not in self._large:
+            return rows
+        order = [c for c in (self._spec.cluster_by, self._spec.order_by) if c in rows.columns]
+        return batches.partitioned(rows, self._bucket).sortWithinPartitions(PARTITION, *order)
+
+    def _counts(self, lost: DataFrame) -> DataFrame:
+        spec = self._spec
+
+        def mentions(parent: str) -> DataFrame:
+            tables = [parent, *(each.table for each in spec.foreign_keys if each.parent == parent)]
+            is_link = (F.col("table_name") != parent).alias("is_link")
+            own = lost.where(F.col("table_name").isin(tables))
+            return own.select(spec.key.name if parent == spec.entity else "code", is_link)
+
+        return (
+            stack_star({parent: mentions(parent) for parent in spec.parents}, spec)
+            .groupBy(*audit_key(spec))
+            .agg(
+                F.count_if(~F.col("is_link")).alias("parent_rows"),
+                F.count_if("is_link").alias("link_rows"),
+                F.lit(batches.outside_version(self._base)).cast("bigint").alias("outside_version"),
+            )
+        )

@@ -6,13 +6,15 @@ Each job remembers the first record of every raw key, good or bad. A late record
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from atlasmill.model import COUNTRIES
 from atlasmill.operators.dedup import dedup_first, newest_first
-from atlasmill.operators.frames import union_all
 from atlasmill.operators.joins import join_skewed
 from atlasmill.operators.parsing import DUPLICATE, is_loadable, parse_records
 from atlasmill.operators.records import (
@@ -24,11 +26,12 @@ from atlasmill.operators.records import (
     quarantine_records,
     value_columns,
 )
-from atlasmill.sources.scratch import materialize, measured
+from atlasmill.session import side_by_side
+from atlasmill.sources.scratch import materialize
 from atlasmill.sources.store import Store, TableFiles, Version
 from atlasmill.spec import StarSpec
 from atlasmill.streaming import batches
-from atlasmill.streaming.batches import FoldedTable, latest, stamped
+from atlasmill.streaming.batches import BUCKETS, FoldedTable, bucket_of, latest, stamped
 
 FIRSTS = FoldedTable("first_records", lambda rows: dedup_first(rows, RAW_KEY))
 
@@ -37,7 +40,10 @@ REJECTS = FoldedTable(
     "rejects", lambda rows: dedup_first(rows, ["ord"], F.col("status") != DUPLICATE)
 )
 
-QUALITY = FoldedTable("quality", latest("snapshot_id"))
+QUALITY = FoldedTable("quality", latest("snapshot_id", "bucket"))
+
+# Records arrive roughly in source order, so their verdicts are bucketed by stretches of ``ord``.
+ORDS_PER_STRETCH = 65_536
 
 
 def start_refresh(
@@ -69,20 +75,28 @@ def current_snapshot(store: Store, spec: StarSpec = COUNTRIES) -> DataFrame:
 
 
 def start_upsert(
-    feed: DataFrame, store: Store, spec: StarSpec = COUNTRIES, interval: str | None = None
+    feed: DataFrame,
+    store: Store,
+    spec: StarSpec = COUNTRIES,
+    interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep the last known state of every entity, for :func:`last_known_states`.
 
-    Each batch works out again only the entities that it mentions. That can take a state back to an
-    older snapshot, or remove it, if a late bad record displaces the one it came from.
+    Each batch works out again only the entities that it mentions, from the ``buckets`` of their
+    keys. That can take a state back to an older snapshot, or remove it, if a late bad record
+    displaces the one it came from.
     """
+    batches.require_buckets(store, FIRSTS.name, buckets)
     key, states = spec.key.name, _states_table(spec)
+    by_key = replace(FIRSTS, label=lambda: bucket_of(buckets, key))
 
     def apply_batch(rows: DataFrame, base: Version) -> dict[str, TableFiles]:
         parsed = parse_records(rows, spec).withColumn(key, _contested_key(key)).dropna(subset=key)
-        arrived = store.write(FIRSTS.name, first_records(parsed, spec.columns(spec.entity)))
-        firsts = FIRSTS.add_written(store, base, arrived)
-        touched = store.read(firsts).join(store.read(arrived), key, "left_semi").repartition(key)
+        arrived = by_key.write(store, first_records(parsed, spec.columns(spec.entity)))
+        firsts = by_key.add_written(store, base, arrived)
+        nearby = store.read(firsts.partitions(arrived.labels))
+        touched = nearby.join(store.read(arrived), key, "left_semi").repartition(key)
         changed = stamped(_states(FIRSTS.fold(touched), spec), base)
         return {FIRSTS.name: firsts, states.name: states.add(store, base, changed)}
 
@@ -95,36 +109,57 @@ def last_known_states(store: Store, spec: StarSpec = COUNTRIES) -> DataFrame:
 
 
 def start_quarantine(
-    feed: DataFrame, store: Store, spec: StarSpec = COUNTRIES, interval: str | None = None
+    feed: DataFrame,
+    store: Store,
+    spec: StarSpec = COUNTRIES,
+    interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Keep :data:`REJECTS` and the counts for :func:`snapshot_quality`."""
-    name = spec.fields[0].name
+    """Keep :data:`REJECTS` and the counts for :func:`snapshot_quality`.
+
+    A batch looks for rivals only in the ``buckets`` of its raw keys, and counts again only the
+    buckets in which it gave or changed a verdict.
+    """
+    batches.require_buckets(store, FIRSTS.name, buckets)
+    name, stretch = spec.fields[0].name, F.expr(f"ord div {ORDS_PER_STRETCH}")
+    firsts = replace(FIRSTS, label=lambda: bucket_of(buckets, *RAW_KEY))
+    verdicts = FoldedTable("verdicts", REJECTS.fold, lambda: bucket_of(buckets, stretch))
 
     def apply_batch(rows: DataFrame, base: Version) -> dict[str, TableFiles]:
         arrived = materialize(parse_records(rows, spec).select(*VERDICT, name, "record"))
-        touched = [row.snapshot_id for row in arrived.select("snapshot_id").distinct().collect()]
-
-        def of_touched_snapshots(files: TableFiles) -> DataFrame:
-            return store.read(files).where(F.col("snapshot_id").isin(touched))
-
+        is_touched = F.col("snapshot_id").isin(batches.labels_of(arrived, F.col("snapshot_id")))
         contenders = arrived
-        if FIRSTS.name in base.tables:
-            held = of_touched_snapshots(base.tables[FIRSTS.name])
+        if firsts.name in base.tables:
+            nearby = base.tables[firsts.name].partitions(batches.labels_of(arrived, firsts.label()))
+            held = store.read(nearby).where(is_touched)
             rivals = join_skewed(held, arrived.select(*RAW_KEY), RAW_KEY, "left_semi")
-            contenders = arrived.unionByName(measured(rivals))
+            contenders = arrived.unionByName(materialize(rivals))
         judged = classify(contenders)
         leading = judged.dropna(subset="raw_key").where(F.col("status") != DUPLICATE).drop("status")
         refused = quarantine_records(judged, spec)
-        written = batches.add_all(store, base, {FIRSTS: leading, REJECTS: refused})
-        counts = _quality(*map(of_touched_snapshots, written.values()))
-        return {**written, QUALITY.name: QUALITY.add(store, base, stamped(counts, base))}
+
+        def recount() -> dict[str, TableFiles]:
+            given = verdicts.write(store, judged.select("ord", "snapshot_id", "status"))
+            files = verdicts.add_written(store, base, given)
+            current = verdicts.fold(store.read(files.partitions(given.labels)).where(is_touched))
+            counts = stamped(_quality(current.withColumn("bucket", verdicts.label())), base)
+            return {verdicts.name: files, QUALITY.name: QUALITY.add(store, base, counts)}
+
+        keep = partial(batches.add_all, store, base, {firsts: leading, REJECTS: refused})
+        kept, counted = side_by_side(store.spark, keep, recount)
+        return kept | counted
 
     return batches.start(feed, store, apply_batch, interval)
 
 
 def snapshot_quality(store: Store) -> DataFrame:
     """Per snapshot and status: the number of records, the first of them, and their share."""
-    counts = QUALITY.read(store).select("snapshot_id", F.inline("statuses"))
+    counts = (
+        QUALITY.read(store)
+        .select("snapshot_id", F.inline("statuses"))
+        .groupBy("snapshot_id", "status")
+        .agg(F.sum("record_count").alias("record_count"), F.min("first_ord").alias("first_ord"))
+    )
     total = F.sum("record_count").over(Window.partitionBy("snapshot_id"))
     return counts.withColumn("share", F.col("record_count") / total)
 
@@ -162,15 +197,11 @@ def _states(firsts: DataFrame, spec: StarSpec) -> DataFrame:
     )
 
 
-def _quality(firsts: DataFrame, rejects: DataFrame) -> DataFrame:
-    """The status counts of the stored records, as one row per snapshot."""
-    verdict = ["ord", "snapshot_id", "status"]
-    taken = firsts.withColumnRenamed("status_alone", "status")
-    verdicts = union_all(rows.select(*verdict) for rows in (taken, rejects))
+def _quality(verdicts: DataFrame) -> DataFrame:
+    """The status counts as one row per snapshot and bucket, which replaces the earlier one."""
     return (
-        REJECTS.fold(verdicts)
-        .groupBy("snapshot_id", "status")
+        verdicts.groupBy("snapshot_id", "bucket", "status")
         .agg(F.count("*").alias("record_count"), F.min("ord").alias("first_ord"))
-        .groupBy("snapshot_id")
+        .groupBy("snapshot_id", "bucket")
         .agg(F.collect_list(F.struct("status", "record_count", "first_ord")).alias("statuses"))
     )

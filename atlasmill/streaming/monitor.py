@@ -2,67 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from atlasmill.operators.joins import join_skewed
 from atlasmill.plans.schedule import REFRESH_INTERVAL_SECONDS, seconds_between
+from atlasmill.sources.scratch import materialize
 from atlasmill.sources.store import Store, TableFiles, Version
 from atlasmill.streaming import batches
-from atlasmill.streaming.batches import FoldedTable, latest, stamped
+from atlasmill.streaming.batches import FoldedTable
 
-# The records of an hour are remembered in sets, each for a stretch of this many ``ord`` values.
-ORDS_PER_BLOCK = 1_024
+_HOUR_SECONDS = 60 * 60
+_FIGURES = ("record_count", "record_bytes", "overdue_count")
 
-BLOCKS = FoldedTable("landing_blocks", latest("hour_start", "snapshot_id", "block"))
+
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hour", "snapshot_id").agg(*(F.sum(name).alias(name) for name in _FIGURES))
+
+
+# Hours are counted from 1970. The records seen in them lie in one partition per UTC day.
+SEEN = FoldedTable("landed_records", lambda rows: rows, lambda: F.floor(F.col("hour") / 24))
+TOTALS = FoldedTable("landing_totals", _totals)
 
 
 def start_monitor(
-    feed: DataFrame,
-    schedule: DataFrame,
-    store: Store,
-    interval: str | None = None,
-    max_delay: str | None = None,
+    feed: DataFrame, schedule: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Count the records of each UTC hour and snapshot, for :func:`landing_hours`.
 
-    Redeliveries are dropped by gathering records into sets. Unlike ``dropDuplicates``, that starts
-    before the shuffle, so neither a flood of copies nor a busy hour ends up in one task.
-
-    By default no row is ever too late, so Spark's state keeps every ``ord``, though never a text.
-    A source that promises a ``max_delay``, such as ``"7 days"``, lets older state be dropped.
+    No row is ever too late, and Spark holds no state. A redelivered record has the time of the
+    first delivery, so a batch looks for it only among the stored records of the hours it touches.
     """
-    if max_delay is not None:
-        feed = feed.withWatermark("landed_at", max_delay)
-    size = F.coalesce(F.octet_length("record"), F.lit(0)).alias("bytes")
-    block = F.expr(f"ord div {ORDS_PER_BLOCK}").alias("block")
-    blocks = feed.groupBy(F.window("landed_at", "1 hour"), "snapshot_id", block).agg(
-        F.collect_set(F.struct("ord", "landed_at", size)).alias("records")
-    )
-
-    def apply_batch(changed: DataFrame, base: Version) -> dict[str, TableFiles]:
-        totals = _block_totals(changed.join(schedule, "snapshot_id", "left"))
-        return {BLOCKS.name: BLOCKS.add(store, base, stamped(totals, base))}
-
-    return batches.start(blocks, store, apply_batch, interval)
+    hour = F.floor(F.unix_seconds("landed_at") / _HOUR_SECONDS).alias("hour")
+    size = F.coalesce(F.octet_length("record"), F.lit(0)).alias("record_bytes")
+    is_overdue = seconds_between("scheduled_at", "landed_at") >= REFRESH_INTERVAL_SECONDS
+    counts = {"record_count": F.lit(1), "overdue_count": F.when(is_overdue, 1).otherwise(0)}
+
+    def apply_batch(rows: DataFrame, base: Version) -> dict[str, TableFiles]:
+        new = materialize(rows.distinct())
+        if SEEN.name in base.tables:
+            hours = batches.labels_of(new, F.col("hour"))
+            days = base.tables[SEEN.name].partitions(each // 24 for each in hours)
+            seen = store.read(days).where(F.col("hour").isin(hours))
+            new = materialize(new.join(seen, "ord", "left_anti"))
+        scheduled = join_skewed(new, schedule, ["snapshot_id"], "left", spread_by=["ord"])
+        added = {SEEN: new.select("hour", "ord"), TOTALS: _totals(scheduled.withColumns(counts))}
+        return batches.add_all(store, base, added)
+
+    records = feed.select("ord", "snapshot_id", "landed_at", hour, size)
+    return batches.start(records, store, apply_batch, interval)
 
 
 def landing_hours(store: Store) -> DataFrame:
     """Records, bytes and overdue records per hour and snapshot."""
-    totals = (F.sum(name).alias(name) for name in ("record_count", "record_bytes", "overdue_count"))
-    return BLOCKS.read(store).groupBy("hour_start", "snapshot_id").agg(*totals)
-
-
-def _block_totals(blocks: DataFrame) -> DataFrame:
-    def is_overdue(record: Column) -> Column:
-        return seconds_between("scheduled_at", record["landed_at"]) >= REFRESH_INTERVAL_SECONDS
-
-    total_bytes = F.aggregate("records.bytes", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    return blocks.select(
-        F.col("window.start").alias("hour_start"),
-        "snapshot_id",
-        "block",
-        F.size("records").alias("record_count"),
-        total_bytes.alias("record_bytes"),
-        F.size(F.filter("records", is_overdue)).alias("overdue_count"),
-    )
+    start = F.timestamp_seconds(F.col("hour") * _HOUR_SECONDS).alias("hour_start")
+    return TOTALS.read(store).select(start, "snapshot_id", *_FIGURES)

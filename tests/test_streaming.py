@@ -6,11 +6,22 @@ from pyspark.errors import StreamingQueryException
 from atlasmill import COUNTRIES, Store
 from atlasmill.plans import maintenance
 from atlasmill.plans.feed_quality import record_status
-from atlasmill.plans.refresh import live_star
+from atlasmill.plans.refresh import live_star, refresh_latest
 from atlasmill.sources.tables import table_path
-from atlasmill.streaming import batches, deletes, feed, intake, monitor, responses
+from atlasmill.streaming import batches, dashboard, deletes, feed, intake, monitor, responses
 from tests.awkward_tables import awkward_tables
-from tests.support import START, bag, contents, feed_row, hours, table, write_table
+from tests.support import (
+    START,
+    bag,
+    contents,
+    country,
+    feed_of,
+    feed_row,
+    hours,
+    star_of,
+    table,
+    write_table,
+)
 
 
 class Inbox:
@@ -44,6 +55,26 @@ def run_with_stops(start):
     start().awaitTermination()
 
 
+def folders_touched(store, start):
+    """Run a job. Per table, how many of its earlier folders there are, were read, and were left."""
+    before, opened, read = store.live(), set(), Store.read
+
+    def recording(self, files):
+        opened.update(files.folders)
+        return read(self, files)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "read", recording)
+        patch.setattr(Store, "_point_view", lambda *_: None)
+        start().awaitTermination()
+    after = store.live().tables
+    return {
+        name: (len(folders), len(folders & opened), len(folders & set(after[name].folders)))
+        for name, files in before.tables.items()
+        for folders in [set(files.folders)]
+    }
+
+
 def record(key, name):
     return {"ccn3": key, "name": None if name is None else {"common": name}}
 
@@ -93,7 +124,7 @@ def test_stops_and_compaction_change_nothing(spark, store, tmp_path, monkeypatch
     everything = intake.read_stream(spark, str(tmp_path / "inbox"), "country_feed")
     start(everything, at_once).awaitTermination()
     assert bag(read(store)) == bag(read(at_once))
-    assert len(store.live().tables[feed.FIRSTS.name].folders) == 1
+    assert len(store.live().tables[feed.FIRSTS.name].parts()) == 1
 
 
 def test_compaction_leaves_a_large_part_alone(spark, store, monkeypatch):
@@ -136,18 +167,85 @@ def test_a_page_keeps_its_latest_readable_answer(spark, store, tmp_path):
     assert bag(failures) == bag([(8, "http_error")])
 
 
-@pytest.mark.parametrize(("max_delay", "early_records"), [(None, 2), ("1 day", 1)])
-def test_monitor_counts_each_record_once(spark, store, tmp_path, max_delay, early_records):
+def test_monitor_counts_each_record_once_however_late(spark, store, tmp_path):
     schedule = table(spark, "snapshot_schedule", [(1, START)])
     inbox = Inbox(spark, tmp_path, "country_feed")
     early, overdue = feed_row(1, "é"), feed_row(2, None, 1, hours(1000))
     stream = inbox.deliver([early, early, overdue])
-    monitor.start_monitor(stream, schedule, store, max_delay=max_delay).awaitTermination()
+    monitor.start_monitor(stream, schedule, store).awaitTermination()
+    inbox.deliver([early])
+    touched = folders_touched(store, lambda: monitor.start_monitor(stream, schedule, store))
+    assert touched == {monitor.SEEN.name: (2, 1, 2), monitor.TOTALS.name: (1, 0, 1)}
     inbox.deliver([early, overdue, feed_row(3, "é", 1, hours(0.5))])
-    run_with_stops(lambda: monitor.start_monitor(stream, schedule, store, max_delay=max_delay))
-    assert bag(monitor.landing_hours(store)) == bag(
-        [(START, 1, early_records, 2 * early_records, 0), (hours(1000), 1, 1, 0, 1)]
+    run_with_stops(lambda: monitor.start_monitor(stream, schedule, store))
+    expected = [(START, 1, 2, 4, 0), (hours(1000), 1, 1, 0, 1)]
+    assert bag(monitor.landing_hours(store)) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    ("start", "consulted"),
+    [
+        (feed.start_upsert, {"first_records"}),
+        (feed.start_quarantine, {"first_records", "verdicts"}),
+    ],
+)
+def test_one_record_reads_one_bucket_and_rewrites_none(spark, store, tmp_path, start, consulted):
+    inbox = Inbox(spark, tmp_path, "country_feed")
+    history = [feed_row(n * feed.ORDS_PER_STRETCH + 1, record(n, "Old")) for n in range(1, 100)]
+    start(inbox.deliver(history), store, buckets=4).awaitTermination()
+    stream = inbox.deliver([feed_row(feed.ORDS_PER_STRETCH, record(1, "Earlier"))])
+    touched = folders_touched(store, lambda: start(stream, store, buckets=4))
+    assert {name: n for name, n in touched.items() if n[1]} == dict.fromkeys(consulted, (4, 1, 4))
+    with pytest.raises(ValueError, match="not written in 8 buckets"):
+        start(stream, store, buckets=8)
+
+
+def test_one_delete_touches_one_bucket_and_a_repeated_one_rewrites_nothing(spark, store, tmp_path):
+    links = [(code, "en") for code in range(100)]
+    countries = [country(code) for code in range(100)]
+    store.publish(star_of(spark, countries=countries, countries_languages=links))
+    inbox = Inbox(spark, tmp_path, "delete_requests")
+
+    def touched_by(delete_id, code):
+        stream = inbox.deliver([(delete_id, START, code, None, None)])
+        found = folders_touched(store, lambda: deletes.start_deletes(stream, store, buckets=4))
+        assert all(found[name][0] == found[name][2] for name in COUNTRIES.tables[1:4])
+        return found["countries"], found["countries_languages"]
+
+    touched_by(1, 10)
+    assert touched_by(2, 20) == ((4, 1, 3), (4, 1, 3))
+    assert touched_by(3, 20) == ((4, 1, 4), (4, 1, 4))
+    assert store.table("countries").count() == store.table("countries_languages").count() == 98
+
+
+def test_deletes_apply_to_the_tables_that_a_refresh_brought(spark, store, tmp_path):
+    store.publish(star_of(spark, countries=[country(1), country(2)]))
+    inbox, first = Inbox(spark, tmp_path, "delete_requests"), (1, START, 1, None, None)
+    deletes.start_deletes(inbox.deliver([first]), store).awaitTermination()
+    records = [{**record(code, f"No {code}"), "languages": {"en": "English"}} for code in (1, 3)]
+    assert refresh_latest(feed_of(spark, records), store).published
+    stream = inbox.deliver([first, (2, START, 3, None, None)])
+    deletes.start_deletes(stream, store).awaitTermination()
+    assert spark.table("countries_summary").select("Country Name").collect() == [("No 1",)]
+    assert bag(deletes.delete_audit(store)) == bag(
+        [("countries", 1, None, 1, 1, 1, 0), ("countries", 3, None, 1, 2, 1, 1)]
+    )
+
+
+def test_a_session_resumes_on_its_own_version_and_a_new_one_sees_the_live(spark, store, tmp_path):
+    store.publish(star_of(spark, countries=[country(1, "Old", region="North")]))
+    answers, inbox = Store(spark, str(tmp_path / "a")), Inbox(spark, tmp_path, "browse_requests")
+    dashboard.open_session(store, answers)
+    store.publish(star_of(spark, countries=[country(2, "New", region="South")]))
+    asked = [(n, START, region, None, None, None, None) for n, region in enumerate(["North", "?"])]
+    stream = inbox.deliver(asked * 2)
+    run_with_stops(
+        lambda: dashboard.start_answers(stream, dashboard.open_session(store, answers), answers)
     )
+    old = ("Old", None, "N/A", "North", None, None, None, "N/A", "N/A")
+    assert bag(dashboard.ANSWERS.read(answers)) == bag([(0, 1, 1, 1, [old]), (1, None, 0, 0, [])])
+    fresh = dashboard.open_session(store, Store(spark, str(tmp_path / "b")))
+    assert bag(fresh.region_options()) == bag([(0, "All Regions", "all"), (1, "South", "South")])
 
 
 def test_streamed_deletes_leave_the_tables_of_a_batch_delete(spark, store, tmp_path):
