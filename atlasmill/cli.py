@@ -21,11 +21,12 @@ from atlasmill.plans.responses import fetched_pages
 from atlasmill.queries import all_queries
 from atlasmill.session import get_session
 from atlasmill.sources.jdbc import Database
+from atlasmill.sources.scratch import scratch_scope
 from atlasmill.sources.store import NotPublishedError, Store
 from atlasmill.sources.tables import read_as
-from atlasmill.sources.views import with_summary
 from atlasmill.spec import StarSpec
 from atlasmill.streaming import deletes, feed, monitor, responses
+from atlasmill.streaming.dashboard import ANSWERS, open_session, start_answers
 from atlasmill.streaming.intake import read_stream
 
 _MERGES = {
@@ -59,6 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Replace the target's tables with one snapshot, if it passes every check."""
     store = Store(spark, options.target)
+    store.register_view(options.spec, options.view_database)
 
     def attempt(try_no: int) -> refresh.RefreshResult:
         if options.format == "json":
@@ -66,8 +68,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
         if options.format == "feed":
             records = read_as(spark, options.source, "country_feed")
             return refresh.refresh_latest(records, store, options.spec)
-        pages = fetched_pages(read_as(spark, options.source, "fetch_responses"))
-        return refresh.full_refresh(pages, store, options.spec)
+        with scratch_scope(spark):
+            pages = fetched_pages(read_as(spark, options.source, "fetch_responses"))
+            return refresh.full_refresh(pages, store, options.spec)
 
     for try_no, result in refresh.refresh_with_retry(attempt, options.retries, options.retry_wait):
         print(f"try {try_no}: {result.outcome}")
@@ -130,6 +133,21 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
     Store(spark, options.target).restore(options.version)
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the target's folders that its newest versions do not need. Nothing is removed."""
+    store = Store(spark, options.target)
+    for each in (store, refresh.rejects_store(store)):
+        for folder in each.unused_folders(options.keep):
+            print(folder)
+
+
+def _regions(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the choices that browse has for --region, as JSON text; null is --no-region."""
+    choices = dashboard.Dashboard.open(Store(spark, options.target)).region_options()
+    for row in choices.orderBy("option_no").toLocalIterator():
+        print(json.dumps(row.value, ensure_ascii=False))
+
+
 def _browse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show one page of the country summary, and the flag panel of a selected row."""
     request = dashboard.Request(
@@ -140,17 +158,26 @@ def _browse(spark: SparkSession, options: argparse.Namespace) -> None:
         selected_rows=() if options.select is None else (options.select,),
         collation=options.collation,
     )
-    summary = dashboard.summary_for(Store(spark, options.target), request)
-    dashboard.browse(summary, request).orderBy("row_index").show(truncate=40)
+    opened = dashboard.Dashboard.open(Store(spark, options.target))
+    opened.browse(request).orderBy("row_index").show(truncate=40)
     if request.selected_rows:
-        dashboard.select_flag(summary, request).show(truncate=False)
+        opened.select_flag(request).show(truncate=False)
+
+
+def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start or resume answering the dashboard requests that arrive in a folder."""
+    answers = Store(spark, options.answers)
+    session = open_session(Store(spark, options.target), answers)
+    arrivals = read_stream(spark, options.source, "browse_requests", options.files_per_batch)
+    start_answers(arrivals, session, answers, options.interval).awaitTermination()
+    ANSWERS.read(answers).show(truncate=40)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy the target's tables and summary to a database, with keys, checks and indexes."""
+    """Copy the target's tables to a database, with keys, checks, indexes and the summary view."""
     tables = refresh.live_star(Store(spark, options.target), options.spec)
     database = Database(spark, options.url, options.properties, options.connections)
-    database.load_star(with_summary(tables, options.spec), options.spec, constraints=True)
+    database.load_star(tables, options.spec, constraints=True, widen=options.widen)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -158,7 +185,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     table, start, read_result = _STREAMS[options.job]
     store = Store(spark, options.target)
     arrivals = read_stream(spark, options.source, table, options.files_per_batch)
-    start(arrivals, store, interval=options.interval).awaitTermination()
+    sizing = {} if options.buckets is None else {"buckets": options.buckets}
+    if sizing and "buckets" not in inspect.signature(start).parameters:
+        sys.exit(f"the {options.job} job has no buckets")
+    start(arrivals, store, interval=options.interval, **sizing).awaitTermination()
     read_result(store).show(truncate=40)
 
 
@@ -208,6 +238,7 @@ def _parser() -> argparse.ArgumentParser:
         default="responses",
         help="a table of fetched responses, a feed of snapshots, or files of one JSON array each",
     )
+    command.add_argument("--view-database", help="catalog database for a permanent summary view")
     command.add_argument("--retries", type=int, default=refresh.RETRIES)
     command.add_argument("--retry-wait", type=float, default=refresh.RETRY_WAIT_SECONDS)
 
@@ -219,7 +250,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_history, "--target")
     add(_diff, "version", "--target", "--spec")
     add(_restore, "version", "--target")
+    add(_unused, "--target").add_argument("--keep", type=int, default=2, help="versions to keep")
 
+    add(_regions, "--target")
     command = add(_browse, "--target")
     command.add_argument("--region", default="all")
     command.add_argument("--no-region", action="store_true", help="countries without a region")
@@ -233,9 +266,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--url", required=True, help="JDBC address of the database")
     command.add_argument("--properties", type=_json_file, help="JSON file of JDBC properties")
     command.add_argument("--connections", type=int, default=8)
+    command.add_argument("--widen", action="store_true", help="widen columns that are too narrow")
 
     streaming = ("--source", "--target", "--interval", "--files-per-batch")
-    add(_stream, *streaming).add_argument("job", choices=_STREAMS)
+    command = add(_stream, *streaming)
+    command.add_argument("job", choices=_STREAMS)
+    command.add_argument("--buckets", type=int, help="key partitions; the same in every run")
+    add(_answer, *streaming).add_argument("--answers", required=True, help="folder for the answers")
     add(_monitor, *streaming).add_argument("--schedule", required=True, help="table of the runs")
 
     queries = all_queries()

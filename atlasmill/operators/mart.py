@@ -48,6 +48,11 @@ def summary_mart(tables: Tables, spec: StarSpec, collation: str | None = None) -
         rows = join_skewed(rows, names, [spec.key.name], "left", spread_by=spec.field_names)
         # Pooling single names keeps a group no larger than its result, however many keys it has.
         rows = rows.select(*spec.field_names, F.inline_outer("_names"))
+    return pool_names(rows, spec, collation)
+
+
+def pool_names(rows: DataFrame, spec: StarSpec, collation: str | None = None) -> DataFrame:
+    """The summary of rows that hold the entity's fields and at most one name per attribute."""
     lists = [name_list(F.col(a.name_column), collation).alias(a.table) for a in spec.attributes]
     grouped = group_by_attributes(rows, spec, *lists)
     shown = {each.name: shown_value(each) for each in spec.fields}

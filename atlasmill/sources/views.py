@@ -25,11 +25,6 @@ def create_view(tables: Tables, spec: StarSpec) -> DataFrame:
         return summary.sparkSession.table(spec.view)
 
 
-def with_summary(tables: Tables, spec: StarSpec) -> dict[str, DataFrame]:
-    """The tables plus the rows of their view, for a target that cannot compute those itself."""
-    return {**tables, spec.view: rename_for_display(summary_mart(tables, spec), spec)}
-
-
 def scan_view(view: DataFrame, spec: StarSpec) -> DataFrame:
     """Every row of the view, under the column names of the summary in place of its headings."""
     return view.toDF(*summary_columns(spec))

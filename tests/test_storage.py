@@ -5,6 +5,7 @@ import uuid
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -16,13 +17,14 @@ from atlasmill.queries.feed import response_check
 from atlasmill.queries.storage import scan_json_snapshot
 from atlasmill.sources import scratch
 from atlasmill.sources.catalog import CatalogDatabase
-from atlasmill.sources.jdbc import embedded_database
+from atlasmill.sources.ddl import StarDdl, range_conditions
+from atlasmill.sources.jdbc import MisfitError, embedded_database
 from atlasmill.sources.layout import clustered, read_cluster
 from atlasmill.sources.store import ConcurrentCommitError, NotPublishedError
-from atlasmill.sources.tables import read_table
-from atlasmill.sources.views import create_view, with_summary
+from atlasmill.sources.tables import read_table, table_path
+from atlasmill.sources.views import create_view, scan_view
 from tests.awkward_tables import REGIONS, awkward_tables
-from tests.support import bag, contents, country, star_of, table
+from tests.support import START, bag, contents, country, largest_share, star_of, table, write_table
 
 
 def local(uri):
@@ -69,6 +71,23 @@ def test_restoring_a_version_makes_a_new_one_from_its_files(spark, store):
         store.restore(9)
 
 
+def test_unused_folders_are_those_that_no_kept_version_names(spark, store):
+    first = store.publish({"a": spark.range(1), "b": spark.range(1)})
+    second = store.publish({"a": spark.range(2)})
+    store.derived_from(second).publish({"c": spark.range(1)})
+    store.restore(1)
+    assert store.unused_folders(keep=2) == []
+    unused = [each.removeprefix(f"{store.root}/") for each in store.unused_folders(keep=1)]
+    assert unused == ["derived/000000000002", *second.tables["a"].folders]
+    assert store.table("a", second).count() == 2 and store.live().tables == first.tables
+
+
+def test_the_live_version_is_found_among_any_number(store):
+    for number in range(20):
+        assert store.live().number == number
+        store.commit(store.live(), {})
+
+
 def test_a_scratch_scope_removes_its_own_tables_only(spark):
     one_row = spark.range(1, numPartitions=1)
     (outside,) = scratch.materialize(one_row).inputFiles()
@@ -123,6 +142,13 @@ def test_landed_records_equal_the_elements_of_the_used_bodies(spark, data_root):
     assert {row[:2]: json.loads(row.record, object_pairs_hook=tuple) for row in found} == expected
 
 
+def test_a_page_without_a_readable_response_is_reported(spark, tmp_path):
+    answers = [(1, 1, 1, START, 200, "[null]"), (2, 2, 1, START, 503, "[]")]
+    write_table(spark, table_path(tmp_path, "fetch_responses"), "fetch_responses", answers)
+    found = scan_json_snapshot(spark, str(tmp_path))
+    assert bag(found) == bag([(1, 0, "null", False), (2, None, None, True)])
+
+
 def test_catalog_view_equals_the_summary_and_a_reset_removes_the_data(spark, star, tmp_path):
     database = CatalogDatabase(spark, f"test_{uuid.uuid4().hex}")
     database.create(str(tmp_path / "database"))
@@ -136,16 +162,19 @@ def test_catalog_view_equals_the_summary_and_a_reset_removes_the_data(spark, sta
     assert [each.name for each in (tmp_path / "database").iterdir()] == ["bystander"]
 
 
-def test_awkward_values_survive_the_database(spark, star):
+def test_awkward_values_survive_the_database_only_if_columns_may_widen(spark, star, caplog):
     extremes = [
         (2**63 - 1, "𝔘" * 100, "x" * 40_000, "pad" + " " * 200, "", None, None, -(2**63), None),
         country(-(2**63), "tab\tquote'\"\nline ", area="9999999999.99", gini="-99.99"),
     ]
     tables = {**star, "countries": star["countries"].union(table(spark, "countries", extremes))}
     with embedded_database(spark) as database:
-        for _ in range(2):
+        with pytest.raises(MisfitError, match="country_code is declared as int"):
             database.load_star(tables, COUNTRIES)
+        for _ in range(2):
+            database.load_star(tables, COUNTRIES, widen=True)
         assert contents(database.read_star(COUNTRIES)) == contents(tables)
+    assert "capital is widened from varchar(100) to text" in caplog.messages
 
 
 def test_the_database_enforces_constraints_and_keeps_its_tables_on_failure(spark):
@@ -164,13 +193,61 @@ def test_the_database_enforces_constraints_and_keeps_its_tables_on_failure(spark
         assert bag(database.read("countries_languages")) == bag([(2, "en")])
 
 
-def test_an_exported_summary_replaces_a_view_and_a_reset_removes_all(spark, star):
+def test_hot_and_null_keys_are_read_through_several_connections(spark):
+    links = [((7, None, n * 1000)[n % 3], f"{n:04}'") for n in range(900)] + [(2**62, None)]
+    tables = star_of(spark, countries_languages=links)
+    with embedded_database(spark) as database:
+        database.load_star(tables, COUNTRIES)
+        found = database.read_star(COUNTRIES)["countries_languages"]
+        assert bag(found) == bag(links) and largest_share(found) < 0.3
+
+
+def test_read_conditions_are_plain_ranges():
+    assert range_conditions(["k", "c"], [(3, "x"), (7, "a"), (7, "b")]) == [
+        '"k" IS NULL',
+        '"k" < 3',
+        '"k" >= 3 AND "k" < 7',
+        '"k" = 7 AND "c" IS NULL',
+        "\"k\" = 7 AND \"c\" < 'a'",
+        "\"k\" = 7 AND \"c\" >= 'a' AND \"c\" < 'b'",
+        "\"k\" = 7 AND \"c\" >= 'b'",
+        '"k" > 7',
+    ]
+
+
+def test_postgresql_statements(star):
+    ddl = StarDdl(COUNTRIES)
+    types = {field.name: ddl.sql_type(field) for field in ddl.columns("countries_languages", True)}
+    assert ddl.create_table("links", types, ["country_code"]) == (
+        'CREATE TABLE links ("country_code" int NOT NULL, "language_code" varchar(3))'
+    )
+    assert [ddl.sql_type(field) for field in ddl.columns("countries", False)] == [
+        *("int", "varchar(100)", "text", "varchar(100)", "varchar(50)", "text"),
+        *("decimal(12,2)", "bigint", "decimal(4,2)"),
+    ]
+    assert ddl.rename("a", "b") == "ALTER TABLE a RENAME TO b"
+    constraints = list(ddl.constraints())
+    assert len(constraints) == 14 and constraints[5] == (
+        "ALTER TABLE countries_currencies ADD CONSTRAINT countries_currencies_fk_countries"
+        ' FOREIGN KEY ("country_code") REFERENCES countries ON DELETE CASCADE'
+    )
+    # DuckDB reads the same dialect, so the view can at least be run.
+    with duckdb.connect() as connection:
+        for name, rows in star.items():
+            connection.register(name, rows.toArrow())
+        connection.sql(ddl.create_view())
+        view, expected = connection.sql(f"FROM {COUNTRIES.view}"), create_view(star, COUNTRIES)
+        assert view.columns == expected.columns and bag(view.fetchall()) == bag(expected)
+
+
+def test_an_export_replaces_the_view_and_a_reset_removes_all(spark, star):
     with embedded_database(spark) as database:
         database.load_star(star_of(spark), COUNTRIES)
-        database.execute(["CREATE VIEW countries_summary AS SELECT * FROM countries"])
-        database.load_star(with_summary(star, COUNTRIES), COUNTRIES)
-        exported, expected = database.read(COUNTRIES.view), create_view(star, COUNTRIES)
+        database.load_star(star, COUNTRIES, widen=True)
+        exported = database.read_summary(COUNTRIES)
+        expected = scan_view(create_view(star, COUNTRIES), COUNTRIES)
         assert exported.dtypes == expected.dtypes and bag(exported) == bag(expected)
+        assert database.read("sys.systables").where("tabletype = 'V'").count() == 1
         for _ in range(2):
             database.drop_star(COUNTRIES)
         assert database.read("sys.systables").where("tabletype <> 'S'").isEmpty()
