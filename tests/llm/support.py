@@ -48,7 +48,8 @@ def prose(seed, n_words):
     """Sentences of invented words, in which short words are frequent."""
     draw = random.Random(seed)
     words = ["".join(draw.choices(SYLLABLES, k=draw.randint(1, 4))) for _ in range(n_words)]
-    return "".join(word + draw.choices([" ", ", ", ". ", ".\n"], [20, 2, 2, 1])[0] for word in words)
+    gaps = draw.choices([" ", ", ", ". ", ".\n"], [20, 2, 2, 1], k=n_words)
+    return "".join(word + gap for word, gap in zip(words, gaps, strict=True))
 
 
 def junk(seed, n_words):

@@ -7,13 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from atlasmill.llm.chat_format import Template, format_conversations
-from atlasmill.llm.chat_layouts import LAYOUTS, Layout, Turn, field_paths, fingerprint_of, with_turns
+from atlasmill.llm.chat_layouts import (
+    LAYOUTS,
+    Layout,
+    Turn,
+    field_paths,
+    fingerprint_of,
+    with_turns,
+)
 from atlasmill.operators.frames import local_rows
 from tests.llm.support import rows_of, with_clashes
 from tests.support import largest_share
 
 RECORDS = "conv_id bigint, position bigint, turns array<struct<role: string, text: string>>"
 HI = [("user", "hi"), ("assistant", "ho")]
+A_AND_B = [{"text": "a"}, {"text": "b"}]
 
 CASES = [
     ({"prompt": "hi", "completion": "ho"}, "prompt", HI),
@@ -26,7 +34,7 @@ CASES = [
     ),
     ({"prompt": "hi", "messages": [{"role": r, "content": t} for r, t in HI]}, "messages", HI),
     (
-        {"messages": [{"role": None, "content": [{"text": "a"}, {"text": "b"}]}, {"content": None}]},
+        {"messages": [{"role": None, "content": A_AND_B}, {"content": None}]},
         "messages",
         [("", "ab"), ("", "")],
     ),
@@ -117,7 +125,8 @@ def test_nulls_ties_and_repeats(spark):
 
 def test_a_flooded_conversation_comes_in_bounded_parts(spark, as_if_large):
     records = [(1, min(n, 380), [("user", f"{n:03}")]) for n in range(400)]
-    parts = [list(Template().parse(r["text"])) for r in formatted(spark, records, records_per_part=8)]
+    rows = formatted(spark, records, records_per_part=8)
+    parts = [list(Template().parse(row["text"])) for row in rows]
     assert sum(parts, []) == [turns[0] for _, _, turns in records] and max(map(len, parts)) == 8
     spread_out = format_conversations(local_rows(spark, records, RECORDS), records_per_part=8)
     assert largest_share(spread_out) < 0.3

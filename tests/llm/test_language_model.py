@@ -103,7 +103,8 @@ def test_held_out_word_order_is_learned(spark):
     unseen = counting(500)
     texts = [unseen, draw.sample(unseen, 500), *(counting(500) for _ in range(200))]
     docs = documents(spark, [" ".join(words) for words in texts])
-    scored = score_documents(docs, F.col("doc_id") < 2, replace(SMALL, least_tokens_per_task=30_000))
+    in_two_tasks = replace(SMALL, least_tokens_per_task=30_000)
+    scored = score_documents(docs, F.col("doc_id") < 2, in_two_tasks)
     orderly, shuffled = rows_of(scored, "doc_id")[:2]
     assert orderly["base_score"] == pytest.approx(shuffled["base_score"])
     assert shuffled["score"] < orderly["base_score"] < 2 * orderly["score"]
@@ -118,7 +119,8 @@ def test_repeated_rows_null_ids_and_nothing_to_learn_from(spark):
 
 
 def test_query(spark, sample_dir):
-    texts, rows = sample_texts(sample_dir), rows_of(language_model_scores(spark, sample_dir), "doc_id")
+    texts = sample_texts(sample_dir)
+    rows = rows_of(language_model_scores(spark, sample_dir), "doc_id")
     held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts]
     assert_unigram_columns(rows, texts.values(), held_out)
     assert sum(row["score"] - row["base_score"] for row in rows if row["held_out"]) > 0

@@ -55,7 +55,8 @@ def test_each_view_teaches_the_other_what_no_label_shows(spark):
 
 def test_odd_rows_and_labels_with_clashing_columns(spark):
     texts = [(junk if n % 4 == 0 else prose)(n, 80) for n in range(120)] + odd_texts()
-    once = documents(spark, texts, [n if n < 120 else (None, 500)[n % 2] for n in range(len(texts))])
+    ids = [n if n < 120 else (None, 500)[n % 2] for n in range(len(texts))]
+    once = documents(spark, texts, ids)
     docs = with_clashes(once.union(once), "kept", "labels", "document", "page")
     marks = [(n, n % 4 == 0) for n in range(80)] + [(1, None), (4, False), (None, True), (-1, True)]
     rows = rows_of(classify(docs, co_train(docs, labels_of(spark, marks), Settings(rounds=1))))

@@ -29,14 +29,15 @@ def test_counts_by_hand(spark):
     texts = [f"{eight} x {eight} y", "z " * 9, "z " * 8, "é🙂 <b>\n \né🙂 <b>\n \n#", None]
     columns = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     found = apply_rules(documents(spark, texts), [0]).select(*columns).collect()
-    assert found == [(18, 18, 0, 0, 16), (9, 9, 0, 0, 9), (8, 8, 0, 0, 0), (5, 11, 5, 1, 0), (0,) * 5]
+    assert found[:3] == [(18, 18, 0, 0, 16), (9, 9, 0, 0, 9), (8, 8, 0, 0, 0)]
+    assert found[3:] == [(5, 11, 5, 1, 0), (0, 0, 0, 0, 0)]
 
 
 def test_odd_texts_with_clashing_columns(spark):
     docs = documents(spark, [*odd_texts(), prose(1, 50) + prose(2, 300) + prose(1, 50)])
     judged = apply_rules(with_clashes(docs, "kept", "N_WORDS"), fit_log_ratios(docs, docs))
     assert_counts_match_sql(judged, docs)
-    assert all(row["kept"] != row["base_failed"] and not row["log_ratio"] for row in rows_of(judged))
+    assert judged.where("kept = base_failed OR log_ratio <> 0").isEmpty()
     assert not re.search("Python|Arrow|Exchange", physical_plan(judged))
 
 
@@ -67,5 +68,6 @@ def test_empty_tables(spark):
 def test_query(spark, sample_dir):
     result = rule_verdicts(spark, sample_dir)
     assert_counts_match_sql(result, read_table(spark, sample_dir, "documents"))
-    labelled = result.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, sample_dir, "labels")
+    labelled = result.where("NOT base_failed").join(labels, "doc_id")
     assert all(row["kept"] == row["quality"] for row in rows_of(labelled))

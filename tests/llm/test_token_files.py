@@ -68,7 +68,8 @@ def written(docs, path):
 def test_odd_rows_across_many_files(spark, tmp_path, as_if_large):
     texts = odd_texts()
     ids = [None, None, 2**62, 5, 5, *range(-1, 4 - len(texts), -1)]
-    rows = written(with_clashes(documents(spark, texts * 2, ids * 2), "ids", "part"), tmp_path / "t")
+    docs = with_clashes(documents(spark, texts * 2, ids * 2), "ids", "part")
+    rows = written(docs, tmp_path / "t")
     expected = [(id_, packed([*library_ids(BYTE_BPE, text), 7])) for id_, text in zip(ids, texts)]
     found = [(row["doc_id"], row["ids"]) for row in rows]
     assert sorted(found, key=repr) == sorted(expected * 2, key=repr)
