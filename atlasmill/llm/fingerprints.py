@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasmill.llm.arrays import GOLDEN, Ragged, mix, odd_multipliers, run_heads
+from atlasmill.llm.expressions import let
 from atlasmill.llm.tasks import Fields, with_computed
 
 _VALUE = np.dtype("<u4")
@@ -101,10 +102,14 @@ def with_fingerprint(
 def likeness(first: Column, second: Column) -> Column:
     """The share of tuples in which two fingerprints agree, from 0 to 1; null if one is null."""
     width = _VALUE.itemsize
-    starts = F.sequence(F.lit(1), F.octet_length(first), F.lit(width))
 
-    def count_agreement(total: Column, start: Column) -> Column:
-        agree = F.substring(first, start, width) == F.substring(second, start, width)
-        return total + agree.cast("int")
+    def of_pair(pair: Column) -> Column:
+        def agree(start: Column) -> Column:
+            return F.substring(pair[0], start, width) == F.substring(pair[1], start, width)
 
-    return F.aggregate(starts, F.lit(0), count_agreement) / F.array_size(starts)
+        starts = F.sequence(F.lit(1), F.octet_length(pair[0]), F.lit(width))
+        total = F.aggregate(starts, F.lit(0), lambda count, at: count + agree(at).cast("int"))
+        return total / F.array_size(starts)
+
+    # Inside a lambda, a column's name could resolve to an alias of the same select.
+    return let(F.array(first, second), of_pair)

@@ -74,5 +74,5 @@ def test_likeness_of_stored_fingerprints(spark):
     text = prose(4, 200)
     first, second = (FINE.signature(each).tobytes() for each in (text, text[100:]))
     pairs = local_rows(spark, zip([first] * 3, [first, second, None]), "a binary, b binary")
-    found = [row[0] for row in pairs.select(likeness(F.col("a"), F.col("b"))).collect()]
-    assert found == [1, agreement(text, text[100:]), None]
+    found = pairs.select(F.hex("a").alias("a"), likeness(F.col("a"), F.col("b"))).collect()
+    assert [row[1] for row in found] == [1, agreement(text, text[100:]), None]
