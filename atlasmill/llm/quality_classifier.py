@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from atlasmill.llm.arrays import Ragged
 from atlasmill.llm.logistic import Classifier, Examples, fit_calibrated, probability, regress
-from atlasmill.llm.quality_views import content_terms, page_terms
+from atlasmill.llm.quality_views import content_terms, metadata_values, page_terms
 from atlasmill.llm.tasks import Fields, stored, with_computed
 from atlasmill.operators.frames import local_rows, union_all
 
@@ -101,8 +101,8 @@ def classify(docs: DataFrame, model: QualityModel, max_risk: float = 0.5) -> Dat
     through, unless a result column replaces them.
     """
 
-    def compute(texts: pa.Array, pages: pa.Array) -> Fields:
-        terms = {"content": content_terms(texts), "page": Ragged.from_lists(pages)}
+    def compute(texts: pa.Array, metadata: pa.Array) -> Fields:
+        terms = _terms_by_view(texts, metadata)
         found = {"kept": np.ones(len(texts), bool)}
         for fault, detector in model.detectors.items():
             odds = [detector.views[view].log_odds(terms[view]) for view in VIEWS]
@@ -113,7 +113,7 @@ def classify(docs: DataFrame, model: QualityModel, max_risk: float = 0.5) -> Dat
 
     chances = (f"`{name}` double" for fault in model.detectors for name in _chance_columns(fault))
     schema = ", ".join(["kept boolean", *chances])
-    return with_computed(docs, compute, schema, "text", page_terms(docs, model.metadata))
+    return with_computed(docs, compute, schema, "text", metadata_values(docs, model.metadata))
 
 
 class _Pupil:
@@ -156,15 +156,21 @@ def _confident_guesses(unlabelled: DataFrame, model: QualityModel, settings: Set
 
 def _fetch_views(docs: DataFrame, chosen: DataFrame, settings: Settings) -> pa.Table:
     """The ``chosen`` rows, whose number the settings bound, with the terms of both views."""
-    document = F.struct("text", page_terms(docs, settings.metadata).alias("page")).alias("document")
+    values = metadata_values(docs, settings.metadata).alias("metadata")
+    document = F.struct("text", values).alias("document")
     found = docs.select("doc_id", document).join(F.broadcast(stored(chosen)), "doc_id")
     once = found.groupBy(*chosen.columns).agg(F.min("document").alias("document"))
 
-    def compute(texts: pa.Array) -> Fields:
-        return {"content": content_terms(texts).to_lists()}
+    def compute(texts: pa.Array, metadata: pa.Array) -> Fields:
+        return {view: terms.to_lists() for view, terms in _terms_by_view(texts, metadata).items()}
 
-    viewed = with_computed(once, compute, "content array<int>", "document.text")
-    return viewed.select(*chosen.columns, "content", "document.page").toArrow().sort_by("doc_id")
+    schema = ", ".join(f"{view} array<int>" for view in VIEWS)
+    viewed = with_computed(once, compute, schema, "document.text", "document.metadata")
+    return viewed.drop("document").toArrow().sort_by("doc_id")
+
+
+def _terms_by_view(texts: pa.Array, metadata: pa.Array) -> dict[str, Ragged]:
+    return {"content": content_terms(texts), "page": page_terms(texts, metadata)}
 
 
 def _chance_columns(fault: str) -> list[str]:

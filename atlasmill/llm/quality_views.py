@@ -17,6 +17,8 @@ from atlasmill.llm.arrays import (
     byte_set,
     hash_rows,
     lower_ascii,
+    mix,
+    odd_multipliers,
     run_heads,
     split_runs,
 )
@@ -31,6 +33,8 @@ _COUNTED = (_PUNCTUATION, byte_set(string.ascii_uppercase.encode()), byte_set(b"
 _LEVELS = np.array([0.02, 0.05, 0.08, 0.11, 0.14, 0.17, 0.2, 0.25, 0.35, 0.5, 0.7])
 _FIRST_HASHED = 64
 
+_RATIO_BINS = 25
+
 
 def content_terms(column: pa.Array) -> Ragged:
     """The distinct words and punctuation runs of each whole text, and levels of five shares.
@@ -52,26 +56,34 @@ def content_terms(column: pa.Array) -> Ragged:
     return Ragged((pairs & (2**TERM_BITS - 1)).astype(np.int32), starts)
 
 
-def page_terms(docs: DataFrame, metadata: Sequence[str]) -> Column:
-    """A term for each metadata column, and for the number and the width of the text's lines.
+def metadata_values(docs: DataFrame, metadata: Sequence[str]) -> Column:
+    """A hash of each metadata column. Numbers are binned, and null is a value like any other."""
+
+    def value(name: str) -> Column:
+        if not isinstance(docs.schema[name].dataType, NumericType):
+            return F.col(name)
+        return F.round(2 * F.log2(F.abs(F.col(name).cast("double")) + 1))
+
+    return F.array(*(F.xxhash64(value(name)) for name in metadata)).cast("array<bigint>")
+
 
-    Numbers are binned by half powers of two, and null is a value like any other.
+def page_terms(column: pa.Array, metadata: pa.ListArray) -> Ragged:
+    """A term for each of the :func:`metadata_values`, and for how the page looks as a file.
+
+    That is the number and the width of its lines, and how well it compresses, also for its size.
     """
-    size = F.octet_length("text")
-    lines = size - F.octet_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
-    values = [_magnitude(lines), _magnitude(size / lines)]
-    for name in metadata:
-        is_number = isinstance(docs.schema[name].dataType, NumericType)
-        values.append(_magnitude(F.col(name)) if is_number else F.col(name))
-    hashes = (F.hash(F.lit(place), value) for place, value in enumerate(values))
-    return F.array_distinct(F.array(*(F.pmod(each, 2**TERM_BITS) for each in hashes)))
+    texts, codec = Ragged.from_binary(column), pa.Codec("zstd", compression_level=1)
+    sizes, lines = texts.lengths + 1, texts.sums(texts.values == ord("\n")) + 1
+    ratios = np.minimum([_RATIO_BINS * len(codec.compress(text)) for text in texts] // sizes, 255)
+    layout = [2 * np.log2(lines), 2 * np.log2(sizes / lines), ratios]
+    layout.append(np.log2(sizes).astype(np.int64) << 8 | ratios)
+    given = metadata.flatten().to_numpy().reshape(len(texts), -1)
+    values = np.hstack([given, np.column_stack(layout).astype(np.int64)]).view(np.uint64)
+    terms = mix(values + odd_multipliers(values.shape[1])) >> (64 - TERM_BITS)
+    return Ragged.from_lengths(terms.astype(np.int32).ravel(), np.full(*values.shape))
 
 
 def _hashed_runs(texts: Ragged, members: np.ndarray) -> Ragged:
     runs, starts = split_runs(texts, members)
     terms = (hash_rows(runs) >> (64 - TERM_BITS)).astype(np.int64)
     return Ragged(np.maximum(terms, _FIRST_HASHED), starts)
-
-
-def _magnitude(number: Column) -> Column:
-    return F.round(2 * F.log2(F.abs(number.cast("double")) + 1))
