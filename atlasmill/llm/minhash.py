@@ -126,4 +126,5 @@ def _confirmed(sets: Ragged, probe: int, partners: np.ndarray, percent: int) ->
     in_probe[sets[probe]] = True
     others = sets.take(partners)
     shared = others.sums(in_probe.take(others.values))
-    return partners[100 * shared >= percent * (len(sets[probe]) + others.lengths - shared)]
+    union = len(sets[probe]) + others.lengths - shared
+    return partners[(shared > 0) & (100 * shared >= percent * union)]

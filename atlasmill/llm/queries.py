@@ -81,7 +81,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus, and report every piece as it lies in its sequence."""
-    return pack_to_pieces(read_documents(spark, data_dir))
+    pieces = pack_to_pieces(read_documents(spark, data_dir))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def judge_by_classifier(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -98,14 +99,14 @@ def judge_by_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def pack_to_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of sequences of 2,048 ids, each with a checksum of its ids in the sequence."""
+    """The pieces of sequences of 2,048 ids, each with its ``ids`` as the sequence holds them."""
     sequences = packing.pack_documents(docs, tokenizer_file(WORD_BPE), end_id=1, capacity=2048)
     first, size = (F.col(name).cast("int") * TOKEN_ID.itemsize for name in ("offset", "length"))
     return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
         "doc_id",
         "start",
         "length",
-        F.crc32(F.substring("ids", first + 1, size)).alias("ids_crc32"),
+        F.substring("ids", first + 1, size).alias("ids"),
         "doc_tokens",
         "sequence_id",
         "offset",
