@@ -26,6 +26,7 @@ from atlasmill.llm.minhash import MinHash, join_block
 from atlasmill.llm.tasks import Fields, stored, with_computed
 from atlasmill.operators.graph import components_of_edges
 from atlasmill.operators.joins import join_skewed
+from atlasmill.sources.scratch import Passes
 
 # A block holds about ``block_size`` documents of this many shingles, or twice as many empty ones.
 _DOCUMENT_WEIGHT = 2048
@@ -47,11 +48,12 @@ def near_duplicate_groups(
     ignored, and an empty table gives an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
-    sketches = stored(_with_sketch(texts, method).drop("text"))
-    members = stored(_with_first_copy(sketches.select("doc_id", "n_shingles", "digest").distinct()))
-    firsts = members.where((F.col("doc_id") == F.col("first_copy")) & (F.col("n_shingles") > 0))
-    represented = sketches.where(F.col("n_shingles") > 0).join(firsts, "doc_id", "left_semi")
-    placed = stored(_deal_into_blocks(stored(_prefixes(represented, method)), block_size))
+    # Each of the two tables of signatures is removed as soon as its smaller successor is stored.
+    by_document, by_set = Passes(docs.sparkSession), Passes(docs.sparkSession)
+    sketches = stored(_with_sketch(texts, method).drop("text"), by_document)
+    distinct = stored(_distinct_sets(sketches), by_set)
+    members = stored(_with_first_copy(sketches, distinct), by_document)
+    placed = stored(_deal_into_blocks(stored(_prefixes(distinct, method), by_set), block_size))
     suspects = texts.join(placed, "doc_id").distinct()
     sets = stored(_with_sets(suspects, method).drop("text"))
 
@@ -95,14 +97,17 @@ def _with_sets(texts: DataFrame, method: MinHash) -> DataFrame:
     return with_computed(texts, compute, "shingles binary, signature array<bigint>", "text")
 
 
-def _with_first_copy(sketches: DataFrame) -> DataFrame:
-    copied = (
-        sketches.where(F.col("n_shingles") > 0)
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where(F.col("first") < F.col("last"))
-    )
-    joined = join_skewed(sketches, stored(copied), ["digest"], "left", spread_by=["doc_id"])
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """Each set that is not empty once, under its least id. Copies merge before the shuffle."""
+    alike = (F.any_value(name).alias(name) for name in ("n_shingles", "signature"))
+    sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
+    return sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike)
+
+
+def _with_first_copy(sketches: DataFrame, distinct: DataFrame) -> DataFrame:
+    copied = stored(distinct.where(F.col("copies") > 1).selectExpr("digest", "doc_id AS first"))
+    once = sketches.select("doc_id", "n_shingles", "digest").distinct()
+    joined = join_skewed(once, copied, ["digest"], "left", spread_by=["doc_id"])
     return joined.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first_copy"))
 
 

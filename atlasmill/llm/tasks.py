@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from atlasmill.llm.arrays import run_heads
 from atlasmill.llm.expressions import with_fields
 from atlasmill.sources.files import Folder
-from atlasmill.sources.scratch import application_folder, materialize
+from atlasmill.sources.scratch import Passes, application_folder, materialize
 
 Fields = Mapping[str, object]
 
@@ -71,13 +71,16 @@ def map_partitions(
     return rows.mapInArrow(lambda batches: map(to_batch, produce(batches)), schema)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder, and free the shuffle files that led to them at once."""
+def stored(rows: DataFrame, passes: Passes | None = None) -> DataFrame:
+    """Write rows to the shared folder, and free the shuffle files that led to them at once.
+
+    With ``passes``, they take the place of the table that was last stored there.
+    """
     settings = rows.sparkSession.conf
     earlier = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return passes.store(rows) if passes else materialize(rows)
     finally:
         settings.set(_FREE_SHUFFLES, earlier)
 
