@@ -183,7 +183,8 @@ class _Linker:
         def join_one(block: pa.Table) -> pa.Table:
             return join_block(block, method)
 
-        return needed.groupBy(*keys).applyInArrow(join_one, "label bigint, merged bigint").distinct()
+        merges = needed.groupBy(*keys).applyInArrow(join_one, "label bigint, merged bigint")
+        return merges.distinct()
 
 
 def _relabel(state: DataFrame, merges: DataFrame) -> DataFrame:
