@@ -7,7 +7,8 @@ all their columns, whatever those are called. An empty table passes through as a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from atlasmill.llm.near_duplicates import drop_near_duplicates
 from atlasmill.llm.queries import judge_by_classifier, judge_by_rules, pack_to_pieces
 from atlasmill.llm.tables import DOCUMENT_COLUMNS, read_documents, read_table
 from atlasmill.llm.tasks import stored
+from atlasmill.session import get_session
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +67,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="folder of documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or get_session()
+    run(spark, options.source).write.parquet(options.output)
+
+
 def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Extra columns travel under other names, so that the verdict's cannot replace them."""
     names = [name if name in DOCUMENT_COLUMNS else unused_name() for name in docs.columns]
     return judge(docs.toDF(*names)).where("kept").select(*names).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()
