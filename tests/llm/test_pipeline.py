@@ -54,5 +54,8 @@ def test_odd_and_repeated_rows_without_labels(spark, tmp_path):
     assert ids_of(pieces) == {*long_enough, texts.index(prose(0, 40_000)), None}
 
 
-def test_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, corpus_dir(spark, tmp_path, [], [])).collect() == []
+def test_empty_tables_from_the_command_line(spark, tmp_path):
+    output = str(tmp_path / "pieces")
+    corpus_pipeline.main(["--source", corpus_dir(spark, tmp_path, [], []), "--output", output])
+    pieces = spark.read.parquet(output)
+    assert pieces.isEmpty() and {"doc_id", "ids", "sequence_id", "offset"} < set(pieces.columns)
