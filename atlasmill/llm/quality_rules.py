@@ -22,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]+"
 WINDOW_WORDS = 8
 
+MAX_BROADCAST_IDS = 2_000_000
+
 # N-grams are made of runs of letters and digits, and of runs of other visible characters.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 _UNITS_PER_NAT = 10_000
@@ -40,6 +42,17 @@ class Thresholds:
     min_log_ratio: float = -0.3
 
 
+def trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """All documents whose ``doc_id`` is among the trusted ones, for use as the target.
+
+    The ids are counted first. Up to :data:`MAX_BROADCAST_IDS` of them are sent to the texts, and
+    only beyond that are the texts shuffled.
+    """
+    ids = trusted.select("doc_id")
+    are_few = ids.count() <= MAX_BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if are_few else ids, "doc_id", "left_semi")
+
+
 def fit_log_ratios(
     raw: DataFrame, target: DataFrame, buckets: int = 2**14, prior_count: float = 5.0
 ) -> list[int]:

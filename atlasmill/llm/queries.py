@@ -94,7 +94,7 @@ def judge_by_classifier(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def judge_by_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Apply the quality rules, with all documents that are labelled as good for their target."""
-    trusted = docs.join(labels.where(F.col("quality") == 1).select("doc_id"), "doc_id", "left_semi")
+    trusted = quality_rules.trusted_texts(docs, labels.where(F.col("quality") == 1))
     return quality_rules.apply_rules(docs, quality_rules.fit_log_ratios(docs, trusted))
 
 

@@ -7,7 +7,8 @@ from math import log
 
 import pytest
 
-from atlasmill.llm.quality_rules import apply_rules, fit_log_ratios
+from atlasmill.llm import quality_rules
+from atlasmill.llm.quality_rules import apply_rules, fit_log_ratios, trusted_texts
 from atlasmill.llm.queries import rule_verdicts
 from atlasmill.llm.tables import read_table
 from tests.llm.support import documents, junk, odd_texts, prose, rows_of, sql_rows, with_clashes
@@ -59,6 +60,14 @@ def test_junk_goes_and_clean_text_outside_the_target_stays(spark):
     assert [row["kept"] for row in rows_of(judged, "doc_id")] == [True] * 90 + [False] * 18
 
 
+@pytest.mark.parametrize("bound", [2, 3])
+def test_trusted_ids_are_broadcast_only_within_their_bound(spark, as_if_large, monkeypatch, bound):
+    monkeypatch.setattr(quality_rules, "MAX_BROADCAST_IDS", bound)
+    found = trusted_texts(documents(spark, ["a", "b"]), documents(spark, [""] * 3, [1, 1, None]))
+    assert ("Broadcast" in physical_plan(found)) == (bound == 3)
+    assert found.select("text").collect() == [("b",)]
+
+
 def test_empty_tables(spark):
     docs, nothing = documents(spark, [junk(0, 50)]), documents(spark, [])
     assert not any(fit_log_ratios(docs, nothing)) and not any(fit_log_ratios(nothing, docs))
