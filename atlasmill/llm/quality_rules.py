@@ -20,6 +20,8 @@ from atlasmill.operators.frames import union_all
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]+"
+
+# A power of two, since windows are hashed by doubling.
 WINDOW_WORDS = 8
 
 MAX_BROADCAST_IDS = 2_000_000
@@ -157,11 +159,19 @@ def _surplus(values: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    def window_from(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + shift] for shift in range(WINDOW_WORDS)))
+    """A 64-bit hash of each window, made from the hashes of its two halves."""
+
+    def doubled(half: int, hashes: Column) -> Column:
+        count = F.greatest(F.size(hashes) - half, F.lit(0))
+        halves = F.slice(hashes, 1, count), F.slice(hashes, half + 1, count)
+        return F.zip_with(*halves, lambda first, second: F.xxhash64(first, second))
+
+    def of_width(width: int) -> Column:
+        if width == 1:
+            return F.transform(words, lambda word: F.xxhash64(word))
+        return let(of_width(width // 2), lambda hashes: doubled(width // 2, hashes))
 
-    last = F.size(words) - WINDOW_WORDS
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window_from))
+    return of_width(WINDOW_WORDS)
 
 
 def _words_in_repeats(windows: Column) -> Column:
