@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from atlasmill.llm.expressions import let, with_fields
 
+RECORDS_PER_PART = 512
+
 _LAST_STRETCH = 2**63 - 1
 
 
@@ -67,7 +69,7 @@ class Template:
 
 
 def format_conversations(
-    records: DataFrame, template: Template = Template(), records_per_part: int = 512
+    records: DataFrame, template: Template = Template(), records_per_part: int = RECORDS_PER_PART
 ) -> DataFrame:
     """``(conv_id, part, text, loss_mask)`` from rows of ``conv_id``, ``position`` and ``turns``.
 
@@ -80,13 +82,12 @@ def format_conversations(
     ids form one conversation. A null role or text is empty, and null turns add nothing. Other
     columns are ignored, and an empty table gives an empty one.
     """
-    stretch = F.call_function("div", F.col("position").cast("bigint"), F.lit(records_per_part))
     in_order = Window.partitionBy("conv_id", "stretch").orderBy("position", "turns")
     chunk = F.floor((F.row_number().over(in_order) - 1) / records_per_part)
     gathered = F.sort_array(F.collect_list(F.struct("position", "turns")))["turns"]
     parts = (
         records.select("conv_id", "position", "turns")
-        .withColumn("stretch", F.coalesce(stretch, F.lit(_LAST_STRETCH)))
+        .withColumn("stretch", _stretch(records_per_part))
         .withColumn("chunk", chunk)
         .groupBy("conv_id", "stretch", "chunk")
         .agg(F.flatten(F.array_compact(gathered)).alias("turns"))
@@ -96,6 +97,24 @@ def format_conversations(
     return with_fields(parts, let(runs, _text_and_mask)).drop("turns")
 
 
+def conversations_in_parts(
+    records: DataFrame, records_per_part: int = RECORDS_PER_PART
+) -> DataFrame:
+    """Each ``conv_id``, null included, that :func:`format_conversations` gives more than one row.
+
+    Only ids and positions are read. A reader that needs whole conversations has to bring together
+    the parts of these, and can take all others as they lie.
+    """
+    stretches = records.groupBy("conv_id", _stretch(records_per_part)).count()
+    n_parts = F.sum(F.ceil(F.col("count") / records_per_part)).alias("n_parts")
+    return stretches.groupBy("conv_id").agg(n_parts).where(F.col("n_parts") > 1).select("conv_id")
+
+
+def _stretch(records_per_part: int) -> Column:
+    stretch = F.call_function("div", F.col("position").cast("bigint"), F.lit(records_per_part))
+    return F.coalesce(stretch, F.lit(_LAST_STRETCH))
+
+
 def _runs(turn: Column, template: Template) -> Column:
     def run(text: Column, in_loss: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(in_loss).alias("in_loss"))

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from atlasmill.llm.chat_format import Template, format_conversations
+from atlasmill.llm.chat_format import Template, conversations_in_parts, format_conversations
 from atlasmill.llm.chat_layouts import (
     LAYOUTS,
     Layout,
@@ -132,6 +132,14 @@ def test_a_flooded_conversation_comes_in_bounded_parts(spark, as_if_large):
     assert largest_share(spread_out) < 0.3
 
 
+def test_conversations_in_parts_are_those_with_several_rows(spark):
+    chats = {1: [0, 3], 2: [3, 4], 3: [5] * 4, 4: [5] * 5, 5: [None], 6: [0, None], None: [0, 9]}
+    records = [(key, at, HI) for key, places in chats.items() for at in places]
+    ids = [row["conv_id"] for row in formatted(spark, records, records_per_part=4)]
+    found = conversations_in_parts(local_rows(spark, records, RECORDS), 4).collect()
+    assert {row.conv_id for row in found} == {n for n in ids if ids.count(n) > 1} == {2, 4, 6, None}
+
+
 def test_templates_that_could_not_be_read_back_are_refused():
     with pytest.raises(ValueError, match="overlap"):
         Template(end="###")
