@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import ArrayLike, DTypeLike
 
 TOKEN_ID = np.dtype("<u4")
@@ -50,9 +51,9 @@ class Ragged:
         return cls(values.view(dtype), (offsets - offsets[0]) // width)
 
     @classmethod
-    def from_lists(cls, column: pa.ListArray) -> Ragged:
-        lengths = column.value_lengths().fill_null(0).to_numpy()
-        return cls.from_lengths(column.flatten().to_numpy(), lengths)
+    def from_lists(cls, column: pa.ListArray | pa.ChunkedArray) -> Ragged:
+        lengths = pc.list_value_length(column).fill_null(0).to_numpy()
+        return cls.from_lengths(pc.list_flatten(column).to_numpy(), lengths)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -153,9 +154,7 @@ def odd_multipliers(count: int) -> np.ndarray:
 
 def hash_rows(rows: Ragged) -> np.ndarray:
     """A 64-bit hash of each row of bytes, taken eight bytes at a time."""
-    padded = np.concatenate([rows.values, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
-    starts, lengths = rows.offsets[:-1], rows.lengths
+    eight_from, starts, lengths = _eight_from(rows.values), rows.offsets[:-1], rows.lengths
 
     def chunk_hashes(at: np.ndarray, left: np.ndarray) -> np.ndarray:
         chunks = eight_from[at] & _LOW_BYTES.take(left, mode="clip")
@@ -167,3 +166,17 @@ def hash_rows(rows: Ragged) -> np.ndarray:
     owners, skipped = np.repeat(long, further), 8 + 8 * places_within(further)
     np.add.at(hashes, owners, chunk_hashes(starts[owners] + skipped, lengths[owners] - skipped))
     return hashes
+
+
+def hash_heads(rows: Ragged, sizes: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size up to 8, the rows that have so many bytes, and a hash of those first bytes."""
+    heads, lengths = _eight_from(rows.values)[rows.offsets[:-1]], rows.lengths
+    for size in sizes:
+        long_enough = np.flatnonzero(lengths >= size)
+        yield long_enough, mix(heads[long_enough] & _LOW_BYTES[size])
+
+
+def _eight_from(values: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as one number."""
+    padded = np.concatenate([values, np.zeros(8, np.uint8)])
+    return np.ndarray(len(padded) - 7, "<u8", padded, strides=1)

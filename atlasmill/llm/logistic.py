@@ -6,8 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from atlasmill.llm.arrays import Ragged
-from atlasmill.llm.quality_views import TERM_BITS
+from atlasmill.llm.arrays import Ragged, run_heads
 
 _FOLDS = 3
 _MOST_TERMS = 256
@@ -32,15 +31,15 @@ class Examples:
 
 @dataclass(frozen=True)
 class Classifier:
-    """Log odds are the ``bias`` plus the ``weights`` of those ``terms`` that a row has."""
+    """Log odds are the ``bias`` plus the ``weights`` of the ascending ``terms`` that a row has."""
 
     terms: np.ndarray
     weights: np.ndarray
     bias: float
 
     def log_odds(self, rows: Ragged) -> np.ndarray:
-        table = np.bincount(self.terms, self.weights, minlength=2**TERM_BITS)
-        return self.bias + rows.sums(table.take(rows.values))
+        owners, places = _occurrences(self.terms, rows)
+        return self.bias + np.bincount(owners, self.weights[places], minlength=len(rows))
 
 
 def fit_calibrated(
@@ -59,11 +58,10 @@ def fit_calibrated(
         members.append(_fit(labelled.take(known).followed_by(guessed), trust))
         unseen[left_out] = members[-1].log_odds(labelled.terms.take(left_out))
     slope, shift = regress(unseen[:, None], labelled.labels)
-    mean = Classifier(
-        np.concatenate([member.terms for member in members]),
-        np.concatenate([member.weights for member in members]) * slope / _FOLDS,
-        sum(member.bias for member in members) * slope / _FOLDS + shift,
-    )
+    terms, places = np.unique(np.concatenate([each.terms for each in members]), return_inverse=True)
+    weights = np.bincount(places, np.concatenate([each.weights for each in members]))
+    bias = sum(each.bias for each in members)
+    mean = Classifier(terms, weights * slope / _FOLDS, bias * slope / _FOLDS + shift)
     return mean, unseen * slope + shift
 
 
@@ -100,27 +98,49 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 
 def _fit(examples: Examples, trust: np.ndarray) -> Classifier:
     terms = _telling_terms(examples, trust)
-    column_of = np.full(2**TERM_BITS, len(terms), np.int16)
-    column_of[terms] = np.arange(len(terms))
-    features = np.zeros((len(trust), len(terms) + 1), bool)
-    features[examples.terms.owners, column_of[examples.terms.values]] = True
-    weights = regress(features[:, :-1], examples.labels, trust)
+    features = np.zeros((len(trust), len(terms)), bool)
+    features[_occurrences(terms, examples.terms)] = True
+    weights = regress(features, examples.labels, trust)
     return Classifier(terms, weights[:-1], weights[-1])
 
 
+def _occurrences(terms: np.ndarray, rows: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Wherever a row has one of the ascending ``terms``: the row, and the term's place."""
+    # A table of the low 16 bits rules out nearly all values before any is searched for.
+    is_possible = np.zeros(2**16, bool)
+    is_possible[terms.astype(np.uint16)] = True
+    at = np.flatnonzero(is_possible[rows.values.astype(np.uint16)])
+    at = at[np.isin(rows.values[at], terms)]
+    return np.searchsorted(rows.offsets, at, "right") - 1, np.searchsorted(terms, rows.values[at])
+
+
 def _telling_terms(examples: Examples, trust: np.ndarray) -> np.ndarray:
-    """The terms whose presence says most about the label, by the G test."""
+    """The terms whose presence says most about the label, by the G test, ascending."""
     rows, positive = examples.terms, trust * examples.labels
-    having, positives = (
-        np.bincount(rows.values, np.repeat(amounts, rows.lengths)) for amounts in (trust, positive)
-    )
-    terms = np.flatnonzero(having > 1)
-    having, positives = having[terms], positives[terms]
+    terms = _repeated(rows.values)
+    having, positives = (_totals_by_term(terms, rows, amounts) for amounts in (trust, positive))
     apart = _log_likelihood(positives, having)
     apart += _log_likelihood(positive.sum() - positives, trust.sum() - having)
     evidence = 2 * (apart - _log_likelihood(positive.sum(), trust.sum()))
     best = np.argsort(-evidence, kind="stable")[:_MOST_TERMS]
-    return terms[best[evidence[best] >= _LEAST_EVIDENCE]]
+    return np.sort(terms[best[evidence[best] >= _LEAST_EVIDENCE]])
+
+
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """The values that occur more than once, ascending."""
+    ordered = np.sort(values)
+    is_first = run_heads(ordered)
+    return ordered[1:][is_first[:-1] & ~is_first[1:]]
+
+
+def _totals_by_term(terms: np.ndarray, rows: Ragged, amounts: np.ndarray) -> np.ndarray:
+    """For each term, the sum over the rows that have it. Only a few amounts may differ."""
+    totals = np.zeros(len(terms))
+    for amount in np.unique(amounts[amounts > 0]):
+        values = rows.values[np.repeat(amounts == amount, rows.lengths)]
+        values.sort()
+        totals += amount * (values.searchsorted(terms, "right") - values.searchsorted(terms))
+    return totals
 
 
 def _log_likelihood(positives: np.ndarray, rows: np.ndarray) -> np.ndarray:

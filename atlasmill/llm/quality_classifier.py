@@ -7,7 +7,8 @@ other pseudo-labels of which it is confident. Their calibrated log odds are fina
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -69,8 +70,9 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_labelled)
     sample = _fetch_views(docs, drawn, settings)
+    terms = _terms_of(sample)
     pupils = {
-        fault: _Pupil(sample.append_column("label", pc.list_element(sample["labels"], place)))
+        fault: _Pupil(terms, pc.list_element(sample["labels"], place).to_pylist())
         for place, fault in enumerate(faults)
     }
 
@@ -117,22 +119,29 @@ def classify(docs: DataFrame, model: QualityModel, max_risk: float = 0.5) -> Dat
 
 
 class _Pupil:
-    """What each view has been taught about one fault."""
+    """What each view has been taught about one fault. All pupils share the sample's ``terms``."""
 
-    def __init__(self, sample: pa.Table) -> None:
-        rows = _without_copies(sample.filter(pc.field("label").is_valid()))
-        self._labelled = {view: _examples(rows, view) for view in VIEWS}
-        self._guessed = {view: _examples(rows[:0], view) for view in VIEWS}
+    def __init__(self, terms: Mapping[str, Ragged], labels: Sequence[bool | None]) -> None:
+        self._sample = {view: Examples(terms[view], np.array(labels, bool)) for view in VIEWS}
+        labelled = (row for row, label in enumerate(labels) if label is not None)
+        self._rows = _without_copies(terms["content"], labelled)
+        self._guessed = {view: self._sample[view].take(self._rows[:0]) for view in VIEWS}
 
     def receive(self, guesses: pa.Table) -> None:
         for view in VIEWS:
-            rows = _without_copies(guesses.filter(pc.field("learner") == view))
-            self._guessed[view] = self._guessed[view].followed_by(_examples(rows, view))
+            own = guesses.filter(pc.field("learner") == view)
+            terms = _terms_of(own)
+            rows = _without_copies(terms["content"], range(own.num_rows))
+            news = Examples(terms[view], own["label"].to_numpy()).take(rows)
+            self._guessed[view] = self._guessed[view].followed_by(news)
 
     def fit(self, guess_weight: float) -> Detector:
-        fits = [fit_calibrated(self._labelled[v], self._guessed[v], guess_weight) for v in VIEWS]
+        fits = [
+            fit_calibrated(self._sample[view].take(self._rows), self._guessed[view], guess_weight)
+            for view in VIEWS
+        ]
         classifiers, unseen_odds = zip(*fits, strict=True)
-        blend = regress(np.column_stack(unseen_odds), self._labelled[VIEWS[0]].labels)
+        blend = regress(np.column_stack(unseen_odds), self._sample[VIEWS[0]].labels[self._rows])
         return Detector(dict(zip(VIEWS, classifiers, strict=True)), blend)
 
 
@@ -177,13 +186,13 @@ def _chance_columns(fault: str) -> list[str]:
     return [f"p_{fault}", *(f"p_{fault}_{view}" for view in VIEWS)]
 
 
-def _without_copies(rows: pa.Table) -> pa.Table:
-    """The first row of each set of content terms."""
-    first_rows: dict[bytes, int] = {}
-    for row, terms in enumerate(Ragged.from_lists(rows["content"].combine_chunks())):
-        first_rows.setdefault(terms.tobytes(), row)
-    return rows.take(pa.array(first_rows.values(), pa.int64()))
+def _terms_of(rows: pa.Table) -> dict[str, Ragged]:
+    return {view: Ragged.from_lists(rows[view]) for view in VIEWS}
 
 
-def _examples(rows: pa.Table, view: str) -> Examples:
-    return Examples(Ragged.from_lists(rows[view].combine_chunks()), rows["label"].to_numpy())
+def _without_copies(terms: Ragged, rows: Iterable[int]) -> np.ndarray:
+    """Of these rows, the first with each set of terms."""
+    first_rows: dict[bytes, int] = {}
+    for row in rows:
+        first_rows.setdefault(hashlib.blake2b(terms[row], digest_size=16).digest(), row)
+    return np.fromiter(first_rows.values(), np.int64)

@@ -15,6 +15,7 @@ from atlasmill.llm.arrays import (
     WHITE_SPACE,
     Ragged,
     byte_set,
+    hash_heads,
     hash_rows,
     lower_ascii,
     mix,
@@ -23,7 +24,11 @@ from atlasmill.llm.arrays import (
     split_runs,
 )
 
-TERM_BITS = 20
+# Wide enough that even a very long text hardly ever has a telling term by a collision.
+TERM_BITS = 31
+
+# The forms of a word share their first bytes, so a few labelled forms teach all the others.
+_STEM_BYTES = (4, 6, 8)
 
 _PUNCTUATION = byte_set(string.punctuation.encode())
 _IN_WORD = ~(_PUNCTUATION | WHITE_SPACE)
@@ -37,19 +42,23 @@ _RATIO_BINS = 25
 
 
 def content_terms(column: pa.Array) -> Ragged:
-    """The distinct words and punctuation runs of each whole text, and levels of five shares.
+    """The distinct words, stems and punctuation runs of whole texts, and levels of five shares.
 
     Those are punctuation, capitals, digits and words per byte, and words that repeat the last.
     """
     texts = Ragged.from_binary(column)
-    words, marks = _hashed_runs(lower_ascii(texts), _IN_WORD), _hashed_runs(texts, _PUNCTUATION)
-    stutters = ~(run_heads(words.values) | run_heads(words.owners))
+    spellings, word_starts = split_runs(lower_ascii(texts), _IN_WORD)
+    runs, run_starts = split_runs(texts, _PUNCTUATION)
+    words, marks = Ragged(hash_rows(spellings), word_starts), Ragged(hash_rows(runs), run_starts)
+    owners = words.owners
+    stutters = ~(run_heads(words.values) | run_heads(owners))
     counts = [*(texts.sums(members.take(texts.values)) for members in _COUNTED), words.lengths]
     shares = [count / np.maximum(texts.lengths, 1) for count in counts]
     shares.append(words.sums(stutters) / np.maximum(words.lengths, 1))
     rows, levels = np.nonzero(np.hstack([share[:, None] >= _LEVELS for share in shares]))
 
-    hashed = [runs.owners << TERM_BITS | runs.values for runs in (words, marks)]
+    hashed = [_row_terms(owners, words.values), _row_terms(marks.owners, marks.values)]
+    hashed += [_row_terms(owners[at], stems) for at, stems in hash_heads(spellings, _STEM_BYTES)]
     pairs = np.sort(np.concatenate([rows << TERM_BITS | levels, *hashed]))
     pairs = pairs[run_heads(pairs)]
     starts = np.searchsorted(pairs, np.arange(len(texts) + 1) << TERM_BITS)
@@ -83,7 +92,7 @@ def page_terms(column: pa.Array, metadata: pa.ListArray) -> Ragged:
     return Ragged.from_lengths(terms.astype(np.int32).ravel(), np.full(*values.shape))
 
 
-def _hashed_runs(texts: Ragged, members: np.ndarray) -> Ragged:
-    runs, starts = split_runs(texts, members)
-    terms = (hash_rows(runs) >> (64 - TERM_BITS)).astype(np.int64)
-    return Ragged(np.maximum(terms, _FIRST_HASHED), starts)
+def _row_terms(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Each row's number with the term for its hash in the low bits."""
+    terms = (hashes >> (64 - TERM_BITS)).view(np.int64)
+    return rows << TERM_BITS | np.maximum(terms, _FIRST_HASHED)

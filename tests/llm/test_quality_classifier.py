@@ -1,11 +1,14 @@
 """Held-out accuracy, calibration, and what one view learns from the other."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from atlasmill.llm.logistic import probability, regress
+from atlasmill.llm.arrays import Ragged
+from atlasmill.llm.logistic import Classifier, Examples, fit_calibrated, probability, regress
 from atlasmill.llm.quality_classifier import Settings, classify, co_train
+from atlasmill.llm.quality_views import content_terms
 from atlasmill.llm.queries import classifier_verdicts, judge_by_classifier
 from atlasmill.llm.tables import SCHEMAS, read_documents, read_table
 from atlasmill.operators.frames import local_rows
@@ -23,6 +26,33 @@ def test_regression_recovers_known_weights():
     assert regress(features, labels) == pytest.approx([2, -1, 0.5], abs=0.08)
 
 
+def test_log_odds_add_the_weights_of_exactly_the_terms_of_a_row():
+    classifier = Classifier(np.array([3, 2**30 + 7]), np.array([1.0, 10.0]), -0.5)
+    rows = [[], [3], [], [7, 2**16 + 3], [3, 5, 2**30 + 7], [2**31 - 1], []]
+    found = classifier.log_odds(Ragged.from_lists(pa.array(rows, pa.list_(pa.int32()))))
+    assert found.tolist() == [-0.5, 0.5, -0.5, -0.5, 10.5, -0.5, -0.5]
+
+
+@pytest.fixture(scope="module")
+def insult_classifier():
+    """Every fourth text has its own form of one insult, which is made up for the test."""
+    is_bad = np.arange(200) % 4 == 0
+    texts = [prose(n, 80) + bad * f" blockh{prose(n, 1)}" for n, bad in enumerate(is_bad.tolist())]
+    examples = Examples(content_terms(pa.array(texts)), is_bad)
+    return fit_calibrated(examples, examples.take(np.arange(0)), 0)[0]
+
+
+def test_forms_of_a_word_that_no_label_shows_are_caught(insult_classifier):
+    texts = [f"{prose(300, 80)} {word}" for word in ("Blockheads", "blockheaded", "blossom")]
+    odds = insult_classifier.log_odds(content_terms(pa.array(texts)))
+    assert (odds > 0).tolist() == [True, True, False]
+
+
+def test_a_huge_vocabulary_does_not_collide_with_telling_terms(insult_classifier):
+    numbers = " ".join(map(str, range(2_000_000)))
+    assert insult_classifier.log_odds(content_terms(pa.array([numbers])))[0] < 0
+
+
 def test_held_out_accuracy_and_calibration(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     labels, is_held_out = read_table(spark, data_dir, "labels"), F.col("doc_id") % 3 == 0
@@ -30,7 +60,7 @@ def test_held_out_accuracy_and_calibration(spark, data_root):
     rows = judged.drop("text").join(labels.where(is_held_out), "doc_id").toArrow().to_pandas()
     assert ((rows.p_junk > 0.5) == (rows.quality == 0)).mean() > 0.99
     assert rows.kept[(rows.quality == 1) & (rows.toxic == 0)].mean() > 0.98
-    assert rows.kept[rows.toxic == 1].mean() < 0.25
+    assert rows.kept[rows.toxic == 1].mean() < 0.1
     assert rows.p_junk.mean() == pytest.approx((rows.quality == 0).mean(), abs=0.01)
     assert rows.p_toxic.mean() == pytest.approx(rows.toxic.mean(), abs=0.02)
 
