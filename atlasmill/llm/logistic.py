@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 
@@ -14,19 +16,31 @@ _MOST_TERMS = 256
 _LEAST_EVIDENCE = 12.0
 _PENALTY, _BIAS_PENALTY = 0.5, 0.01
 _NEWTON_STEPS, _CONVERGED = 25, 0.01
+_ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
 class Examples:
-    terms: Ragged
+    """Each row's terms are an array of its own, which subsets share and never copy."""
+
+    terms: Sequence[np.ndarray]
     labels: np.ndarray
 
     def take(self, rows: np.ndarray) -> Examples:
-        return Examples(self.terms.take(rows), self.labels[rows])
+        return Examples([self.terms[row] for row in rows], self.labels[rows])
 
     def followed_by(self, other: Examples) -> Examples:
         labels = np.concatenate([self.labels, other.labels])
-        return Examples(self.terms.followed_by(other.terms), labels)
+        return Examples([*self.terms, *other.terms], labels)
+
+    def features(self, terms: np.ndarray) -> np.ndarray:
+        """Whether each row has each of the ascending ``terms``."""
+        found = np.zeros((len(self.labels), len(terms)), bool)
+        for start in range(0, len(found), _ROWS_AT_ONCE):
+            some = self.terms[start : start + _ROWS_AT_ONCE]
+            rows = Ragged.from_lengths(_joined(some), [len(row) for row in some])
+            found[start:][_occurrences(terms, rows)] = True
+        return found
 
 
 @dataclass(frozen=True)
@@ -55,8 +69,8 @@ def fit_calibrated(
     for fold in range(_FOLDS):
         known, left_out = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
         trust = np.repeat([1.0, guess_weight], [len(known), len(guessed.labels)])
-        members.append(_fit(labelled.take(known).followed_by(guessed), trust))
-        unseen[left_out] = members[-1].log_odds(labelled.terms.take(left_out))
+        members.append(fit := _fit(labelled.take(known).followed_by(guessed), trust))
+        unseen[left_out] = labelled.take(left_out).features(fit.terms) @ fit.weights + fit.bias
     slope, shift = regress(unseen[:, None], labelled.labels)
     terms, places = np.unique(np.concatenate([each.terms for each in members]), return_inverse=True)
     weights = np.bincount(places, np.concatenate([each.weights for each in members]))
@@ -98,9 +112,7 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 
 def _fit(examples: Examples, trust: np.ndarray) -> Classifier:
     terms = _telling_terms(examples, trust)
-    features = np.zeros((len(trust), len(terms)), bool)
-    features[_occurrences(terms, examples.terms)] = True
-    weights = regress(features, examples.labels, trust)
+    weights = regress(examples.features(terms), examples.labels, trust)
     return Classifier(terms, weights[:-1], weights[-1])
 
 
@@ -117,8 +129,8 @@ def _occurrences(terms: np.ndarray, rows: Ragged) -> tuple[np.ndarray, np.ndarra
 def _telling_terms(examples: Examples, trust: np.ndarray) -> np.ndarray:
     """The terms whose presence says most about the label, by the G test, ascending."""
     rows, positive = examples.terms, trust * examples.labels
-    terms = _repeated(rows.values)
-    having, positives = (_totals_by_term(terms, rows, amounts) for amounts in (trust, positive))
+    terms = _repeated(rows)
+    having, positives = (_term_totals(terms, rows, amounts) for amounts in (trust, positive))
     apart = _log_likelihood(positives, having)
     apart += _log_likelihood(positive.sum() - positives, trust.sum() - having)
     evidence = 2 * (apart - _log_likelihood(positive.sum(), trust.sum()))
@@ -126,18 +138,23 @@ def _telling_terms(examples: Examples, trust: np.ndarray) -> np.ndarray:
     return np.sort(terms[best[evidence[best] >= _LEAST_EVIDENCE]])
 
 
-def _repeated(values: np.ndarray) -> np.ndarray:
-    """The values that occur more than once, ascending."""
-    ordered = np.sort(values)
+def _repeated(rows: Iterable[np.ndarray]) -> np.ndarray:
+    """The terms that occur more than once, ascending."""
+    ordered = _joined(rows)
+    ordered.sort()
     is_first = run_heads(ordered)
     return ordered[1:][is_first[:-1] & ~is_first[1:]]
 
 
-def _totals_by_term(terms: np.ndarray, rows: Ragged, amounts: np.ndarray) -> np.ndarray:
+def _joined(rows: Iterable[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int32), *rows])
+
+
+def _term_totals(terms: np.ndarray, rows: Sequence[np.ndarray], amounts: np.ndarray) -> np.ndarray:
     """For each term, the sum over the rows that have it. Only a few amounts may differ."""
     totals = np.zeros(len(terms))
     for amount in np.unique(amounts[amounts > 0]):
-        values = rows.values[np.repeat(amounts == amount, rows.lengths)]
+        values = _joined(compress(rows, amounts == amount))
         values.sort()
         totals += amount * (values.searchsorted(terms, "right") - values.searchsorted(terms))
     return totals

@@ -8,13 +8,13 @@ other pseudo-labels of which it is confident. Their calibrated log odds are fina
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,9 +70,8 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_labelled)
     sample = _fetch_views(docs, drawn, settings)
-    terms = _terms_of(sample)
     pupils = {
-        fault: _Pupil(terms, pc.list_element(sample["labels"], place).to_pylist())
+        fault: _Pupil([row | {"label": row["labels"][place]} for row in sample])
         for place, fault in enumerate(faults)
     }
 
@@ -80,16 +79,16 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
         detectors = {fault: pupil.fit(settings.guess_weight) for fault, pupil in pupils.items()}
         return QualityModel(detectors, settings.metadata)
 
-    model, used = fitted(), set(sample["doc_id"].to_pylist())
+    model, used = fitted(), {row["doc_id"] for row in sample}
     for _ in range(settings.rounds):
         used_ids = F.broadcast(local_rows(docs.sparkSession, zip(used), "doc_id bigint"))
         unlabelled = docs.where(F.col("doc_id").isNotNull()).join(used_ids, "doc_id", "left_anti")
         guesses = _fetch_views(docs, _confident_guesses(unlabelled, model, settings), settings)
-        if not guesses.num_rows:
+        if not guesses:
             break
-        used.update(guesses["doc_id"].to_pylist())
+        used.update(row["doc_id"] for row in guesses)
         for fault, pupil in pupils.items():
-            pupil.receive(guesses.filter(pc.field("fault") == fault))
+            pupil.receive([row for row in guesses if row["fault"] == fault])
         model = fitted()
     return model
 
@@ -119,29 +118,22 @@ def classify(docs: DataFrame, model: QualityModel, max_risk: float = 0.5) -> Dat
 
 
 class _Pupil:
-    """What each view has been taught about one fault. All pupils share the sample's ``terms``."""
+    """What each view has been taught about one fault."""
 
-    def __init__(self, terms: Mapping[str, Ragged], labels: Sequence[bool | None]) -> None:
-        self._sample = {view: Examples(terms[view], np.array(labels, bool)) for view in VIEWS}
-        labelled = (row for row, label in enumerate(labels) if label is not None)
-        self._rows = _without_copies(terms["content"], labelled)
-        self._guessed = {view: self._sample[view].take(self._rows[:0]) for view in VIEWS}
+    def __init__(self, sample: Sequence[dict]) -> None:
+        rows = _without_copies(row for row in sample if row["label"] is not None)
+        self._labelled = {view: _examples(rows, view) for view in VIEWS}
+        self._guessed = {view: _examples([], view) for view in VIEWS}
 
-    def receive(self, guesses: pa.Table) -> None:
+    def receive(self, guesses: Sequence[dict]) -> None:
         for view in VIEWS:
-            own = guesses.filter(pc.field("learner") == view)
-            terms = _terms_of(own)
-            rows = _without_copies(terms["content"], range(own.num_rows))
-            news = Examples(terms[view], own["label"].to_numpy()).take(rows)
-            self._guessed[view] = self._guessed[view].followed_by(news)
+            rows = _without_copies(row for row in guesses if row["learner"] == view)
+            self._guessed[view] = self._guessed[view].followed_by(_examples(rows, view))
 
     def fit(self, guess_weight: float) -> Detector:
-        fits = [
-            fit_calibrated(self._sample[view].take(self._rows), self._guessed[view], guess_weight)
-            for view in VIEWS
-        ]
+        fits = [fit_calibrated(self._labelled[v], self._guessed[v], guess_weight) for v in VIEWS]
         classifiers, unseen_odds = zip(*fits, strict=True)
-        blend = regress(np.column_stack(unseen_odds), self._sample[VIEWS[0]].labels[self._rows])
+        blend = regress(np.column_stack(unseen_odds), self._labelled[VIEWS[0]].labels)
         return Detector(dict(zip(VIEWS, classifiers, strict=True)), blend)
 
 
@@ -163,7 +155,7 @@ def _confident_guesses(unlabelled: DataFrame, model: QualityModel, settings: Set
     return union_all(choices)
 
 
-def _fetch_views(docs: DataFrame, chosen: DataFrame, settings: Settings) -> pa.Table:
+def _fetch_views(docs: DataFrame, chosen: DataFrame, settings: Settings) -> list[dict]:
     """The ``chosen`` rows, whose number the settings bound, with the terms of both views."""
     values = metadata_values(docs, settings.metadata).alias("metadata")
     document = F.struct("text", values).alias("document")
@@ -175,7 +167,8 @@ def _fetch_views(docs: DataFrame, chosen: DataFrame, settings: Settings) -> pa.T
 
     schema = ", ".join(f"{view} array<int>" for view in VIEWS)
     viewed = with_computed(once, compute, schema, "document.text", "document.metadata")
-    return viewed.drop("document").toArrow().sort_by("doc_id")
+    batches = viewed.drop("document").toArrow().to_batches()
+    return sorted((row for batch in batches for row in _rows_of(batch)), key=itemgetter("doc_id"))
 
 
 def _terms_by_view(texts: pa.Array, metadata: pa.Array) -> dict[str, Ragged]:
@@ -186,13 +179,20 @@ def _chance_columns(fault: str) -> list[str]:
     return [f"p_{fault}", *(f"p_{fault}_{view}" for view in VIEWS)]
 
 
-def _terms_of(rows: pa.Table) -> dict[str, Ragged]:
-    return {view: Ragged.from_lists(rows[view]) for view in VIEWS}
+def _rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The terms of each row point into the batch, so training holds them only once."""
+    terms = {view: Ragged.from_lists(batch[view]) for view in VIEWS}
+    for place, row in enumerate(batch.drop_columns(list(VIEWS)).to_pylist()):
+        yield row | {view: terms[view][place] for view in VIEWS}
 
 
-def _without_copies(terms: Ragged, rows: Iterable[int]) -> np.ndarray:
-    """Of these rows, the first with each set of terms."""
-    first_rows: dict[bytes, int] = {}
+def _without_copies(rows: Iterable[dict]) -> list[dict]:
+    """The first row of each set of content terms."""
+    first_rows: dict[bytes, dict] = {}
     for row in rows:
-        first_rows.setdefault(hashlib.blake2b(terms[row], digest_size=16).digest(), row)
-    return np.fromiter(first_rows.values(), np.int64)
+        first_rows.setdefault(hashlib.blake2b(row["content"], digest_size=16).digest(), row)
+    return list(first_rows.values())
+
+
+def _examples(rows: Sequence[dict], view: str) -> Examples:
+    return Examples([row[view] for row in rows], np.array([row["label"] for row in rows], bool))

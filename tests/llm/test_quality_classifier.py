@@ -38,7 +38,7 @@ def insult_classifier():
     """Every fourth text has its own form of one insult, which is made up for the test."""
     is_bad = np.arange(200) % 4 == 0
     texts = [prose(n, 80) + bad * f" blockh{prose(n, 1)}" for n, bad in enumerate(is_bad.tolist())]
-    examples = Examples(content_terms(pa.array(texts)), is_bad)
+    examples = Examples(list(content_terms(pa.array(texts))), is_bad)
     return fit_calibrated(examples, examples.take(np.arange(0)), 0)[0]
 
 
