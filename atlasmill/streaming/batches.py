Shuffle the history once per batch in stream_upsert_countries

Symptom: stream_upsert_countries shuffled 566 MB for a feed of 0.06 GB.
Evidence: Each batch shuffled the stored records by key, by raw key and by key again, 324 MB in all.
Fix: Keep the records arranged by key: files are sorted by it, and every grouping starts with it, so all steps share one shuffle that compresses well.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1062 -> 770 s, shuffle 4.59 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.04 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3490 -> 3204 s, shuffle 20.48 -> 9.39 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 5.39 GB, longest task 60 -> 53 s, peak JVM execution memory of a task 453 -> 604 MB; with hot keys, at 1 GB of input CPU 931 -> 880 s, shuffle 4.97 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.09 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -38,15 +38,18 @@ class FoldedTable:
 
     ``fold`` reduces the added rows to the current ones when they are read. It must give the same
     result however they were split, and whether or not some were folded before. With a ``label``,
-    the table is split into partitions by it.
+    the table is split into partitions by it, whose files are sorted by the ``order`` columns.
     """
 
     name: str
     fold: Callable[[DataFrame], DataFrame]
     label: Callable[[], Column] | None = None
+    order: tuple[str, ...] = ()
 
     def write(self, store: Store, rows: DataFrame) -> TableFiles:
-        return store.write(self.name, partitioned(rows, self.label()) if self.label else rows)
+        if self.label:
+            rows = partitioned(rows, self.label(), *self.order)
+        return store.write(self.name, rows)
 
     def add(self, store: Store, base: Version, rows: DataFrame) -> TableFiles:
         """The table of ``base`` with these rows added, ready to be committed."""
@@ -96,9 +99,13 @@ def labels_of(rows: DataFrame, label: Column) -> list:
     return [row[0] for row in rows.select(label).distinct().collect()]
 
 
-def partitioned(rows: DataFrame, label: Column) -> DataFrame:
-    """Rows arranged for :meth:`Store.write` in few files per label. Large labels span tasks."""
-    return rows.withColumn(PARTITION, label).hint("rebalance", PARTITION)
+def partitioned(rows: DataFrame, label: Column, *order: str) -> DataFrame:
+    """Rows arranged for :meth:`Store.write` in few files per label. Large labels span tasks.
+
+    Writing sorts by label anyway, so an ``order`` within the files costs no further sort.
+    """
+    arranged = rows.withColumn(PARTITION, label).hint("rebalance", PARTITION)
+    return arranged.sortWithinPartitions(PARTITION, *order) if order else arranged
 
 
 def outside_version(base: Version) -> int:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from atlasmill.model import COUNTRIES
 from atlasmill.operators.dedup import dedup_first, newest_first
+from atlasmill.operators.frames import is_small
 from atlasmill.operators.joins import join_skewed
 from atlasmill.operators.parsing import DUPLICATE, is_loadable, parse_records
 from atlasmill.operators.records import (
@@ -89,16 +90,26 @@ def start_upsert(
     """
     batches.require_buckets(store, FIRSTS.name, buckets)
     key, states = spec.key.name, _states_table(spec)
-    by_key = replace(FIRSTS, label=lambda: bucket_of(buckets, key))
+    # A raw key belongs to one key. Grouping by both lets all steps share one shuffle by key, in
+    # which an entity's snapshots compress well because they are stored side by side.
+    fold = partial(dedup_first, keys=[key, *RAW_KEY])
+    by_key = replace(FIRSTS, fold=fold, label=lambda: bucket_of(buckets, key), order=(key,))
+
+    def states_of(records: DataFrame) -> DataFrame:
+        return _states(by_key.fold(records.repartition(key)), spec)
 
     def apply_batch(rows: DataFrame, base: Version) -> dict[str, TableFiles]:
         parsed = parse_records(rows, spec).withColumn(key, _contested_key(key)).dropna(subset=key)
         arrived = by_key.write(store, first_records(parsed, spec.columns(spec.entity)))
         firsts = by_key.add_written(store, base, arrived)
         nearby = store.read(firsts.partitions(arrived.labels))
-        touched = nearby.join(store.read(arrived), key, "left_semi").repartition(key)
-        changed = stamped(_states(FIRSTS.fold(touched), spec), base)
-        return {FIRSTS.name: firsts, states.name: states.add(store, base, changed)}
+        mentioned = store.read(arrived).select(key)
+        # Few keys are picked before the shuffle. Many are picked last, which saves a wide sort.
+        if is_small(mentioned):
+            changed = states_of(nearby.join(mentioned, key, "left_semi"))
+        else:
+            changed = states_of(nearby).join(mentioned, key, "left_semi")
+        return {FIRSTS.name: firsts, states.name: states.add(store, base, stamped(changed, base))}
 
     return batches.start(feed, store, apply_batch, interval)
 
@@ -186,12 +197,14 @@ def _states(firsts: DataFrame, spec: StarSpec) -> DataFrame:
     loads = is_loadable("status_alone")
     state = F.struct("snapshot_id", "ord", *spec.field_names)
     seen_in = F.when(loads, F.col("snapshot_id"))
+    # A key may be spelled in several ways in a snapshot. The first of them that loads counts.
+    per_snapshot = dedup_first(firsts, [spec.key.name, "snapshot_id"], F.struct(~loads, "ord"))
     return (
-        firsts.groupBy(spec.key.name)
+        per_snapshot.groupBy(spec.key.name)
         .agg(
             F.min_by(state, F.when(loads, newest_first())).alias("_state"),
             F.min(seen_in).alias("first_snapshot_id"),
-            F.size(F.collect_set(seen_in)).cast("bigint").alias("snapshot_count"),
+            F.count(seen_in).alias("snapshot_count"),
         )
         .select(spec.key.name, "_state.*", "first_snapshot_id", "snapshot_count")
     )

@@ -18,6 +18,7 @@ from tests.support import (
     feed_of,
     feed_row,
     hours,
+    physical_plan,
     star_of,
     table,
     write_table,
@@ -75,6 +76,20 @@ def folders_touched(store, start):
     }
 
 
+def plans_written(start):
+    """Run a job. Per table, the plan of the rows that were written to it last."""
+    plans, write = {}, Store.write
+
+    def recording(self, name, rows):
+        plans[name] = physical_plan(rows)
+        return write(self, name, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "write", recording)
+        start().awaitTermination()
+    return plans
+
+
 def record(key, name):
     return {"ccn3": key, "name": None if name is None else {"common": name}}
 
@@ -108,6 +123,33 @@ def test_upsert_falls_back_when_a_late_bad_record_displaces_a_state(spark, store
     assert states_after(feed_row(9, record("004", None), 1)) == []
 
 
+def test_upsert_shuffles_its_history_once_whatever_the_keys(spark, store, tmp_path, as_if_large):
+    inbox = Inbox(spark, tmp_path, "country_feed")
+    # Made up for the test: records without a key, and text that is cut off on purpose.
+    keyless = [feed_row(1, None), feed_row(2, '{"ccn3":'), feed_row(3, record(None, "No key"))]
+    spellings = [record("4", None), record(4, "Bare"), record("004", "Padded"), record(5, None)]
+    newer = [feed_row(20 + n, each, 2) for n, each in enumerate(spellings)]
+    inbox.deliver([])
+    inbox.deliver([*keyless, *newer, *newer])
+    stream = inbox.deliver([feed_row(10, record(4, "Old")), feed_row(11, record(30, "C")), *newer])
+    plans = plans_written(lambda: feed.start_upsert(stream, store, buckets=1))
+
+    shown = ["country_code", "ord", "country_name", "first_snapshot_id", "snapshot_count"]
+    states = feed.last_known_states(store).select(*shown)
+    assert bag(states) == bag([(4, 21, "Bare", 1, 2), (30, 11, "C", 1, 1)])
+    # One shuffle of the stored records, and one of the keys that the batch mentions.
+    assert plans["countries_states"].count("Exchange") == 2
+    for path in store.table(feed.FIRSTS.name).inputFiles():
+        keys = [row.country_code for row in spark.read.parquet(path).collect()]
+        assert keys == sorted(keys)
+
+
+def test_a_small_upsert_picks_its_keys_before_the_shuffle(spark, store, tmp_path):
+    stream = Inbox(spark, tmp_path, "country_feed").deliver([feed_row(1, record(4, "A"))])
+    plan = plans_written(lambda: feed.start_upsert(stream, store))["countries_states"]
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 @pytest.mark.parametrize(
     ("start", "read"),
     [(feed.start_refresh, feed.current_snapshot), (feed.start_upsert, feed.last_known_states)],
