@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasmill.operators.dedup import dedup_first
+from atlasmill.operators.frames import union_all
 from atlasmill.operators.joins import join_skewed
 from atlasmill.operators.parsing import DUPLICATE, OK, is_loadable, parse_records
 from atlasmill.sources.scratch import materialize, measured
@@ -45,9 +46,21 @@ def load_records(
     return keep_loadable(first_records(parse_records(feed, spec), columns))
 
 
-def classify(parsed: DataFrame) -> DataFrame:
-    """Every row, redelivered or not, with its final ``status``. ``parsed`` should be stored."""
-    return _with_status(parsed, _repeated_keys(parsed)).drop("first_ord")
+def classify(parsed: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """Every row, redelivered or not, with its final ``status``. The inputs should be stored.
+
+    The rows also compete with any first records ``held`` from earlier deliveries. Of those, only
+    the ones that they displace are returned, as duplicates.
+    """
+    if held is None:
+        return _with_status(parsed, _repeated_keys(parsed)).drop("first_ord")
+    contenders = union_all([parsed, held.withColumn("held_ord", F.col("ord"))])
+    repeated = _repeated_keys(contenders, F.min("held_ord").alias("held_ord"))
+    beaten = repeated.where(F.col("held_ord") > F.col("first_ord"))
+    losers = measured(beaten.select(*RAW_KEY, F.col("held_ord").alias("ord")))
+    displaced = join_skewed(held, losers, losers.columns, "left_semi")
+    judged = _with_status(parsed, repeated.drop("held_ord")).drop("first_ord")
+    return judged.unionByName(displaced.withColumn("status", F.lit(DUPLICATE)))
 
 
 def load_and_refuse(parsed: DataFrame, spec: StarSpec) -> tuple[DataFrame, DataFrame]:

@@ -11,6 +11,7 @@ from atlasmill.sources.tables import table_path
 from atlasmill.streaming import batches, dashboard, deletes, feed, intake, monitor, responses
 from tests.awkward_tables import awkward_tables
 from tests.support import (
+    AS_IF_LARGE,
     START,
     bag,
     contents,
@@ -19,6 +20,7 @@ from tests.support import (
     feed_row,
     hours,
     physical_plan,
+    session_settings,
     star_of,
     table,
     write_table,
@@ -193,6 +195,35 @@ def test_rejects_end_up_as_those_of_a_batch_load(spark, store, tmp_path):
     assert bag(counts) == bag(statuses.groupBy("snapshot_id", "status").count())
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_quarantine_judges_a_batch_once_whatever_its_rows(spark, store, tmp_path, settings):
+    inbox = Inbox(spark, tmp_path, "country_feed")
+    # Made up for the test: a missing text, and one that is cut off on purpose.
+    unreadable = [feed_row(1, None), feed_row(2, '{"ccn3":')]
+    late, kept = feed_row(30, record(4, "Late")), feed_row(40, record(5, "Kept"))
+    inbox.deliver(unreadable * 2)
+    inbox.deliver([late, late, kept, feed_row(50, record(None, "No key"))])
+    inbox.deliver([])
+    rivals = [feed_row(20, record(4, "Early")), feed_row(41, record(5, "Again"))]
+    stream = inbox.deliver([*rivals, *unreadable, kept, feed_row(60, record(4, "Next"), 2)])
+    with session_settings(spark, settings):
+        plans = plans_written(lambda: feed.start_quarantine(stream, store, buckets=2))
+
+    assert [name for name, plan in plans.items() if "Join" in plan] == [feed.FIRSTS.name]
+    rejects = feed.REJECTS.read(store)
+    assert sorted(row.ord for row in rejects.collect()) == [1, 2, 30, 41, 50]
+    assert bag(rejects.where("ord = 30")) == bag([(30, 1, "duplicate", "Late", late[3])])
+    assert bag(feed.snapshot_quality(store).drop("share")) == bag(
+        [
+            (1, "malformed", 2, 1),
+            (1, "ok", 2, 20),
+            (1, "duplicate", 2, 30),
+            (1, "invalid_key", 1, 50),
+            (2, "ok", 1, 60),
+        ]
+    )
+
+
 def test_a_page_keeps_its_latest_readable_answer(spark, store, tmp_path):
     def answer(response_id, page_no, body, status=200):
         return (response_id, page_no, 1, START, status, body)
