@@ -60,7 +60,9 @@ class Listings:
         wanted = materialize(self._cells_holding(stretches, count))
         descends = F.col("order") < 0
         falling = (F.when(descends, F.col(value)).desc() for value in ("text", "number"))
-        in_cell = Window.partitionBy(*LISTING, *_CELL).orderBy(*falling, "text", "number", "row_id")
+        # A cell's start identifies it within a listing, so its other columns need not be shuffled.
+        by_cell = Window.partitionBy("start", *LISTING)
+        in_cell = by_cell.orderBy(*falling, "text", "number", "row_id")
         places = (
             self._entries.join(wanted, ["scope", "column_no", *_CELL])
             .withColumn("row_index", F.col("start") + F.row_number().over(in_cell) - 1)
@@ -94,12 +96,14 @@ class Listings:
             def from_bounds(bounds: Column) -> Column:
                 below = F.when(value.isNull(), F.size(marks)).otherwise(bounds[0])
                 ties = F.when(value.isNull(), n_sampled).otherwise(bounds[1]) - below
+                # The rows of a sampled value have cells of their own, which row_id alone orders.
+                is_mixed = ties == 0
                 return F.struct(
                     F.lit(number).alias("column_no"),
                     F.when(value.isNull(), -1).otherwise(2 * below + ties).alias("slot"),
                     F.floor(F.col("row_id") / max(n_rows, 1) * ties).alias("stretch"),
-                    F.when(is_text, value.cast("string")).alias("text"),
-                    F.when(~is_text, value.try_cast("decimal(38,18)")).alias("number"),
+                    F.when(is_mixed & is_text, value.cast("string")).alias("text"),
+                    F.when(is_mixed & ~is_text, value.try_cast("decimal(38,18)")).alias("number"),
                 )
 
             tests = (lambda mark: mark < value), (lambda mark: mark <= value)

@@ -43,6 +43,7 @@ HIDDEN = [column for column in summary_columns(COUNTRIES) if column not in COLUM
 
 _SORTABLE = list(COLUMN_OF_LABEL.values())
 _STRETCH = [*LISTING, "first_row"]
+_PAGE_ROW = ["row_index", *_SORTABLE]
 _PANEL = ["country_name", "capital", "region", "flag_url"]
 
 
@@ -110,8 +111,10 @@ class Dashboard:
         def answer(requests: DataFrame) -> DataFrame:
             asked = materialize(_with_listing(requests, _first_row_of_page()))
             sized = join_skewed(asked, filters, ["scope"], "left", spread_by=["request_id"])
+            rows = F.collect_list(F.struct(*_PAGE_ROW)).alias("rows")
+            pages = _pages(listings, asked).groupBy(*_STRETCH).agg(rows)
             page = F.transform(F.sort_array("rows"), lambda row: row.dropFields("row_index"))
-            return _with_pages(sized.fillna({"size": 0}), _pages(listings, asked), "left").select(
+            return _with_pages(sized.fillna({"size": 0}), pages, "left").select(
                 "request_id",
                 "option_no",
                 F.col("size").alias("matching_rows"),
@@ -157,7 +160,7 @@ def answer_pages(summary: DataFrame, requests: DataFrame) -> DataFrame:
     """The page of every distinct request in a log, as :func:`browse` gives it."""
     asked = _with_listing(requests, _first_row_of_page())
     answered = _with_pages(asked, _pages(_listings(summary), asked), "inner")
-    return answered.select("request_id", F.inline("rows"))
+    return answered.select("request_id", *_PAGE_ROW)
 
 
 def answer_flag_panels(summary: DataFrame, requests: DataFrame) -> DataFrame:
@@ -249,10 +252,9 @@ def _listings(summary: DataFrame) -> Listings:
 
 
 def _pages(listings: Listings, asked: DataFrame) -> DataFrame:
-    """The ``rows`` of each distinct page that is asked for."""
-    rows = F.collect_list(F.struct("row_index", *_SORTABLE)).alias("rows")
-    return materialize(listings.rows_from(asked, PAGE_SIZE).groupBy(*_STRETCH).agg(rows))
+    """The rows of each distinct page that is asked for."""
+    return listings.rows_from(asked, PAGE_SIZE).select(*_STRETCH, *_PAGE_ROW)
 
 
 def _with_pages(asked: DataFrame, pages: DataFrame, how: str) -> DataFrame:
-    return join_skewed(asked, pages, _STRETCH, how, spread_by=["request_id"])
+    return join_skewed(asked, materialize(pages), _STRETCH, how, spread_by=["request_id"])

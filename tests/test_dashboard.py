@@ -46,6 +46,22 @@ def test_a_single_request_gets_the_answer_it_gets_in_a_log(summary, logged, numb
         assert bag(answer(summary, Request(*STATES[number]))) == bag(expected)
 
 
+def test_pages_meet_their_requests_ungrouped(spark, summary, logged, as_if_large, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(dashboard, "materialize", recording)
+    states = [*STATES, (None,) * 5]
+    log = table(spark, "browse_requests", [(n, START, *each) for n, each in enumerate(states)] * 2)
+    of_nulls = [(len(STATES), *row) for row in dashboard.browse(summary, Request(None)).collect()]
+    assert of_nulls and bag(dashboard.answer_pages(summary, log)) == bag(logged[0] + of_nulls)
+    assert plans and not any("collect_list" in plan for plan in plans)
+    assert dashboard.answer_pages(summary.limit(0), log).isEmpty()
+
+
 def test_requests_reuse_the_stored_summary_and_open_only_their_region(spark, summary, store):
     store.publish(star_of(spark, **awkward_tables(seed=6)))
     before, everything = scratch_tables(spark), Dashboard.open(store).summary().inputFiles()
