@@ -31,6 +31,7 @@ def join_skewed(
     *,
     null_safe: bool = False,
     spread_by: Sequence[str] = (),
+    merge_hot_copies: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which keys of ``left`` may be hot.
 
@@ -38,6 +39,10 @@ def join_skewed(
     so it should be a stored table or close to one. Give ``spread_by`` if those columns tell the
     rows of one key apart; without it even exact copies are spread, but later filters no longer
     reach the scan.
+
+    If it doesn't matter how often a row comes, ``merge_hot_copies`` joins the rows of hot keys
+    apart and once each. No others are shuffled to find copies, and a ``right`` that was grouped by
+    ``on`` meets them where it is.
     """
     if is_small(right):
         return _join(left, right, on, how, null_safe)
@@ -50,9 +55,18 @@ def join_skewed(
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in on))
     counts, rows = left.groupBy(key_hash.alias("_hot_key")).count(), F.col("count")
     hot = _hot_keys(counts, rows, {"_lane": _lanes_for(counts, rows)})
-    dealt = _deal(_with_lane_counts(left, hot, key_hash), "_lane", spread_by)
-    copied = _copy_to_lanes(_with_lane_counts(right, hot, key_hash), "_lane")
-    return _join(dealt, copied, [*on, "_lane"], how, null_safe).drop("_lane")
+    left_lanes, right_lanes = (_with_lane_counts(side, hot, key_hash) for side in (left, right))
+
+    def in_lanes(rows: DataFrame, partners: DataFrame) -> DataFrame:
+        dealt, copied = _deal(rows, "_lane", spread_by), _copy_to_lanes(partners, "_lane")
+        return _join(dealt, copied, [*on, "_lane"], how, null_safe).drop("_lane")
+
+    if not merge_hot_copies:
+        return in_lanes(left_lanes, right_lanes)
+    is_hot = F.col("_lane").isNotNull()
+    others = _join(left_lanes.where(~is_hot).drop("_lane"), right, on, how, null_safe)
+    merged = left_lanes.where(is_hot).distinct()
+    return others.unionByName(in_lanes(merged, right_lanes.where(is_hot)))
 
 
 def join_many_to_many(left: DataFrame, rights: Sequence[DataFrame], key: str) -> DataFrame:

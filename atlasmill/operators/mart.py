@@ -42,10 +42,12 @@ def summary_mart(tables: Tables, spec: StarSpec, collation: str | None = None) -
     The names of different attributes travel side by side, and are never multiplied as in
     :func:`join_star`. Nothing is computed before the result is read.
     """
-    rows = tables[spec.entity].select(*spec.columns(spec.entity)).distinct()
+    rows = tables[spec.entity].select(*spec.columns(spec.entity))
     if spec.attributes:
         names = _names_per_key(tables, spec)
-        rows = join_skewed(rows, names, [spec.key.name], "left", spread_by=spec.field_names)
+        rows = join_skewed(
+            rows, names, [spec.key.name], "left", spread_by=spec.field_names, merge_hot_copies=True
+        )
         # Pooling single names keeps a group no larger than its result, however many keys it has.
         rows = rows.select(*spec.field_names, F.inline_outer("_names"))
     return pool_names(rows, spec, collation)

@@ -62,6 +62,23 @@ def test_pages_meet_their_requests_ungrouped(spark, summary, logged, as_if_large
     assert dashboard.answer_pages(summary.limit(0), log).isEmpty()
 
 
+def test_the_summary_joins_without_extra_shuffles_and_ignores_copies(spark, summary, as_if_large):
+    rows = awkward_tables(seed=6)
+
+    def summary_with(countries):
+        return summary_mart(star_of(spark, **rows | {"countries": countries}), COUNTRIES)
+
+    doubled, expected = summary_with(rows["countries"] * 2), bag(summary)
+    assert bag(doubled.collect()) == expected
+    plan = physical_plan(doubled).partition("Initial Plan")[0]
+    # The countries and the names are each shuffled by key once.
+    assert plan.count("Exchange hashpartitioning(country_code") == 2
+
+    floods = [rows["countries"][0], country(None, "No code")] * 3_000
+    no_code = ("No code", None, "N/A", None, None, None, None, None, "N/A", "N/A")
+    assert bag(summary_with(rows["countries"] + floods)) == expected + bag([no_code])
+
+
 def test_requests_reuse_the_stored_summary_and_open_only_their_region(spark, summary, store):
     store.publish(star_of(spark, **awkward_tables(seed=6)))
     before, everything = scratch_tables(spark), Dashboard.open(store).summary().inputFiles()

@@ -33,6 +33,14 @@ def test_skewed_join_equals_a_plain_join_but_is_balanced(spark, as_if_large, how
     assert largest_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("hot_key", [7, -6, None])
+def test_merging_hot_copies_loses_no_distinct_row(spark, as_if_large, hot_key):
+    left = flooded(spark, 6_000, hot_key)
+    right = spark.range(3_000).select(F.col("id").cast("int").alias("key"), F.col("id") % 7)
+    joined = join_skewed(left, right, ["key"], "left", merge_hot_copies=True)
+    assert bag(joined) == bag(left.distinct().join(right, "key", "left"))
+
+
 def test_a_small_side_is_joined_without_salt(spark):
     joined = join_skewed(flooded(spark, 10**9, 6), spark.range(9).toDF("key"), ["key"])
     assert "BroadcastHashJoin" in physical_plan(joined) and "_lane" not in physical_plan(joined)
