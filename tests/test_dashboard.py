@@ -71,8 +71,9 @@ def test_the_summary_joins_without_extra_shuffles_and_ignores_copies(spark, summ
     doubled, expected = summary_with(rows["countries"] * 2), bag(summary)
     assert bag(doubled.collect()) == expected
     plan = physical_plan(doubled).partition("Initial Plan")[0]
+    shuffles = [line for line in plan.splitlines() if "- Exchange hashpartitioning" in line]
     # The countries and the names are each shuffled by key once.
-    assert plan.count("Exchange hashpartitioning(country_code") == 2
+    assert sum("country_code" in line for line in shuffles) == 2
 
     floods = [rows["countries"][0], country(None, "No code")] * 3_000
     no_code = ("No code", None, "N/A", None, None, None, None, None, "N/A", "N/A")
